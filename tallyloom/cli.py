@@ -15,6 +15,7 @@ from tallyloom.plans import (
     duplicates,
     estimates,
     ingest,
+    learning,
     ledger,
     rules,
     spending,
@@ -40,6 +41,7 @@ _PLAN_MODULES = (
     ledger,
     spending,
     estimates,
+    learning,
     streams,
 )
 
