@@ -25,7 +25,7 @@ from tallyloom.plans import (
 )
 from tallyloom.schemas import LAYOUTS
 from tallyloom.session import build_session
-from tallyloom.sources.statement_folder import StatementFolder
+from tallyloom.sources.statement_folder import StatementFolder, small_file_settings
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming import corrections, totals, transactions
 from tallyloom.streaming.runner import Feed
@@ -89,7 +89,9 @@ def _ingest(args: argparse.Namespace) -> None:
 
 
 def _follow(args: argparse.Namespace) -> None:
-    STREAMS[args.stream](_in_place(args), Feed(args.inbox, args.every)).awaitTermination()
+    warehouse = _in_place(args)
+    with small_file_settings(warehouse.spark):
+        STREAMS[args.stream](warehouse, Feed(args.inbox, args.every)).awaitTermination()
 
 
 def _list_superseded(args: argparse.Namespace) -> None:

@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import CREDIT_CARD
-from tallyloom.functions.text import SPACE_PATTERN, strip
+from tallyloom.functions.text import SPACE_PATTERN, null_if_empty, strip
 
 _INTEGER = rf"{SPACE_PATTERN}*+([+-]?[0-9]{{1,15}}){SPACE_PATTERN}*+"
+# Of a date's pieces between hyphens, the year is the first if that has four characters and
+# otherwise the third. The month is always the second.
+_YEAR = rf"\A{SPACE_PATTERN}*+(?>(?=[^-]{{4}}-)|[^-]*+-[^-]*+-){_INTEGER}(?:-|\z)"
+_MONTH = rf"\A[^-]*+-{_INTEGER}(?:-|\z)"
+_INSTALLMENT_NUMBER = rf"\A{_INTEGER}/[^/]*+\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -19,7 +24,7 @@ def _floor_div(number: Column, divisor: int) -> Column:
 
 
 def _captured_integer(text: Column, pattern: str) -> Column:
-    return F.regexp_extract(text, pattern, 1).try_cast("long")
+    return null_if_empty(F.regexp_extract(text, pattern, 1)).cast("long")
 
 
 def day_first(date: Column) -> Column:
@@ -62,14 +67,9 @@ def settlement_month(date: Column, installment: Column, doc_type: Column) -> Col
     ``n - 1`` months later. This is arithmetic without a calendar: the day is ignored and month
     13 is the next January. ``doc_type`` must be cleaned already.
     """
-    pieces = F.split(strip(date), "-")
-    first = F.get(pieces, 0)
-    year_piece = F.when(F.length(first) == 4, first).otherwise(F.get(pieces, 2))
-    year = _captured_integer(year_piece, rf"\A{_INTEGER}\z")
-    month = _captured_integer(F.get(pieces, 1), rf"\A{_INTEGER}\z")
-    number = _captured_integer(installment, rf"\A{_INTEGER}/[^/]*+\z")
-    months_later = F.coalesce(F.when(doc_type == CREDIT_CARD, number - 1), F.lit(0))
-    return year * 12 + month - 1 + months_later
+    bought = _captured_integer(date, _YEAR) * 12 + _captured_integer(date, _MONTH) - 1
+    number = _captured_integer(F.when(doc_type == CREDIT_CARD, installment), _INSTALLMENT_NUMBER)
+    return bought + F.coalesce(number, F.lit(1)) - 1
 
 
 def settlement_period(month: Column) -> Column:

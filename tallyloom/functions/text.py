@@ -36,11 +36,11 @@ def null_if_empty(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters: ``c6bank`` gives ``C6Bank``.
 
-    ``initcap`` only starts a word after a space. So each uncased character, spaces included,
-    gets a space after it, and afterwards every run of spaces is halved again.
+    ``initcap`` only starts a word after a space. So every other uncased character gets a hyphen
+    and a space after it, which are taken out again afterwards.
     """
-    spaced = F.regexp_replace(text, f"[^{_CASED}]", "$0 ")
-    return F.regexp_replace(F.initcap(spaced), " ( ?)", "$1")
+    spaced = F.regexp_replace(text, f"[^ {_CASED}]", "$0- ")
+    return F.replace(F.initcap(spaced), F.lit("- "))
 
 
 def first_word(text: Column) -> Column:
@@ -51,17 +51,19 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def fold_lookalikes(text: Column) -> Column:
-    """Replace Greek and Cyrillic look-alikes by their Latin twins.
+def _is_ascii(text: Column) -> Column:
+    """Most text is, and can then skip the search for look-alikes, which is slow per character."""
+    return F.octet_length(text) == F.length(text)
 
-    ``translate`` is slow per character, so pure ASCII, which is most text, goes around it.
-    """
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, text).otherwise(F.translate(text, LOOKALIKES, LATIN_TWINS))
+
+def fold_lookalikes(text: Column) -> Column:
+    """Replace Greek and Cyrillic look-alikes by their Latin twins."""
+    return F.when(_is_ascii(text), text).otherwise(F.translate(text, LOOKALIKES, LATIN_TWINS))
 
 
 def count_lookalikes(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(f"[{LOOKALIKES}]"))
+    others = F.translate(text, LOOKALIKES, "")
+    return F.when(_is_ascii(text), 0).otherwise(F.length(text) - F.length(others))
 
 
 def clean_description(text: Column) -> Column:

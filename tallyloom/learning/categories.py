@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import is_uncategorised
 from tallyloom.functions.text import fold_lookalikes, words
-from tallyloom.operators.joins import SALTS, SaltedGroups
+from tallyloom.operators.joins import SALTS, SaltedGroups, as_lookup
 from tallyloom.schemas import REVIEWED, STATUS
 from tallyloom.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ class CategoryModel:
 
         prior = F.col("texts") / (total or 1)
         occurrences = self._memory.select("label", F.explode(_features(F.col("text"))).alias("feature"))
-        self._weights = materialize(
+        self._weights = as_lookup(
             occurrences.groupBy("feature", "label")
             .count()
             .join(labels, "label")

@@ -32,13 +32,13 @@ def forecast_spending(
     first_month = month_of_period(F.lit(first_period))
     offset = month_of_period(F.col("settlement_period")) - first_month
     months = [
-        sum_or_zero(F.when(offset == month, F.col("spent")))
+        sum_or_zero(F.when(F.col("offset") == month, F.col("spent")))
         for month in range(history_months + horizon)
     ]
     series = materialize(
         ledger.where(is_charge(F.col("value")) & F.col("category").isNotNull())
         .groupBy("category", "settlement_period")
-        .agg(F.sum("value").alias("spent"))
+        .agg(F.sum("value").alias("spent"), offset.alias("offset"))
         .groupBy("category")
         .agg(F.array(*months).alias("spent"))
         .where(F.array_max(F.slice("spent", 1, history_months)) > 0)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import fold_lookalikes
-from tallyloom.operators.joins import SALTS, SaltedGroups
-from tallyloom.operators.merchants import gap_templates
+from tallyloom.operators.joins import SALTS, SaltedGroups, as_lookup
+from tallyloom.operators.misreadings import single_edit_links
 from tallyloom.sources.scratch import materialize
 
 # A word may hold single digits, which are misread letters; longer numbers are no words.
@@ -72,9 +72,8 @@ def _mended(texts: DataFrame) -> DataFrame:
     usage = materialize(
         tokens.groupBy("left", "word", "is_last").agg(F.sum("purchases").alias("purchases"))
     )
-    mended = tokens.join(materialize(_completions(usage)), ["left", "word", "is_last"], "left").join(
-        materialize(_corrections(usage)), "word", "left"
-    )
+    completed = tokens.join(as_lookup(_completions(usage)), ["left", "word", "is_last"], "left")
+    mended = completed.join(as_lookup(_corrections(usage)), "word", "left")
     return mended.groupBy("text_id").agg(
         _in_order(F.coalesce("completed", "corrected", "word")).alias("words"),
         F.max("purchases").alias("purchases"),
@@ -99,20 +98,18 @@ def _completions(usage: DataFrame) -> DataFrame:
 def _corrections(usage: DataFrame) -> DataFrame:
     """Rare words that are one letter away from a far commoner word."""
     vocabulary = usage.groupBy("word").agg(F.sum("purchases").alias("purchases"))
-    # Words travel by id, since each has twice as many templates as it has letters.
-    vocabulary = vocabulary.withColumn("word_id", F.xxhash64("word"))
-    templates = vocabulary.where(F.length("word") >= _MIN_MISREAD_LENGTH).select(
-        F.struct("purchases", "word_id").alias("entry"),
-        F.explode_outer(gap_templates(F.col("word"))).alias("template"),
+    # Ranks the commonest word first, and is shorter than a word can be.
+    rank = F.struct((-F.col("purchases")).alias("rarity"), F.xxhash64("word"))
+    ranked = vocabulary.where(F.length("word") >= _MIN_MISREAD_LENGTH).select("word", rank.alias("rank"))
+    own, theirs = -F.col("rank.rarity"), -F.col("smallest.rarity")
+    misread = (
+        single_edit_links(ranked, "word", "rank")
+        .where((own < theirs) & (own <= 1 + _MISREAD_SHARE * theirs))
+        .groupBy("rank")
+        .agg(F.min("smallest").alias("meant"))
     )
-    # The words of a template differ in one letter, so the alphabet bounds their number.
-    alike = templates.groupBy("template").agg(F.collect_list("entry").alias("entries"))
-    rivals = alike.select(F.array_max("entries").alias("best"), F.inline("entries"))
-    theirs = F.col("best.purchases")
-    is_rare = (F.col("purchases") < theirs) & (F.col("purchases") <= 1 + _MISREAD_SHARE * theirs)
-    misread = rivals.where(is_rare).groupBy("word_id").agg(F.max("best")["word_id"].alias("meant"))
-    meant = vocabulary.select(F.col("word_id").alias("meant"), F.col("word").alias("corrected"))
-    return misread.join(vocabulary, "word_id").join(meant, "meant").select("word", "corrected")
+    meant = ranked.toDF("corrected", "meant")
+    return misread.join(ranked, "rank").join(meant, "meant").select("word", "corrected")
 
 
 def _names(texts: DataFrame, min_variety: float) -> DataFrame:
@@ -120,7 +117,7 @@ def _names(texts: DataFrame, min_variety: float) -> DataFrame:
     tokens = _tokens(texts)
     n = F.col("n")
     perplexity = F.exp(F.ln(F.sum(n)) - F.sum(n * F.ln(n)) / F.sum(n))
-    roles = materialize(
+    roles = as_lookup(
         tokens.unpivot(["word", "purchases"], ["left", "right"], "side", "neighbour")
         .groupBy("word", "side", "neighbour")
         .agg(F.sum("purchases").alias("n"))

@@ -73,17 +73,17 @@ def with_clean_fields(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: clean(F.col(name)) for name, clean in FIELD_CLEANERS.items()})
 
 
-def with_settlement_period(rows: DataFrame, installment: str) -> DataFrame:
-    """Set ``settlement_period`` from ``date``, ``doc_type`` and the named installment column."""
-    month = settlement_month(F.col("date"), F.col(installment), clean_doc_type(F.col("doc_type")))
+def with_settlement_period(rows: DataFrame, installment: str, doc_type: Column) -> DataFrame:
+    """Set ``settlement_period`` from ``date``, an installment column and a cleaned ``doc_type``."""
+    month = settlement_month(F.col("date"), F.col(installment), doc_type)
     dated = rows.withColumn("_month", month)
     return dated.withColumn("settlement_period", settlement_period(F.col("_month"))).drop("_month")
 
 
 def accepted_transactions(graded: DataFrame, *extra_columns: str) -> DataFrame:
     """The accepted rows as pending transactions. A bad date or installment keeps its row."""
-    accepted = with_settlement_period(graded.where(F.col("grade") == ACCEPTED), "installments")
-    transactions = with_clean_fields(accepted).withColumns(
+    accepted = with_clean_fields(graded.where(F.col("grade") == ACCEPTED))
+    transactions = with_settlement_period(accepted, "installments", F.col("doc_type")).withColumns(
         {
             "date": strip(F.col("date")),
             "description": F.col("clean_description"),

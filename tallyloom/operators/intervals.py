@@ -10,8 +10,8 @@ The work per point and per interval is logarithmic in the key's number of interv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import as_lookup
 from tallyloom.operators.ordered import OrderedGroups, running_sum
-from tallyloom.sources.scratch import materialize
 
 _NEVER = 2**63 - 1
 
@@ -66,6 +66,5 @@ def best_in_force(points: DataFrame, intervals: DataFrame) -> DataFrame:
         .withColumn("level", _levels(F.col("number")))
         .select("point", "key", "level", _cell_of(F.col("number")).alias("cell"))
     )
-    # With the aggregation out of its plan, adaptive execution can split this join's hot cells.
-    found = visits.join(materialize(cells), ["key", "level", "cell"])
+    found = visits.join(as_lookup(cells), ["key", "level", "cell"])
     return found.groupBy("point").agg(F.min("entry").alias("entry"))

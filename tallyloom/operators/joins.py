@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.settings import BROADCAST_KEYS, shuffle_partitions
+from tallyloom.settings import BROADCAST_BYTES, BROADCAST_KEYS, shuffle_partitions
+from tallyloom.sources.scratch import materialize
 
 SALTS = "_salts"
 _SALT = "_salt"
@@ -42,6 +43,24 @@ class SaltedGroups:
         return self._rows.join(copies, [*self._keys, _SALT], how).drop(_SALT)
 
 
+def row_bytes() -> Column:
+    """A generous measure of the memory that a row takes."""
+    return F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).cast("long") + 16
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Prepare the right side of a join whose left side is large and may have hot keys.
+
+    The table is computed and measured. If it is small it is broadcast. Otherwise it is joined by
+    sort and merge, where adaptive execution splits the hot keys; it could not do so if the table
+    came straight out of an aggregation. Either way Spark never broadcasts the left side, whose
+    size it underestimates after an ``explode``.
+    """
+    table = materialize(table)
+    size = table.agg(F.sum(row_bytes())).first()[0] or 0
+    return table.hint("broadcast" if size <= BROADCAST_BYTES.of(table.sparkSession) else "merge")
+
+
 def narrow_to_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows of a large table that cannot join ``batch``, before they are shuffled.
 

@@ -1,8 +1,5 @@
 """Reports by merchant: a description reduced to its lower-case words."""
 
-from hashlib import blake2b
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +7,8 @@ from tallyloom.functions.amounts import is_charge, total_spent
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import merchant
 from tallyloom.operators.components import connected_components
-from tallyloom.operators.joins import SaltedGroups
+from tallyloom.operators.joins import SaltedGroups, as_lookup
+from tallyloom.operators.misreadings import single_edit_links
 from tallyloom.operators.ordered import OrderedGroups, running_sum
 from tallyloom.sources.scratch import materialize
 
@@ -70,40 +68,12 @@ def outlying_charges(ledger: DataFrame, factor: float = 5.0, min_charges: int =
     total = below + here + above
     medians = placed.where((total >= min_charges) & (2 * below < total) & (2 * above <= total))
 
-    # With the window out of its plan, adaptive execution can split this join's hot merchants.
-    usual = materialize(medians.select("merchant", F.col("value").alias("median")))
+    usual = as_lookup(medians.select("merchant", F.col("value").alias("median")))
     outliers = charges.join(usual, "merchant").where(F.col("value") > factor * F.col("median"))
     ratio = (F.col("value") / F.col("median")).alias("ratio")
     return outliers.select("txn_id", "merchant", "value", "median", ratio)
 
 
-def gap_templates(name: Column) -> Column:
-    """Fingerprints of a name with a gap at each character and between any two.
-
-    Two names share a fingerprint exactly if one insertion, deletion or replacement turns one into
-    the other. Heads and tails are hashed incrementally; cutting them out with ``substring`` would
-    take quadratic time on very long names.
-    """
-
-    @F.arrow_udf("array<binary>")
-    def fingerprints(names: pa.Array) -> pa.Array:
-        def running_digests(characters) -> list[bytes]:
-            state = blake2b(digest_size=12)
-            digests = [state.digest()]
-            for character in characters:
-                state.update(character.encode())
-                digests.append(state.digest())
-            return digests
-
-        def of(text: str) -> list[bytes]:
-            heads, tails = running_digests(text), running_digests(reversed(text))[::-1]
-            return [head + tail for skip in (0, 1) for head, tail in zip(heads, tails[skip:])]
-
-        return pa.array(map(of, names.to_pylist()), pa.list_(pa.binary()))
-
-    return fingerprints(name)
-
-
 def variant_groups(ledger: DataFrame, min_length: int = 10) -> DataFrame:
     """Group merchants connected by single misread letters under their commonest spelling.
 
@@ -112,14 +82,7 @@ def variant_groups(ledger: DataFrame, min_length: int = 10) -> DataFrame:
     merchants = materialize(
         _with_merchant(ledger).groupBy("merchant").agg(F.count("*").alias("txn_count"))
     ).withColumn("node", F.unhex(F.md5("merchant")))
-    templates = merchants.where(F.length("merchant") >= min_length).select(
-        "node", F.explode_outer(gap_templates(F.col("merchant"))).alias("template")
-    )
-    # The names of a template differ in one letter, so the alphabet bounds their number.
-    alike = templates.groupBy("template").agg(F.collect_list("node").alias("nodes"))
-    links = alike.where(F.size("nodes") > 1).select(
-        F.array_min("nodes").alias("first"), F.explode("nodes").alias("other")
-    )
+    links = single_edit_links(merchants.where(F.length("merchant") >= min_length), "merchant", "node")
     grouped = merchants.join(connected_components(links), "node", "left").select(
         "merchant", "txn_count", F.coalesce("root", "node").alias("group")
     )

@@ -15,6 +15,8 @@ from tallyloom.settings import WINDOW_ROWS, shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
 _SLICE = "_slice"
+# Windows hash slices to tasks, which comes out evener with several slices for each.
+_SLICES_PER_PARTITION = 2
 
 
 class Running(NamedTuple):
@@ -51,7 +53,7 @@ class OrderedGroups:
         self.rows = materialize(rows) if keys else rows
         self._sliced = not keys or self._has_large_group()
         if self._sliced:
-            slices = shuffle_partitions(rows.sparkSession)
+            slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
             ranges = self.rows.repartitionByRange(slices, *keys, *order)
             # Range borders come from a sample, so the slices must be fixed before they are used.
             self.rows = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
@@ -78,6 +80,7 @@ class OrderedGroups:
         part = [*self._keys, _SLICE] if self._sliced else self._keys
         carried = dict.fromkeys(columns, F.lit(None))
         if self._sliced:
+            rows = rows if rows is self.rows else materialize(rows)
             across = earlier(self._keys, [_SLICE])
             totals = rows.groupBy(*part).agg(
                 *[run.aggregate(run.value).alias(name) for name, run in columns.items()]

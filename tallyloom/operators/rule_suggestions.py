@@ -2,19 +2,32 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import grams, words
 from tallyloom.operators.classification import usable_rules
-from tallyloom.operators.joins import SaltedGroups
+from tallyloom.operators.joins import SaltedGroups, as_lookup
+from tallyloom.parallelism import before_fan_out
 from tallyloom.sources.scratch import materialize
 
 # Their combinations are fetched from the cluster, so a pass returns at most 2**16 small rows.
 _CANDIDATES_PER_PASS = 16
 
+_PICK_COLUMNS = pa.schema(
+    {"round_no": "int32", "pattern": "string", "newly_covered": "int64", "still_uncovered": "int64"}
+)
+
+
+class _Pick(NamedTuple):
+    pattern: str
+    newly_covered: int
+    still_uncovered: int
+
 
 def greedy_patterns(unmatched: DataFrame, count: int = 20, min_length: int = 4) -> DataFrame:
     """Pick, ``count`` times, the word that occurs in most of the rows not yet covered.
@@ -27,16 +40,14 @@ def greedy_patterns(unmatched: DataFrame, count: int = 20, min_length: int = 4)
     uncovered = materialize(
         unmatched.groupBy(word_set.alias("words")).agg(F.count("*").alias("rows"))
     )
-    picks: list[tuple[str, int, int]] = []
+    picks: list[_Pick] = []
     while len(picks) < count and (leaders := _leading_words(uncovered)):
         found = list(_certain_picks(uncovered, leaders))
         picks += found
-        chosen = F.lit([word for word, _, _ in found])
+        chosen = F.lit([pick.pattern for pick in found])
         uncovered = uncovered.where(~F.arrays_overlap("words", chosen))
-    return unmatched.sparkSession.createDataFrame(
-        [(number, *pick) for number, pick in enumerate(picks[:count], start=1)],
-        "round_no int, pattern string, newly_covered bigint, still_uncovered bigint",
-    )
+    rows = [{"round_no": n, **pick._asdict()} for n, pick in enumerate(picks[:count], start=1)]
+    return unmatched.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _PICK_COLUMNS))
 
 
 def _leading_words(uncovered: DataFrame) -> list[Row]:
@@ -46,8 +57,8 @@ def _leading_words(uncovered: DataFrame) -> list[Row]:
     return gains.orderBy(F.desc("rows"), "word").take(_CANDIDATES_PER_PASS + 1)
 
 
-def _certain_picks(uncovered: DataFrame, leaders: list[Row]) -> Iterator[tuple[str, int, int]]:
-    """``(word, rows it covers, rows left)`` for at least one pick."""
+def _certain_picks(uncovered: DataFrame, leaders: list[Row]) -> Iterator[_Pick]:
+    """The next picks, for as long as no word outside the candidates could beat them."""
     candidates = F.lit([leader.word for leader in leaders[:_CANDIDATES_PER_PASS]])
     rivals = [(-leader.rows, leader.word) for leader in leaders[_CANDIDATES_PER_PASS:]]
     combinations = uncovered.groupBy(F.array_intersect(candidates, "words")).sum("rows").collect()
@@ -60,7 +71,17 @@ def _certain_picks(uncovered: DataFrame, leaders: list[Row]) -> Iterator[tuple[s
             return
         word = best[1]
         combinations = [(present, rows) for present, rows in combinations if word not in present]
-        yield word, gains[word], sum(rows for _, rows in combinations)
+        yield _Pick(word, gains[word], sum(rows for _, rows in combinations))
+
+
+def _signature(trigrams: Column) -> Column:
+    """One of 64 bits for each trigram."""
+
+    def add(bits: Column, trigram: Column) -> Column:
+        position = F.hash(trigram).bitwiseAND(63)
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+
+    return F.aggregate(trigrams, F.lit(0).cast("long"), add)
 
 
 def nearest_rules(
@@ -68,35 +89,50 @@ def nearest_rules(
 ) -> DataFrame:
     """Pair distinct descriptions with the rules of whose trigrams they hold the given share.
 
-    A description that may lack ``k`` trigrams of a pattern must hold one of any ``k + 1`` of them.
-    So each pattern is filed under only its ``k + 1`` rarest trigrams, which finds every pair while
-    the common trigrams bring no candidates together.
+    A description that may lack ``k`` trigrams of a pattern must hold one of any ``k + 1`` of them,
+    so each pattern is filed under only its ``k + 1`` rarest. Nor can the description lack more
+    than ``k`` bits of the pattern's signature. Both filters are cheap, and neither loses a pair.
     """
     texts = materialize(
-        descriptions.select("description", grams(F.lower("description"), 3).alias("has"))
-    ).withColumn("text_id", F.xxhash64("description"))
+        before_fan_out(descriptions.select("description"))
+        .withColumn("has", grams(F.lower("description"), 3))
+        .withColumns({"has_bits": _signature(F.col("has")), "text_id": F.xxhash64("description")})
+    )
     usable = usable_rules(rules).select("rule_id", "pattern")
-    patterns = with_columns_once(
-        usable.select("pattern").distinct(), needs=grams(F.col("pattern"), 3)
-    ).where(F.size("needs") >= min_trigrams)
-    patterns = patterns.withColumn("pattern_id", F.unhex(F.md5("pattern")))
+    patterns = (
+        with_columns_once(usable.select("pattern").distinct(), needs=grams(F.col("pattern"), 3))
+        .where(F.size("needs") >= min_trigrams)
+        .withColumn("pattern_id", F.unhex(F.md5("pattern")))
+    )
 
-    held = texts.select("text_id", F.explode("has").alias("trigram"))
+    held = texts.select("text_id", "has_bits", F.explode("has").alias("trigram"))
+    lacking_bits = F.bit_count(F.col("needs_bits").bitwiseAND(F.bitwise_not("has_bits")))
+    candidates = (
+        held.join(as_lookup(_rarest_trigrams(patterns, held, threshold)), "trigram")
+        .where(lacking_bits <= F.col("may_lack"))
+        .select("text_id", "pattern_id")
+        .distinct()
+    )
+    compared = candidates.join(texts, "text_id").join(patterns, "pattern_id")
+    similarity = F.size(F.array_intersect("needs", "has")) / F.size("needs")
+    near = compared.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+    return near.join(usable, "pattern").select("description", "rule_id", "similarity")
+
+
+def _rarest_trigrams(patterns: DataFrame, held: DataFrame, threshold: float) -> DataFrame:
+    """Of each pattern's trigrams, one more than a description ``may_lack``, least held first."""
     needed = patterns.select("pattern_id", F.explode("needs").alias("trigram"))
     by_trigram = SaltedGroups(needed, ["trigram"], ["pattern_id"])
     counted = by_trigram.join_back(
         by_trigram.agg(F.count("text_id").alias("holders"), together_with=held)
     )
-    rarest_first = counted.groupBy("pattern_id").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "trigram")))["trigram"].alias("trigrams")
-    )
-    may_lack = F.size("trigrams") - F.ceil(F.size("trigrams") * threshold - 1e-9)
-    probes = rarest_first.select(
-        "pattern_id", F.explode(F.slice("trigrams", 1, (may_lack + 1).cast("int"))).alias("trigram")
+    ordered = counted.groupBy("pattern_id").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "trigram")))["trigram"].alias("needs")
     )
-
-    candidates = held.join(probes, "trigram").select("text_id", "pattern_id").distinct()
-    compared = candidates.join(texts, "text_id").join(patterns, "pattern_id")
-    similarity = F.size(F.array_intersect("needs", "has")) / F.size("needs")
-    near = compared.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
-    return near.join(usable, "pattern").select("description", "rule_id", "similarity")
+    may_lack = (F.size("needs") - F.ceil(F.size("needs") * threshold - 1e-9)).cast("int")
+    return ordered.select(
+        "pattern_id",
+        may_lack.alias("may_lack"),
+        _signature(F.col("needs")).alias("needs_bits"),
+        F.slice("needs", 1, may_lack + 1).alias("trigram"),
+    ).withColumn("trigram", F.explode("trigram"))

@@ -72,14 +72,14 @@ def frequent_descriptions(ledger: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy("part")
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
     )
-    merged = partial.agg(
+    # Without a group key the merge would also run on no sketches at all, which fails.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
     )
     items = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
     return (
-        merged.where(F.col("rows") > 0)
-        .select("rows", F.inline(items))
+        merged.select("rows", F.inline(items))
         .where(F.col("count") >= 0.75 * share * F.col("rows"))
         .select(F.col("item").alias("description"), F.col("count").alias("estimated_count"))
     )

@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import grams
-from tallyloom.operators.joins import SALTS, SaltedGroups
+from tallyloom.operators.joins import SALTS, SaltedGroups, as_lookup, row_bytes
+from tallyloom.parallelism import before_fan_out
 from tallyloom.settings import PATTERN_INDEX_BYTES
 from tallyloom.sources.scratch import materialize
 
@@ -32,8 +33,8 @@ class PatternIndex:
 
     def __init__(self, patterns: DataFrame):
         pattern_length = F.length("pattern").cast("long")
-        row_bytes = pattern_length * _BYTES_PER_TRIE_NODE + F.octet_length(F.to_json(F.struct("*")))
-        size, depth = patterns.agg(F.sum(row_bytes), F.max(pattern_length)).first()
+        footprint = pattern_length * _BYTES_PER_TRIE_NODE + row_bytes()
+        size, depth = patterns.agg(F.sum(footprint), F.max(pattern_length)).first()
         fits = (size or 0) <= PATTERN_INDEX_BYTES.of(patterns.sparkSession)
         if fits and (depth or 0) <= _MAX_TRIE_DEPTH:
             self._matcher = _BroadcastMatcher(patterns)
@@ -108,7 +109,7 @@ class _JoinMatcher:
         counted = by_piece.join_back(by_piece.agg(F.count("*").alias("uses")))
         rarest = F.min_by("piece", F.struct("uses", "piece")).alias("piece")
         anchors = counted.groupBy("pattern_id").agg(rarest)
-        self._anchors = materialize(
+        self._anchors = as_lookup(
             anchors.join(sized.select(pattern_id, "match"), "pattern_id").drop("pattern_id")
         )
 
@@ -117,7 +118,7 @@ class _JoinMatcher:
         texts = materialize(by_text.agg().withColumn("text_id", F.xxhash64("_text")))
         # Pieces travel with a hash, not with their text. A collision only adds a candidate.
         all_pieces = F.concat(*[grams(F.col("_text"), width) for width in self._widths])
-        pieces = texts.select("text_id", F.explode(all_pieces).alias("piece"))
+        pieces = before_fan_out(texts).select("text_id", F.explode(all_pieces).alias("piece"))
         candidates = pieces.join(self._anchors, "piece").join(texts, "text_id")
         found = candidates.where(F.col("_text").contains(F.col("match.pattern")))
         ranked = F.min("match") if best_only else F.sort_array(F.collect_set("match"))

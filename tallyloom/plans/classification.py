@@ -6,27 +6,18 @@ from pyspark.sql import functions as F
 from tallyloom.ingest import review_backlog
 from tallyloom.operators import merchants, rule_analysis, rule_suggestions
 from tallyloom.operators.classification import Classifier, classify_at_upload_time, is_pending
-from tallyloom.operators.cleaning import clean_transactions
-from tallyloom.operators.rule_requests import RuleReplay
+from tallyloom.plans.inputs import read_batch, read_ledger, read_rules, replay_requests
 from tallyloom.schemas import PATCHABLE_FIELDS, ROW_ID, TRANSACTION_FIELDS
-from tallyloom.sources.warehouse import Warehouse, read_table
-
-
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger_entries")
-
-
-def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "classification_rules")
+from tallyloom.sources.warehouse import Warehouse
 
 
 def _unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Classifier(_rules(spark, data_dir)).unmatched(_ledger(spark, data_dir))
+    return Classifier(read_rules(spark, data_dir)).unmatched(read_ledger(spark, data_dir))
 
 
 def pending_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored transactions that still wait for classification."""
-    return _ledger(spark, data_dir).where(is_pending()).select("txn_id", *TRANSACTION_FIELDS)
+    return read_ledger(spark, data_dir).where(is_pending()).select("txn_id", *TRANSACTION_FIELDS)
 
 
 def reclassify_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,21 +46,21 @@ def reclassify_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the winning rule of each row of the feed, and how many rules match it."""
-    batch = clean_transactions(read_table(spark, data_dir, "statement_rows"))
-    preview = Classifier(_rules(spark, data_dir)).preview(batch)
+    batch = read_batch(spark, data_dir)
+    preview = Classifier(read_rules(spark, data_dir)).preview(batch)
     return preview.select(*ROW_ID, "rule_id", "matching_rules", "category", "subcategory")
 
 
 def apply_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the row feed as whole classified and reviewed transactions, without storing them."""
-    batch = clean_transactions(read_table(spark, data_dir, "statement_rows"))
-    return Classifier(_rules(spark, data_dir)).review_pending(batch)
+    batch = read_batch(spark, data_dir)
+    return Classifier(read_rules(spark, data_dir)).review_pending(batch)
 
 
 def classify_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each row of the feed by the rules as they stood when it was uploaded."""
-    batch = clean_transactions(read_table(spark, data_dir, "statement_rows"), "uploaded_at")
-    replay = RuleReplay(_rules(spark, data_dir), read_table(spark, data_dir, "rule_requests"))
+    batch = read_batch(spark, data_dir, "uploaded_at")
+    replay = replay_requests(spark, data_dir)
     classified = classify_at_upload_time(batch, replay.versions())
     return classified.select(*ROW_ID, "rule_id", "category", "subcategory")
 
@@ -95,28 +86,28 @@ def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair unmatched descriptions with the rules that they miss by a few letters."""
-    rules = _rules(spark, data_dir)
-    descriptions = _ledger(spark, data_dir).select("description").distinct()
+    rules = read_rules(spark, data_dir)
+    descriptions = read_ledger(spark, data_dir).select("description").distinct()
     return rule_suggestions.nearest_rules(Classifier(rules).unmatched(descriptions), rules)
 
 
 def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the transactions that each rule matches and wins."""
-    return rule_analysis.usage(_ledger(spark, data_dir), _rules(spark, data_dir))
+    return rule_analysis.usage(read_ledger(spark, data_dir), read_rules(spark, data_dir))
 
 
 def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the descriptions whose category hangs on a tie between rules."""
-    return rule_analysis.ambiguous_descriptions(_ledger(spark, data_dir), _rules(spark, data_dir))
+    return rule_analysis.ambiguous_descriptions(read_ledger(spark, data_dir), read_rules(spark, data_dir))
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the open rule requests would move from one category to another."""
-    rules = _rules(spark, data_dir)
-    requested = RuleReplay(rules, read_table(spark, data_dir, "rule_requests")).final_rules()
-    return rule_analysis.change_impact(_ledger(spark, data_dir), rules, requested)
+    rules = read_rules(spark, data_dir)
+    requested = replay_requests(spark, data_dir).final_rules()
+    return rule_analysis.change_impact(read_ledger(spark, data_dir), rules, requested)
 
 
 def classification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per bank and month how far classification has got and how much the rules cover."""
-    return rule_analysis.coverage(_ledger(spark, data_dir), _rules(spark, data_dir))
+    return rule_analysis.coverage(read_ledger(spark, data_dir), read_rules(spark, data_dir))

@@ -1,12 +1,6 @@
 """DuckDB cross-checks for :mod:`tallyloom.plans.cleaning`."""
 
-from tallyloom.plans.shared_sql import (
-    ROW_FEED_CTES,
-    STATEMENT_FIELDS,
-    TRANSACTION,
-    fold,
-    strip,
-)
+from tallyloom.plans.shared_sql import ROW_FEED_CTES, STATEMENT_FIELDS, TRANSACTION, fold, strip
 
 
 def _spellings(*fields: str) -> str:

@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import sketches
 from tallyloom.operators.cleaning import clean_transactions
-from tallyloom.sources.warehouse import Warehouse, read_table
+from tallyloom.plans.inputs import read_batch, read_ledger
+from tallyloom.sources.warehouse import Warehouse
 
 
 def approx_distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different transactions the row feed holds, to size an ingest."""
-    batch = clean_transactions(read_table(spark, data_dir, "statement_rows"))
+    batch = read_batch(spark, data_dir)
     return sketches.distinct_estimates(batch)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what a usual and what a large charge is in each category."""
-    return sketches.charge_quantiles(read_table(spark, data_dir, "ledger_entries"))
+    return sketches.charge_quantiles(read_ledger(spark, data_dir))
 
 
 def approx_frequent_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the descriptions that hold a thousandth of the ledger or more."""
-    return sketches.frequent_descriptions(read_table(spark, data_dir, "ledger_entries"))
+    return sketches.frequent_descriptions(read_ledger(spark, data_dir))
 
 
 def approx_seen_before(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

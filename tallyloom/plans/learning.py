@@ -7,13 +7,13 @@ from tallyloom.learning.categories import CategoryModel, is_labelled
 from tallyloom.learning.duplicates import score_pairs
 from tallyloom.learning.forecast import forecast_spending
 from tallyloom.learning.merchant_names import learn_names
-from tallyloom.operators.cleaning import clean_transactions
-from tallyloom.sources.warehouse import read_table
+from tallyloom.parallelism import spread
+from tallyloom.plans.inputs import read_batch, read_ledger
 
 
 def learn_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a category for each unreviewed or uncategorised transaction, from all others."""
-    ledger = read_table(spark, data_dir, "ledger_entries")
+    ledger = read_ledger(spark, data_dir)
     model = CategoryModel(ledger.where(is_labelled()))
     proposals = model.predict(ledger.where(~is_labelled()))
     return proposals.select("txn_id", "predicted_category", "confidence")
@@ -25,7 +25,7 @@ def evaluate_category_model(
     held_out_periods: tuple[str, ...] = ("10-2024", "11-2024", "12-2024"),
 ) -> DataFrame:
     """Predict the known categories of some periods with a model that has not seen them."""
-    labelled = read_table(spark, data_dir, "ledger_entries").where(is_labelled())
+    labelled = read_ledger(spark, data_dir).where(is_labelled())
     is_held_out = F.col("settlement_period").isin(*held_out_periods).eqNullSafe(True)
     predictions = CategoryModel(labelled.where(~is_held_out)).predict(labelled.where(is_held_out))
     actual = F.col("category").alias("actual_category")
@@ -36,16 +36,16 @@ def forecast_category_spend(
     spark: SparkSession, data_dir: str, first_period: str = "01-2023", history_months: int = 21
 ) -> DataFrame:
     """Forecast each category's spending in the quarter after the history, beside the real one."""
-    ledger = read_table(spark, data_dir, "ledger_entries")
+    ledger = read_ledger(spark, data_dir)
     return forecast_spending(ledger, first_period, history_months, horizon=3)
 
 
 def learn_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score look-alike pairs in the row feed and the ledger as one purchase or two."""
-    batch = clean_transactions(read_table(spark, data_dir, "statement_rows"))
-    return score_pairs(batch, read_table(spark, data_dir, "ledger_entries"))
+    batch = read_batch(spark, data_dir)
+    return score_pairs(batch, spread(read_ledger(spark, data_dir)))
 
 
 def learn_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the merchant's name in each description, as the pattern for one rule per merchant."""
-    return learn_names(read_table(spark, data_dir, "ledger_entries"))
+    return learn_names(read_ledger(spark, data_dir))

@@ -14,16 +14,12 @@ from tallyloom.operators.rule_requests import (
     of_kind,
     without_rules,
 )
+from tallyloom.plans.inputs import read_rules, replay_requests
 from tallyloom.sources.warehouse import Warehouse, read_table
 
 RULES = "classification_rules"
 
 
-def _replay(spark: SparkSession, data_dir: str) -> RuleReplay:
-    requests = read_table(spark, data_dir, "rule_requests")
-    return RuleReplay(read_table(spark, data_dir, RULES), requests)
-
-
 def _lookups(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "rule_lookups").where(of_kind(kind))
 
@@ -66,47 +62,47 @@ def delete_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def rule_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request: was it accepted, and what does the rule look like after it?"""
-    return _replay(spark, data_dir).outcomes()
+    return replay_requests(spark, data_dir).outcomes()
 
 
 def rule_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version of every rule with the time in which it applied."""
-    return _replay(spark, data_dir).versions()
+    return replay_requests(spark, data_dir).versions()
 
 
 def list_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all rules, numbered in the order in which they take precedence."""
-    return rule_lookups.rules_by_priority(read_table(spark, data_dir, RULES))
+    return rule_lookups.rules_by_priority(read_rules(spark, data_dir))
 
 
 def rank_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what matching really uses: each distinct pattern, in order, with its winning rule."""
-    return rule_lookups.patterns_by_priority(read_table(spark, data_dir, RULES))
+    return rule_lookups.patterns_by_priority(read_rules(spark, data_dir))
 
 
 def search_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the lookups that search by parts of pattern, category and subcategory."""
     searches = _lookups(spark, data_dir, "search")
-    return rule_lookups.rules_by_substrings(searches, read_table(spark, data_dir, RULES))
+    return rule_lookups.rules_by_substrings(searches, read_rules(spark, data_dir))
 
 
 def get_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the lookups that ask for a rule by its id."""
     lookups = _lookups(spark, data_dir, "id")
-    return rule_lookups.rules_by_id(lookups, read_table(spark, data_dir, RULES))
+    return rule_lookups.rules_by_id(lookups, read_rules(spark, data_dir))
 
 
 def find_rules_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the lookups that ask for the rules with exactly a given pattern."""
     lookups = _lookups(spark, data_dir, "exact")
-    return rule_lookups.rules_by_pattern(lookups, read_table(spark, data_dir, RULES))
+    return rule_lookups.rules_by_pattern(lookups, read_rules(spark, data_dir))
 
 
 def conflicting_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rules with the same pattern that assign different categories."""
-    return rule_analysis.conflicts(read_table(spark, data_dir, RULES))
+    return rule_analysis.conflicts(read_rules(spark, data_dir))
 
 
 def rule_override_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which more general rules each rule overrides, and which would take over from it."""
-    return rule_analysis.override_chains(read_table(spark, data_dir, RULES))
+    return rule_analysis.override_chains(read_rules(spark, data_dir))

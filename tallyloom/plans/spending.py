@@ -5,20 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import installments, merchants, spending
+from tallyloom.plans.inputs import read_ledger
 from tallyloom.sources.exports import write_sheet
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.warehouse import Warehouse, read_table
+from tallyloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger_entries")
-
-
 def period_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the money by month, category and subcategory, with subtotals and a grand total."""
-    return spending.category_rollup(_ledger(spark, data_dir))
+    return spending.category_rollup(read_ledger(spark, data_dir))
 
 
 def category_month_sheet(
@@ -35,44 +32,44 @@ def category_month_sheet(
 
 def account_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the money leaving and entering each account from month to month."""
-    return spending.cash_flow(_ledger(spark, data_dir))
+    return spending.cash_flow(read_ledger(spark, data_dir))
 
 
 def card_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up each card bill and the part of it that earlier purchases account for."""
-    return spending.bills(_ledger(spark, data_dir))
+    return spending.bills(read_ledger(spark, data_dir))
 
 
 def installment_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put card purchases back together from their installments."""
-    return installments.purchase_plans(_ledger(spark, data_dir))
+    return installments.purchase_plans(read_ledger(spark, data_dir))
 
 
 def future_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each card is already committed to in the months ahead."""
-    return installments.still_to_bill(installments.purchase_plans(_ledger(spark, data_dir)))
+    return installments.still_to_bill(installments.purchase_plans(read_ledger(spark, data_dir)))
 
 
 def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find subscriptions: one price, month after month, for three months or more."""
-    return spending.subscriptions(_ledger(spark, data_dir))
+    return spending.subscriptions(read_ledger(spark, data_dir))
 
 
 def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each credit the charge of the last 60 days that it pays back."""
-    return spending.refunds(_ledger(spark, data_dir))
+    return spending.refunds(read_ledger(spark, data_dir))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten merchants with most charges in each category."""
-    return merchants.most_frequent_by_category(_ledger(spark, data_dir))
+    return merchants.most_frequent_by_category(read_ledger(spark, data_dir))
 
 
 def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag charges of more than five times what their merchant usually takes."""
-    return merchants.outlying_charges(_ledger(spark, data_dir))
+    return merchants.outlying_charges(read_ledger(spark, data_dir))
 
 
 def merchant_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map misread merchant names to their commonest spelling."""
-    return merchants.variant_groups(_ledger(spark, data_dir))
+    return merchants.variant_groups(read_ledger(spark, data_dir))

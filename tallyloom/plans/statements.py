@@ -1,18 +1,14 @@
 """Jobs on the archived statement files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.ingest import IngestRun, IngestTables
-from tallyloom.operators.cleaning import clean_transactions, trimmed_records
+from tallyloom.operators.cleaning import clean_transactions, grade_rows, trimmed_records
 from tallyloom.operators.statement_health import fate_by_file
-from tallyloom.sources.statement_files import (
-    check_files,
-    column_positions,
-    cut_files,
-    data_records,
-)
-from tallyloom.sources.statement_folder import scan_files
+from tallyloom.parallelism import spread
+from tallyloom.plans.inputs import read_ledger
+from tallyloom.sources.statement_files import check_files, column_positions, cut_files, data_records
+from tallyloom.sources.statement_folder import Scan
 from tallyloom.sources.warehouse import Warehouse, read_table
 
 
@@ -36,19 +32,18 @@ def scan_statements(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def union_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the transactions of all good files, repeats included: the batch of an ingest."""
-    files = read_table(spark, data_dir, "statement_files")
+    files = spread(read_table(spark, data_dir, "statement_files"))
     return clean_transactions(data_records(cut_files(files)))
 
 
 def reject_malformed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put the records that are too short or have no readable amount in ``quarantined_rows``."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    run = IngestRun(IngestTables.of(warehouse))
-    run.clean(data_records(cut_files(warehouse.read("statement_files"))))
-    return run.tables.quarantine.read().where(F.col("run") == run.name).drop("run")
+    records = data_records(cut_files(spread(warehouse.read("statement_files"))))
+    return IngestRun(IngestTables.of(warehouse)).quarantine(grade_rows(records))
 
 
 def file_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of every file, as a dry run of the ingest."""
-    scan = scan_files(read_table(spark, data_dir, "statement_files"))
-    return fate_by_file(scan.files, scan.records, read_table(spark, data_dir, "ledger_entries"))
+    scan = Scan.of(cut_files(spread(read_table(spark, data_dir, "statement_files"))))
+    return fate_by_file(scan.files, scan.records, read_ledger(spark, data_dir))

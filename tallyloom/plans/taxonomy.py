@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import taxonomy
+from tallyloom.plans.inputs import read_ledger, read_rules
 from tallyloom.schemas import RULE_FIELDS
 from tallyloom.sources.exports import write_text_report
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.warehouse import Warehouse, read_table
+from tallyloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +60,12 @@ def migrate_ledger_taxonomy(
 
 def distinct_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the category pairs that the rules assign, with the number of rules for each."""
-    return taxonomy.rule_labels(read_table(spark, data_dir, RULES))
+    return taxonomy.rule_labels(read_rules(spark, data_dir))
 
 
 def sorted_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the category pairs in the order of the exported report."""
-    return taxonomy.sorted_labels(read_table(spark, data_dir, RULES))
+    return taxonomy.sorted_labels(read_rules(spark, data_dir))
 
 
 def export_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,10 +80,10 @@ def export_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def audit_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each rule's subcategory whether it is null, empty, padded or in order."""
-    return taxonomy.subcategory_audit(read_table(spark, data_dir, RULES))
+    return taxonomy.subcategory_audit(read_rules(spark, data_dir))
 
 
 def taxonomy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find category pairs that only the rules or only the reviewed transactions have."""
-    ledger = read_table(spark, data_dir, "ledger_entries")
-    return taxonomy.drift(ledger, read_table(spark, data_dir, RULES))
+    ledger = read_ledger(spark, data_dir)
+    return taxonomy.drift(ledger, read_rules(spark, data_dir))

@@ -21,12 +21,18 @@ class Limit(NamedTuple):
 # Memory that a broadcast pattern index may take in each Python worker.
 PATTERN_INDEX_BYTES = Limit("spark.tallyloom.maxPatternIndexBytes", 128 * 1024 * 1024)
 
+# Size of a lookup table that may be broadcast.
+BROADCAST_BYTES = Limit("spark.tallyloom.maxBroadcastBytes", 64 * 1024 * 1024)
+
 # Eight-byte key hashes that may be broadcast to spare a large table its shuffle.
 BROADCAST_KEYS = Limit("spark.tallyloom.maxBroadcastKeys", 2_000_000)
 
 # Rows of one group that a single task may sort for a window.
 WINDOW_ROWS = Limit("spark.tallyloom.maxWindowRows", 200_000)
 
+# Size of a statement file that one task may read whole.
+WHOLE_FILE_BYTES = Limit("spark.tallyloom.maxWholeFileBytes", 64 * 1024 * 1024)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

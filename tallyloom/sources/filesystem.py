@@ -54,3 +54,9 @@ def listed_files(source: DataFrame) -> DataFrame:
     urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     return DataFrame(spark._jsparkSession.createDataset(urls, strings).toDF(), spark).toDF("url")
+
+
+def input_extent(source: DataFrame) -> tuple[int, int]:
+    """The number of files behind a source and their size in bytes, from Spark's listing."""
+    size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return len(source._jdf.inputFiles()), int(str(size))

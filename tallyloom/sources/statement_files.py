@@ -15,28 +15,29 @@ STATEMENT_SUFFIX = ".csv"
 OK = "ok"
 HEADER_ROW_NO = 1
 
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+FIELD_END = r"(?=[ \t\r]*+(?:[|\n]|\z))"
 # Quotes only span lines if they close at the end of a field. Otherwise one stray quote would
 # swallow the good records that follow it.
-_QUOTED = r'"(?:[^"\n]++|"")*+"|"(?:[^"]++|"")*+"(?=[ \t\r]*+(?:[|\n]|\z))'
-_FIELD = rf"(?>{_QUOTED})?+[^|\n]*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:\|{_FIELD})*+"
+FIELD = rf'(?>"(?:[^"\n]++|"")*+"|"{INSIDE_QUOTES}"{FIELD_END})?+[^|\n]*+'
+_RECORD = rf"(?!\r?\n|\z){FIELD}(?:\|{FIELD})*+"
 
 
 def _unquote(field: Column) -> Column:
-    parts = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
+    parts = rf'(?s)\A"({INSIDE_QUOTES})"(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
     return F.when(field.rlike(parts), unquoted).otherwise(field)
 
 
 def _split_fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit("|")), F.lit(rf"({_FIELD})\|"), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit("|")), F.lit(rf"({FIELD})\|"), 1)
     return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(
         F.split(record, r"\|")
     )
 
 
-def _inspect(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame) -> DataFrame:
     """Per file: its ``text``, the ``positions`` of the statement fields, and its verdict."""
     decoded = F.col("content").cast("string")
     without_mark = F.substr(decoded, F.when(decoded.startswith("\ufeff"), 2).otherwise(1))
@@ -72,12 +73,12 @@ def _inspect(files: DataFrame) -> DataFrame:
 
 def check_files(files: DataFrame) -> DataFrame:
     """Each file's ``status``: ``ok`` or why it is skipped, with any ``missing_columns``."""
-    return _inspect(files).select("file_path", "status", "missing_columns")
+    return inspect_files(files).select("file_path", "status", "missing_columns")
 
 
 def column_positions(files: DataFrame) -> DataFrame:
     """For each good file, the column, counted from 1, that each statement field is read from."""
-    good = _inspect(files).where(F.col("status") == OK)
+    good = inspect_files(files).where(F.col("status") == OK)
     return good.select(
         "file_path", *[(F.col("positions")[field] + 1).alias(field) for field in STATEMENT_FIELDS]
     )
@@ -90,16 +91,21 @@ def cut_files(files: DataFrame) -> DataFrame:
     the files serves both. Fields are untrimmed, and null where a record is too short.
     """
     records = F.when(F.col("status") == OK, F.regexp_extract_all("text", F.lit(_RECORD), 0))
-    cut = _inspect(files).select(
+    cut = inspect_files(files).select(
         "file_path",
         "status",
         "missing_columns",
         "positions",
         F.posexplode_outer(records).alias("index", "record"),
     )
-    return with_columns_once(cut, fields=_split_fields(F.col("record"))).select(
-        "file_path",
-        (F.coalesce("index", F.lit(0)) + HEADER_ROW_NO).cast("long").alias("row_no"),
+    row_no = (F.coalesce("index", F.lit(0)) + HEADER_ROW_NO).cast("long")
+    return bind_fields(cut.withColumn("row_no", row_no))
+
+
+def bind_fields(records: DataFrame) -> DataFrame:
+    """Split each ``record`` and pick the statement fields by its file's ``positions``."""
+    return with_columns_once(records, fields=_split_fields(F.col("record"))).select(
+        *ROW_ID,
         "status",
         "missing_columns",
         *[F.get("fields", F.col("positions")[field]).alias(field) for field in STATEMENT_FIELDS],

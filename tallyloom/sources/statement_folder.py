@@ -1,15 +1,17 @@
 """Folders of statement files, read at any depth, as a batch or as a stream."""
 
+import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.settings import overridden
+from tallyloom.settings import WHOLE_FILE_BYTES, overridden
 from tallyloom.sources import filesystem
+from tallyloom.sources.large_statements import cut_lines
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.statement_files import (
     STATEMENT_SUFFIX,
@@ -32,11 +34,24 @@ class Scan(NamedTuple):
     records: DataFrame
     files: DataFrame
 
+    @classmethod
+    def of(cls, cut: DataFrame) -> Self:
+        """Do the reading now and once, so that all later steps see the same statements."""
+        cut = materialize(cut)
+        return cls(data_records(cut), file_verdicts(cut))
 
-def scan_files(files: DataFrame) -> Scan:
-    """Read ``(file_path, content)`` rows once, so that all later steps see the same statements."""
-    cut = materialize(cut_files(files))
-    return Scan(data_records(cut), file_verdicts(cut))
+
+def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings under which a task lists or reads many statements instead of a handful.
+
+    A stream reads them anew for each batch, so wait for it inside the ``with`` block.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": 64 * 1024,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    return overridden(spark, settings)
 
 
 class StatementFolder:
@@ -48,15 +63,15 @@ class StatementFolder:
 
     def scan(self) -> Scan:
         """Read every file. Bad files are reported; a folder that cannot be listed is an error."""
-        with self.small_file_settings():
+        with small_file_settings(self.spark):
             source = self.spark.read.format("binaryFile").options(**_READ_OPTIONS).load(self.path)
             wanted = source.where(F.col("_metadata.file_name").endswith(STATEMENT_SUFFIX))
-            scan = scan_files(wanted.select(self._file_path(F.col("path")), "content"))
+            scan = self.scan_batch(self._contents(wanted))
         unread = self._listing(source).join(scan.files, "file_path", "left_anti")
         return Scan(scan.records, scan.files.unionByName(check_files(unread)))
 
     def stream(self, max_files_per_batch: int) -> DataFrame:
-        """``(file_path, content)`` of each statement as it appears, however old its timestamp."""
+        """Each statement as it appears, however old its timestamp; see :meth:`scan_batch`."""
         reader = self.spark.readStream.format("binaryFile").options(
             **_READ_OPTIONS,
             pathGlobFilter=f"*{STATEMENT_SUFFIX}",
@@ -64,19 +79,30 @@ class StatementFolder:
             maxFileAge="36500d",
         )
         schema = "path string, modificationTime timestamp, length long, content binary"
-        files = reader.schema(schema).load(self.path)
-        return files.select(self._file_path(F.col("path")), "content")
-
-    def small_file_settings(self) -> AbstractContextManager[None]:
-        """Settings under which a task lists or reads many statements instead of a handful."""
-        return overridden(
-            self.spark,
-            {
-                "spark.sql.files.openCostInBytes": 64 * 1024,
-                "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-                    self.spark.sparkContext.defaultParallelism
-                ),
-            },
+        return self._contents(reader.schema(schema).load(self.path))
+
+    def scan_batch(self, files: DataFrame) -> Scan:
+        """Read a batch of :meth:`stream`, which should be materialized."""
+        is_large = F.col("location").isNotNull()
+        cut = cut_files(files.where(~is_large))
+        # There is at most one of these names for each WHOLE_FILE_BYTES of input.
+        if large := [row.location for row in files.where(is_large).select("location").collect()]:
+            cut = cut.unionByName(cut_lines(self._lines(large)))
+        return Scan.of(cut)
+
+    def _contents(self, source: DataFrame) -> DataFrame:
+        """Each file with its ``content`` or, if it is too large to load, its ``location``."""
+        fits = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.of(self.spark)
+        file_path = self._file_path(F.col("path"))
+        large = source.where(~fits).select(file_path, F.col("path").alias("location"))
+        return source.where(fits).select(file_path, "content").unionByName(large, True)
+
+    def _lines(self, locations: list[str]) -> DataFrame:
+        without_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for location in locations]
+        return self.spark.read.text(without_globs, lineSep="\n").select(
+            self._file_path(_location(F.col("_metadata.file_path"))),
+            F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            F.col("value").alias("line"),
         )
 
     def _file_path(self, location: Column) -> Column:
@@ -87,11 +113,9 @@ class StatementFolder:
 
         A scan passes over empty and unreadable files in silence, so only the listing shows them.
         """
-        location = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
-        listed = filesystem.listed_files(source).select(
-            self._file_path(F.regexp_replace(location, r"\A(\w+):///", "$1:/"))
-        )
-        sized = source.select(self._file_path(F.col("path")), "length")
+        listed = filesystem.listed_files(source).select(self._file_path(_location(F.col("url"))))
+        cores = self.spark.sparkContext.defaultParallelism
+        sized = source.select(self._file_path(F.col("path")), "length").coalesce(cores)
         no_bytes = F.coalesce("length", F.lit(0)) == 0
         return listed.join(sized, "file_path", "left").select(
             "file_path", F.when(no_bytes, F.lit(b"")).alias("content")
@@ -147,6 +171,12 @@ class UnpackedArchive(StatementFolder):
         return _unescape(super()._file_path(location)).alias("file_path")
 
 
+def _location(url: Column) -> Column:
+    """A file's URL in the unencoded form that the ``binaryFile`` source gives as its path."""
+    decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
+
+
 def _escape(path: Column) -> Column:
     """URL-encode a path, which frees ``~`` to serve as filler.
 

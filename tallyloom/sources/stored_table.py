@@ -55,7 +55,7 @@ class StoredTable:
         if plain or not parts:
             parts.append(self._load(plain))
         rows = reduce(DataFrame.unionByName, parts)
-        return self._overlay(rows, self._load(layers)) if layers else rows
+        return self._overlay(rows, layers) if layers else rows
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         return self._write(rows, "append", tag)
@@ -129,12 +129,13 @@ class StoredTable:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(self._schema).parquet(*paths)
 
-    def _overlay(self, rows: DataFrame, layers: DataFrame) -> DataFrame:
-        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)\.[^/]+/[^/]+\z", 1)
-        newest = layers.groupBy(*self._key).agg(
-            F.max_by(F.struct(*self._schema.names), number.cast("long")).alias("row")
-        )
+    def _overlay(self, rows: DataFrame, paths: list[str]) -> DataFrame:
+        layers = newest = self._load(paths)
+        if len(paths) > 1:
+            number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)\.[^/]+/[^/]+\z", 1)
+            row = F.max_by(F.struct(*self._schema.names), number.cast("long"))
+            newest = layers.groupBy(*self._key).agg(row.alias("row")).select("row.*")
         # As a struct, a key that holds nulls still equals itself.
         key = F.struct(*self._key)
         untouched = rows.join(layers.select(key.alias("_key")), key == F.col("_key"), "left_anti")
-        return untouched.unionByName(newest.select("row.*"))
+        return untouched.unionByName(newest)

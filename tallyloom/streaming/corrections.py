@@ -4,23 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.joins import narrow_to_batch
+from tallyloom.operators.joins import as_lookup
 from tallyloom.operators.patches import LEDGER_PATCHING
-from tallyloom.operators.rule_requests import (
-    REQUEST_COLUMNS,
-    RuleReplay,
-    check_requests,
-    without_rules,
-)
+from tallyloom.operators.rule_requests import REQUEST_COLUMNS, RuleReplay, check_requests
+from tallyloom.parallelism import concurrently
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.runner import Feed, start_stream
 
 
-def _named_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    return narrow_to_batch(table, batch, [key]).join(batch.select(key).distinct(), key, "left_semi")
-
-
 def follow_rule_requests(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep the rule table equal to its first state plus all requests seen, in their time order.
 
@@ -38,10 +30,13 @@ def follow_rule_requests(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         checked = materialize(check_requests(requests).drop("change"))
         rejected.append(checked.where(F.col("reason").isNotNull()), name)
         new = seen.append(checked.where(F.col("reason").isNull()).select(*REQUEST_COLUMNS), name)
+        named = as_lookup(new.select("rule_id").distinct())
         replay = RuleReplay(
-            initial.read().join(new, "rule_id", "left_semi"), _named_by(seen.read(), new, "rule_id")
+            initial.read().join(named, "rule_id", "left_semi"),
+            seen.read().join(named, "rule_id", "left_semi"),
         )
-        rules.replace(without_rules(rules.read(), new).unionByName(replay.final_rules()), name)
+        others = rules.read().join(named, "rule_id", "left_anti")
+        rules.replace(others.unionByName(replay.final_rules()), name)
 
     requests = feed.rows(warehouse, "rule_requests")
     return start_stream(requests, merge, warehouse.path("progress/rule_requests"), feed.interval)
@@ -59,10 +54,14 @@ def follow_ledger_patches(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     def merge(patches: DataFrame, name: str) -> None:
         checked = materialize(LEDGER_PATCHING.check(patches))
         usable = checked.where(F.col("reason").isNull())
-        targets = materialize(_named_by(ledger.read(), usable, "txn_id"))
-        rejected.append(LEDGER_PATCHING.rejected(checked, targets), name)
-        earlier = narrow_to_batch(applied.read(), targets, ["txn_id"])
-        ledger.upsert(LEDGER_PATCHING.apply(targets, usable, earlier), name)
+        named = as_lookup(usable.select("txn_id").distinct())
+        targets = materialize(ledger.read().join(named, "txn_id", "left_semi"))
+        earlier = applied.read().join(named, "txn_id", "left_semi")
+        concurrently(
+            warehouse.spark,
+            lambda: ledger.upsert(LEDGER_PATCHING.apply(targets, usable, earlier), name),
+            lambda: rejected.append(LEDGER_PATCHING.rejected(checked, targets), name),
+        )
         # Last, so that a patch is never on record as applied before it is.
         applied.append(usable.join(targets, "txn_id", "left_semi").drop("reason"), name)
 

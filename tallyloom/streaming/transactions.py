@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.ingest import IngestRun, IngestTables
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.statement_folder import StatementFolder, scan_files
+from tallyloom.sources.statement_folder import StatementFolder
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.runner import Feed, start_stream
 
@@ -21,11 +21,10 @@ def follow_statement_files(
     tables = IngestTables.of(warehouse)
 
     def ingest(files: DataFrame, name: str) -> None:
-        IngestRun(tables, name).complete(scan_files(files))
+        IngestRun(tables, name).complete(folder.scan_batch(materialize(files)))
 
-    with folder.small_file_settings():
-        files = folder.stream(feed.max_files_per_batch)
-        return start_stream(files, ingest, warehouse.path("progress/statement_files"), feed.interval)
+    files = folder.stream(feed.max_files_per_batch)
+    return start_stream(files, ingest, warehouse.path("progress/statement_files"), feed.interval)
 
 
 def follow_statement_rows(warehouse: Warehouse, feed: Feed) -> StreamingQuery:

@@ -11,8 +11,10 @@ from tests.support import write_tables
 # Makes every operator take the way that it would take on a very large input.
 LARGE_DATA_SETTINGS = {
     settings.PATTERN_INDEX_BYTES.key: 0,
+    settings.BROADCAST_BYTES.key: 0,
     settings.BROADCAST_KEYS.key: 0,
     settings.WINDOW_ROWS.key: 0,
+    settings.WHOLE_FILE_BYTES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
