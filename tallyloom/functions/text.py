@@ -89,3 +89,8 @@ def words(text: Column, min_length: int = 1) -> Column:
 def grams(text: Column, width: int) -> Column:
     """The distinct runs of ``width`` consecutive code points."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))."), 1))
+
+
+def fingerprint(text: Column) -> Column:
+    """Sixteen bytes that stand in for a text of any length where it would be copied many times."""
+    return F.unhex(F.md5(text))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import is_uncategorised
-from tallyloom.functions.text import fold_lookalikes, words
+from tallyloom.functions.text import fingerprint, fold_lookalikes, words
 from tallyloom.operators.joins import SALTS, SaltedGroups, as_lookup
 from tallyloom.schemas import REVIEWED, STATUS
 from tallyloom.sources.scratch import materialize
@@ -20,15 +20,11 @@ def is_labelled() -> Column:
     return F.col(STATUS).eqNullSafe(REVIEWED) & ~is_uncategorised(F.col("category"))
 
 
-def _text_id(text: Column) -> Column:
-    return F.unhex(F.md5(text)).alias("text_id")
-
-
 def _features(text: Column) -> Column:
-    """Hashes of each word, and of all words together, which ignores only numbers and signs."""
+    """A row for the hash of each word, and one for all words together, without the numbers."""
     found = words(fold_lookalikes(F.upper(text)))
-    whole = F.xxhash64(F.lit("all words"), found)
-    return F.array_append(F.array_distinct(F.transform(found, lambda word: F.xxhash64(word))), whole)
+    each = F.array_distinct(F.transform(found, lambda word: F.xxhash64(word)))
+    return F.explode(F.array_append(each, F.xxhash64(F.lit("all words"), found))).alias("feature")
 
 
 def _units(odds: Column) -> Column:
@@ -58,7 +54,7 @@ class CategoryModel:
         self._commonest_share = most / total if total else None
 
         prior = F.col("texts") / (total or 1)
-        occurrences = self._memory.select("label", F.explode(_features(F.col("text"))).alias("feature"))
+        occurrences = self._memory.select("label", _features(F.col("text")))
         self._weights = as_lookup(
             occurrences.groupBy("feature", "label")
             .count()
@@ -73,9 +69,10 @@ class CategoryModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_category`` and a ``confidence``; both null if nothing was learned."""
-        by_text = SaltedGroups(rows.withColumn("text", F.lower("description")), ["text"], ["txn_id"])
+        lowered = rows.withColumn("text", F.lower("description"))
+        by_text = SaltedGroups(lowered, ["text"], ["txn_id"])
         texts = materialize(by_text.agg().join(self._memory, "text", "left"))
-        texts = texts.withColumn("text_id", _text_id(F.col("text")))
+        texts = texts.withColumn("text_id", fingerprint(F.col("text")))
         guesses = self._guess(texts.where(F.col("label").isNull()))
         confidence = F.coalesce("confidence", "likelihood", F.lit(self._commonest_share))
         answers = texts.join(guesses, "text_id", "left").select(
@@ -89,7 +86,7 @@ class CategoryModel:
     def _guess(self, texts: DataFrame) -> DataFrame:
         """The likeliest label of each text that has at least one known word."""
         scores = (
-            texts.select("text_id", F.explode(_features(F.col("text"))).alias("feature"))
+            texts.select("text_id", _features(F.col("text")))
             .join(self._weights, "feature")
             .groupBy("text_id", "label")
             .agg(F.max("prior").alias("prior"), F.sum("weight").alias("evidence"))
@@ -98,7 +95,8 @@ class CategoryModel:
         )
         odds = F.sum(F.exp((F.col("score") - F.col("best")) / _UNITS_PER_NAT))
         # The labels that no word speaks for have no row, but they still have their prior.
-        other_odds = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("best") / _UNITS_PER_NAT)
+        other_priors = F.greatest(1 - F.sum("prior"), F.lit(0.0))
+        other_odds = other_priors * F.exp(-F.max("best") / _UNITS_PER_NAT)
         return scores.groupBy("text_id").agg(
             F.min(F.when(F.col("score") == F.col("best"), F.col("label"))).alias("guess"),
             (1 / (odds + other_odds)).alias("likelihood"),

@@ -6,9 +6,7 @@ days apart are certainly two purchases, so they show how such pairs tend to agre
 and how common they are, is then fitted to the same-day pairs by expectation maximisation.
 """
 
-import math
 from collections import Counter
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,42 +15,23 @@ from tallyloom.functions.amounts import is_finite
 from tallyloom.functions.dates import calendar_day
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import loose_description
+from tallyloom.learning.pair_model import PairModel
 from tallyloom.operators.ordered import OrderedGroups, running_max, running_min
 from tallyloom.schemas import ROW_ID, TRANSACTION_FIELDS, TRANSACTION_KEY
 from tallyloom.sources.scratch import materialize
 
-Distribution = dict[str, float]
-
 # The ways in which a pair is compared, with a first guess of how often a copy shows each result.
-_GUESS_FOR_COPIES: dict[str, Distribution] = {
+_GUESS_FOR_COPIES = {
     "wording": {"same": 0.88, "same_fixed_price": 0.08, "near": 0.039, "other": 0.001},
     "account": {"same": 0.999, "other": 0.001},
     "payment": {"same": 0.9, "other": 0.1},
     "origin": {"next_line": 0.1, "same_extraction": 0.1, "same_name": 0.4, "other": 0.4},
 }
-# The guess weighs as much as this share of the pairs, which keeps the two classes from swapping.
-_GUESS_WEIGHT = 0.05
 # The document type is left out, because two extractions of a statement may name it differently.
 _HOLDER = ("owner", "bank")
 _MAX_DAYS_APART = 7
 _MAX_MISREAD_LETTERS = 2
 _MIN_CUT_OFF_LENGTH = 8
-_EM_STEPS = 100
-
-
-class _Model(NamedTuple):
-    prior: float
-    evidence: dict[str, dict[str, float]]
-
-    def probability(self, results: tuple[str, ...]) -> float:
-        log_odds = self.prior + sum(map(dict.get, self.evidence.values(), results))
-        return 1 / (1 + math.exp(-log_odds))
-
-    def probability_column(self) -> Column:
-        log_odds = F.lit(self.prior)
-        for name, weights in self.evidence.items():
-            log_odds += F.create_map(*[F.lit(x) for item in weights.items() for x in item])[F.col(name)]
-        return 1 / (1 + F.exp(-log_odds))
 
 
 def score_pairs(batch: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -60,14 +39,14 @@ def score_pairs(batch: DataFrame, ledger: DataFrame) -> DataFrame:
 
     An id is a ``txn_id``, or ``file_path:row_no`` for a batch row. ``same_key`` is the verdict of
     the exact key, and the four comparisons show the grounds for the score. Records are paired with
-    their nearest look-alike, so ``n`` copies give a chain of ``n - 1`` pairs that connects them all.
+    their nearest look-alike, so ``n`` copies give a chain of ``n - 1`` pairs that joins them all.
     """
     pairs = materialize(_neighbouring_pairs(_records(batch, ledger)))
     # The comparisons have 64 possible results, which bounds what is fetched here.
     same_day, days_apart = Counter(), Counter()
     for row in pairs.groupBy("same_day", *_GUESS_FOR_COPIES).count().collect():
         (same_day if row.same_day else days_apart)[row[1:-1]] = row["count"]
-    probability = _fit(same_day, days_apart).probability_column()
+    probability = PairModel.fit(same_day, days_apart, _GUESS_FOR_COPIES).probability_column()
     return pairs.where("same_day").select(
         "first_id",
         "second_id",
@@ -110,7 +89,9 @@ def _neighbouring_pairs(records: DataFrame) -> DataFrame:
         F.xxhash64("source_file").alias("name"),
         F.xxhash64("file_path", "source_file", "extraction_date").alias("extraction"),
     )
-    blocked = records.select(record.alias("second"), F.posexplode(blocks).alias("by_account", "block"))
+    blocked = records.select(
+        record.alias("second"), F.posexplode(blocks).alias("by_account", "block")
+    )
     groups = OrderedGroups(blocked, ["block"], ["second"])
     first, second = F.col("first"), F.col("second")
     linked = groups.before(groups.rows, first=running_max(second), earliest=running_min(second.day))
@@ -144,35 +125,3 @@ def _neighbouring_pairs(records: DataFrame) -> DataFrame:
         F.when(agree("payment"), "same").otherwise("other").alias("payment"),
         origin.alias("origin"),
     )
-
-
-def _distributions(
-    weights: dict[tuple[str, ...], float], start: dict[str, Distribution], start_weight: float
-) -> dict[str, Distribution]:
-    """How often each comparison gives each result among weighted pairs, blended with ``start``."""
-    total = sum(weights.values()) + start_weight
-    return {
-        name: {
-            result: (start_weight * share + sum(w for r, w in weights.items() if r[i] == result)) / total
-            for result, share in shares.items()
-        }
-        for i, (name, shares) in enumerate(start.items())
-    }
-
-
-def _fit(same_day: Counter, days_apart: Counter) -> _Model:
-    even = {name: dict.fromkeys(shares, 1 / len(shares)) for name, shares in _GUESS_FOR_COPIES.items()}
-    for_purchases = _distributions(days_apart, even, 2)
-    for_copies, copies, pairs = _GUESS_FOR_COPIES, same_day.total() / 2, same_day.total()
-    for _ in range(_EM_STEPS):
-        model = _Model(
-            prior=math.log((copies + 1) / (pairs - copies + 1)),
-            evidence={
-                name: {result: math.log(p / for_purchases[name][result]) for result, p in shares.items()}
-                for name, shares in for_copies.items()
-            },
-        )
-        expected = {results: n * model.probability(results) for results, n in sorted(same_day.items())}
-        for_copies = _distributions(expected, _GUESS_FOR_COPIES, 10 + _GUESS_WEIGHT * pairs)
-        copies = sum(expected.values())
-    return model

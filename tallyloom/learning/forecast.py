@@ -6,6 +6,7 @@ share of it. Where that does not clearly beat the plain mean on the last months
 the mean is used.
 """
 
+import sys
 from itertools import combinations
 from statistics import median
 
@@ -17,7 +18,7 @@ from tallyloom.functions.dates import month_of_period, period_of_month
 from tallyloom.sources.scratch import materialize
 
 _SEASON = 12
-# A month counts towards the total with at most this multiple of its category's median month.
+# In fitting and testing, a month counts with at most this multiple of its category's median.
 _OUTLIER_FACTOR = 4
 # The projection must cut the error of the mean to this share to be preferred.
 _REQUIRED_GAIN = 0.9
@@ -28,7 +29,7 @@ def forecast_spending(
 ) -> DataFrame:
     """``forecast`` and ``actual`` per category for the ``horizon`` months after the history."""
     if not 0 < horizon <= min(_SEASON, history_months - 2):
-        raise ValueError("the horizon must be 1 to 12 months, and two less than the history at most")
+        raise ValueError("the horizon must be 1 to 12 months, and the history two months longer")
     first_month = month_of_period(F.lit(first_period))
     offset = month_of_period(F.col("settlement_period")) - first_month
     months = [
@@ -44,13 +45,19 @@ def forecast_spending(
         .where(F.array_max(F.slice("spent", 1, history_months)) > 0)
     )
 
+    cap = _OUTLIER_FACTOR * _median(F.slice("spent", 1, history_months))
+    series = series.withColumn("usual", F.transform("spent", lambda spent: F.least(spent, cap)))
+    totals = series.agg(
+        F.array(*[sum_or_zero(F.col("usual")[month]) for month in range(history_months)])
+    ).first()[0]
+
     rehearsal = history_months - horizon
     projection_error, mean_error = series.agg(
-        _total_error(_projection(series, rehearsal, horizon), rehearsal),
+        _total_error(_projection(totals[:rehearsal], horizon), rehearsal),
         _total_error(_mean(rehearsal, horizon), rehearsal),
     ).first()
     if projection_error < _REQUIRED_GAIN * mean_error:
-        forecasts = _projection(series, history_months, horizon)
+        forecasts = _projection(totals, horizon)
     else:
         forecasts = _mean(history_months, horizon)
 
@@ -59,36 +66,35 @@ def forecast_spending(
         "category",
         period_of_month(first_month + month).alias("settlement_period"),
         F.get("spent", month).alias("actual"),
-        "forecast",
+        F.least("forecast", F.lit(sys.float_info.max)).alias("forecast"),
     )
 
 
 def _median(values: Column) -> Column:
     ordered, count = F.sort_array(values), F.size(values)
-    return F.get(ordered, F.shiftright(count - 1, 1)) / 2 + F.get(ordered, F.shiftright(count, 1)) / 2
+    lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)
+    return F.get(ordered, lower) / 2 + F.get(ordered, upper) / 2
 
 
 def _total_error(forecasts: list[Column], known: int) -> Column:
-    errors = [F.abs(value - F.col("spent")[known + step]) for step, value in enumerate(forecasts)]
+    errors = [F.abs(value - F.col("usual")[known + step]) for step, value in enumerate(forecasts)]
     return sum_or_zero(sum(errors))
 
 
 def _mean(known: int, horizon: int) -> list[Column]:
     """Forecasts that repeat the mean of the first ``known`` months."""
-    return [F.aggregate(F.slice("spent", 1, known), F.lit(0.0), lambda a, b: a + b) / known] * horizon
+    total = F.aggregate(F.slice("spent", 1, known), F.lit(0.0), lambda a, b: a + b)
+    return [total / known] * horizon
 
 
-def _projection(series: DataFrame, known: int, horizon: int) -> list[Column]:
-    """Forecasts from the first ``known`` months: each category's share of the projected total."""
-    capped = series.withColumn("cap", _OUTLIER_FACTOR * _median(F.slice("spent", 1, known)))
-    totals = capped.agg(
-        *[sum_or_zero(F.least(F.col("spent")[month], "cap")) for month in range(known)]
-    ).first()
+def _projection(totals: list[float], horizon: int) -> list[Column]:
+    """Forecasts for the months after ``totals``: each category's share of the projected total."""
+    known = len(totals)
     recent = [month for month in range(known) if totals[month] > 0][-_SEASON:]
     if len(recent) < 2:
         return _mean(known, horizon)
     share = _median(F.array(*[F.col("spent")[month] / totals[month] for month in recent]))
-    return [share * total for total in _projected_totals(list(totals), horizon)]
+    return [share * total for total in _projected_totals(totals, horizon)]
 
 
 def _projected_totals(totals: list[float], horizon: int) -> list[float]:

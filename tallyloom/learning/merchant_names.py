@@ -9,7 +9,7 @@ with the size of the ledger (segmentation by branching entropy; Jin and Tanaka-I
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import fold_lookalikes
+from tallyloom.functions.text import fingerprint, fold_lookalikes
 from tallyloom.operators.joins import SALTS, SaltedGroups, as_lookup
 from tallyloom.operators.misreadings import single_edit_links
 from tallyloom.sources.scratch import materialize
@@ -35,7 +35,7 @@ def learn_names(ledger: DataFrame, min_variety: float = 6.0) -> DataFrame:
     )
     found = F.regexp_extract_all(F.lower(fold_lookalikes(F.col("description"))), F.lit(_WORD), 0)
     worded = descriptions.withColumn("words", found).withColumn(
-        "text_id", F.unhex(F.md5(F.array_join("words", " ")))
+        "text_id", fingerprint(F.array_join("words", " "))
     )
     by_text = SaltedGroups(worded, ["text_id"], ["description"])
     texts = materialize(
@@ -100,7 +100,8 @@ def _corrections(usage: DataFrame) -> DataFrame:
     vocabulary = usage.groupBy("word").agg(F.sum("purchases").alias("purchases"))
     # Ranks the commonest word first, and is shorter than a word can be.
     rank = F.struct((-F.col("purchases")).alias("rarity"), F.xxhash64("word"))
-    ranked = vocabulary.where(F.length("word") >= _MIN_MISREAD_LENGTH).select("word", rank.alias("rank"))
+    long_enough = vocabulary.where(F.length("word") >= _MIN_MISREAD_LENGTH)
+    ranked = materialize(long_enough.select("word", rank.alias("rank")))
     own, theirs = -F.col("rank.rarity"), -F.col("smallest.rarity")
     misread = (
         single_edit_links(ranked, "word", "rank")

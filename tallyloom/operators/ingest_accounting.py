@@ -14,7 +14,8 @@ def expected_counters(batch: DataFrame, ledger: DataFrame, classifier: Classifie
     """One row with the counters of a run that ingests the cleaned ``batch``."""
     keys = materialize(batch.select(*ROW_ID, *TRANSACTION_KEY))
     read = keys.count()
-    new = unseen_transactions(keys, ledger).select("txn_id", "description", F.lit(True).alias("new"))
+    unseen = unseen_transactions(keys, ledger)
+    new = unseen.select("txn_id", "description", F.lit(True).alias("new"))
     # A run without rows leaves the backlog alone.
     backlog = ledger.where(is_pending() & F.lit(read > 0))
     pending = new.union(backlog.select("txn_id", "description", F.lit(False)))
@@ -31,10 +32,11 @@ def leftover_report(ledger: DataFrame, leftovers: DataFrame) -> DataFrame:
     """Per bank and period: the ledger's rows, the staged leftovers, and those that it lacks."""
     group = ("bank", "settlement_period")
     stored_keys = narrow_to_batch(ledger, leftovers, TRANSACTION_KEY).select(*TRANSACTION_KEY)
+    found = stored_keys.distinct().withColumn("found", F.lit(True))
     staged = (
         leftovers.groupBy(*TRANSACTION_KEY, *group)
         .agg(F.count("*").alias("copies"))
-        .join(stored_keys.distinct().withColumn("found", F.lit(True)), list(TRANSACTION_KEY), "left")
+        .join(found, list(TRANSACTION_KEY), "left")
         .select(*group, "copies", "found")
     )
     stored = ledger.select(*group, is_pending().eqNullSafe(True).alias("pending"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import is_charge, total_spent
 from tallyloom.functions.evaluation import with_columns_once
-from tallyloom.functions.text import merchant
+from tallyloom.functions.text import fingerprint, merchant
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import SaltedGroups, as_lookup
 from tallyloom.operators.misreadings import single_edit_links
@@ -81,8 +81,9 @@ def variant_groups(ledger: DataFrame, min_length: int = 10) -> DataFrame:
     """
     merchants = materialize(
         _with_merchant(ledger).groupBy("merchant").agg(F.count("*").alias("txn_count"))
-    ).withColumn("node", F.unhex(F.md5("merchant")))
-    links = single_edit_links(merchants.where(F.length("merchant") >= min_length), "merchant", "node")
+    ).withColumn("node", fingerprint(F.col("merchant")))
+    long_enough = merchants.where(F.length("merchant") >= min_length)
+    links = single_edit_links(long_enough, "merchant", "node")
     grouped = merchants.join(connected_components(links), "node", "left").select(
         "merchant", "txn_count", F.coalesce("root", "node").alias("group")
     )

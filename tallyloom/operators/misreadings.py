@@ -14,13 +14,15 @@ def single_edit_links(names: DataFrame, name: str, label: str) -> DataFrame:
 
     All names that fit one template, such as ``pad?ria``, are one edit apart. Each is linked only
     to the ``smallest`` label among them, which connects them as well as all their pairs would.
+    ``names`` should be materialized.
     """
     templates = before_fan_out(names.select(name, label)).select(
         label, F.explode_outer(_templates(F.col(name))).alias("template")
     )
     # The alphabet bounds the number of names in a template.
     smallest = F.min(label).over(Window.partitionBy("template"))
-    return templates.select(label, smallest.alias("smallest")).where(F.col(label) != F.col("smallest"))
+    links = templates.select(label, smallest.alias("smallest"))
+    return links.where(F.col(label) != F.col("smallest"))
 
 
 def _templates(name: Column) -> Column:

@@ -2,7 +2,7 @@
 
 A window sorts each group in one task. When a group is too large for that, the rows are range
 partitioned into slices, the window runs within each slice, and the total of the slices on one
-side is carried over. The carry has at most one row per slice.
+side is carried over.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,12 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyloom.settings import WINDOW_ROWS, shuffle_partitions
+from tallyloom.settings import WINDOW_ROWS
 from tallyloom.sources.scratch import materialize
 
 _SLICE = "_slice"
-# Windows hash slices to tasks, which comes out evener with several slices for each.
-_SLICES_PER_PARTITION = 2
+_Direction = Callable[[str], Column]
 
 
 class Running(NamedTuple):
@@ -53,8 +52,7 @@ class OrderedGroups:
         self.rows = materialize(rows) if keys else rows
         self._sliced = not keys or self._has_large_group()
         if self._sliced:
-            slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-            ranges = self.rows.repartitionByRange(slices, *keys, *order)
+            ranges = self.rows.repartitionByRange(*keys, *order)
             # Range borders come from a sample, so the slices must be fixed before they are used.
             self.rows = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
@@ -71,32 +69,43 @@ class OrderedGroups:
         return not sizes.where(F.col("count") > WINDOW_ROWS.of(self.rows.sparkSession)).isEmpty()
 
     def _scan(
-        self, rows: DataFrame, columns: dict[str, Running], direction: Callable[[str], Column]
+        self, rows: DataFrame, columns: dict[str, Running], direction: _Direction
     ) -> DataFrame:
-        def earlier(partition: list[str], order: list[str]) -> WindowSpec:
-            ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
-            return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-        part = [*self._keys, _SLICE] if self._sliced else self._keys
+        part = self._keys
         carried = dict.fromkeys(columns, F.lit(None))
         if self._sliced:
-            rows = rows if rows is self.rows else materialize(rows)
-            across = earlier(self._keys, [_SLICE])
-            totals = rows.groupBy(*part).agg(
-                *[run.aggregate(run.value).alias(name) for name, run in columns.items()]
-            )
-            fields = [run.aggregate(name).over(across).alias(name) for name, run in columns.items()]
-            carry = F.when(F.count("*").over(across) > 0, F.struct(*fields)).alias("_carry")
-            rows = rows.join(totals.select(*part, carry).dropna(subset="_carry"), part, "left")
+            part = [*self._keys, _SLICE]
+            rows = self._with_carry(rows, columns, direction)
             carried = {name: F.col("_carry")[name] for name in columns}
-
-        within = earlier(part, self._order)
+        within = _earlier_rows(part, self._order, direction)
         results = {
             name: run.combine(run.aggregate(run.value).over(within), carried[name])
             for name, run in columns.items()
         }
         return rows.withColumns(results).drop("_carry")
 
+    def _with_carry(
+        self, rows: DataFrame, columns: dict[str, Running], direction: _Direction
+    ) -> DataFrame:
+        """The rows, one slice to a task, with the aggregates over their group's earlier slices."""
+        rows = rows if rows is self.rows else materialize(rows)
+        part = [*self._keys, _SLICE]
+        totals = rows.groupBy(*part).agg(
+            *[run.aggregate(run.value).alias(name) for name, run in columns.items()]
+        )
+        across = _earlier_rows(self._keys, [_SLICE], direction)
+        fields = [run.aggregate(name).over(across).alias(name) for name, run in columns.items()]
+        carry = F.when(F.count("*").over(across) > 0, F.struct(*fields)).alias("_carry")
+        # Only the first group of a slice can have begun earlier, so this is a row per slice.
+        carries = F.broadcast(totals.select(*part, carry).dropna(subset="_carry"))
+        slices = max(self.rows.rdd.getNumPartitions(), 1)
+        return rows.join(carries, part, "left").repartitionById(slices, _SLICE)
+
+
+def _earlier_rows(partition: list[str], order: list[str], direction: _Direction) -> WindowSpec:
+    ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without sorting them in one task."""

@@ -79,7 +79,7 @@ class RuleReplay:
         return scanned.withColumn("outcome", outcome)
 
     def _with_fields(self, events: DataFrame) -> DataFrame:
-        """Add the whole rule after each accepted add or patch, and whether that is a new version."""
+        """Add the whole rule after each accepted add or patch, and whether it is a new version."""
         sets = {
             field: _outcome_is("created") | (_outcome_is("updated") & names_field(field))
             for field in RULE_FIELDS

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.functions.evaluation import with_columns_once
-from tallyloom.functions.text import grams, words
+from tallyloom.functions.text import fingerprint, grams, words
 from tallyloom.operators.classification import usable_rules
 from tallyloom.operators.joins import SaltedGroups, as_lookup
 from tallyloom.parallelism import before_fan_out
@@ -94,7 +94,7 @@ def nearest_rules(
     than ``k`` bits of the pattern's signature. Both filters are cheap, and neither loses a pair.
     """
     texts = materialize(
-        before_fan_out(descriptions.select("description"))
+        before_fan_out(materialize(descriptions.select("description")))
         .withColumn("has", grams(F.lower("description"), 3))
         .withColumns({"has_bits": _signature(F.col("has")), "text_id": F.xxhash64("description")})
     )
@@ -102,7 +102,7 @@ def nearest_rules(
     patterns = (
         with_columns_once(usable.select("pattern").distinct(), needs=grams(F.col("pattern"), 3))
         .where(F.size("needs") >= min_trigrams)
-        .withColumn("pattern_id", F.unhex(F.md5("pattern")))
+        .withColumn("pattern_id", fingerprint(F.col("pattern")))
     )
 
     held = texts.select("text_id", "has_bits", F.explode("has").alias("trigram"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.evaluation import with_columns_once
-from tallyloom.functions.text import grams
+from tallyloom.functions.text import fingerprint, grams
 from tallyloom.operators.joins import SALTS, SaltedGroups, as_lookup, row_bytes
 from tallyloom.parallelism import before_fan_out
 from tallyloom.settings import PATTERN_INDEX_BYTES
@@ -60,7 +60,10 @@ class _BroadcastMatcher:
         automaton.make_automaton()
         self._is_empty = table.num_rows == 0
         self._match_type = patterns.schema.toNullable()
-        self._shared = patterns.sparkSession.sparkContext.broadcast((automaton, table))
+        matches = pa.StructArray.from_arrays(
+            [column.combine_chunks() for column in table.columns], table.column_names
+        )
+        self._shared = patterns.sparkSession.sparkContext.broadcast((automaton, matches))
 
     def match(self, rows: DataFrame, text: Column, name: str, best_only: bool) -> DataFrame:
         result_type = self._match_type if best_only else ArrayType(self._match_type)
@@ -70,8 +73,7 @@ class _BroadcastMatcher:
 
         @F.arrow_udf(result_type)
         def find_patterns(texts: pa.Array) -> pa.Array:
-            automaton, table = shared.value
-            matches = table.to_struct_array().combine_chunks()
+            automaton, matches = shared.value
             # Descriptions repeat a lot, so each distinct text of the batch is searched once.
             encoded = texts.dictionary_encode()
             found = [
@@ -97,12 +99,11 @@ class _JoinMatcher:
 
     def __init__(self, patterns: DataFrame):
         fitting = [F.when(F.length("pattern") >= width, width) for width in _ANCHOR_WIDTHS]
-        sized = materialize(
-            patterns.select("pattern", F.struct("*").alias("match"), F.greatest(*fitting).alias("width"))
-        )
+        widest = F.greatest(*fitting).alias("width")
+        sized = materialize(patterns.select("pattern", F.struct("*").alias("match"), widest))
         self._widths = [row.width for row in sized.select("width").distinct().collect()]
         own_pieces = [F.when(F.col("width") == w, grams(F.col("pattern"), w)) for w in self._widths]
-        pattern_id = F.unhex(F.md5("pattern")).alias("pattern_id")
+        pattern_id = fingerprint(F.col("pattern")).alias("pattern_id")
         pieces = sized.select(pattern_id, F.explode(F.coalesce(*own_pieces)).alias("piece"))
 
         by_piece = SaltedGroups(pieces, ["piece"], ["pattern_id"])

@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.settings import shuffle_partitions
 from tallyloom.sources import filesystem
 
 # The usual size of a Parquet row group, which is the least that one task can be given.
@@ -25,8 +24,9 @@ def spread(table: DataFrame) -> DataFrame:
 
 
 def before_fan_out(rows: DataFrame) -> DataFrame:
-    """Undo the merging of small partitions, for rows that are about to be multiplied."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession))
+    """Give every core a share of materialized rows that are few but about to be multiplied."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -98,7 +98,9 @@ def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the descriptions whose category hangs on a tie between rules."""
-    return rule_analysis.ambiguous_descriptions(read_ledger(spark, data_dir), read_rules(spark, data_dir))
+    return rule_analysis.ambiguous_descriptions(
+        read_ledger(spark, data_dir), read_rules(spark, data_dir)
+    )
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

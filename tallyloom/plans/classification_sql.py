@@ -80,7 +80,8 @@ QUALIFY place <= 100"""
 GREEDY_PATTERNS = rf"""
 WITH RECURSIVE {_LEDGER_CTES},
 worded AS MATERIALIZED (
-    SELECT list_distinct(regexp_extract_all(lower(description), '\pL{{4,}}')) AS words FROM unmatched
+    SELECT list_distinct(regexp_extract_all(lower(description), '\pL{{4,}}')) AS words
+    FROM unmatched
 ),
 occurrences AS MATERIALIZED (SELECT words, unnest(words) AS word FROM worded),
 picks AS (
@@ -116,8 +117,12 @@ GROUP BY description, rule_id, grams HAVING similarity >= 0.75"""
 
 RULE_USAGE = f"""
 WITH {_LEDGER_CTES},
-matched AS (SELECT rule_id, count(*) AS n FROM ledger_entries JOIN hits USING (description) GROUP BY 1),
-won AS (SELECT rule_id, count(*) AS n FROM ledger_entries JOIN winners USING (description) GROUP BY 1)
+matched AS (
+    SELECT rule_id, count(*) AS n FROM ledger_entries JOIN hits USING (description) GROUP BY 1
+),
+won AS (
+    SELECT rule_id, count(*) AS n FROM ledger_entries JOIN winners USING (description) GROUP BY 1
+)
 SELECT rule_id, coalesce(matched.n, 0) AS matches, coalesce(won.n, 0) AS wins,
     CASE WHEN matches = 0 THEN 'unused' WHEN wins = 0 THEN 'shadowed' ELSE 'active' END AS state
 FROM classification_rules LEFT JOIN matched USING (rule_id) LEFT JOIN won USING (rule_id)"""

@@ -49,4 +49,5 @@ sizes AS (
         count(DISTINCT ({KEY})) AS group_transactions
     FROM members JOIN held USING (file_path) GROUP BY ALL
 )
-SELECT file_path, group_id, group_files, group_transactions FROM members JOIN sizes USING (group_id)"""
+SELECT file_path, group_id, group_files, group_transactions
+FROM members JOIN sizes USING (group_id)"""

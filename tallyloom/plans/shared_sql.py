@@ -19,8 +19,10 @@ SPENT = f"coalesce(sum(value) FILTER ({IS_CHARGE}), 0)"
 RECEIVED = "coalesce(sum(-value) FILTER (isfinite(value) AND value < 0), 0)"
 MERCHANT = r"trim(regexp_replace(lower(description), '\PL+', ' ', 'g'))"
 DAY = """CASE WHEN regexp_matches(date, '^0000-|-0000$') THEN NULL
-    WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d')::DATE
-    WHEN regexp_full_match(date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') THEN try_strptime(date, '%d-%m-%Y')::DATE END"""
+    WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        THEN try_strptime(date, '%Y-%m-%d')::DATE
+    WHEN regexp_full_match(date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+        THEN try_strptime(date, '%d-%m-%Y')::DATE END"""
 MONTH = """CASE WHEN regexp_full_match(settlement_period, '(0[1-9]|1[0-2])-[0-9]{4}')
     THEN settlement_period[4:]::INT * 12 + settlement_period[:2]::INT - 1 END"""
 INSTALLMENT_N = "try_cast(regexp_extract(installment, '^([0-9]{1,3})/[0-9]{1,3}$', 1) AS INT)"
@@ -91,8 +93,9 @@ trimmed AS MATERIALIZED (
     FROM {source}
 ),
 numbers AS (
-    SELECT *, CASE WHEN regexp_full_match({bare}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-        THEN try_cast({bare} AS DOUBLE) END AS number
+    SELECT *,
+        CASE WHEN regexp_full_match({bare}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN try_cast({bare} AS DOUBLE) END AS number
     FROM trimmed
 ),
 graded AS MATERIALIZED (
@@ -139,7 +142,9 @@ def matching_ctes(texts: str, rules: str = "classification_rules", prefix: str =
         nullif(manual_subcategory, '') AS manual_subcategory
     FROM {rules} WHERE description <> ''
 ),
-{prefix}lowered AS MATERIALIZED (SELECT DISTINCT description, lower(description) AS text FROM {texts}),
+{prefix}lowered AS MATERIALIZED (
+    SELECT DISTINCT description, lower(description) AS text FROM {texts}
+),
 {prefix}hits AS MATERIALIZED (
     SELECT * EXCLUDE (text) FROM {prefix}lowered JOIN {prefix}patterns ON contains(text, pattern)
 ),
@@ -187,11 +192,13 @@ requests AS MATERIALIZED (
 # Needs WITH RECURSIVE: walks each rule's requests one at a time.
 REPLAY_CTES = f"""{REQUEST_CTES},
 walk AS (
-    SELECT rule_id, 0::BIGINT AS step, NULL::VARCHAR AS outcome, known IS NOT NULL AS present, {RULE}
+    SELECT rule_id, 0::BIGINT AS step, NULL::VARCHAR AS outcome,
+        known IS NOT NULL AS present, {RULE}
     FROM (SELECT DISTINCT rule_id FROM requests)
     FULL JOIN (SELECT *, true AS known FROM classification_rules) USING (rule_id)
     UNION ALL
-    SELECT rule_id, step, result, result = 'created' OR present AND result <> 'deleted', {_NEXT_RULE}
+    SELECT rule_id, step, result, result = 'created' OR present AND result <> 'deleted',
+        {_NEXT_RULE}
     FROM (
         SELECT requests.rule_id, requests.step, present, json, {RULE},
             CASE WHEN kind = 'delete' THEN 'deleted'

@@ -35,7 +35,8 @@ SELECT * EXCLUDE (month, txn_count), sum(spent) OVER history AS spent_to_date,
     sum(received) OVER history AS received_to_date,
     sum(spent) OVER (history RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS previous_spent
 FROM (
-    SELECT owner, bank, doc_type, settlement_period, month, {_TOTALS} FROM {_WITH_MONTH} GROUP BY ALL
+    SELECT owner, bank, doc_type, settlement_period, month, {_TOTALS}
+    FROM {_WITH_MONTH} GROUP BY ALL
 )
 WINDOW history AS (PARTITION BY owner, bank, doc_type ORDER BY month)"""
 
@@ -47,7 +48,8 @@ FROM ledger_entries WHERE doc_type = {CARD} AND payment_date IS NOT NULL GROUP B
 
 PURCHASE_PLANS = f"""
 SELECT * EXCLUDE (numbers),
-    array_to_string([i FOR i IN range(1, last_seen) IF NOT list_contains(numbers, i)], ',') AS missing,
+    array_to_string([i FOR i IN range(1, last_seen) IF NOT list_contains(numbers, i)], ',')
+        AS missing,
     value * (installments - last_seen) AS remaining_value
 FROM (
     SELECT owner, bank, date, description, value, m AS installments, count(DISTINCT n)::INT AS seen,
@@ -70,7 +72,8 @@ SELECT owner, bank, description, value, {period("min(month)")} AS first_period,
     {period("max(month)")} AS last_period, count(DISTINCT month)::INT AS months
 FROM (
     SELECT *,
-        month - dense_rank() OVER (PARTITION BY owner, bank, description, value ORDER BY month) AS run
+        month - dense_rank() OVER (PARTITION BY owner, bank, description, value ORDER BY month)
+            AS run
     FROM {_WITH_MONTH} WHERE {IS_CHARGE} AND installment IN ('', '1/1')
 )
 GROUP BY owner, bank, description, value, run HAVING months >= 3"""
@@ -85,7 +88,8 @@ FROM dated credit LEFT JOIN dated charge
     AND charge.description = credit.description AND charge.value = -credit.value
     AND charge.day <= credit.day AND charge.day >= credit.day - 60
 WHERE credit.value < 0
-QUALIFY row_number() OVER (PARTITION BY credit.txn_id ORDER BY charge.day DESC, charge.txn_id) = 1"""
+QUALIFY row_number()
+    OVER (PARTITION BY credit.txn_id ORDER BY charge.day DESC, charge.txn_id) = 1"""
 
 TOP_MERCHANTS_BY_CATEGORY = f"""
 SELECT category,

@@ -15,7 +15,8 @@ _QUOTED = r"""'(?s)^"((?:[^"]|"")*)"(.*)'"""
 def _fields(record: str) -> str:
     return rf"""[
         CASE WHEN regexp_matches(f, {_QUOTED})
-            THEN replace(regexp_extract(f, {_QUOTED}, 1), '""', '"') || regexp_extract(f, {_QUOTED}, 2)
+            THEN replace(regexp_extract(f, {_QUOTED}, 1), '""', '"')
+                || regexp_extract(f, {_QUOTED}, 2)
             ELSE f END
         FOR f IN regexp_extract_all({record} || '|', '({_FIELD})\|', 1)]"""
 

@@ -8,9 +8,11 @@ _RULE_LABEL = label("manual_category", "manual_subcategory")
 def _remapped(category: str, subcategory: str) -> str:
     """The pair as a list, after the move from the outdated taxonomy."""
     return f"""CASE
-        WHEN {category} = 'Mercado' AND {subcategory} = 'Supermercado' THEN ['Compras', 'Supermercado']
+        WHEN {category} = 'Mercado' AND {subcategory} = 'Supermercado'
+            THEN ['Compras', 'Supermercado']
         WHEN {category} = 'Viagem' THEN ['Entretenimento', 'Viagem']
-        WHEN {category} = 'Transporte' AND {subcategory} = 'Pedágio' THEN ['Transporte', 'Pedágio/Tag']
+        WHEN {category} = 'Transporte' AND {subcategory} = 'Pedágio'
+            THEN ['Transporte', 'Pedágio/Tag']
         WHEN {category} = 'Saúde' AND {subcategory} = 'Consulta' THEN ['Saúde', 'Consulta Médica']
         ELSE [{category}, {subcategory}] END"""
 
@@ -26,7 +28,9 @@ FROM classification_rules"""
 REMAPPED_RULES = f"""
 SELECT rule_id, description, pair[1] AS manual_category, pair[2] AS manual_subcategory,
     pair IS DISTINCT FROM [manual_category, manual_subcategory] AS changed
-FROM (SELECT *, {_remapped("manual_category", "manual_subcategory")} AS pair FROM classification_rules)"""
+FROM (
+    SELECT *, {_remapped("manual_category", "manual_subcategory")} AS pair FROM classification_rules
+)"""
 
 EXACTLY_RENAMED_RULES = _renamed("manual_subcategory")
 

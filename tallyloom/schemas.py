@@ -45,10 +45,10 @@ RULE_FIELDS = ("description", "manual_category", "manual_subcategory")
 
 
 class Layout(NamedTuple):
-    """A table's columns as DDL and, if its rows are ever updated, the key that finds them."""
+    """A table's columns as DDL and, if rows are ever updated, a never-null SQL key to find them."""
 
     columns: str
-    key: tuple[str, ...] = ()
+    key: str | None = None
 
 
 def _strings(names: Iterable[str]) -> str:
@@ -75,10 +75,10 @@ LAYOUTS = {
     # What is maintained. The columns after the transaction's own tell where a row came from;
     # they are null on rows that were loaded from elsewhere.
     "ledger_entries": Layout(
-        f"txn_id string, {_TRANSACTION}, classified_by string, inserted_by string", ("txn_id",)
+        f"txn_id string, {_TRANSACTION}, classified_by string, inserted_by string", key="txn_id"
     ),
     "staged_entries": Layout(f"stage_id string, {_TRANSACTION}, ingested_at timestamp, {_ROW_ID}"),
-    "classification_rules": Layout(f"rule_id string, {_strings(RULE_FIELDS)}", ("rule_id",)),
+    "classification_rules": Layout(f"rule_id string, {_strings(RULE_FIELDS)}"),
     # What is set aside.
     "skipped_files": Layout("file_path string, status string, missing_columns string, run string"),
     "quarantined_rows": Layout(
@@ -97,7 +97,7 @@ LAYOUTS = {
     "daily_intake": Layout(
         "upload_day date, bank string, records bigint, short_rows bigint,"
         " reconciliation_rows bigint, bad_amounts bigint, accepted bigint",
-        ("upload_day", "bank"),
+        key="struct(upload_day, bank)",
     ),
     "counted_copies": Layout(
         f"{_KEY}, uploaded_at timestamp, {_ROW_ID}, settlement_period string, category string,"

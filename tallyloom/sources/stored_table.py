@@ -130,12 +130,11 @@ class StoredTable:
         return self.spark.read.schema(self._schema).parquet(*paths)
 
     def _overlay(self, rows: DataFrame, paths: list[str]) -> DataFrame:
+        key = F.expr(self._key)
         layers = newest = self._load(paths)
         if len(paths) > 1:
             number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)\.[^/]+/[^/]+\z", 1)
             row = F.max_by(F.struct(*self._schema.names), number.cast("long"))
-            newest = layers.groupBy(*self._key).agg(row.alias("row")).select("row.*")
-        # As a struct, a key that holds nulls still equals itself.
-        key = F.struct(*self._key)
+            newest = layers.groupBy(key).agg(row.alias("row")).select("row.*")
         untouched = rows.join(layers.select(key.alias("_key")), key == F.col("_key"), "left_anti")
         return untouched.unionByName(newest)

@@ -25,9 +25,22 @@ DATES = (
     "15/01/2024;;2024- 2 -01;1-+3-2024;0000-00-00;2024-1-5;abcd-x-y;2024-01-15 10:00;9999-12-31"
 ).split(";")
 DESCRIPTIONS = [
-    *"PADARIA SOLNASCENTE;Padaria Solnascente;PADARIA  SOLNASCENTE;PΑDΑRIA SОLNASCENTE".split(";"),
-    *"PADARIA SOLNACENTE;PADARIA SOLMACENTE 12;PADARIA SOLMACENTES;POSTO LUAR;POSTO LUAS".split(";"),
-    *"CAFÉ 🛒 DO PORTO;CAFÉ DO PORTO;100% .* p_sto;;12345;x;NULL".split(";"),
+    "PADARIA SOLNASCENTE",
+    "Padaria Solnascente",
+    "PADARIA  SOLNASCENTE",
+    "PΑDΑRIA SОLNASCENTE",
+    "PADARIA SOLNACENTE",
+    "PADARIA SOLMACENTE 12",
+    "PADARIA SOLMACENTES",
+    "POSTO LUAR",
+    "POSTO LUAS",
+    "CAFÉ 🛒 DO PORTO",
+    "CAFE\u0301 DO PORTO",
+    "100% .* p_sto",
+    "",
+    "12345",
+    "x",
+    "NULL",
     'BAR "DA ESQUINA" | CAIXA 2',
     "LOJA C\\C\nNO EXTERIOR",
     "ajuste reconciliation_difference",
@@ -36,15 +49,40 @@ DESCRIPTIONS = [
 ]
 PATTERNS = [
     None,
-    *";padaria sol;PADARIA SOL;Padaria Solnas;solnas;aria ;nas;posto luar;café;🛒;%;.*;p_sto".split(";"),
-    *"do porto;DO PORTO;caixa 2;esquina;c\\c;padaria solnascentes;posto luaz;feira longa".split(";"),
+    *";padaria sol;PADARIA SOL;Padaria Solnas;solnas;aria ;nas;posto luar;café;🛒;%;.*".split(";"),
+    *"p_sto;do porto;DO PORTO;caixa 2;esquina;c\\c;padaria solnascentes;posto luaz".split(";"),
+    "feira longa",
 ]
 INSTALLMENTS = "1/1;1/1;;1/3;2/3;03/03;2/12;7/12;0/4;4/x;1/3/6;2 de 6;5/4;-30/2; 2 /3".split(";")
 CATEGORIES = [None, "", "outros", "Outros", "Mercado", "Viagem", "Saúde", "Transporte", "Água "]
 SUBCATEGORIES = [None, "", "others", "\xa0OTHERS\t", " ", "Supermercado", "Pedágio", "Consulta"]
-PERIODS = [None, "01-24", "13-2024", "11-2023", "12-2023", "01-2024", "02-2024", "06-2024", "11-2024"]
-VALUES = [10.0, 10.0, 10.0, -10.0, 0.0, -0.0, 1.005, 50.0, 50.01, 1e15, math.nan, math.inf, -math.inf]
-PADDING = ["", "", "", "", " ", "\t", "\xa0", "  ", "\x1c"]
+PERIODS = [
+    None,
+    "01-24",
+    "13-2024",
+    "11-2023",
+    "12-2023",
+    "01-2024",
+    "02-2024",
+    "06-2024",
+    "11-2024",
+]
+VALUES = [
+    10.0,
+    10.0,
+    10.0,
+    -10.0,
+    0.0,
+    -0.0,
+    1.005,
+    50.0,
+    50.01,
+    1e15,
+    math.nan,
+    math.inf,
+    -math.inf,
+]
+PADDING = ["", "", "", "", " ", "\t", "\xa0", "\u2003 ", "\x1c"]
 BROKEN_BODIES = [None, "", "null", "[]", "{}", '"text"', '{"category": "cut', '{"CATEGORY": "x"}']
 
 
@@ -73,7 +111,11 @@ def _statement_rows(random: Random) -> list[dict]:
         for row_no in range(2, 22):
             row = place | {"row_no": row_no} | _statement_fields(random)
             if file_no < 20 and random.random() < 0.6:
-                row |= {"amount": random.choice(AMOUNTS[:5]), "date": DATES[0], "installments": "1/1"}
+                row |= {
+                    "amount": random.choice(AMOUNTS[:5]),
+                    "date": DATES[0],
+                    "installments": "1/1",
+                }
                 row["description"] = random.choice(DESCRIPTIONS[:5])
             if random.random() < 0.08:
                 row[random.choice(STATEMENT_FIELDS)] = None
@@ -84,7 +126,7 @@ def _statement_rows(random: Random) -> list[dict]:
 def _statement_files(random: Random) -> list[dict]:
     contents = {
         "zero.csv": b"",
-        "blank.csv": "﻿ \r\n\xa0".encode(),
+        "blank.csv": "\ufeff \r\n\xa0".encode(),
         "gone.csv": None,
         "notes.txt": None,
         "upper.CSV": statement(line()),
@@ -112,11 +154,16 @@ def _statement_files(random: Random) -> list[dict]:
         for _ in range(20):
             fields = _statement_fields(random)
             if random.random() < 0.4:
-                fields |= {"amount": random.choice(AMOUNTS[:5]), "date": DATES[0], "installments": ""}
+                fields |= {
+                    "amount": random.choice(AMOUNTS[:5]),
+                    "date": DATES[0],
+                    "installments": "",
+                }
             values = [fields.get(name, "x") for name in names] + ["surplus"]
             writer.writerow(values[: random.choice([13, 13, 13, 13, 14, 12, 5, 0])])
-        start = random.choice(["", "﻿", "\n \n"])
-        contents[f"{file_no % 3}/deep er/s{file_no // 3} (1).csv"] = (start + text.getvalue()).encode()
+        start = random.choice(["", "\ufeff", "\n \n"])
+        path = f"{file_no % 3}/deep er/s{file_no // 3} (1).csv"
+        contents[path] = (start + text.getvalue()).encode()
     return [{"file_path": path, "uploaded_at": at(0), "content": c} for path, c in contents.items()]
 
 
@@ -144,7 +191,9 @@ def _transaction(random: Random) -> dict:
 def _body(random: Random, choices: dict[str, list]) -> str | None:
     if random.random() < 0.15:
         return random.choice(BROKEN_BODIES)
-    body = {name: random.choice(values) for name, values in choices.items() if random.random() < 0.7}
+    body = {
+        name: random.choice(values) for name, values in choices.items() if random.random() < 0.7
+    }
     if random.random() < 0.15:
         body[random.choice([*choices, "note"])] = random.choice([17, True, ["x"], {"a": 1}, None])
     return json.dumps(body, ensure_ascii=random.random() < 0.5)
@@ -193,7 +242,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         statement_rows=_statement_rows(random),
         ledger_entries=ledger,
         staged_entries=[
-            {"stage_id": f"s{n}", "ingested_at": at(n % 2)} | _transaction(random) for n in range(150)
+            {"stage_id": f"s{n}", "ingested_at": at(n % 2)} | _transaction(random)
+            for n in range(150)
         ],
         classification_rules=[
             rule(rule_id, *map(pick, rule_values.values())) for rule_id in rule_ids[:45]

@@ -39,7 +39,9 @@ def smallest_connected(links) -> dict:
 
 
 def test_salted_groups_spread_a_hot_key_and_keep_every_row(spark, as_if_large):
-    rows = spark.range(20_000).withColumn("key", F.when(F.col("id") < 100, F.col("id")).otherwise(-1))
+    rows = spark.range(20_000).withColumn(
+        "key", F.when(F.col("id") < 100, F.col("id")).otherwise(-1)
+    )
     groups = SaltedGroups(rows, ["key"], ["id"])
     joined = groups.join_back(groups.agg(F.count("*").alias("size")))
     assert Counter(row.size for row in joined.collect()) == {1: 100, 19_900: 19_900}
@@ -95,7 +97,9 @@ def test_pattern_index_finds_exactly_the_contained_patterns(spark, either_strate
 def test_best_in_force_among_overlapping_intervals(spark, either_strategy):
     random = Random(3)
     hours = [None, *range(60)]
-    spans = [(random.choice("aaab"), random.choice(hours), random.choice(hours)) for _ in range(150)]
+    spans = [
+        (random.choice("aaab"), random.choice(hours), random.choice(hours)) for _ in range(150)
+    ]
     # Short spans get the best entries, so that the winner changes often.
     spans.sort(key=lambda span: (span[2] or 99) - (span[1] or -99))
     points = [(key, hour) for key in ("a", "b", "c", "ab") for hour in range(-1, 62)]
@@ -111,11 +115,17 @@ def test_best_in_force_among_overlapping_intervals(spark, either_strategy):
         ]
 
     probes = [(key, at(hour), n) for n, (keys, hour) in enumerate(points) for key in keys]
-    intervals = [(key, instant(start), instant(end), n) for n, (key, start, end) in enumerate(spans)]
+    intervals = [
+        (key, instant(start), instant(end), n) for n, (key, start, end) in enumerate(spans)
+    ]
     result = best_in_force(
-        table(spark, "key at point", probes), table(spark, "key valid_from valid_to entry", intervals)
+        table(spark, "key at point", probes), table(
+            spark, "key valid_from valid_to entry", intervals
+        )
+    )
+    assert_same_rows(
+        result, [(n, min(e)) for n, point in enumerate(points) if (e := in_force(*point))]
     )
-    assert_same_rows(result, [(n, min(e)) for n, point in enumerate(points) if (e := in_force(*point))])
 
 
 @pytest.mark.parametrize("shape", ["chain", "hub", "sparse"])
@@ -140,7 +150,8 @@ def test_single_edit_links_connect_what_all_pairs_would(spark):
             return sum(a != b for a, b in zip(short, long)) == 1
         return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
-    links = single_edit_links(table(spark, "name label", zip(names, names)), "name", "label").collect()
+    labelled = table(spark, "name label", zip(names, names))
+    links = single_edit_links(labelled, "name", "label").collect()
     assert all(one_edit_apart(*link) for link in links)
     all_pairs = [pair for pair in combinations(names, 2) if one_edit_apart(*pair)]
     assert smallest_connected(links) == smallest_connected(all_pairs)

@@ -10,7 +10,9 @@ from tests.support import assert_same_rows, entry, frame, rule
 
 
 def winners(spark, rules: list[dict], descriptions) -> dict:
-    ledger = frame(spark, "ledger_entries", [entry(text, description=text) for text in descriptions])
+    ledger = frame(
+        spark, "ledger_entries", [entry(text, description=text) for text in descriptions]
+    )
     classified = Classifier(frame(spark, "classification_rules", rules)).classify(ledger)
     return dict(classified.select("description", "rule_id").collect())
 
@@ -76,7 +78,9 @@ def test_without_rules_pending_rows_are_still_reviewed(spark):
 
 
 def test_override_chains_may_be_long(spark):
-    rules = frame(spark, "classification_rules", [rule(str(n), "a" * n, "A") for n in range(1, 121)])
+    rules = frame(
+        spark, "classification_rules", [rule(str(n), "a" * n, "A") for n in range(1, 121)]
+    )
     expected = [(str(n), n - 1, n - 1, str(n - 1) if n > 1 else None) for n in range(1, 121)]
     assert_same_rows(override_chains(rules), expected)
 

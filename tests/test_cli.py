@@ -27,7 +27,8 @@ def test_ingest_migrate_follow_and_report(spark, tmp_path, capsys):
 
     capsys.readouterr()
     main(["superseded", "--data", data])
-    assert {Path(path).parent.name for path in capsys.readouterr().out.split()} == {"staged_entries"}
+    folders = capsys.readouterr().out.split()
+    assert {Path(folder).parent.name for folder in folders} == {"staged_entries"}
 
 
 def test_a_report_takes_no_output_folder(empty_data):

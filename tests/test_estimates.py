@@ -82,5 +82,7 @@ def test_the_key_filter_is_small_and_never_misses_a_stored_key(spark, data, tmp_
     assert false_alarms <= 5 + 0.01 * sum(not is_stored for is_stored, _ in keys)
 
     [(ledger_rows,)] = run_sql(data, "SELECT count(*) FROM ledger_entries")[1]
-    stored_bytes = sum(part.stat().st_size for part in tmp_path.glob("ledger_key_filter/*/*.parquet"))
+    stored_bytes = sum(
+        part.stat().st_size for part in tmp_path.glob("ledger_key_filter/*/*.parquet")
+    )
     assert 0 < stored_bytes < 3 * ledger_rows + 5000

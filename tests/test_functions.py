@@ -40,7 +40,7 @@ def test_amounts_with_currency_signs_and_decimal_commas(spark):
         "1e3": 1000.0,
         "+.5": 0.5,
         "7.": 7.0,
-        "  3\xa0": 3.0,
+        "\u2003 3\xa0": 3.0,
     }
     assert_maps(spark, amounts.parse_amount, expected)
 
@@ -64,11 +64,11 @@ def test_white_space_is_all_that_unicode_calls_so(spark):
     spaces = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
     assert sorted(text.WHITE_SPACE) == spaces
     assert_maps(spark, text.strip, {f"{s}{s}a{s}é{s}": f"a{s}é" for s in spaces})
-    assert_maps(spark, text.first_word, {f"{s}a​{s}b": "a​" for s in spaces})
+    assert_maps(spark, text.first_word, {f"{s}a\u200b{s}b": "a\u200b" for s in spaces})
 
 
 def test_title_case_agrees_with_python(spark):
-    samples = random_texts("aZéÉ9 -'\tßǆªİŉ🛒ж́") | {"c6bank", "BANCO DO SUL", "d'ála-zu"}
+    samples = random_texts("aZéÉ9 -'\tßǆªİŉ🛒ж\u0301") | {"c6bank", "BANCO DO SUL", "d'ála-zu"}
     assert_maps(spark, text.title_case, {sample: sample.title() for sample in samples})
 
 

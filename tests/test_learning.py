@@ -105,7 +105,9 @@ def test_the_forecast_beats_the_mean(spark, data_root):
         WHERE {IS_CHARGE} AND category IS NOT NULL AND {MONTH} - 2023 * 12 BETWEEN 0 AND 20"""
     means = dict(run_sql(data, f"{history} GROUP BY ALL")[1])
     rows = learning.forecast_category_spend(spark, data).collect()
-    assert sorted(row[:2] for row in rows) == sorted(product(means, ["10-2024", "11-2024", "12-2024"]))
+    assert sorted(row[:2] for row in rows) == sorted(
+        product(means, ["10-2024", "11-2024", "12-2024"])
+    )
     error = sum(abs(row.forecast - row.actual) for row in rows)
     assert error < 0.5 * sum(abs(means[row.category] - row.actual) for row in rows)
 
@@ -113,7 +115,9 @@ def test_the_forecast_beats_the_mean(spark, data_root):
 def test_the_forecast_follows_trend_and_season_but_no_outlier_or_future(spark, tmp_path):
     def month_entry(category: str, month: int, value: float) -> dict:
         period = f"{month % 12 + 1:02d}-{2023 + month // 12}"
-        return entry(f"{category}{month}{value}", category=category, settlement_period=period, value=value)
+        return entry(
+            f"{category}{month}{value}", category=category, settlement_period=period, value=value
+        )
 
     def usual(size: int, month: int) -> float:
         return size * (100 + 10 * month) * (1.5 if month % 12 == 11 else 1.0)
@@ -161,9 +165,16 @@ def test_merchant_names_are_found_behind_prefixes_branches_and_misreadings(spark
         shop = f"{random.choice(['BAKERY', 'PET SHOP', 'GARAGE'])} {name.upper()}"
         town = random.choice(["NORTHTOWN", "SOUTHTOWN"])
         usual = [f"{shop} {town}", f"{shop} BR {random.randint(10, 99)}", f"PAYGATE*{name}"]
-        rare = [shop[:-3], f"{shop[:-4]}0{shop[-3:]} {town}", f"{shop} {town[:4]}", f"{name} 778899"]
+        rare = [
+            shop[:-3],
+            f"{shop[:-4]}0{shop[-3:]} {town}",
+            f"{shop} {town[:4]}",
+            f"{name} 778899",
+        ]
         truth |= dict.fromkeys(usual + rare, name)
         ledger += usual * 4
-    entries = [entry(str(n), value=float(n), description=d) for n, d in enumerate([*ledger, *truth])]
+    entries = [
+        entry(str(n), value=float(n), description=d) for n, d in enumerate([*ledger, *truth])
+    ]
     learned = learning.learn_merchant_names(spark, write_tables(tmp_path, ledger_entries=entries))
     assert dict(learned.select("description", "merchant").collect()) == truth

@@ -29,7 +29,7 @@ def test_every_file_gets_a_verdict(spark, tmp_path, either_strategy):
         "deep/er/good (1)+%20[x].csv": statement(line()),
         "header only.csv": HEADER.encode(),
         "zero +%41.csv": b"",
-        "blank.csv": "﻿ \n\xa0".encode(),
+        "blank.csv": "\ufeff \n\xa0".encode(),
         "upper.CSV": statement(line()),
         "latin.csv": statement(line(), line(description="caf?")).replace(b"?", b"\xe9"),
         "few.csv": HEADER.replace("owner", "x").replace("bank", "y").encode() + b"\n1|2",
@@ -67,7 +67,7 @@ def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
     header = "|".join(f'" {name.upper()} "' for name in names)
     record = "|".join(["shadowed", "unnamed", *reversed(STATEMENT_FIELDS), "x", "surplus"])
     files = {
-        "a/s.csv": f"﻿\r\n \r\n{header}\r\n\r\n{record}\r\n \r\n".encode(),
+        "a/s.csv": f"\ufeff\r\n \r\n{header}\r\n\r\n{record}\r\n \r\n".encode(),
         "b/s.csv": statement(HEADER, "1|NULL|"),
     }
     records = trimmed_records(StatementFolder(spark, write_files(tmp_path, files)).scan().records)
@@ -116,7 +116,15 @@ def test_misquoted_files_read_the_same_whole_and_split(spark, tmp_path):
 
 
 def test_no_archived_path_can_leave_its_folder(spark, tmp_path):
-    paths = ["../up.csv", "/root.csv", "_a/.b.csv", ".csv", "x.csv", "x.csv/y.csv", "n" * 400 + ".csv"]
+    paths = [
+        "../up.csv",
+        "/root.csv",
+        "_a/.b.csv",
+        ".csv",
+        "x.csv",
+        "x.csv/y.csv",
+        "n" * 400 + ".csv",
+    ]
     entries = [{"file_path": path, "content": statement(line())} for path in paths]
     folder = UnpackedArchive(spark, tmp_path / "folder")
     folder.add(frame(spark, "statement_files", [*entries, {"file_path": "lost.csv"}]))

@@ -15,7 +15,7 @@ from tallyloom.sources.stored_table import StoredTable
 from tallyloom.sources.warehouse import Warehouse, read_table
 from tests.support import assert_same_rows, frame, rule, write_tables
 
-LAYOUT = Layout("id string, n int", key=("id",))
+LAYOUT = Layout("id string, n int", key="struct(id)")
 RULES = "classification_rules"
 
 

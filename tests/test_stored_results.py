@@ -107,5 +107,7 @@ def test_the_spending_sheet_reads_back_as_csv(spark, awkward_data, tmp_path):
     for part in tmp_path.glob("exports/category_month_sheet/*/*.csv"):
         header, *rows = csv.reader(part.read_text(encoding="utf-8").splitlines())
         assert header == sheet.columns
-        exported += [(owner, int(year), name, *map(float, sums)) for owner, year, name, *sums in rows]
+        exported += [
+            (owner, int(year), name, *map(float, sums)) for owner, year, name, *sums in rows
+        ]
     assert_same_rows(sheet, exported)
