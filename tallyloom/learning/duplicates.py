@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.amounts import is_finite
 from tallyloom.functions.dates import calendar_day
 from tallyloom.functions.evaluation import with_columns_once
-from tallyloom.functions.text import loose_description
+from tallyloom.functions.text import grams, loose_description
 from tallyloom.learning.pair_model import PairModel
 from tallyloom.operators.ordered import OrderedGroups, running_max, running_min
 from tallyloom.schemas import ROW_ID, TRANSACTION_FIELDS, TRANSACTION_KEY
@@ -30,8 +30,7 @@ _GUESS_FOR_COPIES = {
 # The document type is left out, because two extractions of a statement may name it differently.
 _HOLDER = ("owner", "bank")
 _MAX_DAYS_APART = 7
-_MAX_MISREAD_LETTERS = 2
-_MIN_CUT_OFF_LENGTH = 8
+_TRIGRAMS_PER_LETTER = 3
 
 
 def score_pairs(batch: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -46,7 +45,8 @@ def score_pairs(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     same_day, days_apart = Counter(), Counter()
     for row in pairs.groupBy("same_day", *_GUESS_FOR_COPIES).count().collect():
         (same_day if row.same_day else days_apart)[row[1:-1]] = row["count"]
-    probability = PairModel.fit(same_day, days_apart, _GUESS_FOR_COPIES).probability_column()
+    model = PairModel.fit(same_day, days_apart, _GUESS_FOR_COPIES, anchor="account")
+    probability = model.probability_column()
     return pairs.where("same_day").select(
         "first_id",
         "second_id",
@@ -69,6 +69,16 @@ def _records(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _is_misread_or_cut_off(one: Column, other: Column) -> Column:
+    """Whether the shorter text is in the longer, but for what one wrong letter would spoil.
+
+    Unlike the edit distance, this takes linear time on very long texts.
+    """
+    trigrams = grams(one, 3), grams(other, 3)
+    needed = F.least(*map(F.size, trigrams)) - _TRIGRAMS_PER_LETTER
+    return F.size(F.array_intersect(*trigrams)) >= F.greatest(needed, F.lit(_TRIGRAMS_PER_LETTER))
+
+
 def _neighbouring_pairs(records: DataFrame) -> DataFrame:
     """Compare each record with the one before it in time, within two kinds of block.
 
@@ -85,9 +95,10 @@ def _neighbouring_pairs(records: DataFrame) -> DataFrame:
         *ROW_ID,
         "id",
         F.xxhash64(*TRANSACTION_KEY).alias("key"),
-        F.xxhash64("payment_date").alias("payment"),
-        F.xxhash64("source_file").alias("name"),
-        F.xxhash64("file_path", "source_file", "extraction_date").alias("extraction"),
+        # Between two accounts, equal due dates and file names mean nothing.
+        F.xxhash64(*_HOLDER, "payment_date").alias("payment"),
+        F.xxhash64(*_HOLDER, "source_file").alias("name"),
+        F.xxhash64(*_HOLDER, "file_path", "source_file", "extraction_date").alias("extraction"),
     )
     blocked = records.select(
         record.alias("second"), F.posexplode(blocks).alias("by_account", "block")
@@ -101,11 +112,9 @@ def _neighbouring_pairs(records: DataFrame) -> DataFrame:
         return first[field] == second[field]
 
     recurs = (F.col("earliest") < first.day) | (F.col("latest") > second.day)
-    is_cut_off = (F.length(first.text) >= _MIN_CUT_OFF_LENGTH) & second.text.startswith(first.text)
-    is_misread = F.levenshtein(first.text, second.text, _MAX_MISREAD_LETTERS) >= 0
     wording = (
         F.when(agree("text"), F.when(recurs, "same_fixed_price").otherwise("same"))
-        .when(is_cut_off | is_misread, "near")
+        .when(_is_misread_or_cut_off(first.text, second.text), "near")
         .otherwise("other")
     )
     origin = (

@@ -19,6 +19,8 @@ _WORD = r"(?:(?<![0-9])[0-9])?\p{L}(?:[\p{L}\p{M}]|[0-9](?![0-9]))*+"
 # The share of a word's purchases that one misreading of it may have, beyond a single one.
 _MISREAD_SHARE = 0.02
 _MIN_MISREAD_LENGTH = 3
+# A longer run of letters is noise, and nothing is taken for a cut-off form of it.
+_MAX_WORD_LENGTH = 64
 
 
 def learn_names(ledger: DataFrame, min_variety: float = 6.0) -> DataFrame:
@@ -84,7 +86,8 @@ def _completions(usage: DataFrame) -> DataFrame:
     """Last words that are the start of a commoner word with the same word before it."""
     lengths = F.explode(F.sequence(F.lit(1), F.length("word"))).alias("length")
     fullest = (
-        usage.groupBy("left", "word")
+        usage.where(F.length("word") <= _MAX_WORD_LENGTH)
+        .groupBy("left", "word")
         .agg(F.sum("purchases").alias("purchases"))
         .select("*", lengths)
         .groupBy(F.xxhash64("left", F.left("word", "length")).alias("start"))

@@ -26,10 +26,14 @@ class PairModel(NamedTuple):
     evidence: ByResult
 
     @classmethod
-    def fit(cls, candidates: Counter[Results], distinct: Counter[Results], guess: ByResult) -> Self:
+    def fit(
+        cls, candidates: Counter[Results], distinct: Counter[Results], guess: ByResult, anchor: str
+    ) -> Self:
         """Fit by expectation maximisation, starting from a ``guess`` of what matches look like.
 
         ``distinct`` counts pairs that are known not to match; ``candidates`` are of both kinds.
+        For the comparison ``anchor`` the guess is final. Where nearly all candidates match, the
+        fit would otherwise explain the rest as a rare kind of match.
         """
         even = {name: dict.fromkeys(shares, 1 / len(shares)) for name, shares in guess.items()}
         among_distinct = _shares(distinct, even, start_weight=2)
@@ -40,6 +44,7 @@ class PairModel(NamedTuple):
             model = cls(prior, _log_ratios(among_matches, among_distinct))
             expected = {r: count * model.probability(r) for r, count in sorted(candidates.items())}
             among_matches = _shares(expected, guess, _MIN_GUESS_PAIRS + _GUESS_WEIGHT * pairs)
+            among_matches[anchor] = guess[anchor]
             matches = sum(expected.values())
         return model
 

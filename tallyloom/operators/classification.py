@@ -7,7 +7,7 @@ with the longest pattern wins, and among those the one with the smallest id.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import null_if_empty
+from tallyloom.functions.text import fingerprint, null_if_empty
 from tallyloom.operators.intervals import best_in_force
 from tallyloom.operators.joins import SALTS, SaltedGroups
 from tallyloom.operators.substrings import PatternIndex
@@ -117,15 +117,15 @@ def classify_at_upload_time(transactions: DataFrame, versions: DataFrame) -> Dat
         "valid_to",
         F.struct(*_RULE, "version_no").alias("entry"),
     )
-    moment = ("_lowered", "uploaded_at")
-    by_moment = SaltedGroups(
-        transactions.withColumn("_lowered", F.lower("description")), moment, ROW_ID
-    )
+    moment = ("_text_id", "uploaded_at")
+    identified = transactions.withColumn("_text_id", fingerprint(F.col("description")))
+    by_moment = SaltedGroups(identified, moment, ROW_ID)
+    moments = by_moment.agg(F.lower(F.first("description")).alias("text"))
     index = PatternIndex(usable.select("pattern").distinct())
-    points = index.with_all(by_moment.agg(), F.col("_lowered"), "matches").select(
+    points = index.with_all(moments, F.col("text"), "matches").select(
         F.explode("matches.pattern").alias("key"),
         F.col("uploaded_at").alias("at"),
         F.struct(*moment, SALTS).alias("point"),
     )
     winners = best_in_force(points, intervals).select("point.*", F.col("entry").alias("rule"))
-    return apply_rule(by_moment.join_back(winners, "left")).drop("_lowered")
+    return apply_rule(by_moment.join_back(winners, "left")).drop("_text_id")

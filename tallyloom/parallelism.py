@@ -29,6 +29,11 @@ def before_fan_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Regroup the few rows that a filter left in each task, so they are not written as crumbs."""
+    return rows.hint("rebalance")
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -67,11 +67,10 @@ def classify_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pending transactions that no rule matches."""
-    return (
-        _unmatched(spark, data_dir)
-        .where(is_pending())
-        .select("txn_id", "description", F.lower("description").alias("lowered"), "category")
-    )
+    pending = read_ledger(spark, data_dir).where(is_pending())
+    unmatched = Classifier(read_rules(spark, data_dir)).unmatched(pending)
+    lowered = F.lower("description").alias("lowered")
+    return unmatched.select("txn_id", "description", lowered, "category")
 
 
 def top_unmatched_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

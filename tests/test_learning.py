@@ -157,6 +157,14 @@ def test_copies_are_told_from_coincidences_where_the_key_errs(spark, tmp_path):
     assert share(pair.same_key == is_copy for pair, is_copy in zip(pairs, truth)) < 0.5
 
 
+def test_a_few_coincidences_are_not_lost_among_many_copies(spark, data_root):
+    pairs = learning.learn_duplicate_pairs(spark, str(data_root / "sf0.1")).collect()
+    between_people = [pair for pair in pairs if pair.account == "other"]
+    resent = [pair for pair in pairs if (pair.wording, pair.origin) == ("same", "same_name")]
+    assert share(pair.is_duplicate for pair in between_people) < 0.05
+    assert share(pair.is_duplicate for pair in resent) > 0.95
+
+
 def test_merchant_names_are_found_behind_prefixes_branches_and_misreadings(spark, tmp_path):
     random = Random(3)
     truth = {"": None, "12345": None, "BILL PAYMENT 4711": "bill payment"}
@@ -178,3 +186,10 @@ def test_merchant_names_are_found_behind_prefixes_branches_and_misreadings(spark
     ]
     learned = learning.learn_merchant_names(spark, write_tables(tmp_path, ledger_entries=entries))
     assert dict(learned.select("description", "merchant").collect()) == truth
+
+
+def test_a_shops_own_lines_get_the_name_that_gateways_print_for_it(spark, sample_data):
+    learned = learning.learn_merchant_names(spark, sample_data).collect()
+    names = {row.description.lower().partition("*")[2] for row in learned}
+    known = [(row, names.intersection(row.description.lower().split())) for row in learned]
+    assert share(row.merchant in found for row, found in known if found) > 0.9

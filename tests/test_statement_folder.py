@@ -8,9 +8,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyloom.operators.cleaning import trimmed_records
+from tallyloom.plans.statements import scan_statements
 from tallyloom.schemas import STATEMENT_FIELDS
 from tallyloom.settings import WHOLE_FILE_BYTES, WINDOW_ROWS, overridden
+from tallyloom.sources.statement_files import check_files
 from tallyloom.sources.statement_folder import StatementFolder, UnpackedArchive
+from tallyloom.sources.warehouse import read_table
 from tests.support import HEADER, assert_same_rows, frame, line, statement, write_files
 
 IN_SMALL_SPLITS = {
@@ -105,6 +108,21 @@ def test_whatever_a_csv_writer_writes_comes_back(spark, tmp_path, settings):
     assert_same_rows(read, expected)
 
 
+def test_the_sample_statements_read_as_a_csv_reader_reads_them(spark, sample_data):
+    archive = read_table(spark, sample_data, "statement_files")
+    good = archive.join(check_files(archive).where("status = 'ok'"), "file_path")
+    expected = []
+    for file in good.collect():
+        text = io.StringIO(file.content.decode().removeprefix("\ufeff").strip())
+        header, *records = filter(None, csv.reader(text, delimiter="|"))
+        column_of = {name.strip().lower(): index for index, name in enumerate(header)}
+        for row_no, record in enumerate(records, 2):
+            values = dict(enumerate(map(str.strip, record)))
+            fields = [values.get(column_of[name]) for name in STATEMENT_FIELDS]
+            expected.append((file.file_path, row_no, *fields))
+    assert_same_rows(scan_statements(spark, sample_data).drop("source_file"), expected)
+
+
 def test_misquoted_files_read_the_same_whole_and_split(spark, tmp_path):
     random = Random(4)
     pieces = ["a", "|", "|", '"', '"', "\n", "\r\n", " "]
