@@ -13,8 +13,10 @@ from tallyloom.functions.amounts import is_finite
 from tallyloom.functions.dates import calendar_day
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import loose_description
-from tallyloom.operators.joins import SaltedGroups, narrow_to_batch
+from tallyloom.operators.joins import SaltedGroups
 from tallyloom.schemas import ROW_ID, TRANSACTION_KEY
+from tallyloom.settings import BROADCAST_KEYS
+from tallyloom.sources.scratch import materialize
 
 
 def transaction_id() -> Column:
@@ -33,13 +35,32 @@ def first_copies(rows: DataFrame, order: Sequence[str] = ROW_ID) -> DataFrame:
     return groups.select(*texts, "first.*", "copies").select(*rows.columns, "copies")
 
 
+def narrow_to_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """Drop transactions of a large table that cannot be in ``batch``, before they are shuffled.
+
+    A small batch broadcasts the hashes of its keys. A large one broadcasts those of its distinct
+    dates and installments, which do not grow with the number of accounts and leave only the months
+    that the batch covers. If even they are too many, the table is returned whole. The exact join
+    is up to the caller. ``batch`` is counted here, so it should be stored or materialized.
+    """
+    limit = BROADCAST_KEYS.of(table.sparkSession)
+    key_hash = F.xxhash64(*TRANSACTION_KEY)
+    hashes = batch.select(key_hash.alias("_hash"))
+    if batch.count() > limit:
+        key_hash = F.xxhash64("date", "installment")
+        hashes = materialize(batch.select(key_hash.alias("_hash")).distinct())
+        if hashes.count() > limit:
+            return table
+    return table.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
+
+
 def unseen_transactions(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """The first copy, with a new ``txn_id``, of each transaction that the ledger lacks.
 
     Stored keys take part as copies without a file, which sort before all others. One shuffle thus
     removes both the repeats and the stored rows. ``batch`` should be stored or materialized.
     """
-    stored = narrow_to_batch(ledger.select(*TRANSACTION_KEY), batch, TRANSACTION_KEY)
+    stored = narrow_to_batch(ledger.select(*TRANSACTION_KEY), batch)
     firsts = first_copies(batch.unionByName(stored, allowMissingColumns=True))
     new = firsts.where(F.col("file_path").isNotNull())
     return new.select(transaction_id().alias("txn_id"), *batch.columns)

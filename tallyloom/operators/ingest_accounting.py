@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.classification import Classifier, is_pending
-from tallyloom.operators.dedup import unseen_transactions
-from tallyloom.operators.joins import narrow_to_batch
+from tallyloom.operators.dedup import narrow_to_batch, unseen_transactions
 from tallyloom.schemas import ROW_ID, TRANSACTION_KEY
 from tallyloom.sources.scratch import materialize
 
@@ -31,7 +30,7 @@ def expected_counters(batch: DataFrame, ledger: DataFrame, classifier: Classifie
 def leftover_report(ledger: DataFrame, leftovers: DataFrame) -> DataFrame:
     """Per bank and period: the ledger's rows, the staged leftovers, and those that it lacks."""
     group = ("bank", "settlement_period")
-    stored_keys = narrow_to_batch(ledger, leftovers, TRANSACTION_KEY).select(*TRANSACTION_KEY)
+    stored_keys = narrow_to_batch(ledger, leftovers).select(*TRANSACTION_KEY)
     found = stored_keys.distinct().withColumn("found", F.lit(True))
     staged = (
         leftovers.groupBy(*TRANSACTION_KEY, *group)

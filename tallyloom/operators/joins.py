@@ -1,11 +1,11 @@
-"""Joins that stay balanced when one key holds much of a table or one side dwarfs the other."""
+"""Joins that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.settings import BROADCAST_BYTES, BROADCAST_KEYS, shuffle_partitions
+from tallyloom.settings import BROADCAST_BYTES, shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
 SALTS = "_salts"
@@ -59,16 +59,3 @@ def as_lookup(table: DataFrame) -> DataFrame:
     table = materialize(table)
     size = table.agg(F.sum(row_bytes())).first()[0] or 0
     return table.hint("broadcast" if size <= BROADCAST_BYTES.of(table.sparkSession) else "merge")
-
-
-def narrow_to_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows of a large table that cannot join ``batch``, before they are shuffled.
-
-    If the batch is small enough, the hashes of its keys are broadcast and the table is filtered
-    as it is scanned; otherwise the table is returned whole. The exact join is up to the caller.
-    ``batch`` is counted here, so it should be stored or materialized.
-    """
-    if batch.count() > BROADCAST_KEYS.of(table.sparkSession):
-        return table
-    hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
-    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")

@@ -21,7 +21,10 @@ def pending_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reclassify_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Classify the pending transactions, store that, and return every row's classification."""
+    """Classify the pending transactions, store that, and return every row's classification.
+
+    ``rule_id`` is the last rule that was applied to a row, in this run or an earlier one.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
     classifier = Classifier(warehouse.read("classification_rules"))
     review_backlog(warehouse.table("ledger_entries"), classifier)

@@ -11,8 +11,10 @@ from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import strip
 from tallyloom.schemas import ROW_ID, STATEMENT_FIELDS
 
-STATEMENT_SUFFIX = ".csv"
 OK = "ok"
+IGNORED = "ignored"
+UNREADABLE = "unreadable"
+EMPTY = "empty"
 HEADER_ROW_NO = 1
 
 INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -23,6 +25,10 @@ FIELD = rf'(?>"(?:[^"\n]++|"")*+"|"{INSIDE_QUOTES}"{FIELD_END})?+[^|\n]*+'
 _RECORD = rf"(?!\r?\n|\z){FIELD}(?:\|{FIELD})*+"
 
 
+def is_statement(file_name: Column) -> Column:
+    return file_name.endswith(".csv")
+
+
 def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({INSIDE_QUOTES})"(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
@@ -41,19 +47,19 @@ def inspect_files(files: DataFrame) -> DataFrame:
     """Per file: its ``text``, the ``positions`` of the statement fields, and its verdict."""
     decoded = F.col("content").cast("string")
     without_mark = F.substr(decoded, F.when(decoded.startswith("\ufeff"), 2).otherwise(1))
-    is_statement = F.col("file_path").endswith(STATEMENT_SUFFIX)
+    wanted = is_statement(F.col("file_path"))
     texts = with_columns_once(
-        files, text=F.when(is_statement & F.is_valid_utf8(decoded), strip(without_mark))
+        files, text=F.when(wanted & F.is_valid_utf8(decoded), strip(without_mark))
     )
     header = _split_fields(F.regexp_extract("text", _RECORD, 0))
     named = with_columns_once(texts, names=F.transform(header, lambda name: F.lower(strip(name))))
 
     missing = F.array_except(F.lit(sorted(STATEMENT_FIELDS)), "names")
     status = (
-        F.when(~is_statement, "ignored")
-        .when(F.col("content").isNull(), "unreadable")
+        F.when(~wanted, IGNORED)
+        .when(F.col("content").isNull(), UNREADABLE)
         .when(F.col("text").isNull(), "bad_encoding")
-        .when(F.col("text") == "", "empty")
+        .when(F.col("text") == "", EMPTY)
         .when(F.size(missing) > 0, "missing_columns")
         .otherwise(OK)
     )

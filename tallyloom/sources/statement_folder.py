@@ -1,11 +1,9 @@
 """Folders of statement files, read at any depth, as a batch or as a stream."""
 
 import re
-from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from typing import NamedTuple, Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +12,13 @@ from tallyloom.sources import filesystem
 from tallyloom.sources.large_statements import cut_lines
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.statement_files import (
-    STATEMENT_SUFFIX,
-    check_files,
+    EMPTY,
+    IGNORED,
+    UNREADABLE,
     cut_files,
     data_records,
     file_verdicts,
+    is_statement,
 )
 
 _READ_OPTIONS = {
@@ -40,6 +40,17 @@ class Scan(NamedTuple):
         cut = materialize(cut)
         return cls(data_records(cut), file_verdicts(cut))
 
+    def with_unread(self, listed: DataFrame, reason: str) -> Self:
+        """Add a verdict for each ``listed`` file that has none yet."""
+        status = F.when(is_statement(F.col("file_path")), reason).otherwise(IGNORED)
+        defaults = listed.select("file_path", status.alias("default"))
+        files = self.files.unionByName(defaults, allowMissingColumns=True).groupBy("file_path")
+        verdicts = files.agg(
+            F.coalesce(F.max("status"), F.max("default")).alias("status"),
+            F.max("missing_columns").alias("missing_columns"),
+        )
+        return self._replace(files=verdicts)
+
 
 def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings under which a task lists or reads many statements instead of a handful.
@@ -65,37 +76,40 @@ class StatementFolder:
         """Read every file. Bad files are reported; a folder that cannot be listed is an error."""
         with small_file_settings(self.spark):
             source = self.spark.read.format("binaryFile").options(**_READ_OPTIONS).load(self.path)
-            wanted = source.where(F.col("_metadata.file_name").endswith(STATEMENT_SUFFIX))
-            scan = self.scan_batch(self._contents(wanted))
-        unread = self._listing(source).join(scan.files, "file_path", "left_anti")
-        return Scan(scan.records, scan.files.unionByName(check_files(unread)))
+            scan = self.scan_batch(self._entries(source))
+        # Files of no bytes give no row in any scan, so only the listing shows them.
+        listed = filesystem.listed_files(source).select(self._file_path(_location(F.col("url"))))
+        return scan.with_unread(listed, EMPTY)
 
     def stream(self, max_files_per_batch: int) -> DataFrame:
-        """Each statement as it appears, however old its timestamp; see :meth:`scan_batch`."""
+        """Each file as it appears, however old its timestamp; see :meth:`scan_batch`."""
         reader = self.spark.readStream.format("binaryFile").options(
-            **_READ_OPTIONS,
-            pathGlobFilter=f"*{STATEMENT_SUFFIX}",
-            maxFilesPerTrigger=max_files_per_batch,
-            maxFileAge="36500d",
+            **_READ_OPTIONS, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
         )
         schema = "path string, modificationTime timestamp, length long, content binary"
-        return self._contents(reader.schema(schema).load(self.path))
+        return self._entries(reader.schema(schema).load(self.path))
 
-    def scan_batch(self, files: DataFrame) -> Scan:
+    def scan_batch(self, entries: DataFrame) -> Scan:
         """Read a batch of :meth:`stream`, which should be materialized."""
-        is_large = F.col("location").isNotNull()
-        cut = cut_files(files.where(~is_large))
+        cut = cut_files(entries.where(F.col("content").isNotNull()))
         # There is at most one of these names for each WHOLE_FILE_BYTES of input.
-        if large := [row.location for row in files.where(is_large).select("location").collect()]:
+        if large := [row.path for row in entries.where("is_large").select("path").collect()]:
             cut = cut.unionByName(cut_lines(self._lines(large)))
-        return Scan.of(cut)
+        cores = self.spark.sparkContext.defaultParallelism
+        listed = entries.where(F.col("is_large").isNotNull()).select("file_path").coalesce(cores)
+        return Scan.of(cut).with_unread(listed, UNREADABLE)
 
-    def _contents(self, source: DataFrame) -> DataFrame:
-        """Each file with its ``content`` or, if it is too large to load, its ``location``."""
+    def _entries(self, source: DataFrame) -> DataFrame:
+        """A row that lists each file, and one with the ``content`` of each that could be loaded.
+
+        Only statements of a size that one task can take are loaded; the others are ``is_large``.
+        """
+        wanted = is_statement(F.col("_metadata.file_name"))
         fits = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.of(self.spark)
         file_path = self._file_path(F.col("path"))
-        large = source.where(~fits).select(file_path, F.col("path").alias("location"))
-        return source.where(fits).select(file_path, "content").unionByName(large, True)
+        listed = source.select(file_path, "path", (wanted & ~fits).alias("is_large"))
+        loaded = source.where(wanted & fits).select(file_path, "content")
+        return listed.unionByName(loaded, allowMissingColumns=True)
 
     def _lines(self, locations: list[str]) -> DataFrame:
         without_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for location in locations]
@@ -108,86 +122,8 @@ class StatementFolder:
     def _file_path(self, location: Column) -> Column:
         return F.substr(location, F.lit(len(self.path) + 2)).alias("file_path")
 
-    def _listing(self, source: DataFrame) -> DataFrame:
-        """All files, unopened: ``content`` is empty for those of no bytes and otherwise null.
-
-        A scan passes over empty and unreadable files in silence, so only the listing shows them.
-        """
-        listed = filesystem.listed_files(source).select(self._file_path(_location(F.col("url"))))
-        cores = self.spark.sparkContext.defaultParallelism
-        sized = source.select(self._file_path(F.col("path")), "length").coalesce(cores)
-        no_bytes = F.coalesce("length", F.lit(0)) == 0
-        return listed.join(sized, "file_path", "left").select(
-            "file_path", F.when(no_bytes, F.lit(b"")).alias("content")
-        )
-
-
-class UnpackedArchive(StatementFolder):
-    """A folder filled from an archive table of ``(file_path, content)`` rows.
-
-    Archived paths are arbitrary text. They are escaped on the way out and restored on the way in,
-    so that none can leave the folder, be hidden from Spark or clash with another.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        filesystem.make_folder(spark, self.path)
-        self._without_file: list[DataFrame] = []
-
-    def add(self, archive: DataFrame) -> None:
-        """Write the archived files from the executors. A repeated task writes the same bytes."""
-        root_url = self.path.replace("s3a://", "s3://", 1)
-
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            from urllib.parse import quote
-            from uuid import uuid4
-
-            from pyarrow.fs import FileSystem
-
-            target, root = FileSystem.from_uri(quote(root_url, safe="/:@"))
-            # Readers skip dot files, so they never see a statement that is half written.
-            draft = f"{root}/.{uuid4().hex}"
-            for batch in batches:
-                for entry in batch.to_pylist():
-                    path = f"{root}/{entry['name']}"
-                    target.create_dir(path.rpartition("/")[0])
-                    with target.open_output_stream(draft, compression=None) as file:
-                        file.write(entry["content"])
-                    target.move(draft, path)
-                yield batch.select(["name"])
-
-        is_file = F.col("content").isNotNull() & F.col("file_path").rlike(r"[^/]\z")
-        named = archive.where(is_file).select(_escape(F.col("file_path")).alias("name"), "content")
-        named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
-        self._without_file.append(archive.where(~is_file))
-
-    def scan(self) -> Scan:
-        records, files = super().scan()
-        for entries in self._without_file:
-            files = files.unionByName(check_files(entries))
-        return Scan(records, files)
-
-    def _file_path(self, location: Column) -> Column:
-        return _unescape(super()._file_path(location)).alias("file_path")
-
 
 def _location(url: Column) -> Column:
     """A file's URL in the unencoded form that the ``binaryFile`` source gives as its path."""
     decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
-
-
-def _escape(path: Column) -> Column:
-    """URL-encode a path, which frees ``~`` to serve as filler.
-
-    A ``~`` ends each folder name and covers a leading dot or underscore. A name that is too long
-    for a file system is broken into folders that end in ``~~``.
-    """
-    encoded = F.replace(F.url_encode(path), F.lit("*"), F.lit("%2A"))
-    nested = F.replace(encoded, F.lit("%2F"), F.lit("~/"))
-    short = F.regexp_replace(nested, "[^~/]{200}(?=[^~/]{10})", "$0~~/")
-    return F.regexp_replace(short, "(?<![^/])[._]", "~$0")
-
-
-def _unescape(name: Column) -> Column:
-    return F.url_decode(F.regexp_replace(name, "~~/|~", ""))

@@ -6,7 +6,8 @@ a new numbered folder, such as ``000007.append``, and counts only once Spark has
 """
 
 import re
-from functools import reduce
+from collections.abc import Callable
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ class _Write(NamedTuple):
 
 
 class StoredTable:
-    """A table under ``path`` that holds the ``initial`` rows, or none, until it is written to.
+    """A table under ``path`` that holds the rows of ``initial()``, or none, until it is written to.
 
     Each write returns the written rows as read back from storage, so counting or reusing them
     never repeats the work. Columns beyond the layout are kept for that, but are not part of the
@@ -36,13 +37,18 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, initial: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        initial: Callable[[], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = StructType.fromDDL(layout.columns)
         self._key = layout.key
-        self._initial = initial
+        # Listing a large table takes a while, so it is done when first needed, and once.
+        self._initial = initial and cache(initial)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -51,7 +57,7 @@ class StoredTable:
         layers = [write.path for write in writes if write.mode == "upsert"]
         parts = []
         if self._initial is not None and not (writes and writes[0].mode == "replace"):
-            parts.append(self._initial)
+            parts.append(self._initial())
         if plain or not parts:
             parts.append(self._load(plain))
         rows = reduce(DataFrame.unionByName, parts)

@@ -10,22 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.schemas import LAYOUTS
 from tallyloom.sources import filesystem
+from tallyloom.sources.archive import UnpackedArchive
 from tallyloom.sources.scratch import scratch_folder
-from tallyloom.sources.statement_folder import StatementFolder, UnpackedArchive
+from tallyloom.sources.statement_folder import StatementFolder
 from tallyloom.sources.stored_table import StoredTable
 
 
-def _plain_parquet(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    path = f"{data_dir}/{name}.parquet"
-    if not filesystem.exists(spark, path):
-        return None
-    return spark.read.schema(LAYOUTS[name].columns).parquet(path)
-
-
 def open_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
     """A table of a data folder, for reading and writing. It is empty if it does not exist yet."""
-    initial = _plain_parquet(spark, data_dir, name)
-    return StoredTable(spark, f"{data_dir}/{name}", LAYOUTS[name], initial)
+    layout, path = LAYOUTS[name], f"{data_dir}/{name}"
+
+    def plain_parquet() -> DataFrame:
+        return spark.read.schema(layout.columns).parquet(f"{path}.parquet")
+
+    initial = plain_parquet if filesystem.exists(spark, f"{path}.parquet") else None
+    return StoredTable(spark, path, layout, initial)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,7 +55,7 @@ class Warehouse:
         original = open_table(self.spark, self.data_dir, name)
         if self.out_dir == self.data_dir:
             return original
-        return StoredTable(self.spark, self.path(name), LAYOUTS[name], original.read())
+        return StoredTable(self.spark, self.path(name), LAYOUTS[name], original.read)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table that must exist."""

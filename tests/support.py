@@ -23,6 +23,9 @@ INPUT_TABLES = (
 )
 HEADER = "|".join(STATEMENT_FIELDS)
 
+# Stored as ".NAME.crc" beside a file, this makes every read of that file fail.
+WRONG_CHECKSUM = b"crc\x00\x00\x00\x02\x00\x00\x00\x00\x00"
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

@@ -1,5 +1,6 @@
 """The general operators against brute force, on random input with hot keys."""
 
+import math
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -9,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.components import connected_components
+from tallyloom.operators.dedup import narrow_to_batch
 from tallyloom.operators.intervals import best_in_force
-from tallyloom.operators.joins import SaltedGroups, narrow_to_batch
+from tallyloom.operators.joins import SaltedGroups
 from tallyloom.operators.misreadings import single_edit_links
 from tallyloom.operators.ordered import OrderedGroups, numbered, running_min, running_sum
 from tallyloom.operators.substrings import PatternIndex
-from tests.support import assert_same_rows, at
+from tallyloom.settings import BROADCAST_KEYS, overridden
+from tests.support import assert_same_rows, at, entry, frame
 
 
 def table(spark, names: str, rows):
@@ -48,10 +51,13 @@ def test_salted_groups_spread_a_hot_key_and_keep_every_row(spark, as_if_large):
     assert largest_partition_share(joined) < 0.3
 
 
-def test_narrowing_never_loses_a_partner(spark, either_strategy):
-    stored = table(spark, "value", [(0.0,), (float("nan"),), (1.0,), (2.0,)])
-    batch = table(spark, "value", [(-0.0,), (float("nan"),), (2.0,)])
-    assert narrow_to_batch(stored, batch, ["value"]).join(batch, "value").count() == 3
+@pytest.mark.parametrize(("limit", "kept"), [(3, "abc"), (1, "abcd"), (0, "abcde")])
+def test_narrowing_drops_what_its_limit_allows_and_never_a_partner(spark, limit, kept):
+    stored = [entry(name, value=value) for name, value in zip("abcd", [0.0, math.nan, 1.0, 2.0])]
+    ledger = frame(spark, "ledger_entries", [*stored, entry("e", value=1.0, installment="2/3")])
+    batch = frame(spark, "ledger_entries", [entry("", value=v) for v in (-0.0, math.nan, 1.0)])
+    with overridden(spark, {BROADCAST_KEYS.key: limit}):
+        assert_same_rows(narrow_to_batch(ledger, batch).select("txn_id"), zip(kept))
 
 
 def test_running_aggregates(spark, either_strategy):

@@ -11,10 +11,19 @@ from tallyloom.operators.cleaning import trimmed_records
 from tallyloom.plans.statements import scan_statements
 from tallyloom.schemas import STATEMENT_FIELDS
 from tallyloom.settings import WHOLE_FILE_BYTES, WINDOW_ROWS, overridden
+from tallyloom.sources.archive import UnpackedArchive
 from tallyloom.sources.statement_files import check_files
-from tallyloom.sources.statement_folder import StatementFolder, UnpackedArchive
+from tallyloom.sources.statement_folder import StatementFolder
 from tallyloom.sources.warehouse import read_table
-from tests.support import HEADER, assert_same_rows, frame, line, statement, write_files
+from tests.support import (
+    HEADER,
+    WRONG_CHECKSUM,
+    assert_same_rows,
+    frame,
+    line,
+    statement,
+    write_files,
+)
 
 IN_SMALL_SPLITS = {
     WHOLE_FILE_BYTES.key: 0,
@@ -52,10 +61,8 @@ def test_every_file_gets_a_verdict(spark, tmp_path, either_strategy):
 
 
 def test_an_unreadable_file_is_reported_and_stops_nothing(spark, tmp_path):
-    # A checksum file that does not fit makes every read of damaged.csv fail.
-    wrong_checksum = b"crc\x00\x00\x00\x02\x00\x00\x00\x00\x00"
     files = {"damaged.csv": statement(line()), "good.csv": statement(line())}
-    folder = write_files(tmp_path, files | {".damaged.csv.crc": wrong_checksum})
+    folder = write_files(tmp_path, files | {".damaged.csv.crc": WRONG_CHECKSUM})
     scan = StatementFolder(spark, folder).scan()
     assert_same_rows(scan.files, [("damaged.csv", "unreadable", None), ("good.csv", "ok", None)])
 

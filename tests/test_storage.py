@@ -26,7 +26,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    return StoredTable(spark, str(tmp_path / "table"), LAYOUT, initial=rows(("a", 0), (None, 0)))
+    return StoredTable(spark, str(tmp_path / "table"), LAYOUT, lambda: rows(("a", 0), (None, 0)))
 
 
 def test_writes_apply_in_order(table, rows):
