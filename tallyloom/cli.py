@@ -5,9 +5,11 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tallyloom import rule_editing
 from tallyloom.ingest import IngestTables, ingest_folder
 from tallyloom.plans import (
     classification,
@@ -23,7 +25,7 @@ from tallyloom.plans import (
     streams,
     taxonomy,
 )
-from tallyloom.schemas import LAYOUTS
+from tallyloom.schemas import LAYOUTS, RULE_FIELDS
 from tallyloom.session import build_session
 from tallyloom.sources.statement_folder import StatementFolder, small_file_settings
 from tallyloom.sources.warehouse import Warehouse
@@ -61,17 +63,35 @@ STREAMS = {
     "ledger_patches": corrections.follow_ledger_patches,
 }
 
+# How to read a job parameter from text, by the type of its default.
+_PARSERS = {
+    int: int,
+    str: str,
+    datetime: datetime.fromisoformat,
+    tuple: lambda text: tuple(text.split(",")),
+}
+
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run_job(args: argparse.Namespace) -> None:
-    job = JOBS[args.job]
-    if args.out and "out_dir" not in inspect.signature(job).parameters:
+def _job_options(args: argparse.Namespace) -> dict[str, object]:
+    parameters = inspect.signature(JOBS[args.job]).parameters
+    if args.out and "out_dir" not in parameters:
         raise SystemExit(f"{args.job} changes no table; use --save to keep its result")
-    result = job(build_session(), args.data, **({"out_dir": args.out} if args.out else {}))
+    options = {"out_dir": args.out} if args.out else {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in parameters or type(parameters[name].default) not in _PARSERS:
+            raise SystemExit(f"{args.job} has no parameter {name}")
+        options[name] = _PARSERS[type(parameters[name].default)](text)
+    return options
+
+
+def _run_job(args: argparse.Namespace) -> None:
+    options = _job_options(args)
+    result = JOBS[args.job](build_session(), args.data, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -101,34 +121,78 @@ def _list_superseded(args: argparse.Namespace) -> None:
             print(folder)
 
 
+def _rule_fields(args: argparse.Namespace) -> dict[str, str | None]:
+    return {name: value for name, value in vars(args).items() if name in RULE_FIELDS}
+
+
+def _edit_rule(args: argparse.Namespace) -> None:
+    table = _in_place(args).table("classification_rules")
+    if args.edit == "add":
+        answer = rule_editing.add_rule(table, _rule_fields(args))
+    elif args.edit == "patch":
+        answer = rule_editing.patch_rule(table, args.rule_id, _rule_fields(args))
+    else:
+        answer = rule_editing.delete_rule(table, args.rule_id)
+    print(json.dumps(answer.asDict(), ensure_ascii=False))
+
+
+def _find_rules(args: argparse.Namespace) -> None:
+    stored = _in_place(args).read("classification_rules")
+    rule_editing.find_rules(stored, _rule_fields(args)).show(args.rows, truncate=False)
+
+
+def _command(commands, name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+    command = commands.add_parser(name, help=summary, description=summary)
+    command.set_defaults(action=action)
+    command.add_argument("--data", required=True, help="folder that holds the tables")
+    return command
+
+
+def _add_rule_commands(commands) -> None:
+    add = _command(commands, "add", _edit_rule, "store a new rule")
+    patch = _command(commands, "patch", _edit_rule, "change some fields of a rule")
+    delete = _command(commands, "delete", _edit_rule, "remove a rule")
+    find = _command(commands, "find", _find_rules, "show the rules that contain the given texts")
+    for command in (patch, delete):
+        command.add_argument("rule_id")
+    for command in (add, patch, find):
+        for flag, field in zip(("--pattern", "--category", "--subcategory"), RULE_FIELDS):
+            command.add_argument(flag, dest=field, metavar="TEXT", default=argparse.SUPPRESS)
+    patch.add_argument(
+        "--no-subcategory",
+        dest="manual_subcategory",
+        action="store_const",
+        default=argparse.SUPPRESS,
+    )
+    find.add_argument("--rows", type=int, default=100, help="number of rules to show")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyloom")
     commands = parser.add_subparsers(required=True)
+    commands.add_parser("jobs", help="list the jobs").set_defaults(action=_list_jobs)
 
-    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(action=action)
-        if action is not _list_jobs:
-            sub.add_argument("--data", required=True, help="folder that holds the tables")
-        return sub
-
-    command("jobs", _list_jobs, "list the jobs")
-
-    run = command("run", _run_job, "run a job and show or save its result")
+    run = _command(commands, "run", _run_job, "run a job and show or save its result")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--out", help="folder for changed tables; without it nothing is kept")
     run.add_argument("--save", help="write the result to this new Parquet folder")
     run.add_argument("--rows", type=int, default=20, help="number of rows to show")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
 
-    ingest_command = command("ingest", _ingest, "ingest a folder of statements into the ledger")
-    ingest_command.add_argument("folder")
+    once = _command(commands, "ingest", _ingest, "ingest a folder of statements into the ledger")
+    once.add_argument("folder")
 
-    follow = command("follow", _follow, "keep the tables current from a folder of arriving files")
+    follow = _command(commands, "follow", _follow, "keep the tables current as files arrive")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("inbox")
     follow.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
-    command("superseded", _list_superseded, "list the folders that no table reads any more")
+    rule = commands.add_parser("rule", help="add, change, remove or find single rules")
+    _add_rule_commands(rule.add_subparsers(dest="edit", required=True))
+
+    _command(commands, "superseded", _list_superseded, "list the folders that no table reads")
     return parser
 
 
@@ -136,4 +200,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
-    args.action(args)
+    try:
+        args.action(args)
+    except (FileNotFoundError, rule_editing.RequestRejected) as error:
+        raise SystemExit(str(error)) from error

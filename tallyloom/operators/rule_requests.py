@@ -24,6 +24,7 @@ from tallyloom.schemas import RULE_FIELDS
 from tallyloom.sources.scratch import materialize
 
 ADD, PATCH, DELETE = "add", "patch", "delete"
+ACCEPTED_OUTCOMES = ("created", "updated", "deleted")
 REQUEST_COLUMNS = ("request_id", "requested_at", "kind", "rule_id", "body")
 
 _ORDER = ("requested_at", "request_id")
@@ -102,11 +103,11 @@ class RuleReplay:
         return requests.select("request_id", "rule_id", "outcome", *RULE_FIELDS)
 
     def rejected(self) -> DataFrame:
-        refused = self._events.where(~_outcome_is("created", "updated", "deleted"))
+        refused = self._events.where(~_outcome_is(*ACCEPTED_OUTCOMES))
         return refused.select(*REQUEST_COLUMNS, F.col("outcome").alias("reason"))
 
     def final_rules(self) -> DataFrame:
-        accepted = self._events.where(_outcome_is("created", "updated", "deleted"))
+        accepted = self._events.where(_outcome_is(*ACCEPTED_OUTCOMES))
         last = F.max(F.struct(*_ORDER, "outcome", *RULE_FIELDS)).alias("last")
         states = accepted.groupBy("rule_id").agg(last).select("rule_id", "last.*")
         return states.where(~_outcome_is("deleted")).select("rule_id", *RULE_FIELDS)
@@ -145,11 +146,11 @@ def import_rules(rules: DataFrame, adds: DataFrame) -> RuleImport:
     first_claim = F.min(F.when(F.col("reason").isNull(), F.struct(*_ORDER))).alias("first")
     claims = by_rule.join_back(by_rule.agg(first_claim, together_with=rules.select("rule_id")))
     too_late = F.when(F.col("first") != F.struct(*_ORDER), "duplicate_id")
-    judged = materialize(claims.withColumn("reason", F.coalesce("reason", too_late)))
+    decided = materialize(claims.withColumn("reason", F.coalesce("reason", too_late)))
     fields = [new_value(field).alias(field) for field in RULE_FIELDS]
     return RuleImport(
-        new_rules=judged.where(F.col("reason").isNull()).select("rule_id", *fields),
-        rejected=judged.where(F.col("reason").isNotNull()).select(*REQUEST_COLUMNS, "reason"),
+        new_rules=decided.where(F.col("reason").isNull()).select("rule_id", *fields),
+        rejected=decided.where(F.col("reason").isNotNull()).select(*REQUEST_COLUMNS, "reason"),
     )
 
 

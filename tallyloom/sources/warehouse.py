@@ -4,6 +4,7 @@ A table ``name`` starts as ``name.parquet``, a plain Parquet file or folder that
 modified. What jobs write to it goes to the folder ``name`` beside it.
 """
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tallyloom.sources.scratch import scratch_folder
 from tallyloom.sources.statement_folder import StatementFolder
 from tallyloom.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
     """A table of a data folder, for reading and writing. It is empty if it does not exist yet."""
@@ -47,6 +50,8 @@ class Warehouse:
         self.spark = spark
         self.data_dir = filesystem.qualified(spark, str(data_dir))
         self.out_dir = filesystem.qualified(spark, str(out_dir or scratch_folder(spark)))
+        if out_dir is None:
+            log.info("trial run: changes go to %s until the application ends", self.out_dir)
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"

@@ -31,6 +31,41 @@ def test_ingest_migrate_follow_and_report(spark, tmp_path, capsys):
     assert {Path(folder).parent.name for folder in folders} == {"staged_entries"}
 
 
+def test_single_rules_can_be_edited_from_nothing(spark, tmp_path, capsys):
+    def run(*words: str) -> str:
+        main(["rule", *words, "--data", str(tmp_path)])
+        return capsys.readouterr().out
+
+    fields = ["--pattern", "Café", "--category", "Food", "--subcategory", "Out"]
+    added = json.loads(run("add", *fields))
+    rule_id = added["rule_id"]
+    patched = json.loads(run("patch", rule_id, "--category", "Drink", "--no-subcategory"))
+    changes = {"outcome": "updated", "manual_category": "Drink", "manual_subcategory": None}
+    assert patched == added | changes
+    assert rule_id in run("find", "--pattern", "FÉ")
+    assert rule_id not in run("find", "--pattern", "FÉ", "--subcategory", "out")
+
+    refused = {
+        "invalid": ("add", "--pattern", "no category"),
+        "empty_patch": ("patch", rule_id),
+        "not_found": ("patch", "unknown", "--category", "x"),
+    }
+    for reason, words in refused.items():
+        with pytest.raises(SystemExit, match=reason):
+            run(*words)
+
+    run("delete", rule_id)
+    assert rule_id not in run("find")
+
+
+def test_job_parameters_can_be_set(spark, awkward_data, tmp_path):
+    saved = str(tmp_path / "forecast")
+    settings = ["--set", "first_period=11-2023", "--set", "history_months=6"]
+    main(["run", "forecast_category_spend", "--data", awkward_data, "--save", saved, *settings])
+    periods = spark.read.parquet(saved).select("settlement_period").distinct()
+    assert_same_rows(periods, [("05-2024",), ("06-2024",), ("07-2024",)])
+
+
 def test_a_report_takes_no_output_folder(empty_data):
     with pytest.raises(SystemExit, match="changes no table"):
         main(["run", "list_rules", "--data", empty_data, "--out", empty_data])
