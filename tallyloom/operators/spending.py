@@ -1,7 +1,7 @@
 """Where the money goes.
 
-Windows here run after an aggregation, over one row per month or day. So the calendar bounds their
-partitions, however many transactions an account has.
+Windows and sets here hold one entry per month or day. So the calendar bounds their size, however
+many transactions an account has.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -100,20 +100,23 @@ def subscriptions(ledger: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of consecutive months in which the same single payment recurs at the same price."""
     charge = ("owner", "bank", "description", "value")
     singles = ledger.where(is_charge(F.col("value")) & F.col("installment").isin(*SINGLE_PAYMENT))
-    months = _with_month(singles).select(*charge, "month").distinct()
-    # Within a run, month and rank rise in step, so their difference names the run.
-    rank = F.row_number().over(Window.partitionBy(*charge).orderBy("month"))
-    runs = (
-        months.withColumn("run", F.col("month") - rank)
-        .groupBy(*charge, "run")
-        .agg(F.min("month").alias("first"), F.count("*").cast("int").alias("months"))
+    months = F.col("months")
+    repeated = (
+        _with_month(singles)
+        .groupBy(*charge)
+        .agg(F.sort_array(F.collect_set("month")).alias("months"))
+        .where(F.size(months) >= min_months)
     )
-    return runs.where(F.col("months") >= min_months).select(
+    # A run starts at a month that follows none of the others, and ends at one that precedes none.
+    firsts = F.array_except(months, F.transform(months, lambda month: month + 1)).alias("first")
+    lasts = F.array_except(months, F.transform(months, lambda month: month - 1)).alias("last")
+    runs = repeated.select(*charge, F.inline(F.arrays_zip(firsts, lasts))).select(
         *charge,
         period_of_month(F.col("first")).alias("first_period"),
-        period_of_month(F.col("first") + F.col("months") - 1).alias("last_period"),
-        "months",
+        period_of_month(F.col("last")).alias("last_period"),
+        (F.col("last") - F.col("first") + 1).alias("months"),
     )
+    return runs.where(months >= min_months)
 
 
 def refunds(ledger: DataFrame, max_days: int = 60) -> DataFrame:
