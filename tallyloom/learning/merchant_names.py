@@ -43,7 +43,7 @@ def learn_names(ledger: DataFrame, min_variety: float = 6.0) -> DataFrame:
     texts = materialize(
         by_text.agg(F.first("words").alias("words"), F.sum("purchases").alias("purchases"))
     )
-    names = _names(materialize(_mended(texts)), min_variety)
+    names = _shortened(materialize(_spans(materialize(_mended(texts)), min_variety)))
     named = by_text.join_back(texts.select("text_id", SALTS).join(names, "text_id"), "left")
     covered = F.lower("description").contains(F.col("merchant")).eqNullSafe(True)
     return named.select("description", "merchant", "txn_count", covered.alias("covered"))
@@ -64,8 +64,8 @@ def _in_order(value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct("place", value.alias("value"))))["value"]
 
 
-def _commonest(word: str) -> Column:
-    return F.max(F.struct("purchases", F.col(word).alias("word")))
+def _commonest_word() -> Column:
+    return F.max_by("word", F.struct("purchases", "word"))
 
 
 def _mended(texts: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def _completions(usage: DataFrame) -> DataFrame:
         .agg(F.sum("purchases").alias("purchases"))
         .select("*", lengths)
         .groupBy(F.xxhash64("left", F.left("word", "length")).alias("start"))
-        .agg(_commonest("word")["word"].alias("completed"))
+        .agg(_commonest_word().alias("completed"))
     )
     endings = usage.where("is_last").join(fullest, F.xxhash64("left", "word") == F.col("start"))
     cut_off = endings.where(F.col("completed") != F.col("word"))
@@ -116,7 +116,7 @@ def _corrections(usage: DataFrame) -> DataFrame:
     return misread.join(ranked, "rank").join(meant, "meant").select("word", "corrected")
 
 
-def _names(texts: DataFrame, min_variety: float) -> DataFrame:
+def _spans(texts: DataFrame, min_variety: float) -> DataFrame:
     """Each text's words between the last one that leads up to a name and the first that trails."""
     tokens = _tokens(texts)
     n = F.col("n")
@@ -140,10 +140,34 @@ def _names(texts: DataFrame, min_variety: float) -> DataFrame:
         .agg(
             _in_order(F.col("word")).alias("words"),
             F.collect_list(F.when(F.col("leads"), F.col("place") + 1)).alias("starts"),
-            F.min(F.when(F.col("trails") & (F.col("place") > 0), F.col("place"))).alias("end"),
+            F.collect_list(F.when(F.col("trails"), F.col("place"))).alias("ends"),
+            F.min(F.when(~F.col("leads").eqNullSafe(True), F.col("place"))).alias("after_leads"),
+            F.max("purchases").alias("purchases"),
         )
     )
-    end = F.coalesce("end", F.size("words"))
-    start = F.zeroifnull(F.array_max(F.filter("starts", lambda place: place < end)))
-    name = F.array_join(F.slice("words", start + 1, end - start), " ")
-    return marked.select("text_id", name.alias("merchant"))
+    ends = F.filter("ends", lambda place: place > F.col("after_leads"))
+    ended = marked.withColumn("end", F.coalesce(F.array_min(ends), F.size("words")))
+    start = F.zeroifnull(F.array_max(F.filter("starts", lambda place: place < F.col("end"))))
+    span = F.slice("words", start + 1, F.col("end") - start)
+    return ended.select("text_id", "purchases", span.alias("span"))
+
+
+def _shortened(spans: DataFrame) -> DataFrame:
+    """Each text's ``merchant``: its span, or a word of it that elsewhere is a name all alone.
+
+    That sheds the towns and suffixes which are too rare to be known by their variety.
+    """
+    alone = (
+        spans.where(F.size("span") == 1)
+        .groupBy(F.get("span", 0).alias("word"))
+        .agg(F.sum("purchases").alias("purchases"))
+    )
+    cores = (
+        spans.where(F.size("span") > 1)
+        .select("text_id", F.explode("span").alias("word"))
+        .join(as_lookup(alone), "word")
+        .groupBy("text_id")
+        .agg(_commonest_word().alias("core"))
+    )
+    merchant = F.coalesce("core", F.array_join("span", " ")).alias("merchant")
+    return spans.join(cores, "text_id", "left").select("text_id", merchant)
