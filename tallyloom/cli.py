@@ -25,7 +25,7 @@ from tallyloom.plans import (
     streams,
     taxonomy,
 )
-from tallyloom.schemas import LAYOUTS, RULE_FIELDS
+from tallyloom.schemas import LAYOUTS, RULE_FIELDS, RULES
 from tallyloom.session import build_session
 from tallyloom.sources.statement_folder import StatementFolder, small_file_settings
 from tallyloom.sources.warehouse import Warehouse
@@ -126,7 +126,7 @@ def _rule_fields(args: argparse.Namespace) -> dict[str, str | None]:
 
 
 def _edit_rule(args: argparse.Namespace) -> None:
-    table = _in_place(args).table("classification_rules")
+    table = _in_place(args).table(RULES)
     if args.edit == "add":
         answer = rule_editing.add_rule(table, _rule_fields(args))
     elif args.edit == "patch":
@@ -137,7 +137,7 @@ def _edit_rule(args: argparse.Namespace) -> None:
 
 
 def _find_rules(args: argparse.Namespace) -> None:
-    stored = _in_place(args).read("classification_rules")
+    stored = _in_place(args).read(RULES)
     rule_editing.find_rules(stored, _rule_fields(args)).show(args.rows, truncate=False)
 
 

@@ -7,7 +7,7 @@ from tallyloom.ingest import review_backlog
 from tallyloom.operators import merchants, rule_analysis, rule_suggestions
 from tallyloom.operators.classification import Classifier, classify_at_upload_time, is_pending
 from tallyloom.plans.inputs import read_batch, read_ledger, read_rules, replay_requests
-from tallyloom.schemas import PATCHABLE_FIELDS, ROW_ID, TRANSACTION_FIELDS
+from tallyloom.schemas import LEDGER, PATCHABLE_FIELDS, ROW_ID, RULES, TRANSACTION_FIELDS
 from tallyloom.sources.warehouse import Warehouse
 
 
@@ -26,9 +26,9 @@ def reclassify_pending(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``rule_id`` is the last rule that was applied to a row, in this run or an earlier one.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    classifier = Classifier(warehouse.read("classification_rules"))
-    review_backlog(warehouse.table("ledger_entries"), classifier)
-    return warehouse.read("ledger_entries").select(
+    classifier = Classifier(warehouse.read(RULES))
+    review_backlog(warehouse.table(LEDGER), classifier)
+    return warehouse.read(LEDGER).select(
         "txn_id", *PATCHABLE_FIELDS, F.col("classified_by").alias("rule_id")
     )
 
@@ -36,11 +36,11 @@ def reclassify_pending(spark: SparkSession, data_dir: str, out_dir: str | None =
 def reclassify_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the whole ledger under today's rules and return the rows that changed."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    before = warehouse.read("ledger_entries").withColumns(
+    before = warehouse.read(LEDGER).withColumns(
         {"old_category": F.col("category"), "old_subcategory": F.col("subcategory")}
     )
-    after = Classifier(warehouse.read("classification_rules")).classify(before)
-    stored = warehouse.table("ledger_entries").replace(
+    after = Classifier(warehouse.read(RULES)).classify(before)
+    stored = warehouse.table(LEDGER).replace(
         after.withColumn("classified_by", F.coalesce("rule_id", "classified_by"))
     )
     old, new = ("old_category", "old_subcategory"), ("category", "subcategory")

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators import sketches
 from tallyloom.operators.cleaning import clean_transactions
 from tallyloom.plans.inputs import read_batch, read_ledger
+from tallyloom.schemas import LEDGER
 from tallyloom.sources.warehouse import Warehouse
 
 
 def approx_distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different transactions the row feed holds, to size an ingest."""
-    batch = read_batch(spark, data_dir)
-    return sketches.distinct_estimates(batch)
+    return sketches.distinct_estimates(read_batch(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,6 @@ def approx_frequent_descriptions(spark: SparkSession, data_dir: str) -> DataFram
 def approx_seen_before(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a Bloom filter of the ledger as ``ledger_key_filter`` and screen the row feed by it."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    blocks = sketches.key_filter(warehouse.read("ledger_entries"))
+    blocks = sketches.key_filter(warehouse.read(LEDGER))
     stored = warehouse.table("ledger_key_filter").replace(blocks)
     return sketches.screen(clean_transactions(warehouse.read("statement_rows")), stored)

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.cleaning import clean_transactions
 from tallyloom.operators.rule_requests import RuleReplay
+from tallyloom.schemas import LEDGER, RULES
 from tallyloom.sources.warehouse import read_table
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger_entries")
+    return read_table(spark, data_dir, LEDGER)
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "classification_rules")
+    return read_table(spark, data_dir, RULES)
 
 
 def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,9 @@ from tallyloom.operators.rule_requests import (
     without_rules,
 )
 from tallyloom.plans.inputs import read_rules, replay_requests
+from tallyloom.schemas import RULES
 from tallyloom.sources.warehouse import Warehouse, read_table
 
-RULES = "classification_rules"
-
 
 def _lookups(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "rule_lookups").where(of_kind(kind))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import installments, merchants, spending
 from tallyloom.plans.inputs import read_ledger
+from tallyloom.schemas import LEDGER
 from tallyloom.sources.exports import write_sheet
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ def category_month_sheet(
 ) -> DataFrame:
     """Write each owner's spending by category and month as CSV under ``exports``."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    sheet = materialize(spending.yearly_sheet(warehouse.read("ledger_entries")))
+    sheet = materialize(spending.yearly_sheet(warehouse.read(LEDGER)))
     folder = warehouse.export_folder("category_month_sheet")
     write_sheet(sheet, folder)
     log.info("wrote the sheet to %s", folder)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.ingest import IngestRun, IngestTables
 from tallyloom.operators.cleaning import clean_transactions, grade_rows, trimmed_records
 from tallyloom.operators.statement_health import fate_by_file
-from tallyloom.parallelism import spread
 from tallyloom.plans.inputs import read_ledger
-from tallyloom.sources.statement_files import check_files, column_positions, cut_files, data_records
+from tallyloom.sources.archive import cut_archive
+from tallyloom.sources.statement_files import check_files, column_positions, data_records
 from tallyloom.sources.statement_folder import Scan
 from tallyloom.sources.warehouse import Warehouse, read_table
 
@@ -32,18 +32,18 @@ def scan_statements(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def union_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the transactions of all good files, repeats included: the batch of an ingest."""
-    files = spread(read_table(spark, data_dir, "statement_files"))
-    return clean_transactions(data_records(cut_files(files)))
+    records = data_records(cut_archive(read_table(spark, data_dir, "statement_files")))
+    return clean_transactions(records)
 
 
 def reject_malformed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put the records that are too short or have no readable amount in ``quarantined_rows``."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    records = data_records(cut_files(spread(warehouse.read("statement_files"))))
+    records = data_records(cut_archive(warehouse.read("statement_files")))
     return IngestRun(IngestTables.of(warehouse)).quarantine(grade_rows(records))
 
 
 def file_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of every file, as a dry run of the ingest."""
-    scan = Scan.of(cut_files(spread(read_table(spark, data_dir, "statement_files"))))
+    scan = Scan.of(cut_archive(read_table(spark, data_dir, "statement_files")))
     return fate_by_file(scan.files, scan.records, read_ledger(spark, data_dir))

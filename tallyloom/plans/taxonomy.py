@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import taxonomy
 from tallyloom.plans.inputs import read_ledger, read_rules
-from tallyloom.schemas import RULE_FIELDS
+from tallyloom.schemas import LEDGER, RULE_FIELDS, RULES
 from tallyloom.sources.exports import write_text_report
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RULES = "classification_rules"
-
 
 def _migrate_rules(warehouse: Warehouse, migration: taxonomy.Migration) -> DataFrame:
     """Store the migrated rules, and each old and new pair in ``taxonomy_changes``."""
@@ -48,12 +46,12 @@ def migrate_ledger_taxonomy(
     """Rewrite the ledger under the same migrations as the rules; return the rows that changed."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     migrated = taxonomy.migrate(
-        warehouse.read("ledger_entries"),
+        warehouse.read(LEDGER),
         taxonomy.LEDGER_PAIR,
         taxonomy.remapping(),
         taxonomy.renaming(loose=True),
     )
-    changes = warehouse.table("ledger_entries").replace(migrated).where("changed")
+    changes = warehouse.table(LEDGER).replace(migrated).where("changed")
     log.info("changed %d transactions", changes.count())
     return changes.select("txn_id", "old_category", "old_subcategory", *taxonomy.LEDGER_PAIR)
 

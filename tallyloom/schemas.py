@@ -3,6 +3,9 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
+LEDGER = "ledger_entries"
+RULES = "classification_rules"
+
 # The columns that the header of a statement file must name.
 STATEMENT_FIELDS = (
     "amount",
@@ -74,11 +77,11 @@ LAYOUTS = {
     ),
     # What is maintained. The columns after the transaction's own tell where a row came from;
     # they are null on rows that were loaded from elsewhere.
-    "ledger_entries": Layout(
+    LEDGER: Layout(
         f"txn_id string, {_TRANSACTION}, classified_by string, inserted_by string", key="txn_id"
     ),
     "staged_entries": Layout(f"stage_id string, {_TRANSACTION}, ingested_at timestamp, {_ROW_ID}"),
-    "classification_rules": Layout(f"rule_id string, {_strings(RULE_FIELDS)}"),
+    RULES: Layout(f"rule_id string, {_strings(RULE_FIELDS)}"),
     # What is set aside.
     "skipped_files": Layout("file_path string, status string, missing_columns string, run string"),
     "quarantined_rows": Layout(

@@ -1,4 +1,4 @@
-"""Turning an archive of statements back into a folder of files."""
+"""Archives of statements: tables with one row of ``(file_path, content)`` for each file."""
 
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -9,13 +9,28 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.parallelism import spread
+from tallyloom.settings import WHOLE_FILE_BYTES
 from tallyloom.sources import filesystem
-from tallyloom.sources.statement_files import check_files
+from tallyloom.sources.large_statements import cut_lines
+from tallyloom.sources.statement_files import check_files, cut_files, decoded, is_statement
 from tallyloom.sources.statement_folder import Scan, StatementFolder
 
 
+def cut_archive(archive: DataFrame) -> DataFrame:
+    """``cut_files``, except that of a very large file one task only finds the line ends."""
+    text = decoded(F.col("content"))
+    is_large = F.length("content") > WHOLE_FILE_BYTES.of(archive.sparkSession)
+    by_lines = (is_large & is_statement(F.col("file_path")) & text.isNotNull()).eqNullSafe(True)
+    large = archive.where(by_lines)
+    if large.isEmpty():
+        return cut_files(spread(archive))
+    lines = large.select("file_path", F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    return cut_files(archive.where(~by_lines)).unionByName(cut_lines(lines))
+
+
 class UnpackedArchive(StatementFolder):
-    """A folder filled from an archive table of ``(file_path, content)`` rows.
+    """A folder filled from an archive.
 
     Archived paths are arbitrary text. They are escaped on the way out and restored on the way in,
     so that none can leave the folder, be hidden from Spark or clash with another.

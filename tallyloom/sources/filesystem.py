@@ -3,6 +3,8 @@
 They go through Hadoop, so every scheme that the cluster can read works.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,6 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def literally(path: str) -> str:
+    """The path as a glob that matches only itself, since Spark's readers take globs."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.mkdirs(location):

@@ -29,6 +29,13 @@ def is_statement(file_name: Column) -> Column:
     return file_name.endswith(".csv")
 
 
+def decoded(content: Column) -> Column:
+    """A file's text without its byte order mark; null unless it is UTF-8 throughout."""
+    text = content.cast("string")
+    start = F.when(text.startswith("\ufeff"), 2).otherwise(1)
+    return F.when(F.is_valid_utf8(text), F.substr(text, start))
+
+
 def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({INSIDE_QUOTES})"(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
@@ -45,12 +52,8 @@ def _split_fields(record: Column) -> Column:
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Per file: its ``text``, the ``positions`` of the statement fields, and its verdict."""
-    decoded = F.col("content").cast("string")
-    without_mark = F.substr(decoded, F.when(decoded.startswith("\ufeff"), 2).otherwise(1))
     wanted = is_statement(F.col("file_path"))
-    texts = with_columns_once(
-        files, text=F.when(wanted & F.is_valid_utf8(decoded), strip(without_mark))
-    )
+    texts = with_columns_once(files, text=F.when(wanted, strip(decoded(F.col("content")))))
     header = _split_fields(F.regexp_extract("text", _RECORD, 0))
     named = with_columns_once(texts, names=F.transform(header, lambda name: F.lower(strip(name))))
 

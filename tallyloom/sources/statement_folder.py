@@ -1,11 +1,11 @@
 """Folders of statement files, read at any depth, as a batch or as a stream."""
 
-import re
 from contextlib import AbstractContextManager
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyloom.settings import WHOLE_FILE_BYTES, overridden
 from tallyloom.sources import filesystem
@@ -21,12 +21,6 @@ from tallyloom.sources.statement_files import (
     is_statement,
 )
 
-_READ_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "ignoreCorruptFiles": "true",
-    "ignoreMissingFiles": "true",
-}
-
 
 class Scan(NamedTuple):
     """What was read: the ``records`` of the good files, and a verdict on each of the ``files``."""
@@ -75,7 +69,7 @@ class StatementFolder:
     def scan(self) -> Scan:
         """Read every file. Bad files are reported; a folder that cannot be listed is an error."""
         with small_file_settings(self.spark):
-            source = self.spark.read.format("binaryFile").options(**_READ_OPTIONS).load(self.path)
+            source = self._load(self.spark.read)
             scan = self.scan_batch(self._entries(source))
         # Files of no bytes give no row in any scan, so only the listing shows them.
         listed = filesystem.listed_files(source).select(self._file_path(_location(F.col("url"))))
@@ -83,11 +77,8 @@ class StatementFolder:
 
     def stream(self, max_files_per_batch: int) -> DataFrame:
         """Each file as it appears, however old its timestamp; see :meth:`scan_batch`."""
-        reader = self.spark.readStream.format("binaryFile").options(
-            **_READ_OPTIONS, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
-        )
-        schema = "path string, modificationTime timestamp, length long, content binary"
-        return self._entries(reader.schema(schema).load(self.path))
+        pace = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+        return self._entries(self._load(self.spark.readStream.options(**pace)))
 
     def scan_batch(self, entries: DataFrame) -> Scan:
         """Read a batch of :meth:`stream`, which should be materialized."""
@@ -99,6 +90,16 @@ class StatementFolder:
         listed = entries.where(F.col("is_large").isNotNull()).select("file_path").coalesce(cores)
         return Scan.of(cut).with_unread(listed, UNREADABLE)
 
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if not filesystem.is_folder(self.spark, self.path):
+            raise FileNotFoundError(f"{self.path} is not a folder")
+        return (
+            reader.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length long, content binary")
+            .options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+            .load(filesystem.literally(self.path))
+        )
+
     def _entries(self, source: DataFrame) -> DataFrame:
         """A row that lists each file, and one with the ``content`` of each that could be loaded.
 
@@ -112,8 +113,7 @@ class StatementFolder:
         return listed.unionByName(loaded, allowMissingColumns=True)
 
     def _lines(self, locations: list[str]) -> DataFrame:
-        without_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for location in locations]
-        return self.spark.read.text(without_globs, lineSep="\n").select(
+        return self.spark.read.text([*map(filesystem.literally, locations)], lineSep="\n").select(
             self._file_path(_location(F.col("_metadata.file_path"))),
             F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
             F.col("value").alias("line"),

@@ -8,6 +8,7 @@ from tallyloom.operators.joins import as_lookup
 from tallyloom.operators.patches import LEDGER_PATCHING
 from tallyloom.operators.rule_requests import REQUEST_COLUMNS, RuleReplay, check_requests
 from tallyloom.parallelism import concurrently
+from tallyloom.schemas import LEDGER, RULES
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.runner import Feed, start_stream
@@ -18,8 +19,9 @@ def follow_rule_requests(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     A late request can change what became of the later ones. So the well-formed requests are kept,
     and the rules that a batch names are replayed from the start; all other rules stay as they are.
+    Edits made beside the stream are not in its log, so all changes must go through it.
     """
-    rules = warehouse.table("classification_rules")
+    rules = warehouse.table(RULES)
     initial = warehouse.table("initial_rules")
     seen = warehouse.table("seen_rule_requests")
     rejected = warehouse.table("rejected_rule_requests")
@@ -47,7 +49,7 @@ def follow_ledger_patches(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     A batch writes only the rows it patches.
     """
-    ledger = warehouse.table("ledger_entries")
+    ledger = warehouse.table(LEDGER)
     applied = warehouse.table("applied_ledger_patches")
     rejected = warehouse.table("rejected_ledger_patches")
 

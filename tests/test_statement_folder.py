@@ -5,7 +5,6 @@ import io
 from random import Random
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tallyloom.operators.cleaning import trimmed_records
 from tallyloom.plans.statements import scan_statements
@@ -46,7 +45,7 @@ def test_every_file_gets_a_verdict(spark, tmp_path, either_strategy):
         "latin.csv": statement(line(), line(description="caf?")).replace(b"?", b"\xe9"),
         "few.csv": HEADER.replace("owner", "x").replace("bank", "y").encode() + b"\n1|2",
     }
-    scan = StatementFolder(spark, write_files(tmp_path / "in box", files)).scan()
+    scan = StatementFolder(spark, write_files(tmp_path / "in [box]", files)).scan()
     verdicts = [
         ("deep/er/good (1)+%20[x].csv", "ok", None),
         ("header only.csv", "ok", None),
@@ -67,9 +66,11 @@ def test_an_unreadable_file_is_reported_and_stops_nothing(spark, tmp_path):
     assert_same_rows(scan.files, [("damaged.csv", "unreadable", None), ("good.csv", "ok", None)])
 
 
-def test_a_folder_that_cannot_be_listed_is_an_error(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        StatementFolder(spark, tmp_path / "absent").scan()
+@pytest.mark.parametrize("name", ["absent", "a.csv", "*"])
+def test_a_path_that_is_no_folder_is_an_error(spark, tmp_path, name):
+    write_files(tmp_path, {"a.csv": statement(line())})
+    with pytest.raises(FileNotFoundError, match="not a folder"):
+        StatementFolder(spark, tmp_path / name).scan()
 
 
 def test_columns_are_bound_by_each_files_own_header(spark, tmp_path):
