@@ -11,10 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyloom.settings import WINDOW_ROWS
+from tallyloom.settings import WINDOW_ROWS, shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
 _SLICE = "_slice"
+# One task gets through this many rows in less time than slicing takes.
+_HARMLESS_GROUP_ROWS = 200_000
 _Direction = Callable[[str], Column]
 
 
@@ -65,8 +67,12 @@ class OrderedGroups:
         return self._scan(rows, columns, F.desc)
 
     def _has_large_group(self) -> bool:
+        """Whether a group exceeds the limit, or is more than a task's fair share of the rows."""
+        spark = self.rows.sparkSession
         sizes = self.rows.groupBy(*self._keys).count()
-        return not sizes.where(F.col("count") > WINDOW_ROWS.of(self.rows.sparkSession)).isEmpty()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+        fair_share = max(total / shuffle_partitions(spark), _HARMLESS_GROUP_ROWS)
+        return largest > min(WINDOW_ROWS.of(spark), fair_share)
 
     def _scan(
         self, rows: DataFrame, columns: dict[str, Running], direction: _Direction

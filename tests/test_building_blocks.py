@@ -16,7 +16,7 @@ from tallyloom.operators.joins import SaltedGroups
 from tallyloom.operators.misreadings import single_edit_links
 from tallyloom.operators.ordered import OrderedGroups, numbered, running_min, running_sum
 from tallyloom.operators.substrings import PatternIndex
-from tallyloom.settings import BROADCAST_KEYS, overridden
+from tallyloom.settings import BROADCAST_KEYS, WINDOW_ROWS, overridden
 from tests.support import assert_same_rows, at, entry, frame
 
 
@@ -83,6 +83,15 @@ def test_one_huge_group_is_scanned_by_many_tasks(spark, as_if_large):
     assert largest_partition_share(result.where("place > 0")) < 0.35
 
 
+def test_a_group_below_the_limit_is_still_split_if_it_dwarfs_the_others(spark, as_if_large):
+    key = F.when(F.col("id") < 300_000, -1).otherwise(F.col("id"))
+    with overridden(spark, {WINDOW_ROWS.key: WINDOW_ROWS.default}):
+        groups = OrderedGroups(spark.range(600_000).withColumn("key", key), ["key"], ["id"])
+    counted = groups.before(groups.rows, earlier=running_sum(F.lit(1)))
+    assert counted.agg(F.max("earlier")).first()[0] == 299_999
+    assert largest_partition_share(counted.where("earlier >= 0")) < 0.25
+
+
 def test_pattern_index_finds_exactly_the_contained_patterns(spark, either_strategy):
     random = Random(2)
     texts = [*random_words(random, "ab🛒.\n", 30, 300), "", None, "x" * 50_000 + "needle at the end"]
