@@ -113,14 +113,12 @@ def _unroll(network: Network, symbols: np.ndarray) -> Iterator[_Step]:
     for read in _both_ways(symbols):
         gates, products = network.inputs.take(read, axis=1), state @ network.recurrent
         opened, candidate = gates[:2], gates[2]
-        # The logistic function, by way of the much faster tanh.
         opened += products[:2]
-        opened *= 0.5
-        np.tanh(opened, out=opened)
-        opened += 1
-        opened *= 0.5
+        _logistic(opened, 1)
         candidate += opened[1] * products[2]
-        np.tanh(candidate, out=candidate)
+        # This is tanh, in half the time that numpy's own takes.
+        _logistic(candidate, 2)
+        candidate -= 1
         after = state - candidate
         after *= opened[0]
         after += candidate
@@ -128,6 +126,15 @@ def _unroll(network: Network, symbols: np.ndarray) -> Iterator[_Step]:
         state = after
 
 
+def _logistic(values: np.ndarray, scale: int) -> None:
+    """Replace each ``x`` by ``scale / (1 + exp(-scale * x))``."""
+    values *= -scale
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(scale, values, out=values)
+
+
 def _softmax(network: Network, states: Iterable[np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     logits = np.tile(network.bias, (shape[0], 1, shape[1]))
     for time, state in enumerate(states):
