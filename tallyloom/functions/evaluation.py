@@ -1,5 +1,7 @@
 """Keeping costly expressions from being evaluated more than once per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     fields = [column.alias(name) for name, column in columns.items()]
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body mentions it."""
+    return F.transform(F.array(value), body)[0]

@@ -16,10 +16,13 @@ from tallyloom.functions.dates import calendar_day
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import grams, loose_description
 from tallyloom.learning.pair_model import PairModel
+from tallyloom.operators.joins import SaltedGroups
 from tallyloom.operators.ordered import OrderedGroups, running_max, running_min
 from tallyloom.schemas import ROW_ID, TRANSACTION_FIELDS, TRANSACTION_KEY
 from tallyloom.sources.scratch import materialize
 
+MAX_DAYS_APART = 7
+
 # The ways in which a pair is compared, with a first guess of how often a copy shows each result.
 _GUESS_FOR_COPIES = {
     "wording": {"same": 0.88, "same_fixed_price": 0.08, "near": 0.039, "other": 0.001},
@@ -29,18 +32,24 @@ _GUESS_FOR_COPIES = {
 }
 # The document type is left out, because two extractions of a statement may name it differently.
 _HOLDER = ("owner", "bank")
-_MAX_DAYS_APART = 7
 _TRIGRAMS_PER_LETTER = 3
 
 
-def score_pairs(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+def score_pairs(
+    batch: DataFrame, ledger: DataFrame, max_days_apart: int = MAX_DAYS_APART
+) -> DataFrame:
     """Pairs of records with one value, day and installment, and how likely each is one purchase.
 
     An id is a ``txn_id``, or ``file_path:row_no`` for a batch row. ``same_key`` is the verdict of
     the exact key, and the four comparisons show the grounds for the score. Records are paired with
     their nearest look-alike, so ``n`` copies give a chain of ``n - 1`` pairs that joins them all.
+    Look-alikes up to ``max_days_apart`` are the examples of two purchases. That bound affects only
+    the fitting, not which pairs are scored.
     """
-    pairs = materialize(_neighbouring_pairs(_records(batch, ledger)))
+    blocks = _blocks(_records(batch, ledger))
+    neighbours = _compared(_neighbours(blocks, max_days_apart))
+    separated = _compared(_sharing_a_trigram(blocks.rows)).where(F.col("wording") == "near")
+    pairs = materialize(neighbours.union(separated).distinct())
     # The comparisons have 64 possible results, which bounds what is fetched here.
     same_day, days_apart = Counter(), Counter()
     for row in pairs.groupBy("same_day", *_GUESS_FOR_COPIES).count().collect():
@@ -79,11 +88,11 @@ def _is_misread_or_cut_off(one: Column, other: Column) -> Column:
     return F.size(F.array_intersect(*trigrams)) >= F.greatest(needed, F.lit(_TRIGRAMS_PER_LETTER))
 
 
-def _neighbouring_pairs(records: DataFrame) -> DataFrame:
-    """Compare each record with the one before it in time, within two kinds of block.
+def _blocks(records: DataFrame) -> OrderedGroups:
+    """The records of one price, in order of time, in two kinds of block.
 
-    Among equal descriptions that finds copies and coincidences between accounts; within an account
-    it finds copies whose description was misread.
+    Among equal descriptions lie copies and coincidences between accounts; within an account lie
+    copies whose description was misread.
     """
     # A date that is no real day can still be equal to itself.
     price = ("value", "installment", F.when(F.col("day").isNull(), F.col("date")))
@@ -103,17 +112,65 @@ def _neighbouring_pairs(records: DataFrame) -> DataFrame:
     blocked = records.select(
         record.alias("second"), F.posexplode(blocks).alias("by_account", "block")
     )
-    groups = OrderedGroups(blocked, ["block"], ["second"])
+    return OrderedGroups(blocked, ["block"], ["second"])
+
+
+def _neighbours(blocks: OrderedGroups, max_days_apart: int) -> DataFrame:
+    """Each record with the one before it, and whether their price ``recurs`` on other days."""
+    first, second = F.col("first"), F.col("second")
+    linked = blocks.before(blocks.rows, first=running_max(second), earliest=running_min(second.day))
+    linked = blocks.after(linked, latest=running_max(second.day))
+    recurs = (F.col("earliest") < first.day) | (F.col("latest") > second.day)
+    found_in_both_blocks = (F.col("by_account") == 1) & (first.text == second.text)
+    near = linked.where((second.day - first.day <= max_days_apart) & ~found_in_both_blocks)
+    return near.select(first, second, recurs.alias("recurs"))
+
+
+def _sharing_a_trigram(blocked: DataFrame) -> DataFrame:
+    """Pairs of an account's texts of one price and day that other texts may have come between.
+
+    Equal texts are collapsed, and those with the same trigram are chained. An unrelated text lacks
+    nearly all trigrams that two readings share, so it cannot part them.
+    """
+    record = F.col("second")
+    occasion = F.xxhash64("block", record.day)
+    text_id = F.xxhash64("block", record.day, record.text)
+    texts = blocked.where(F.col("by_account") == 1).groupBy(
+        occasion.alias("occasion"), text_id.alias("text_id")
+    )
+    ends = texts.agg(F.min(record).alias("opening"), F.max(record).alias("closing"))
+    by_occasion = SaltedGroups(ends, ["occasion"], ["text_id"])
+    crowds = by_occasion.agg(F.count("*").alias("texts")).where(F.col("texts") > 2)
+    crowded = materialize(by_occasion.join_back(crowds))
+
+    trigram = F.explode(grams(F.col("opening.text"), 3)).alias("trigram")
+    holders = crowded.select("occasion", "text_id", trigram)
+    chains = OrderedGroups(holders, ["occasion", "trigram"], ["text_id"])
+    links = chains.before(chains.rows, other_id=running_max(F.col("text_id")))
+    sides = crowded.select("text_id", "opening", "closing")
+    paired = (
+        links.select("text_id", "other_id")
+        .dropna()
+        .distinct()
+        .join(sides, "text_id")
+        .join(sides.toDF("other_id", "other_opening", "other_closing"), "other_id")
+    )
+    # These are the records that would be neighbours without the texts between them.
+    return paired.select(
+        F.least("closing", "other_closing").alias("first"),
+        F.greatest("opening", "other_opening").alias("second"),
+        F.lit(False).alias("recurs"),
+    )
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
     first, second = F.col("first"), F.col("second")
-    linked = groups.before(groups.rows, first=running_max(second), earliest=running_min(second.day))
-    linked = groups.after(linked, latest=running_max(second.day))
 
     def agree(field: str) -> Column:
         return first[field] == second[field]
 
-    recurs = (F.col("earliest") < first.day) | (F.col("latest") > second.day)
     wording = (
-        F.when(agree("text"), F.when(recurs, "same_fixed_price").otherwise("same"))
+        F.when(agree("text"), F.when(F.col("recurs"), "same_fixed_price").otherwise("same"))
         .when(_is_misread_or_cut_off(first.text, second.text), "near")
         .otherwise("other")
     )
@@ -123,8 +180,7 @@ def _neighbouring_pairs(records: DataFrame) -> DataFrame:
         .when(agree("name"), "same_name")
         .otherwise("other")
     )
-    found_in_both_blocks = (F.col("by_account") == 1) & agree("text")
-    return linked.where((second.day - first.day <= _MAX_DAYS_APART) & ~found_in_both_blocks).select(
+    return pairs.select(
         first.id.alias("first_id"),
         second.id.alias("second_id"),
         agree("day").alias("same_day"),

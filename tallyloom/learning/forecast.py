@@ -2,8 +2,9 @@
 
 One category's history is short and noisy, but growth and seasons are common to all. So the total
 is projected by a robust trend and last year's seasonal swing, and each category keeps its recent
-share of it. Where that does not clearly beat the plain mean on the last months of the history,
-the mean is used.
+share of it, counted from its first month with spending. The plain mean is used instead for all
+categories unless the projection clearly beats it on the last months of the history, and for a
+single category if it has no steady share or the projection did clearly worse for it.
 """
 
 import sys
@@ -15,13 +16,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import is_charge, sum_or_zero
 from tallyloom.functions.dates import month_of_period, period_of_month
+from tallyloom.functions.evaluation import let
 from tallyloom.sources.scratch import materialize
 
 _SEASON = 12
-# In fitting and testing, a month counts with at most this multiple of its category's median.
+# In fitting and testing, a month counts with at most this multiple of its category's usual one.
 _OUTLIER_FACTOR = 4
 # The projection must cut the error of the mean to this share to be preferred.
 _REQUIRED_GAIN = 0.9
+# One category's few months are noisy, so it leaves the projection only at this multiple of the
+# error.
+_TOLERATED_LOSS = 2
 
 
 def forecast_spending(
@@ -45,21 +50,24 @@ def forecast_spending(
         .where(F.array_max(F.slice("spent", 1, history_months)) > 0)
     )
 
-    cap = _OUTLIER_FACTOR * _median(F.slice("spent", 1, history_months))
+    active_months = F.filter(F.slice("spent", 1, history_months), lambda spent: spent > 0)
+    cap = _OUTLIER_FACTOR * _median(active_months)
     series = series.withColumn("usual", F.transform("spent", lambda spent: F.least(spent, cap)))
     totals = series.agg(
         F.array(*[sum_or_zero(F.col("usual")[month]) for month in range(history_months)])
     ).first()[0]
 
     rehearsal = history_months - horizon
-    projection_error, mean_error = series.agg(
-        _total_error(_projection(totals[:rehearsal], horizon), rehearsal),
-        _total_error(_mean(rehearsal, horizon), rehearsal),
-    ).first()
-    if projection_error < _REQUIRED_GAIN * mean_error:
-        forecasts = _projection(totals, horizon)
-    else:
-        forecasts = _mean(history_months, horizon)
+    errors = [
+        _error(forecasts, rehearsal)
+        for forecasts in (_projection(totals[:rehearsal], horizon), _mean(rehearsal, horizon))
+    ]
+    series = series.withColumn("errors", F.array(*errors))
+    projection_error, mean_error = F.col("errors")[0], F.col("errors")[1]
+    gains = sum_or_zero(projection_error) < _REQUIRED_GAIN * sum_or_zero(mean_error)
+    is_projected = (projection_error <= _TOLERATED_LOSS * mean_error) & series.agg(gains).first()[0]
+    choices = zip(_projection(totals, horizon), _mean(history_months, horizon), strict=True)
+    forecasts = [F.when(is_projected, projected).otherwise(mean) for projected, mean in choices]
 
     month = F.col("step") + history_months
     return series.select("*", F.posexplode(F.array(*forecasts)).alias("step", "forecast")).select(
@@ -71,14 +79,15 @@ def forecast_spending(
 
 
 def _median(values: Column) -> Column:
-    ordered, count = F.sort_array(values), F.size(values)
-    lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)
-    return F.get(ordered, lower) / 2 + F.get(ordered, upper) / 2
+    def middle(ordered: Column) -> Column:
+        lower, upper = F.shiftright(F.size(ordered) - 1, 1), F.shiftright(F.size(ordered), 1)
+        return F.get(ordered, lower) / 2 + F.get(ordered, upper) / 2
+
+    return let(F.sort_array(values), middle)
 
 
-def _total_error(forecasts: list[Column], known: int) -> Column:
-    errors = [F.abs(value - F.col("usual")[known + step]) for step, value in enumerate(forecasts)]
-    return sum_or_zero(sum(errors))
+def _error(forecasts: list[Column], known: int) -> Column:
+    return sum(F.abs(value - F.col("usual")[known + step]) for step, value in enumerate(forecasts))
 
 
 def _mean(known: int, horizon: int) -> list[Column]:
@@ -93,8 +102,11 @@ def _projection(totals: list[float], horizon: int) -> list[Column]:
     recent = [month for month in range(known) if totals[month] > 0][-_SEASON:]
     if len(recent) < 2:
         return _mean(known, horizon)
-    share = _median(F.array(*[F.col("spent")[month] / totals[month] for month in recent]))
-    return [share * total for total in _projected_totals(totals, horizon)]
+    first_active = F.array_position(F.transform("spent", lambda spent: spent > 0), True) - 1
+    months = F.filter(F.lit(recent), lambda month: month >= first_active)
+    share = _median(F.transform(months, lambda month: F.col("spent")[month] / F.lit(totals)[month]))
+    choices = zip(_projected_totals(totals, horizon), _mean(known, horizon), strict=True)
+    return [F.when(share > 0, share * total).otherwise(mean) for total, mean in choices]
 
 
 def _projected_totals(totals: list[float], horizon: int) -> list[float]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import fingerprint, fold_lookalikes
-from tallyloom.operators.joins import SALTS, SaltedGroups, as_lookup
+from tallyloom.operators.joins import SALTS, SaltedGroups, look_up
 from tallyloom.operators.misreadings import single_edit_links
 from tallyloom.sources.scratch import materialize
 
@@ -19,8 +19,7 @@ _WORD = r"(?:(?<![0-9])[0-9])?\p{L}(?:[\p{L}\p{M}]|[0-9](?![0-9]))*+"
 # The share of a word's purchases that one misreading of it may have, beyond a single one.
 _MISREAD_SHARE = 0.02
 _MIN_MISREAD_LENGTH = 3
-# A longer run of letters is noise, and nothing is taken for a cut-off form of it.
-_MAX_WORD_LENGTH = 64
+_TEXT = ["text_id"]
 
 
 def learn_names(ledger: DataFrame, min_variety: float = 6.0) -> DataFrame:
@@ -74,8 +73,8 @@ def _mended(texts: DataFrame) -> DataFrame:
     usage = materialize(
         tokens.groupBy("left", "word", "is_last").agg(F.sum("purchases").alias("purchases"))
     )
-    completed = tokens.join(as_lookup(_completions(usage)), ["left", "word", "is_last"], "left")
-    mended = completed.join(as_lookup(_corrections(usage)), "word", "left")
+    completed = look_up(tokens, _completions(usage), ["left", "word", "is_last"], _TEXT, "left")
+    mended = look_up(completed, _corrections(usage), ["word"], _TEXT, "left")
     return mended.groupBy("text_id").agg(
         _in_order(F.coalesce("completed", "corrected", "word")).alias("words"),
         F.max("purchases").alias("purchases"),
@@ -84,12 +83,13 @@ def _mended(texts: DataFrame) -> DataFrame:
 
 def _completions(usage: DataFrame) -> DataFrame:
     """Last words that are the start of a commoner word with the same word before it."""
-    lengths = F.explode(F.sequence(F.lit(1), F.length("word"))).alias("length")
+    words = usage.groupBy("left", "word").agg(F.sum("purchases").alias("purchases"))
+    lengths = F.collect_set(F.length("word")).alias("lengths")
+    # A word is cut only to the lengths that last words have after the same word.
+    cuts = F.filter("lengths", lambda length: length <= F.length("word"))
     fullest = (
-        usage.where(F.length("word") <= _MAX_WORD_LENGTH)
-        .groupBy("left", "word")
-        .agg(F.sum("purchases").alias("purchases"))
-        .select("*", lengths)
+        look_up(words, usage.where("is_last").groupBy("left").agg(lengths), ["left"], ["word"])
+        .withColumn("length", F.explode(cuts))
         .groupBy(F.xxhash64("left", F.left("word", "length")).alias("start"))
         .agg(_commonest_word().alias("completed"))
     )
@@ -121,7 +121,7 @@ def _spans(texts: DataFrame, min_variety: float) -> DataFrame:
     tokens = _tokens(texts)
     n = F.col("n")
     perplexity = F.exp(F.ln(F.sum(n)) - F.sum(n * F.ln(n)) / F.sum(n))
-    roles = as_lookup(
+    roles = (
         tokens.unpivot(["word", "purchases"], ["left", "right"], "side", "neighbour")
         .groupBy("word", "side", "neighbour")
         .agg(F.sum("purchases").alias("n"))
@@ -135,7 +135,7 @@ def _spans(texts: DataFrame, min_variety: float) -> DataFrame:
         )
     )
     marked = (
-        tokens.join(roles, "word", "left")
+        look_up(tokens, roles, ["word"], _TEXT, "left")
         .groupBy("text_id")
         .agg(
             _in_order(F.col("word")).alias("words"),
@@ -162,12 +162,8 @@ def _shortened(spans: DataFrame) -> DataFrame:
         .groupBy(F.get("span", 0).alias("word"))
         .agg(F.sum("purchases").alias("purchases"))
     )
-    cores = (
-        spans.where(F.size("span") > 1)
-        .select("text_id", F.explode("span").alias("word"))
-        .join(as_lookup(alone), "word")
-        .groupBy("text_id")
-        .agg(_commonest_word().alias("core"))
-    )
+    words = spans.where(F.size("span") > 1).select("text_id", F.explode("span").alias("word"))
+    names = look_up(words, alone, ["word"], _TEXT)
+    cores = names.groupBy("text_id").agg(_commonest_word().alias("core"))
     merchant = F.coalesce("core", F.array_join("span", " ")).alias("merchant")
     return spans.join(cores, "text_id", "left").select("text_id", merchant)

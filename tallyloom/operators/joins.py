@@ -57,5 +57,20 @@ def as_lookup(table: DataFrame) -> DataFrame:
     size it underestimates after an ``explode``.
     """
     table = materialize(table)
+    return table.hint("broadcast" if _fits_a_broadcast(table) else "merge")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: list[str], row_id: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that have hot keys with a table: by broadcast if that is small, else with salts."""
+    table = materialize(table)
+    if _fits_a_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    by_key = SaltedGroups(rows, keys, row_id)
+    return by_key.join_back(by_key.agg().join(table.hint("merge"), keys).hint("merge"), how)
+
+
+def _fits_a_broadcast(table: DataFrame) -> bool:
     size = table.agg(F.sum(row_bytes())).first()[0] or 0
-    return table.hint("broadcast" if size <= BROADCAST_BYTES.of(table.sparkSession) else "merge")
+    return size <= BROADCAST_BYTES.of(table.sparkSession)

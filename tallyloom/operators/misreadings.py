@@ -1,13 +1,14 @@
 """Linking names that differ by one misread letter, without comparing names pairwise."""
 
-from hashlib import blake2b
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.evaluation import let
+from tallyloom.operators.joins import as_lookup
 from tallyloom.parallelism import before_fan_out
 
+_BLOCK_CHARS = 64
+
 
 def single_edit_links(names: DataFrame, name: str, label: str) -> DataFrame:
     """Link distinct names that one insertion, deletion or replacement turns into each other.
@@ -19,6 +20,10 @@ def single_edit_links(names: DataFrame, name: str, label: str) -> DataFrame:
     templates = before_fan_out(names.select(name, label)).select(
         label, F.explode_outer(_templates(F.col(name))).alias("template")
     )
+    # Nearly all templates fit just one name. Counting short hashes spares sorting those.
+    templates = templates.withColumn("hash", F.xxhash64("template"))
+    shared = templates.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    templates = templates.join(as_lookup(shared), "hash", "left_semi")
     # The alphabet bounds the number of names in a template.
     smallest = F.min(label).over(Window.partitionBy("template"))
     links = templates.select(label, smallest.alias("smallest"))
@@ -26,26 +31,32 @@ def single_edit_links(names: DataFrame, name: str, label: str) -> DataFrame:
 
 
 def _templates(name: Column) -> Column:
-    """Fingerprints of a name with a gap at each character and between any two.
+    """The hashes of what lies before and after a gap, at each character and between any two."""
 
-    Heads and tails are hashed incrementally; cutting them out with ``substring`` would take
-    quadratic time on very long names.
-    """
+    def around_gaps(heads: Column, tails: Column) -> Column:
+        def skipping(skip: int) -> Column:
+            count = F.size(heads) - skip
+            sides = F.slice(heads, 1, count), F.slice(tails, 1 + skip, count)
+            return F.arrays_zip(sides[0].alias("head"), sides[1].alias("tail"))
+
+        return F.concat(skipping(0), skipping(1))
 
-    @F.arrow_udf("array<binary>")
-    def fingerprints(names: pa.Array) -> pa.Array:
-        def running_digests(characters) -> list[bytes]:
-            state = blake2b(digest_size=12)
-            digests = [state.digest()]
-            for character in characters:
-                state.update(character.encode())
-                digests.append(state.digest())
-            return digests
+    sides = F.array(_prefix_hashes(name), F.reverse(_prefix_hashes(F.reverse(name))))
+    return let(sides, lambda both: around_gaps(both[0], both[1]))
 
-        def of(text: str) -> list[bytes]:
-            heads, tails = running_digests(text), running_digests(reversed(text))[::-1]
-            return [head + tail for skip in (0, 1) for head, tail in zip(heads, tails[skip:])]
 
-        return pa.array(map(of, names.to_pylist()), pa.list_(pa.binary()))
+def _prefix_hashes(text: Column) -> Column:
+    """A hash of every prefix, from the empty one to the whole text.
+
+    Each block of characters is hashed onto the hash of all before it, so that no prefix of a very
+    long text has to be cut out.
+    """
+
+    def extend(hashes: Column, block: Column) -> Column:
+        counts = F.sequence(F.lit(1), F.length(block))
+        before = F.element_at(F.element_at(hashes, -1), -1)
+        further = F.transform(counts, lambda n: F.xxhash64(before, F.substring(block, 1, n)))
+        return F.concat(hashes, F.array(further))
 
-    return fingerprints(name)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+    return F.flatten(F.aggregate(blocks, F.array(F.array(F.lit(0).cast("long"))), extend))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.learning.categories import CategoryModel, is_labelled
-from tallyloom.learning.duplicates import score_pairs
+from tallyloom.learning.duplicates import MAX_DAYS_APART, score_pairs
 from tallyloom.learning.forecast import forecast_spending
 from tallyloom.learning.merchant_names import learn_names
 from tallyloom.parallelism import spread
@@ -40,10 +40,12 @@ def forecast_category_spend(
     return forecast_spending(ledger, first_period, history_months, horizon=3)
 
 
-def learn_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_duplicate_pairs(
+    spark: SparkSession, data_dir: str, max_days_apart: int = MAX_DAYS_APART
+) -> DataFrame:
     """Score look-alike pairs in the row feed and the ledger as one purchase or two."""
     batch = read_batch(spark, data_dir)
-    return score_pairs(batch, spread(read_ledger(spark, data_dir)))
+    return score_pairs(batch, spread(read_ledger(spark, data_dir)), max_days_apart)
 
 
 def learn_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,10 @@ def test_single_edit_links_connect_what_all_pairs_would(spark):
     assert all(one_edit_apart(*link) for link in links)
     all_pairs = [pair for pair in combinations(names, 2) if one_edit_apart(*pair)]
     assert smallest_connected(links) == smallest_connected(all_pairs)
+
+
+def test_names_of_thousands_of_letters_are_linked_uncut(spark):
+    name = "".join(Random(6).choices("abcé", k=6400))
+    names = [name, name[:63] + name[64:], name[:-1] + "x", f"y{name[1:-1]}y"]
+    links = single_edit_links(table(spark, "name label", zip(names, range(4))), "name", "label")
+    assert set(map(tuple, links.collect())) == {(1, 0), (2, 0)}

@@ -134,6 +134,34 @@ def test_the_forecast_follows_trend_and_season_but_no_outlier_or_future(spark, t
     assert_same_rows(result, expected)
 
 
+def test_a_young_category_is_forecast_from_its_own_months(spark, tmp_path):
+    months = [("Old", m, 90_000.0) for m in range(24)] + [
+        ("Young", m, 5000.0) for m in range(16, 24)
+    ]
+    ledger = [
+        entry(f"{name}{m}", category=name, value=value)
+        | {"settlement_period": f"{m % 12 + 1:02d}-{2023 + m // 12}"}
+        for name, m, value in months
+    ]
+    result = learning.forecast_category_spend(spark, write_tables(tmp_path, ledger_entries=ledger))
+    ratios = [row.forecast / row.actual for row in result.collect()]
+    assert ratios == pytest.approx([1] * 6, abs=0.06)
+
+
+def test_an_unrelated_text_does_not_part_two_readings_of_a_purchase(spark, tmp_path):
+    texts = ["BADARIA CENTRAL", "METRO TICKET", "OTHER CENTRE", "PADARIA CENTRAL"]
+    data = write_tables(tmp_path, ledger_entries=[entry(text, description=text) for text in texts])
+    near = learning.learn_duplicate_pairs(spark, data).where("wording = 'near'")
+    assert_same_rows(near.select("first_id", "second_id"), [(texts[0], texts[-1])])
+
+
+def test_a_cut_off_word_of_any_length_is_completed(spark, tmp_path):
+    word = "".join(made_up_names(Random(4), 9))[:70]
+    ledger = [entry(str(n), value=float(n), description=word[: 70 if n else 66]) for n in range(4)]
+    learned = learning.learn_merchant_names(spark, write_tables(tmp_path, ledger_entries=ledger))
+    assert_same_rows(learned.select("description", "merchant"), [(word, word), (word[:66], word)])
+
+
 def test_copies_are_told_from_coincidences_where_the_key_errs(spark, tmp_path):
     random = Random(2)
     ledger, rows, purchase_of = [], [], {}
