@@ -1,5 +1,6 @@
 """Building small tables and comparing results. All people, banks and shops are made up."""
 
+import json
 import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -26,6 +27,9 @@ HEADER = "|".join(STATEMENT_FIELDS)
 # Stored as ".NAME.crc" beside a file, this makes every read of that file fail.
 WRONG_CHECKSUM = b"crc\x00\x00\x00\x02\x00\x00\x00\x00\x00"
 
+# Names that Spark's own file sources hide or cannot open.
+AWKWARD_NAMES = ("_b.csv", ".d.csv", "_old/c.csv", "e 10:30.csv", ".f:g/_h.csv")
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -94,6 +98,11 @@ def rule(rule_id: str, pattern: str | None, category: str | None, subcategory=No
     }
 
 
+def request(request_id: int, hour: int, kind: str, rule_id: str, **body) -> dict:
+    head = {"request_id": request_id, "requested_at": at(hour), "kind": kind, "rule_id": rule_id}
+    return head | {"body": json.dumps(body)}
+
+
 def arrow_table(layout: str, rows: list[dict]) -> pa.Table:
     columns = [column.split() for column in LAYOUTS[layout].columns.split(",")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
