@@ -16,7 +16,7 @@ from tallyloom.functions.text import loose_description
 from tallyloom.operators.joins import SaltedGroups
 from tallyloom.schemas import ROW_ID, TRANSACTION_KEY
 from tallyloom.settings import BROADCAST_KEYS
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, materialize_counted
 
 
 def transaction_id() -> Column:
@@ -35,18 +35,18 @@ def first_copies(rows: DataFrame, order: Sequence[str] = ROW_ID) -> DataFrame:
     return groups.select(*texts, "first.*", "copies").select(*rows.columns, "copies")
 
 
-def narrow_to_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
+def narrow_to_batch(table: DataFrame, batch: DataFrame, size: int | None = None) -> DataFrame:
     """Drop transactions of a large table that cannot be in ``batch``, before they are shuffled.
 
     A small batch broadcasts the hashes of its keys. A large one broadcasts those of its distinct
     dates and installments, which do not grow with the number of accounts and leave only the months
     that the batch covers. If even they are too many, the table is returned whole. The exact join
-    is up to the caller. ``batch`` is counted here, so it should be stored or materialized.
+    is up to the caller. ``batch`` should be stored or materialized; ``size`` spares counting it.
     """
     limit = BROADCAST_KEYS.of(table.sparkSession)
     key_hash = F.xxhash64(*TRANSACTION_KEY)
     hashes = batch.select(key_hash.alias("_hash"))
-    if batch.count() > limit:
+    if (size or batch.count()) > limit:
         key_hash = F.xxhash64("date", "installment")
         hashes = materialize(batch.select(key_hash.alias("_hash")).distinct())
         if hashes.count() > limit:
@@ -54,13 +54,13 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
     return table.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
 
 
-def unseen_transactions(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+def unseen_transactions(batch: DataFrame, ledger: DataFrame, size: int | None = None) -> DataFrame:
     """The first copy, with a new ``txn_id``, of each transaction that the ledger lacks.
 
     Stored keys take part as copies without a file, which sort before all others. One shuffle thus
     removes both the repeats and the stored rows. ``batch`` should be stored or materialized.
     """
-    stored = narrow_to_batch(ledger.select(*TRANSACTION_KEY), batch)
+    stored = narrow_to_batch(ledger.select(*TRANSACTION_KEY), batch, size)
     firsts = first_copies(batch.unionByName(stored, allowMissingColumns=True))
     new = firsts.where(F.col("file_path").isNotNull())
     return new.select(transaction_id().alias("txn_id"), *batch.columns)
@@ -68,12 +68,14 @@ def unseen_transactions(batch: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def dedup_outcomes(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each batch row: ``new``, ``repeat``, or ``in_ledger`` with the stored ``txn_id``."""
-    by_key = SaltedGroups(batch.select(*ROW_ID, *TRANSACTION_KEY), TRANSACTION_KEY, ROW_ID)
+    keys, counts = materialize_counted(batch.select(*ROW_ID, *TRANSACTION_KEY), rows=F.count("*"))
+    stored = narrow_to_batch(ledger.select(*TRANSACTION_KEY, "txn_id"), keys, counts["rows"])
+    by_key = SaltedGroups(keys, TRANSACTION_KEY, ROW_ID)
     place = F.struct(*ROW_ID)
     groups = by_key.agg(
         F.min(F.when(F.col("txn_id").isNull(), place)).alias("first"),
         F.min("txn_id").alias("txn_id"),
-        together_with=ledger.select(*TRANSACTION_KEY, "txn_id"),
+        together_with=stored,
     )
     outcome = (
         F.when(F.col("txn_id").isNotNull(), "in_ledger")

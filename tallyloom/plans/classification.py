@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.ingest import review_backlog
+from tallyloom.ingest import Backlog
 from tallyloom.operators import merchants, rule_analysis, rule_suggestions
 from tallyloom.operators.classification import Classifier, classify_at_upload_time, is_pending
+from tallyloom.operators.joins import as_lookup
 from tallyloom.plans.inputs import read_batch, read_ledger, read_rules, replay_requests
 from tallyloom.schemas import LEDGER, PATCHABLE_FIELDS, ROW_ID, RULES, TRANSACTION_FIELDS
 from tallyloom.sources.warehouse import Warehouse
@@ -23,14 +24,12 @@ def pending_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reclassify_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify the pending transactions, store that, and return every row's classification.
 
-    ``rule_id`` is the last rule that was applied to a row, in this run or an earlier one.
+    ``rule_id`` is the rule that won in this run; the stored ``classified_by`` keeps earlier ones.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    classifier = Classifier(warehouse.read(RULES))
-    review_backlog(warehouse.table(LEDGER), classifier)
-    return warehouse.read(LEDGER).select(
-        "txn_id", *PATCHABLE_FIELDS, F.col("classified_by").alias("rule_id")
-    )
+    review = Backlog(warehouse.table(LEDGER)).review(Classifier(warehouse.read(RULES)))
+    entries = warehouse.read(LEDGER).select("txn_id", *PATCHABLE_FIELDS)
+    return entries.join(as_lookup(review.winners), "txn_id", "left")
 
 
 def reclassify_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

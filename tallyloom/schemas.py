@@ -48,10 +48,14 @@ RULE_FIELDS = ("description", "manual_category", "manual_subcategory")
 
 
 class Layout(NamedTuple):
-    """A table's columns as DDL and, if rows are ever updated, a never-null SQL key to find them."""
+    """A table's columns as DDL and, if rows are ever updated, a never-null SQL key to find them.
+
+    ``month`` is the SQL expression by which a large table's files are partitioned.
+    """
 
     columns: str
     key: str | None = None
+    month: str | None = None
 
 
 def _strings(names: Iterable[str]) -> str:
@@ -65,6 +69,14 @@ _REQUEST = "request_id bigint, requested_at timestamp, kind string, rule_id stri
 _PATCH = "patch_id bigint, patched_at timestamp, txn_id string, body string"
 _PATCH_CHANGE = ", ".join(f"{field}: struct<value: string>" for field in PATCHABLE_FIELDS)
 
+# The month of ``date`` in either order, such as 202405, and 0 for all other texts. Copies of a
+# transaction always agree in it, which they need not in their settlement period.
+_MONTH_OF_DATE = """CAST(CASE
+    WHEN date RLIKE '^(19|20)[0-9]{2}-(0[1-9]|1[0-2])' THEN left(date, 4) || substr(date, 6, 2)
+    WHEN date RLIKE '^[0-9]{2}-(0[1-9]|1[0-2])-(19|20)[0-9]{2}'
+        THEN substr(date, 7, 4) || substr(date, 4, 2)
+    ELSE '0' END AS INT)"""
+
 LAYOUTS = {
     # What comes in.
     "statement_files": Layout("file_path string, uploaded_at timestamp, content binary"),
@@ -78,7 +90,9 @@ LAYOUTS = {
     # What is maintained. The columns after the transaction's own tell where a row came from;
     # they are null on rows that were loaded from elsewhere.
     LEDGER: Layout(
-        f"txn_id string, {_TRANSACTION}, classified_by string, inserted_by string", key="txn_id"
+        f"txn_id string, {_TRANSACTION}, classified_by string, inserted_by string",
+        key="txn_id",
+        month=_MONTH_OF_DATE,
     ),
     "staged_entries": Layout(f"stage_id string, {_TRANSACTION}, ingested_at timestamp, {_ROW_ID}"),
     RULES: Layout(f"rule_id string, {_strings(RULE_FIELDS)}"),
@@ -88,14 +102,21 @@ LAYOUTS = {
         f"{_ROW_ID}, reason string, amount string, description string, run string"
     ),
     "rejected_rule_requests": Layout(f"{_REQUEST}, reason string"),
+    "answered_rule_requests": Layout("request_id bigint"),
     "rejected_ledger_patches": Layout(f"{_PATCH}, reason string"),
     "taxonomy_changes": Layout(
         "rule_id string, description string, old_category string, old_subcategory string,"
         " manual_category string, manual_subcategory string"
     ),
     # What the streams keep between batches.
-    "seen_rule_requests": Layout(_REQUEST),
-    "initial_rules": Layout(f"rule_id string, {_strings(RULE_FIELDS)}"),
+    "seen_files": Layout(
+        "folder string, file_path string, length bigint, modified bigint, status string, run string"
+    ),
+    "seen_rule_requests": Layout(f"{_REQUEST}, run string"),
+    "initial_rules": Layout(
+        f"rule_id string, {_strings(RULE_FIELDS)}, is_absent boolean,"
+        " as_of struct<requested_at: timestamp, request_id: bigint>"
+    ),
     "applied_ledger_patches": Layout(f"{_PATCH}, change struct<{_PATCH_CHANGE}>"),
     "daily_intake": Layout(
         "upload_day date, bank string, records bigint, short_rows bigint,"
@@ -104,7 +125,8 @@ LAYOUTS = {
     ),
     "counted_copies": Layout(
         f"{_KEY}, uploaded_at timestamp, {_ROW_ID}, settlement_period string, category string,"
-        " weight int"
+        " weight int",
+        month=_MONTH_OF_DATE,
     ),
     "period_totals": Layout(
         "settlement_period string, category string, txn_count bigint, spent double,"

@@ -1,20 +1,20 @@
 """Archives of statements: tables with one row of ``(file_path, content)`` for each file."""
 
 from collections.abc import Iterator
-from urllib.parse import quote
+from functools import reduce
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.parallelism import spread
 from tallyloom.settings import WHOLE_FILE_BYTES
 from tallyloom.sources import filesystem
+from tallyloom.sources.folder_files import open_folder
 from tallyloom.sources.large_statements import cut_lines
-from tallyloom.sources.statement_files import check_files, cut_files, decoded, is_statement
-from tallyloom.sources.statement_folder import Scan, StatementFolder
+from tallyloom.sources.statement_files import cut_files, decoded, is_statement
+from tallyloom.sources.statement_folder import StatementFolder
 
 
 def cut_archive(archive: DataFrame) -> DataFrame:
@@ -33,21 +33,23 @@ class UnpackedArchive(StatementFolder):
     """A folder filled from an archive.
 
     Archived paths are arbitrary text. They are escaped on the way out and restored on the way in,
-    so that none can leave the folder, be hidden from Spark or clash with another.
+    so that none can leave the folder or clash with another. Signs that the file system is known to
+    take, such as a colon, may be named as ``unescaped``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, unescaped: str = ""):
         super().__init__(spark, path)
+        self._unescaped = unescaped
         filesystem.make_folder(spark, self.path)
         self._without_file: list[DataFrame] = []
 
     def add(self, archive: DataFrame) -> None:
-        """Write the archived files from the executors. A repeated task writes the same bytes."""
-        root_url = self.path.replace("s3a://", "s3://", 1)
+        """Write or overwrite files from the executors. A repeated task writes the same bytes."""
+        url = self.path
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            target, root = FileSystem.from_uri(quote(root_url, safe="/:@"))
-            # Readers skip dot files, so they never see a statement that is half written.
+            target, root = open_folder(url)
+            # A draft is not named like a statement, so none is read while it is half written.
             draft = f"{root}/.{uuid4().hex}"
             for batch in batches:
                 for entry in batch.to_pylist():
@@ -59,30 +61,31 @@ class UnpackedArchive(StatementFolder):
                 yield batch.select(["name"])
 
         is_file = F.col("content").isNotNull() & F.col("file_path").rlike(r"[^/]\z")
-        named = archive.where(is_file).select(_escape(F.col("file_path")).alias("name"), "content")
-        named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
-        self._without_file.append(archive.where(~is_file))
+        named = archive.withColumn("name", _escape(F.col("file_path"), self._unescaped))
+        files = spread(named.where(is_file).select("name", "content"))
+        files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+        self._without_file.append(named.where(~is_file).select("name", "file_path"))
 
-    def scan(self) -> Scan:
-        scan = super().scan()
-        for entries in self._without_file:
-            scan = scan._replace(files=scan.files.unionByName(check_files(entries)))
-        return scan
+    def files(self) -> DataFrame:
+        """Entries without content are listed too, and then turn out to be unreadable."""
+        listed = super().files().withColumn("file_path", _unescape(F.col("name")))
+        nothing = {"length": F.lit(0), "modified": F.lit(0), "has_checksums": F.lit(False)}
+        absent = [entries.withColumns(nothing) for entries in self._without_file]
+        return reduce(DataFrame.unionByName, absent, listed)
 
-    def _file_path(self, location: Column) -> Column:
-        return _unescape(super()._file_path(location)).alias("file_path")
 
-
-def _escape(path: Column) -> Column:
+def _escape(path: Column, unescaped: str) -> Column:
     """URL-encode a path, which frees ``~`` to serve as filler.
 
-    A ``~`` ends each folder name and covers a leading dot or underscore. A name that is too long
-    for a file system is broken into folders that end in ``~~``.
+    A ``~`` ends each folder name, and each file name that would pass for a folder or a checksum
+    file. A name that is too long for a file system is broken into folders that end in ``~~``.
     """
     encoded = F.replace(F.url_encode(path), F.lit("*"), F.lit("%2A"))
+    for sign in unescaped:
+        encoded = F.replace(encoded, F.lit(f"%{ord(sign):02X}"), F.lit(sign))
     nested = F.replace(encoded, F.lit("%2F"), F.lit("~/"))
     short = F.regexp_replace(nested, "[^~/]{200}(?=[^~/]{10})", "$0~~/")
-    return F.regexp_replace(short, "(?<![^/])[._]", "~$0")
+    return F.regexp_replace(short, r"\.(crc)?\z", "$0~")
 
 
 def _unescape(name: Column) -> Column:

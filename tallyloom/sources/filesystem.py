@@ -57,15 +57,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def listed_files(source: DataFrame) -> DataFrame:
-    """The URL-encoded ``url`` of each file that Spark listed for a source, read or not.
-
-    This is ``inputFiles()`` as a DataFrame, without the detour through Python.
-    """
-    spark = source.sparkSession
-    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(urls, strings).toDF(), spark).toDF("url")
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all in it. Only for folders that the caller itself has just made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads, by ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def input_extent(source: DataFrame) -> tuple[int, int]:

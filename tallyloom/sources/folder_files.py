@@ -1,0 +1,201 @@
+"""Listing and reading the files of a folder on the executors.
+
+Spark's own file sources keep the listing in one process, hide names that start with ``_`` or a dot,
+cannot open a name with a colon and never read a file again. Here the listing is a table like any
+other, and a file that cannot be read gives a null instead of an error.
+"""
+
+import sys
+import zlib
+from collections import deque
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tallyloom.sources.scratch import materialize_counted
+
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task that has listed this many folders hands the rest on, to be shared out among all tasks.
+_FOLDERS_PER_TASK = 4096
+_BATCH_BYTES = 8 * 1024 * 1024
+_LINE_SEARCH_BYTES = 64 * 1024
+_CHECKSUM_HEADER = b"crc\0"
+
+_ENTRIES = pa.schema(
+    {
+        "name": pa.string(),
+        "is_folder": pa.bool_(),
+        "length": pa.int64(),
+        "modified": pa.int64(),
+        "has_checksums": pa.bool_(),
+    }
+)
+_CONTENTS = pa.schema({"file_path": pa.string(), "content": pa.binary()})
+_LINES = pa.schema({"file_path": pa.string(), "place": pa.int64(), "line": pa.binary()})
+
+
+def open_folder(url: str) -> tuple[FileSystem, str]:
+    """The file system of a qualified Hadoop path, and the path within it."""
+    return FileSystem.from_uri(quote(url.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
+def list_files(spark: SparkSession, url: str) -> DataFrame:
+    """The relative ``name``, ``length`` and ``modified`` time of every file, at any depth.
+
+    Hadoop's checksum files are not listed, but mark the file they belong to with ``has_checksums``.
+    """
+    walk = partial(_walk, url=url, limit=_FOLDERS_PER_TASK)
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), []
+    while True:
+        entries = folders.mapInArrow(walk, from_arrow_schema(_ENTRIES))
+        entries, counts = materialize_counted(entries, unlisted=F.count_if("is_folder"))
+        levels.append(entries.where(~F.col("is_folder")).drop("is_folder"))
+        if not counts["unlisted"]:
+            return reduce(DataFrame.union, levels)
+        folders = entries.where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+
+
+def read_whole(files: DataFrame, url: str) -> DataFrame:
+    """``(file_path, content)`` of listed files. It is null unless ``is_wanted`` and readable."""
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        store, root = open_folder(url)
+        for file in _rows(batches):
+            try:
+                content = _read(store, root, file, 0, file["length"]) if file["is_wanted"] else None
+            except OSError:
+                content = None
+            yield file["file_path"], content
+
+    return files.mapInArrow(
+        lambda batches: _batches(contents(batches), _CONTENTS), from_arrow_schema(_CONTENTS)
+    )
+
+
+def read_lines(files: DataFrame, url: str, split_bytes: int, tasks: int) -> DataFrame:
+    """``(file_path, place, line)`` of listed files, each split across tasks.
+
+    A split that cannot be read to its end gives a row whose line is null.
+    """
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        store, root = open_folder(url)
+        for split in _rows(batches):
+            read = partial(_read, store, root, split)
+            try:
+                for line in _lines_of_split(read, split["start"], split_bytes, split["length"]):
+                    yield split["file_path"], *line
+            except OSError:
+                yield split["file_path"], split["start"], None
+
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
+    splits = files.withColumn("start", F.explode(starts)).repartition(tasks)
+    read = splits.mapInArrow(
+        lambda batches: _batches(lines(batches), _LINES), from_arrow_schema(_LINES)
+    )
+    return read.withColumn("line", F.col("line").cast("string"))
+
+
+def _walk(batches: Iterator[pa.RecordBatch], url: str, limit: int) -> Iterator[pa.RecordBatch]:
+    def entries() -> Iterator[tuple]:
+        store, root = open_folder(url)
+        waiting = deque(folder["name"] for folder in _rows(batches))
+        for _ in range(max(limit, len(waiting))):
+            if not waiting:
+                break
+            folder = waiting.popleft()
+            selector = FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=bool(folder))
+            children = dict(map(_named, store.get_file_info(selector)))
+            checksum_files = set(map(_checksum_name, children))
+            for name, info in children.items():
+                if info.type == FileType.Directory:
+                    waiting.append(f"{folder}{name}/")
+                elif name not in checksum_files:
+                    is_summed = _checksum_name(name) in children
+                    yield folder + name, False, info.size or 0, info.mtime_ns or 0, is_summed
+        for folder in waiting:
+            yield folder, True, 0, 0, False
+
+    return _batches(entries(), _ENTRIES)
+
+
+def _named(info: FileInfo) -> tuple[str, FileInfo]:
+    try:
+        return info.base_name, info
+    except UnicodeDecodeError as error:
+        # A name that is not UTF-8 cannot be opened, so the entry will be reported as skipped.
+        return error.object.decode(errors="backslashreplace"), FileInfo("", FileType.File)
+
+
+def _checksum_name(name: str) -> str:
+    folder, slash, base = name.rpartition("/")
+    return f"{folder}{slash}.{base}.crc"
+
+
+def _read(store: FileSystem, root: str, file: dict, start: int, end: int) -> bytes:
+    """Bytes ``start`` to ``end`` of a listed file, checked against its checksums if it has any."""
+
+    def read_at(name: str, start: int, end: int) -> bytes:
+        with store.open_input_file(f"{root}/{name}") as opened:
+            data = opened.read_at(end - start, start)
+        if len(data) < end - start:
+            raise OSError(f"{name} ends early")
+        return data
+
+    if not file["has_checksums"]:
+        return read_at(file["name"], start, end)
+    header = read_at(_checksum_name(file["name"]), 0, 8)
+    size = int.from_bytes(header[4:])
+    if not (header.startswith(_CHECKSUM_HEADER) and size):
+        return read_at(file["name"], start, end)
+    first, last = start // size, -(-end // size)
+    data = read_at(file["name"], first * size, min(last * size, file["length"]))
+    chunks = (data[at : at + size] for at in range(0, len(data), size))
+    sums = b"".join(zlib.crc32(chunk).to_bytes(4) for chunk in chunks)
+    if sums != read_at(_checksum_name(file["name"]), 8 + 4 * first, 8 + 4 * last):
+        raise OSError(f"{file['name']} does not match its checksums")
+    return data[start - first * size : end - first * size]
+
+
+def _lines_of_split(read, start: int, size: int, length: int) -> Iterator[tuple[int, bytes]]:
+    """The offset and bytes of each line that opens the file or follows a line feed of the split."""
+    end = min(start + size, length)
+    lines = read(start, end).split(b"\n")
+    if start:
+        start += len(lines.pop(0)) + 1
+    rest = lines[-1:]
+    while rest and end < length:
+        piece, line_feed, _ = read(end, min(end + _LINE_SEARCH_BYTES, length)).partition(b"\n")
+        rest.append(piece)
+        end = length if line_feed else end + len(piece)
+    for line in lines[:-1]:
+        yield start, line
+        start += len(line) + 1
+    if rest:
+        yield start, b"".join(rest)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of a bounded size. Only their first and last values may be long."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 64 + len(row[0]) + (len(row[-1]) if isinstance(row[-1], bytes) else 0)
+        if size >= _BATCH_BYTES:
+            yield pa.record_batch(list(zip(*held, strict=True)), schema)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held, strict=True)), schema)

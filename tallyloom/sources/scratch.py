@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyloom.sources import filesystem
 
@@ -15,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyloom-")
+        folder = _new_folder(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -23,9 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It lasts as long as the Spark application."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
-    filesystem.make_transient_folder(spark, folder)
-    return folder
+    return _new_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,3 +41,16 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize_as_table`, with the values of aggregates taken during the write."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize_as_table(rows.observe(observation, *named)), observation.get
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
+    filesystem.make_transient_folder(spark, folder)
+    return folder

@@ -126,5 +126,9 @@ def file_verdicts(cut: DataFrame) -> DataFrame:
     return headers.select("file_path", "status", "missing_columns")
 
 
+def is_data_record() -> Column:
+    return F.col("row_no") > HEADER_ROW_NO
+
+
 def data_records(cut: DataFrame) -> DataFrame:
-    return cut.where(F.col("row_no") > HEADER_ROW_NO).select(*ROW_ID, *STATEMENT_FIELDS)
+    return cut.where(is_data_record()).select(*ROW_ID, *STATEMENT_FIELDS)

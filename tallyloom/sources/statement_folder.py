@@ -1,25 +1,20 @@
-"""Folders of statement files, read at any depth, as a batch or as a stream."""
+"""Folders of statement files, read at any depth and whatever the files are called."""
 
-from contextlib import AbstractContextManager
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tallyloom.settings import WHOLE_FILE_BYTES, overridden
+from tallyloom.operators.joins import as_lookup
+from tallyloom.settings import WHOLE_FILE_BYTES
 from tallyloom.sources import filesystem
+from tallyloom.sources.folder_files import list_files, read_lines, read_whole
 from tallyloom.sources.large_statements import cut_lines
-from tallyloom.sources.scratch import materialize
-from tallyloom.sources.statement_files import (
-    EMPTY,
-    IGNORED,
-    UNREADABLE,
-    cut_files,
-    data_records,
-    file_verdicts,
-    is_statement,
-)
+from tallyloom.sources.scratch import materialize_as_table
+from tallyloom.sources.statement_files import cut_files, data_records, file_verdicts, is_statement
+
+# Opening a file takes about as long as reading this many bytes of it.
+_OPENING_BYTES = 64 * 1024
 
 
 class Scan(NamedTuple):
@@ -31,99 +26,47 @@ class Scan(NamedTuple):
     @classmethod
     def of(cls, cut: DataFrame) -> Self:
         """Do the reading now and once, so that all later steps see the same statements."""
-        cut = materialize(cut)
+        cut = materialize_as_table(cut)
         return cls(data_records(cut), file_verdicts(cut))
 
-    def with_unread(self, listed: DataFrame, reason: str) -> Self:
-        """Add a verdict for each ``listed`` file that has none yet."""
-        status = F.when(is_statement(F.col("file_path")), reason).otherwise(IGNORED)
-        defaults = listed.select("file_path", status.alias("default"))
-        files = self.files.unionByName(defaults, allowMissingColumns=True).groupBy("file_path")
-        verdicts = files.agg(
-            F.coalesce(F.max("status"), F.max("default")).alias("status"),
-            F.max("missing_columns").alias("missing_columns"),
-        )
-        return self._replace(files=verdicts)
-
-
-def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings under which a task lists or reads many statements instead of a handful.
-
-    A stream reads them anew for each batch, so wait for it inside the ``with`` block.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.files.openCostInBytes": 64 * 1024,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
-    return overridden(spark, settings)
-
 
 class StatementFolder:
-    """A folder of statements. Like any Spark source it skips names that start with _ or a dot."""
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = filesystem.qualified(spark, str(path)).rstrip("/")
 
     def scan(self) -> Scan:
         """Read every file. Bad files are reported; a folder that cannot be listed is an error."""
-        with small_file_settings(self.spark):
-            source = self._load(self.spark.read)
-            scan = self.scan_batch(self._entries(source))
-        # Files of no bytes give no row in any scan, so only the listing shows them.
-        listed = filesystem.listed_files(source).select(self._file_path(_location(F.col("url"))))
-        return scan.with_unread(listed, EMPTY)
-
-    def stream(self, max_files_per_batch: int) -> DataFrame:
-        """Each file as it appears, however old its timestamp; see :meth:`scan_batch`."""
-        pace = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-        return self._entries(self._load(self.spark.readStream.options(**pace)))
+        return Scan.of(self.cut(self.files()))
 
-    def scan_batch(self, entries: DataFrame) -> Scan:
-        """Read a batch of :meth:`stream`, which should be materialized."""
-        cut = cut_files(entries.where(F.col("content").isNotNull()))
-        # There is at most one of these names for each WHOLE_FILE_BYTES of input.
-        if large := [row.path for row in entries.where("is_large").select("path").collect()]:
-            cut = cut.unionByName(cut_lines(self._lines(large)))
-        cores = self.spark.sparkContext.defaultParallelism
-        listed = entries.where(F.col("is_large").isNotNull()).select("file_path").coalesce(cores)
-        return Scan.of(cut).with_unread(listed, UNREADABLE)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def files(self) -> DataFrame:
+        """The folder as it is now: each ``file_path`` with its ``length`` and ``modified`` time."""
         if not filesystem.is_folder(self.spark, self.path):
             raise FileNotFoundError(f"{self.path} is not a folder")
-        return (
-            reader.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-            .load(filesystem.literally(self.path))
-        )
-
-    def _entries(self, source: DataFrame) -> DataFrame:
-        """A row that lists each file, and one with the ``content`` of each that could be loaded.
-
-        Only statements of a size that one task can take are loaded; the others are ``is_large``.
-        """
-        wanted = is_statement(F.col("_metadata.file_name"))
-        fits = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES.of(self.spark)
-        file_path = self._file_path(F.col("path"))
-        listed = source.select(file_path, "path", (wanted & ~fits).alias("is_large"))
-        loaded = source.where(wanted & fits).select(file_path, "content")
-        return listed.unionByName(loaded, allowMissingColumns=True)
-
-    def _lines(self, locations: list[str]) -> DataFrame:
-        return self.spark.read.text([*map(filesystem.literally, locations)], lineSep="\n").select(
-            self._file_path(_location(F.col("_metadata.file_path"))),
-            F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-            F.col("value").alias("line"),
-        )
-
-    def _file_path(self, location: Column) -> Column:
-        return F.substr(location, F.lit(len(self.path) + 2)).alias("file_path")
-
-
-def _location(url: Column) -> Column:
-    """A file's URL in the unencoded form that the ``binaryFile`` source gives as its path."""
-    decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")
+        return list_files(self.spark, self.path).withColumn("file_path", F.col("name"))
+
+    def cut(self, files: DataFrame) -> DataFrame:
+        """``cut_files`` for some rows of :meth:`files`. Large statements are split across tasks."""
+        files = files.withColumn("is_wanted", is_statement(F.col("file_path")))
+        to_read = F.when(F.col("is_wanted"), F.col("length")).otherwise(0)
+        is_large, cost = to_read > WHOLE_FILE_BYTES.of(self.spark), to_read + _OPENING_BYTES
+        small_bytes, large_bytes = files.agg(
+            *[F.sum(F.when(is_large == flag, cost)) for flag in (False, True)]
+        ).first()
+        small = files.where(~is_large).repartition(self._tasks_for(small_bytes or 1))
+        if not large_bytes:
+            return cut_files(read_whole(small, self.path))
+
+        split_bytes, tasks = filesystem.split_bytes(self.spark), self._tasks_for(large_bytes)
+        lines = read_lines(files.where(is_large), self.path, split_bytes, tasks)
+        lines = materialize_as_table(lines)
+        # One bad split makes the whole file unreadable, as it would a small one.
+        failed = lines.where(F.col("line").isNull()).select("file_path").distinct()
+        contents = read_whole(small, self.path).unionByName(failed, allowMissingColumns=True)
+        whole = lines.join(as_lookup(failed), "file_path", "left_anti")
+        return cut_files(contents).unionByName(cut_lines(whole))
+
+    def _tasks_for(self, size: int) -> int:
+        """Enough tasks to keep each within a split, and to use all cores if there is the work."""
+        cores = min(self.spark.sparkContext.defaultParallelism, -(-size // _OPENING_BYTES))
+        return max(cores, size // max(filesystem.split_bytes(self.spark), _OPENING_BYTES))

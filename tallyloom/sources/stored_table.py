@@ -12,18 +12,25 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from tallyloom.schemas import Layout
+from tallyloom.settings import BROADCAST_BYTES
 from tallyloom.sources import filesystem
 
-_FOLDER_NAME = re.compile(r"(\d+)\.(replace|append|upsert)(?:\.(.+))?")
+PARTITION = "month"
+
+_FOLDER_NAME = re.compile(r"(\d+)\.(replace|append|upsert|merge)(-by-month)?(?:\.(.+))?")
 _UPSERTS_BEFORE_REWRITE = 256
+_APPENDS_BEFORE_MERGE = 64
 
 
 class _Write(NamedTuple):
+    """A ``merge`` holds the rows of the appends since the last merge, and takes their place."""
+
     number: int
     mode: str
+    is_partitioned: bool
     tag: str | None
     path: str
 
@@ -47,24 +54,37 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._schema = StructType.fromDDL(layout.columns)
         self._key = layout.key
+        self._month = layout.month
         # Listing a large table takes a while, so it is done when first needed, and once.
         self._initial = initial and cache(initial)
+        self._own_folders: set[str] = set()
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame.
+
+        With ``near``, the files of the months in which it has no row are left unread.
+        """
         writes = self._current_writes()
-        plain = [write.path for write in writes if write.mode != "upsert"]
         layers = [write.path for write in writes if write.mode == "upsert"]
+        by_month = [write.path for write in writes if write.is_partitioned]
+        plain = [w.path for w in writes if w.mode != "upsert" and not w.is_partitioned]
         parts = []
         if self._initial is not None and not (writes and writes[0].mode == "replace"):
             parts.append(self._initial())
+        if by_month:
+            parts.append(self._load_months(by_month, near))
         if plain or not parts:
             parts.append(self._load(plain))
         rows = reduce(DataFrame.unionByName, parts)
         return self._overlay(rows, layers) if layers else rows
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        return self._write(rows, "append", tag)
+        """Add rows. Now and then the latest appends are merged, so small files do not pile up."""
+        stored = self._write(rows, "append", tag)
+        appends = [write.path for write in self._current_writes() if write.mode == "append"]
+        if len(appends) >= _APPENDS_BEFORE_MERGE:
+            self._write(self._load(appends), "merge", None)
+        return stored
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         return self._write(rows, "replace", tag)
@@ -72,23 +92,27 @@ class StoredTable:
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Store whole rows, one per key, in the place of those with the same key.
 
-        Only ``rows`` are written, and readers lay them over the rest. The table is rewritten now
-        and then so that the layers do not pile up.
+        Only ``rows`` are written, and readers lay them over the rest by a broadcast. The table is
+        rewritten when the layers grow too large for that, or too many.
         """
         if not self._key:
             raise ValueError(f"{self.path} has no key to find rows by")
         stored = self._write(rows, "upsert", tag)
-        modes = [write.mode for write in self._current_writes()]
-        if modes.count("upsert") >= _UPSERTS_BEFORE_REWRITE:
+        layers = [write.path for write in self._current_writes() if write.mode == "upsert"]
+        if len(layers) >= _UPSERTS_BEFORE_REWRITE or not self._is_small(self._load(layers)):
             self.replace(self.read())
         return stored
 
     def clear(self) -> None:
-        self.replace(self.read().limit(0))
+        self.replace(self._load([]))
 
     def is_written(self) -> bool:
         return bool(self._current_writes())
 
+    def last_tag(self) -> str | None:
+        """The tag of the latest write: empty if it had none, and None if there is no write."""
+        return next((write.tag or "" for write in reversed(self._current_writes())), None)
+
     def next_write_number(self) -> int:
         """A number that no earlier write has had, finished or not."""
         return 1 + max((write.number for write in self._all_writes()), default=0)
@@ -102,38 +126,74 @@ class StoredTable:
             if current and write.number < current[-1].number and write not in current
         ]
 
+    def free_own_superseded_writes(self) -> None:
+        """Delete the superseded folders that this object wrote. Reads of them go stale."""
+        for folder in self._own_folders.intersection(self.superseded_folders()):
+            filesystem.delete_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+
     def _write(self, rows: DataFrame, mode: str, tag: str | None) -> DataFrame:
         tagged = (w for w in self._all_writes() if tag is not None and w.tag == tag)
         path = next((w.path for w in tagged if w.mode == mode and self._finished(w)), None)
-        if path is None:
-            suffix = "" if tag is None else f".{tag}"
-            path = f"{self.path}/{self.next_write_number():06d}.{mode}{suffix}"
-            marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-            rows.write.options(**marked).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self._load([path or self._write_anew(rows, mode, tag)], rows.schema)
+
+    def _write_anew(self, rows: DataFrame, mode: str, tag: str | None) -> str:
+        partitions = [PARTITION] if self._month and mode != "upsert" else []
+        suffix = ("-by-month" if partitions else "") + ("" if tag is None else f".{tag}")
+        path = f"{self.path}/{self.next_write_number():06d}.{mode}{suffix}"
+        if partitions:
+            rows = rows.withColumn(PARTITION, F.expr(self._month))
+        # A rewrite is not shuffled: it mostly reads files that hold one month each.
+        if mode == "merge" or (partitions and mode == "append"):
+            rows = rows.hint("rebalance", *partitions)
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        rows.write.options(**marked).parquet(path, partitionBy=partitions)
+        self._own_folders.add(path)
+        return path
 
     def _all_writes(self) -> list[_Write]:
         matches = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
-        writes = (_Write(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches if m)
+        writes = (
+            _Write(int(m[1]), m[2], bool(m[3]), m[4], f"{self.path}/{m[0]}") for m in matches if m
+        )
         return sorted(writes, key=lambda write: write.number)
 
     def _finished(self, write: _Write) -> bool:
-        return filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
+        is_own = write.path in self._own_folders
+        return is_own or filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
 
     def _current_writes(self) -> list[_Write]:
-        """The finished writes from the last ``replace`` on, oldest first."""
-        current = []
-        for write in filter(self._finished, reversed(self._all_writes())):
+        """The finished writes from the last ``replace`` on, oldest first, less merged appends."""
+        current, is_merged = [], False
+        for write in reversed(self._all_writes()):
+            if (is_merged and write.mode == "append") or not self._finished(write):
+                continue
             current.append(write)
+            is_merged |= write.mode == "merge"
             if write.mode == "replace":
                 break
         return current[::-1]
 
-    def _load(self, paths: list[str]) -> DataFrame:
+    def _load(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(self._schema).parquet(*paths)
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        reader = self.spark.read.schema(schema or self._schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _load_months(self, paths: list[str], near: DataFrame | None) -> DataFrame:
+        schema = StructType([*self._schema]).add(PARTITION, IntegerType())
+        # Without the option, Spark insists that all partitions lie in one parent folder.
+        reader = self.spark.read.schema(schema).options(ignoreInvalidPartitionPaths=True)
+        rows = reader.parquet(*paths)
+        if near is not None:
+            # The layout's expression has a few thousand possible values at most.
+            months = [row[0] for row in near.selectExpr(self._month).distinct().collect()]
+            rows = rows.where(F.col(PARTITION).isin(months))
+        return rows.drop(PARTITION)
+
+    def _is_small(self, layers: DataFrame) -> bool:
+        return filesystem.input_extent(layers)[1] <= BROADCAST_BYTES.of(self.spark)
 
     def _overlay(self, rows: DataFrame, paths: list[str]) -> DataFrame:
         key = F.expr(self._key)
@@ -142,5 +202,6 @@ class StoredTable:
             number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)\.[^/]+/[^/]+\z", 1)
             row = F.max_by(F.struct(*self._schema.names), number.cast("long"))
             newest = layers.groupBy(key).agg(row.alias("row")).select("row.*")
-        untouched = rows.join(layers.select(key.alias("_key")), key == F.col("_key"), "left_anti")
-        return untouched.unionByName(newest)
+        keys = layers.select(key.alias("_key"))
+        keys = F.broadcast(keys) if self._is_small(layers) else keys
+        return rows.join(keys, key == F.col("_key"), "left_anti").unionByName(newest)

@@ -1,6 +1,6 @@
 """Streams of changes to the rules and the ledger, which may come late, unordered or twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,10 +8,10 @@ from tallyloom.operators.joins import as_lookup
 from tallyloom.operators.patches import LEDGER_PATCHING
 from tallyloom.operators.rule_requests import REQUEST_COLUMNS, RuleReplay, check_requests
 from tallyloom.parallelism import concurrently
-from tallyloom.schemas import LEDGER, RULES
+from tallyloom.schemas import LEDGER, RULE_FIELDS, RULES
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Warehouse
-from tallyloom.streaming.runner import Feed, start_stream
+from tallyloom.streaming.runner import Feed, start_stream, stream_of
 
 
 def follow_rule_requests(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -19,7 +19,8 @@ def follow_rule_requests(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     A late request can change what became of the later ones. So the well-formed requests are kept,
     and the rules that a batch names are replayed from the start; all other rules stay as they are.
-    Edits made beside the stream are not in its log, so all changes must go through it.
+    A rule that was edited beside the stream starts anew from that edit, which counts as later than
+    the requests seen for the rule until then.
     """
     rules = warehouse.table(RULES)
     initial = warehouse.table("initial_rules")
@@ -31,19 +32,51 @@ def follow_rule_requests(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     def merge(requests: DataFrame, name: str) -> None:
         checked = materialize(check_requests(requests).drop("change"))
         rejected.append(checked.where(F.col("reason").isNotNull()), name)
-        new = seen.append(checked.where(F.col("reason").isNull()).select(*REQUEST_COLUMNS), name)
+        usable = checked.where(F.col("reason").isNull()).select(*REQUEST_COLUMNS)
+        new = seen.append(usable.withColumn("run", F.lit(name)), name)
+        if (writer := rules.last_tag()) is not None and stream_of(writer) != stream_of(name):
+            earlier = seen.read().where(~F.col("run").eqNullSafe(name))
+            initial.replace(_with_side_edits(initial.read(), earlier, rules.read()), name)
         named = as_lookup(new.select("rule_id").distinct())
-        replay = RuleReplay(
-            initial.read().join(named, "rule_id", "left_semi"),
-            seen.read().join(named, "rule_id", "left_semi"),
-        )
+        starts = initial.read().join(named, "rule_id", "left_semi")
+        log = seen.read().join(named, "rule_id", "left_semi")
         others = rules.read().join(named, "rule_id", "left_anti")
-        rules.replace(others.unionByName(replay.final_rules()), name)
+        rules.replace(others.unionByName(_replayed(starts, log)), name)
 
     requests = feed.rows(warehouse, "rule_requests")
     return start_stream(requests, merge, warehouse.path("progress/rule_requests"), feed.interval)
 
 
+def _request_order() -> Column:
+    return F.struct("requested_at", "request_id")
+
+
+def _replayed(starts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rules after those requests that are later than each rule's starting point."""
+    restarts = starts.select("rule_id", "as_of").dropna()
+    dated = requests.join(restarts, "rule_id", "left")
+    later = dated.where(F.col("as_of").isNull() | (_request_order() > F.col("as_of")))
+    present = starts.where(~F.col("is_absent").eqNullSafe(True))
+    return RuleReplay(present, later.select(*REQUEST_COLUMNS)).final_rules()
+
+
+def _with_side_edits(starts: DataFrame, requests: DataFrame, rules: DataFrame) -> DataFrame:
+    """Move the starting point of each rule that is not as the requests would have left it."""
+
+    def states(table: DataFrame, name: str) -> DataFrame:
+        return table.select("rule_id", F.struct(*RULE_FIELDS).alias(name))
+
+    expected = states(_replayed(starts, requests), "expected")
+    compared = states(rules, "found").join(expected, "rule_id", "full")
+    latest = requests.groupBy("rule_id").agg(F.max(_request_order()).alias("as_of"))
+    edited = materialize(
+        compared.where(~F.col("found").eqNullSafe(F.col("expected")))
+        .join(latest, "rule_id", "left")
+        .select("rule_id", "found.*", F.col("found").isNull().alias("is_absent"), "as_of")
+    )
+    return starts.join(edited, "rule_id", "left_anti").unionByName(edited)
+
+
 def follow_ledger_patches(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Merge corrections into the ledger so that each field holds its newest one.
 

@@ -1,30 +1,52 @@
-"""Streams that add unseen transactions to the ledger, which is their only state."""
+"""Streams that add unseen transactions to the ledger, which alone says what is stored already."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.ingest import IngestRun, IngestTables
-from tallyloom.sources.scratch import materialize
+from tallyloom.ingest import IngestRun, IngestTables, Reading
+from tallyloom.parallelism import gathered
+from tallyloom.sources.scratch import materialize, materialize_counted
+from tallyloom.sources.statement_files import UNREADABLE
 from tallyloom.sources.statement_folder import StatementFolder
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.runner import Feed, start_stream
 
+_FILE_VERSION = ["file_path", "length", "modified"]
+
 
 def follow_statement_files(
     warehouse: Warehouse, feed: Feed, folder: StatementFolder | None = None
 ) -> StreamingQuery:
-    """Run the whole ingest on each batch of new statement files.
+    """Run the whole ingest on the files that are new, have changed or could not be read before.
 
-    A file is read once. To pick up files that were changed in place, run the batch ingest.
+    Spark's file source takes each name once and remembers all of them in one process. So the source
+    here is a mere clock. Each batch lists the folder on the executors and compares that with the
+    table ``seen_files``, in which a file is noted only after it has been ingested.
     """
     folder = folder or StatementFolder(warehouse.spark, feed.inbox)
-    tables = IngestTables.of(warehouse)
-
-    def ingest(files: DataFrame, name: str) -> None:
-        IngestRun(tables, name).complete(folder.scan_batch(materialize(files)))
-
-    files = folder.stream(feed.max_files_per_batch)
-    return start_stream(files, ingest, warehouse.path("progress/statement_files"), feed.interval)
+    tables, seen_files = IngestTables.of(warehouse), warehouse.table("seen_files")
+
+    def catch_up(_: DataFrame, name: str) -> None:
+        seen = seen_files.read().where(F.col("folder") == folder.path)
+        settled = seen.where(F.col("status") != UNREADABLE)
+        due = folder.files().join(settled, _FILE_VERSION, "left_anti")
+        due, counts = materialize_counted(due, files=F.count("*"))
+        if not counts["files"]:
+            return
+        reading = Reading.of(folder.cut(due))
+        verdicts = reading.files.join(due.select(_FILE_VERSION), "file_path")
+        news = gathered(verdicts.join(seen, [*_FILE_VERSION, "status"], "left_anti"))
+        news, counts = materialize_counted(news, files=F.count("*"))
+        if not counts["files"]:
+            return
+        # A replayed batch is the same run only if it finds the same in the folder.
+        run = IngestRun(tables, f"{name}-{reading.digest}")
+        run.complete(reading._replace(files=news))
+        seen_files.append(news.withColumns({"folder": F.lit(folder.path), "run": F.lit(run.name)}))
+
+    clock = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(clock, catch_up, warehouse.path("progress/statement_folder"), feed.interval)
 
 
 def follow_statement_rows(warehouse: Warehouse, feed: Feed) -> StreamingQuery:

@@ -2,6 +2,8 @@
 
 import csv
 import io
+import os
+import zlib
 from random import Random
 
 import pytest
@@ -10,11 +12,13 @@ from tallyloom.operators.cleaning import trimmed_records
 from tallyloom.plans.statements import scan_statements
 from tallyloom.schemas import STATEMENT_FIELDS
 from tallyloom.settings import WHOLE_FILE_BYTES, WINDOW_ROWS, overridden
+from tallyloom.sources import folder_files
 from tallyloom.sources.archive import UnpackedArchive
 from tallyloom.sources.statement_files import check_files
 from tallyloom.sources.statement_folder import StatementFolder
 from tallyloom.sources.warehouse import read_table
 from tests.support import (
+    AWKWARD_NAMES,
     HEADER,
     WRONG_CHECKSUM,
     assert_same_rows,
@@ -66,6 +70,30 @@ def test_an_unreadable_file_is_reported_and_stops_nothing(spark, tmp_path):
     assert_same_rows(scan.files, [("damaged.csv", "unreadable", None), ("good.csv", "ok", None)])
 
 
+@pytest.mark.parametrize("settings", [{}, IN_SMALL_SPLITS], ids=["whole", "split"])
+def test_a_file_that_is_damaged_in_one_place_gives_no_rows(spark, tmp_path, settings):
+    content = statement(*[line()] * 200)
+    sums = (zlib.crc32(content[at : at + 512]).to_bytes(4) for at in range(0, len(content), 512))
+    checksums = WRONG_CHECKSUM[:8] + b"".join(sums)
+    files = {"damaged.csv": content[:9000] + b"?" + content[9001:], ".damaged.csv.crc": checksums}
+    files |= {"_sound:1.csv": content, "._sound:1.csv.crc": checksums}
+    with overridden(spark, settings):
+        scan = StatementFolder(spark, write_files(tmp_path, files)).scan()
+    verdicts = [("damaged.csv", "unreadable", None), ("_sound:1.csv", "ok", None)]
+    assert_same_rows(scan.files, verdicts)
+    assert_same_rows(scan.records.groupBy("file_path").count(), [("_sound:1.csv", 200)])
+
+
+@pytest.mark.parametrize("folders_per_task", [1, 100])
+def test_no_name_hides_a_file(spark, tmp_path, monkeypatch, folders_per_task):
+    monkeypatch.setattr(folder_files, "_FOLDERS_PER_TASK", folders_per_task)
+    names = [*AWKWARD_NAMES, "x/y/z.csv"]
+    files = dict.fromkeys([*names, os.fsdecode(b"caf\xe9.csv")], statement(line()))
+    scan = StatementFolder(spark, write_files(tmp_path, files)).scan()
+    assert_same_rows(descriptions(scan), [(name, 2, "Corner Shop") for name in names])
+    assert_same_rows(scan.files.where("status != 'ok'"), [(r"caf\xe9.csv", "unreadable", None)])
+
+
 @pytest.mark.parametrize("name", ["absent", "a.csv", "*"])
 def test_a_path_that_is_no_folder_is_an_error(spark, tmp_path, name):
     write_files(tmp_path, {"a.csv": statement(line())})

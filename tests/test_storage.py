@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyloom.schemas import Layout
-from tallyloom.settings import overridden
+from tallyloom.settings import BROADCAST_BYTES, overridden
 from tallyloom.sources import stored_table
 from tallyloom.sources.scratch import scratch_folder, shared_folder
 from tallyloom.sources.stored_table import StoredTable
@@ -69,6 +69,27 @@ def test_layers_are_folded_in_now_and_then(table, rows, monkeypatch):
     assert_same_rows(table.read(), [(None, 0), ("a", 1), ("b", 2)])
 
 
+def test_layers_too_large_to_broadcast_are_folded_in_at_once(spark, table, rows):
+    with overridden(spark, {BROADCAST_BYTES.key: 100}):
+        table.upsert(rows(("a", 1)))
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["000001.upsert"]
+    assert_same_rows(table.read(), [(None, 0), ("a", 1)])
+
+
+@pytest.mark.parametrize("month", [None, "n % 2"])
+def test_small_appends_are_merged_and_their_tags_still_count(
+    spark, table, rows, monkeypatch, month
+):
+    monkeypatch.setattr(stored_table, "_APPENDS_BEFORE_MERGE", 2)
+    table.append(rows(("x", 0)), tag="0")
+    table = StoredTable(spark, table.path, LAYOUT._replace(month=month))
+    for n in (1, 2, 3, 4, 1):
+        assert_same_rows(table.append(rows(("x", n)), tag=str(n)), [("x", n)])
+    assert len(table.superseded_folders()) == 4
+    assert_same_rows(table.read(), [("x", n) for n in range(5)])
+    assert table.read(near=rows(("y", 7))).count() == (2 if month else 5)
+
+
 def test_only_a_job_in_place_changes_the_data_folder(spark, tmp_path):
     data = write_tables(tmp_path / "data", classification_rules=[rule("r1", "a", "A")])
     for out_dir, count_in_data in [(None, 1), (tmp_path / "apart", 1), (data, 2)]:

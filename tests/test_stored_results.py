@@ -95,6 +95,30 @@ def test_every_request_is_either_applied_or_set_aside(spark, data, job, log, acc
     assert len(by_reason) == reasons
 
 
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [
+        (rules.apply_rule_requests, "rejected_rule_requests"),
+        (rules.add_rules, "rejected_rule_requests"),
+        (rules.patch_rules, "rejected_rule_requests"),
+        (ledger.patch_transactions, "rejected_ledger_patches"),
+    ],
+    ids=name_of,
+)
+def test_a_rerun_rejects_nothing_more(spark, data, job, log):
+    job(spark, data, data)
+    first = read_table(spark, data, log)
+    job(spark, data, data)
+    assert_same_rows(read_table(spark, data, log), first)
+
+
+def test_a_second_review_has_no_winners_but_the_ledger_remembers_the_first(spark, data):
+    first = classification.reclassify_pending(spark, data, data).select("txn_id", "rule_id")
+    assert classification.reclassify_pending(spark, data, data).dropna(subset="rule_id").isEmpty()
+    assert not first.dropna().isEmpty()
+    assert_same_rows(read_table(spark, data, "ledger_entries")["txn_id", "classified_by"], first)
+
+
 def test_the_taxonomy_report_is_one_ordered_file(spark, sample_data, tmp_path):
     lines = sorted(taxonomy.export_taxonomy(spark, sample_data, tmp_path).collect())
     [report] = tmp_path.glob("exports/taxonomy/*/*.txt")
