@@ -66,7 +66,8 @@ class Spans(NamedTuple):
             return self
         shift = self.rows * (int(self.ends.max()) + 1)
         order = np.argsort(self.starts + shift)
-        starts, reach = (self.starts + shift)[order], np.maximum.accumulate((self.ends + shift)[order])
+        starts = (self.starts + shift)[order]
+        reach = np.maximum.accumulate((self.ends + shift)[order])
         first = np.flatnonzero(np.concatenate([[True], starts[1:] > reach[:-1]]))
         last = np.append(first[1:], len(order)) - 1
         leading = order[first]

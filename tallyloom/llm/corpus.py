@@ -109,7 +109,8 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rows = docs.select(row_key(), F.struct("*").alias("row"))
     affected, others = KeyFilter(contested, ROW_KEY).split(rows)
     winners = affected.join(contested.where(~F.col("kept")), ROW_KEY, "left_anti")
-    single = winners.groupBy(ROW_KEY).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    chosen = F.min_by("row", F.xxhash64(F.to_json("row")))
+    single = winners.groupBy(ROW_KEY).agg(chosen.alias("row"))
     return others.unionByName(single).select("row.*")
 
 

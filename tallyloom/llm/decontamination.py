@@ -38,12 +38,13 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are parted by every ASCII character that is no
     letter or digit, with A to Z in lower case. Returns a row for each row of ``docs``: ``doc_id``,
-    ``row_key``, ``n_words``, ``n_hit``, the maximal ``spans`` of hit words, the distinct ``item_ids``
-    sorted as strings, and ``clean_text``, the text without the spans, or null if nothing is hit.
+    ``row_key``, ``n_words``, ``n_hit``, the maximal ``spans`` of hit words, the distinct
+    ``item_ids`` sorted as strings, and ``clean_text``, the text without the spans, or null if
+    nothing is hit.
 
-    A null text, on either side, has no words. Items may repeat or share an id, and one without an id
-    hits words but is not listed. Repeated documents each get their row, a null ``doc_id`` is passed
-    on, an empty benchmark hits nothing, and no documents give no rows.
+    A null text, on either side, has no words. Items may repeat or share an id, and one without an
+    id hits words but is not listed. Repeated documents each get their row, a null ``doc_id`` is
+    passed on, an empty benchmark hits nothing, and no documents give no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -77,7 +78,8 @@ def decontaminate(
     verdicts = settle(hits.select(ROW_KEY, is_spoilt.alias("is_spoilt"), rest).distinct())
     rows = attach(docs.select(row_key(), F.struct("*").alias("row")), verdicts)
     cleaned = F.col("row").withField("text", F.coalesce("clean_text", "row.text"))
-    return rows.where(~F.col("is_spoilt").eqNullSafe(True)).withColumn("row", cleaned).select("row.*")
+    kept = rows.where(~F.col("is_spoilt").eqNullSafe(True))
+    return kept.withColumn("row", cleaned).select("row.*")
 
 
 def _with_earlier(texts: DataFrame, found: DataFrame | None) -> DataFrame:
@@ -103,7 +105,8 @@ def _scan(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.R
         rows, states = _distinct_pairs(rows, states)
         place, items = automaton.items_of(states)
         rows, items = _distinct_pairs(rows[place], items)
-        clean = Texts.of(chunk["text"]).without(_in_bytes(spans, words)).to_arrow().view(pa.string())
+        rest = Texts.of(chunk["text"]).without(_in_bytes(spans, words))
+        clean = rest.to_arrow().view(pa.string())
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],

@@ -1,8 +1,8 @@
 """Deep-shallow suffix sorting, to a bounded depth.
 
 After Manzini and Ferragina, "Engineering a Lightweight Suffix Array Construction Algorithm", 2004:
-multikey quicksort orders the suffixes by their first bytes, and each group that still ties goes into
-a blind trie, which needs one long comparison per suffix however long the common prefixes are.
+multikey quicksort orders the suffixes by their first bytes, and each group that still ties goes
+into a blind trie, which needs one long comparison per suffix however long the common prefixes are.
 All groups take each step together, so the steps are array operations.
 """
 

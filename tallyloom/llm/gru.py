@@ -81,8 +81,8 @@ def loss_and_gradient(
 
     hidden = states.shape[-1]
     cells = (_both_ways(symbols)[..., None] * hidden + np.arange(hidden)).ravel()
-    d_inputs = np.stack([np.bincount(cells, gate.ravel(), network.inputs[0].size) for gate in d_gates])
-    d_inputs = d_inputs.reshape(network.inputs.shape).astype(states.dtype)
+    sums = [np.bincount(cells, gate.ravel(), network.inputs[0].size) for gate in d_gates]
+    d_inputs = np.stack(sums).reshape(network.inputs.shape).astype(states.dtype)
     d_bias = d_logits.sum(axis=(0, 2))[:, None]
     return loss, Network(d_inputs, d_recurrent, (by_direction @ states).sum(axis=0), d_bias)
 

@@ -1,11 +1,13 @@
 """An extendible-hash index of texts on shared files, built with DataFrame operations only.
 
-After Fagin et al., "Extendible Hashing", 1979. The key is a hash of the text. The index folder holds:
+After Fagin et al., "Extendible Hashing", 1979. The key is a hash of the text. The index folder
+holds:
 
-* ``directory``: for each value of the key's leading ``global_depth`` bits, its ``bucket``. A bucket of
-  smaller ``local_depth`` serves several neighbouring values, so every bucket is one range of keys.
-* ``buckets``: an entry per distinct text, with the id that stays and the number of copies. Texts with
-  the same key form a chain. Only those need their bytes stored, to be told apart.
+* ``directory``: for each value of the key's leading ``global_depth`` bits, its ``bucket``. A bucket
+  of smaller ``local_depth`` serves several neighbouring values, so every bucket is one range of
+  keys.
+* ``buckets``: an entry per distinct text, with the id that stays and the number of copies. Texts
+  with the same key form a chain. Only those need their bytes stored, to be told apart.
 
 Each owner task writes the buckets of one range of keys, so no file has two writers.
 """
@@ -32,7 +34,8 @@ class HashIndex:
     def __init__(self, spark: SparkSession, path: str):
         self.directory = spark.read.parquet(filesystem.literally(f"{path}/directory"))
         self._buckets = f"{path}/buckets"
-        self._key_bits, self.global_depth = self.directory.select("key_bits", "global_depth").first()
+        shape = self.directory.first()
+        self._key_bits, self.global_depth = shape.key_bits, shape.global_depth
 
     @classmethod
     def build(
@@ -40,14 +43,15 @@ class HashIndex:
     ) -> "HashIndex":
         """Index rows of ``doc_id`` and non-null ``text`` in a new folder.
 
-        A bucket is split when it has more than ``bucket_keys`` distinct keys. Fewer ``key_bits`` only
-        make the chains longer.
+        A bucket is split when it has more than ``bucket_keys`` distinct keys. Fewer ``key_bits``
+        only make the chains longer.
         """
         rows = texts.select(_key(key_bits), "text", F.col("doc_id").alias("keep_id"))
         keys = settle(rows.groupBy("key").count())
         _grow_directory(keys, bucket_keys, key_bits).write.parquet(f"{path}/directory")
         index = cls(texts.sparkSession, path)
-        index._write_buckets(_insertions(rows.withColumn("group_size", F.lit(1).cast("long")), keys))
+        singles = rows.withColumn("group_size", F.lit(1).cast("long"))
+        index._write_buckets(_insertions(singles, keys))
         return index
 
     def entries(self) -> DataFrame:
@@ -58,18 +62,21 @@ class HashIndex:
         """Replace ``text`` in the rows that were indexed by ``keep_id`` and ``group_size``."""
         entries = self.entries()
         chained = KeyFilter(entries.dropna(subset="chained_text"), "key")
-        probes = chained.mark(self._with_bucket(texts.select("*", _key(self._key_bits))), "is_chained")
+        addressed = self._with_bucket(texts.select("*", _key(self._key_bits)))
+        probes = chained.mark(addressed, "is_chained")
         probes = settle(probes.withColumn("text", F.when(F.col("is_chained"), F.col("text"))))
         by_key = SaltedGroups(probes, ["bucket", "key"], ["doc_id"])
         chains = by_key.agg().join(entries, ["bucket", "key"])
         found = by_key.join_back(chains)
-        found = found.where(F.col("chained_text").isNull() | (F.col("chained_text") == F.col("text")))
+        is_own_link = F.col("chained_text").isNull() | (F.col("chained_text") == F.col("text"))
+        found = found.where(is_own_link)
         return found.select(*texts.drop("text").columns, "keep_id", "group_size")
 
     def _write_buckets(self, insertions: DataFrame) -> None:
         owners = shuffle_partitions(insertions.sparkSession)
         owner = F.shiftright(F.col("bucket") * owners, self.global_depth).cast("int")
-        owned = self._with_bucket(insertions).withColumn("owner", owner).repartitionById(owners, "owner")
+        addressed = self._with_bucket(insertions).withColumn("owner", owner)
+        owned = addressed.repartitionById(owners, "owner")
         distinct = _combine(owned, "owner", "bucket", "key")
         chain = Window.partitionBy("owner", "bucket", "key")
         distinct.select(
@@ -83,20 +90,22 @@ class HashIndex:
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("prefix", _prefix(self._key_bits, self.global_depth))
-        return rows.join(F.broadcast(self.directory.select("prefix", "bucket")), "prefix").drop("prefix")
+        buckets = F.broadcast(self.directory.select("prefix", "bucket"))
+        return rows.join(buckets, "prefix").drop("prefix")
 
 
 def _grow_directory(keys: DataFrame, bucket_keys: int, key_bits: int) -> DataFrame:
     """Double the directory and split the overfull buckets, until there are none.
 
-    It starts at the least depth at which the keys could fit. A bucket that was not overfull is never
-    split, so only those at the full depth can be overfull.
+    It starts at the least depth at which the keys could fit. A bucket that was not overfull is
+    never split, so only those at the full depth can be overfull.
     """
     deepest = min(_MAX_DEPTH, key_bits)
     depth = min((max(keys.count() - 1, 0) // bucket_keys).bit_length(), deepest)
-    directory = keys.sparkSession.range(1 << depth).toDF("prefix").withColumn("local_depth", F.lit(depth))
+    prefixes = keys.sparkSession.range(1 << depth).toDF("prefix")
+    directory = prefixes.withColumn("local_depth", F.lit(depth))
     while depth < deepest:
-        loads = keys.groupBy(_prefix(key_bits, depth).alias("prefix")).agg(F.count("*").alias("load"))
+        loads = keys.groupBy(_prefix(key_bits, depth)).count().toDF("prefix", "load")
         overfull = loads.where(F.col("load") > bucket_keys)
         if overfull.isEmpty():
             break

@@ -54,11 +54,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the corpus as bit-packed token files, and read back where each document lies."""
     files = TokenFiles.write(read_corpus_table(spark, data_dir), out_dir or scratch_folder(spark))
-    return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return files.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place all documents in sequences of 2,048 tokens, apart from their copies and their source."""
+    """Pack the documents into sequences of 2,048 tokens, each source and text once in each."""
     return pack_documents(spread(read_corpus_table(spark, data_dir)))
 
 
@@ -75,7 +76,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(own).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     of_known_shape = F.filter("spans", lambda span: span.kind != ENTROPY)
     return scan_secrets(spread(read_corpus_table(spark, data_dir))).select(

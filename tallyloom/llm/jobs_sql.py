@@ -48,7 +48,8 @@ _WORDS = rf"""regexp_extract_all(
     translate(coalesce(text, ''), {_TO_LOWER}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
 )"""
 _WINDOWS = """unnest(
-    [{'at': i, 'run': array_to_string(words[i:i + n - 1], ' ')} FOR i IN range(1, len(words) - n + 2)],
+    [{'at': i, 'run': array_to_string(words[i:i + n - 1], ' ')}
+        FOR i IN range(1, len(words) - n + 2)],
     recursive := true
 )"""
 

@@ -1,8 +1,8 @@
 """Language identification by a recurrent network over bytes.
 
-The network is fitted on a bounded sample and travels with the tasks, so prediction needs no shuffle.
-It reads every byte of every text. Texts are cut into lanes of 128 bytes that run side by side, which
-keeps the time per byte and the memory the same for a tweet and for a book.
+The network is fitted on a bounded sample and travels with the tasks, so prediction needs no
+shuffle. It reads every byte of every text. Texts are cut into lanes of 128 bytes that run side by
+side, which keeps the time per byte and the memory the same for a tweet and for a book.
 """
 
 from collections.abc import Iterator
@@ -128,7 +128,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.select("doc_id", "prediction.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows, with all their columns, whose text is clearly in one of the model's languages."""
     rows = docs.select(F.struct("*").alias("row"), model.predict(F.col("text")).alias("found"))
     is_clear = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)

@@ -3,8 +3,8 @@
 Only a spanning forest is returned, and two members that are already connected are never compared.
 A group that is too large for one task is cut into blocks:
 
-1. Each block is connected on its own, together with a few *pivots* that all blocks of the group get.
-   A mass of near copies, however large, joins a pivot here at linear cost.
+1. Each block is connected on its own, together with a few *pivots* that all blocks of the group
+   get. A mass of near copies, however large, joins a pivot here at linear cost.
 2. The *strays*, which did not join the group's largest part, are compared with all blocks, one
    bounded tile at a time. So no link is lost, and the cost is members times strays.
 """
@@ -38,8 +38,8 @@ Comparison = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]
 def link_groups(members: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
     """``(row_key, root)`` links that connect just what the similar pairs within groups connect.
 
-    ``members`` has ``group``, ``row_key`` and the ``bytes`` of the member's payload. ``payloads`` has
-    ``row_key`` and the ``payload`` that is compared.
+    ``members`` has ``group``, ``row_key`` and the ``bytes`` of the member's payload. ``payloads``
+    has ``row_key`` and the ``payload`` that is compared.
     """
     by_group = SaltedGroups(members, ["group"], [ROW_KEY])
     size, limit = F.count("*"), BLOCK_MEMBERS.of(members.sparkSession)
@@ -89,7 +89,8 @@ def _connect_tiles(placed: DataFrame, payloads: DataFrame, comparison: Compariso
     tiles = rows.repartition(shuffle_partitions(rows.sparkSession), "tile")
     result = rows.select("group", ROW_KEY, "blocks", F.col(ROW_KEY).alias("root")).schema
     connect = partial(_connect_batches, comparison=comparison)
-    rooted = tiles.sortWithinPartitions("tile", "role", ROW_KEY).mapInArrow(connect, result.toNullable())
+    ordered = tiles.sortWithinPartitions("tile", "role", ROW_KEY)
+    rooted = ordered.mapInArrow(connect, result.toNullable())
     return settle(rooted.where((F.col(ROW_KEY) != F.col("root")) | (F.col("blocks") > 1)))
 
 
@@ -125,7 +126,8 @@ def _sweep(tiles: np.ndarray, roles: np.ndarray, are_similar: Callable) -> np.nd
         step += 1
         is_open = np.zeros(len(tiles), bool)
         is_open[firsts[rows[roots[rows] != firsts[rows]]]] = True
-        rows = rows[is_open[firsts[rows]] & (step + 1 < sizes[rows]) & (roles[leaders] != _FOLLOWER)]
+        has_leaders = (step + 1 < sizes[rows]) & (roles[leaders] != _FOLLOWER)
+        rows = rows[is_open[firsts[rows]] & has_leaders]
     return roots
 
 

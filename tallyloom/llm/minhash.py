@@ -1,4 +1,4 @@
-"""Word shingles and their b-bit MinHash signatures (Li and König, "b-Bit Minwise Hashing", 2010)."""
+"""Word shingles and their signatures, after Li and König, "b-Bit Minwise Hashing", 2010."""
 
 import math
 from itertools import accumulate

@@ -1,9 +1,9 @@
 """Near-duplicate detection by b-bit MinHash.
 
-1. One pass gives each text a digest of its shingle set, a packed signature and band keys. Equal sets
-   are represented by one of their rows from here on.
-2. Sets that share a band key are candidates. Their signatures, of 64 bytes, tell which may reach the
-   threshold, and those are connected into *neighbourhoods*.
+1. One pass gives each text a digest of its shingle set, a packed signature and band keys. Equal
+   sets are represented by one of their rows from here on.
+2. Sets that share a band key are candidates. Their signatures, of 64 bytes, tell which may reach
+   the threshold, and those are connected into *neighbourhoods*.
 3. Only texts in a neighbourhood are shuffled. There the links are confirmed on the full sets.
 """
 
@@ -41,13 +41,13 @@ def near_duplicates(
     """Group texts whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are parted by ASCII white space, with A to Z in lower case. Returns a row for each row of
-    ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to), whether
-    it is the ``kept`` one, and ``row_key``. No link is false, and a true one is missed with a chance
-    of less than one in a million.
+    ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to),
+    whether it is the ``kept`` one, and ``row_key``. No link is false, and a true one is missed with
+    a chance of less than one in a million.
 
-    A text with too few words is one shingle. One that is null or has no words is linked with nothing.
-    A null id counts as the largest. Rows that agree in id and text get the same answer; if linked
-    texts share the smallest id, a hash picks the kept one. An empty table gives no rows.
+    A text with too few words is one shingle. One that is null or has no words is linked with
+    nothing. A null id counts as the largest. Rows that agree in id and text get the same answer; if
+    linked texts share the smallest id, a hash picks the kept one. An empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
@@ -88,7 +88,8 @@ def _estimated_links(sets: DataFrame, banding: minhash.Banding) -> DataFrame:
     members = settle(KeyFilter(shared, "group").candidates(buckets))
     members = members.withColumn("bytes", F.lit(minhash.MINIMA * minhash.BITS // 8))
     signatures = sets.select(ROW_KEY, F.col("signature").alias("payload"))
-    return link_groups(members, signatures, partial(_compare_signatures, least=banding.min_estimate))
+    estimate = partial(_compare_signatures, least=banding.min_estimate)
+    return link_groups(members, signatures, estimate)
 
 
 def _confirmed_links(

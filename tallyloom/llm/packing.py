@@ -1,8 +1,8 @@
 """Best-fit packing of documents into training sequences, keeping related documents apart.
 
 As in Ding et al., "Fewer Truncations Improve Language Modeling", 2024, only documents longer than a
-sequence are cut, and pieces are placed longest first. In addition no sequence gets two pieces of one
-duplicate cluster, from which a model would learn to copy, or two of one source.
+sequence are cut, and pieces are placed longest first. In addition no sequence gets two pieces of
+one duplicate cluster, from which a model would learn to copy, or two of one source.
 
 Best fit is sequential, so pieces are dealt by hash into pools of a few thousand that are packed
 independently. A source or cluster that fills much of the corpus is thereby spread over all pools.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import settle, text_or_empty
@@ -54,12 +54,13 @@ def pack(items: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PIE
     """Place rows of ``(doc_id, source, cluster, n_tokens)`` in bins of ``capacity`` tokens.
 
     Returns a row per piece: ``doc_id``, ``piece``, its ``token_start`` and ``n_tokens`` in the
-    document, ``bin_id``, ``bin_offset``, ``source`` and ``cluster``. Bin ids are unique but have gaps.
+    document, ``bin_id``, ``bin_offset``, ``source`` and ``cluster``. Bin ids are unique but have
+    gaps.
 
     A null source or cluster conflicts with nothing, so a column of nulls lifts that constraint. A
-    row whose ``n_tokens`` is null or 0 has no piece. Repeated rows and rows without an id are placed
-    like any other. Equal lengths go by a hash, and equally tight bins by age, so the result does not
-    depend on partitioning. An empty table gives no rows.
+    row whose ``n_tokens`` is null or 0 has no piece. Repeated rows and rows without an id are
+    placed like any other. Equal lengths go by a hash, and equally tight bins by age, so the result
+    does not depend on partitioning. An empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -124,19 +125,21 @@ def best_fit(
 def assemble_sequences(placements: DataFrame, encoded: DataFrame) -> DataFrame:
     """``(bin_id, doc_ids, lengths, ids)``: the packed sequences themselves, without padding.
 
-    ``encoded`` is :meth:`TokenFiles.documents` of the same documents, whose ids must be unique here.
+    ``encoded`` is :meth:`TokenFiles.documents` of the same documents, whose ids must be unique
+    here.
     """
     place = F.struct("bin_id", "bin_offset", "token_start", "n_tokens")
     by_document = placements.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
 
-    def with_ids(place):
+    def with_ids(place: Column) -> Column:
         ids = F.substring("ids", 4 * place.token_start + 1, 4 * place.n_tokens)
         return place.withField("ids", ids)
 
     cut = encoded.select("doc_id", "ids").join(by_document, "doc_id")
     pieces = cut.select("doc_id", F.inline(F.transform("places", with_ids)))
     in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "n_tokens", "ids")))
-    return pieces.groupBy("bin_id").agg(in_order.alias("pieces")).select(
+    sequences = pieces.groupBy("bin_id").agg(in_order.alias("pieces"))
+    return sequences.select(
         "bin_id",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.n_tokens").alias("lengths"),
@@ -149,5 +152,5 @@ def _bits(labels: pa.ChunkedArray) -> list[int]:
     codes = labels.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
     can_conflict = np.bincount(codes) > 1
     can_conflict[0] = False
-    bits = [int(can) << place for can, place in zip(can_conflict, can_conflict.cumsum().tolist(), strict=True)]
-    return [bits[code] for code in codes.tolist()]
+    bits = {code: 1 << place for place, code in enumerate(np.flatnonzero(can_conflict).tolist())}
+    return [bits.get(code, 0) for code in codes.tolist()]

@@ -1,7 +1,8 @@
 """Suffix-array deduplication: remove every long byte string that occurs twice in the corpus.
 
-A *window* is a string of ``min_length`` bytes. Shuffling one record per window would move the corpus
-hundreds of times, so the suffix array is built in buckets, and only where a repeat is possible:
+A *window* is a string of ``min_length`` bytes. Shuffling one record per window would move the
+corpus hundreds of times, so the suffix array is built in buckets, and only where a repeat is
+possible:
 
 1. Each window picks a *core*, about half of it, by its content alone: a fixed stretch beside its
    minimizer. Equal windows have equal cores, and a *run* of dozens of neighbours shares one.
@@ -13,7 +14,7 @@ hundreds of times, so the suffix array is built in buckets, and only where a rep
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -66,13 +67,14 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH) -> Data
 
     slices_with_window = F.count("*").over(Window.partitionBy("digest"))
     across_slices = found.dropna(subset="digest").withColumn("slices", slices_with_window)
-    columns = [ROW_KEY, F.struct("start", "end").alias("span")]
-    repeats = (
-        runs.where(F.col("core").isNull()).select(columns)
-        .union(found.where(F.col("digest").isNull()).select(columns))
-        .union(across_slices.where(F.col("slices") > 1).select(columns))
+    parts = (
+        runs.where(F.col("core").isNull()),
+        found.where(F.col("digest").isNull()),
+        across_slices.where(F.col("slices") > 1),
     )
-    by_text = settle(repeats.groupBy(ROW_KEY).agg(F.collect_set("span").alias("spans")))
+    repeats = reduce(DataFrame.union, [part.select(ROW_KEY, "start", "end") for part in parts])
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    by_text = settle(repeats.groupBy(ROW_KEY).agg(spans))
     result = f"doc_id long, n_bytes long, spans {SPANS_TYPE}, kept binary"
     return attach(texts, by_text).mapInArrow(_cut_out, result)
 
@@ -114,8 +116,8 @@ def _list_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         goes_on[shared] = is_first_copy
 
         is_shared = pa.array(~is_first_of_core, mask=core_uses == 1)
-        runs = _span_batch(chunk, spans, lead=leads.astype(np.int16), core=cores, is_shared=is_shared)
-        yield runs.filter(goes_on)
+        more = {"lead": leads.astype(np.int16), "core": cores, "is_shared": is_shared}
+        yield _span_batch(chunk, spans, **more).filter(goes_on)
         copied = Spans(*(field[shared[copies > 1]] for field in spans)).merged()
         count = len(copied.rows)
         no_core = {"lead": pa.nulls(count, pa.int16()), "core": pa.nulls(count, pa.int64())}
@@ -135,7 +137,8 @@ def _cut_into_runs(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     second_halves = minimizers - half + 1
     in_reach = (second_halves > changes) & (second_halves < np.append(changes[1:], len(texts.data)))
     past_last_window = np.maximum(texts.offsets[1:] - length + 1, texts.offsets[:-1])
-    cuts = np.sort(np.concatenate([changes, second_halves[in_reach], texts.offsets, past_last_window]))
+    reasons = [changes, second_halves[in_reach], texts.offsets, past_last_window]
+    cuts = np.sort(np.concatenate(reasons))
     starts, stops = cuts[:-1][np.diff(cuts) > 0], cuts[1:][np.diff(cuts) > 0]
     fits = starts < past_last_window[owner_of(texts.offsets, starts)]
     starts, stops = starts[fits], stops[fits]
@@ -210,7 +213,8 @@ def _find_repeats(slices: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         open_ended = np.flatnonzero(at_border[run])
         open_ended = open_ended[np.unique(ranks[open_ended], return_index=True)[1]]
         data = memoryview(texts.data)
-        digests = [xxhash.xxh3_128_digest(data[i : i + length]) for i in suffixes[open_ended].tolist()]
+        places = suffixes[open_ended].tolist()
+        digests = [xxhash.xxh3_128_digest(data[place : place + length]) for place in places]
         witnesses = Spans(*(field[open_ended] for field in windows))
         yield _span_batch(runs, witnesses, digest=pa.array(digests, pa.binary()))
 

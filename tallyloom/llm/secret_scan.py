@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.evaluation import with_columns_once
+from tallyloom.functions.evaluation import let, with_columns_once
 from tallyloom.llm.corpus import text_or_empty
 
 
@@ -40,7 +40,8 @@ class CharacterClass(NamedTuple):
 SHAPES = (
     Shape(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         clues=(":", "="),
         group=2,
         min_chars=12,
@@ -83,9 +84,9 @@ def scan_secrets(
 ) -> DataFrame:
     """``doc_id`` and the ``spans`` of secrets in each whole ``text``.
 
-    A span is a struct of ``kind``, ``start`` and ``end``, counted in code points from 0 with the end
-    left out. Spans are sorted by start, then in the order of ``shapes`` with ``entropy`` last, and
-    those of different kinds may overlap. The allow-list suppresses only ``entropy`` spans.
+    A span is a struct of ``kind``, ``start`` and ``end``, counted in code points from 0 with the
+    end left out. Spans are sorted by start, then in the order of ``shapes`` with ``entropy`` last,
+    and those of different kinds may overlap. The allow-list suppresses only ``entropy`` spans.
 
     Each row gives one row, repeated or not. A null or empty text has no spans, a null ``doc_id`` is
     passed on, and an empty table gives no rows. Texts and candidates may be of any length.
@@ -107,8 +108,8 @@ def scan_secrets(
 def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
     """The highest entropy, in bits per character, of any window of a base64-like string.
 
-    With counts ``c`` the entropy is ``log2(window) - sum(c * log2(c)) / window``. A step of the window
-    changes two counts, so only their terms of the sum are updated. Null if no window fits.
+    With counts ``c`` the entropy is ``log2(window) - sum(c * log2(c)) / window``. A step of the
+    window changes two counts, so only their terms of the sum are updated. Null if no window fits.
     """
     terms = F.lit([count * math.log2(max(count, 1)) for count in range(window + 1)])
 
@@ -125,8 +126,8 @@ def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
     def slide(symbols: Column) -> Column:
         def step(state: Column, at: Column) -> Column:
             left = F.when(at >= window, recount(state, symbols[at - window], -1)).otherwise(state)
-            entered = _let(left, lambda state: recount(state, symbols[at], 1))
-            return _let(entered, lambda state: state.withField("least", lowest(state, at)))
+            entered = let(left, lambda state: recount(state, symbols[at], 1))
+            return let(entered, lambda state: state.withField("least", lowest(state, at)))
 
         def lowest(state: Column, at: Column) -> Column:
             return F.least(state.least, F.when(at >= window - 1, state.total))
@@ -137,7 +138,7 @@ def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
 
     characters = F.regexp_extract_all(candidate, F.lit("."), 0)
     symbols = F.transform(characters, lambda character: F.instr(F.lit(_ALPHABET), character))
-    return math.log2(window) - _let(symbols, slide) / window
+    return math.log2(window) - let(symbols, slide) / window
 
 
 def _shape_matches(text: Column, shape: Shape) -> Column:
@@ -181,8 +182,8 @@ def _matches(text: Column, pattern: str, is_wanted: Callable[[Column], Column])
         return F.when(F.exists(found, lambda m: m.wanted), wanted).otherwise(F.array())
 
     values = F.regexp_extract_all(text, F.lit(pattern), 0)
-    judged = F.transform(values, lambda value: _struct(chars=F.length(value), wanted=is_wanted(value)))
-    return _let(judged, locate)
+    judged = F.transform(values, lambda m: _struct(chars=F.length(m), wanted=is_wanted(m)))
+    return let(judged, locate)
 
 
 def _running_totals(numbers: Column) -> Column:
@@ -190,18 +191,13 @@ def _running_totals(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - reach), own))
 
     def double_up(numbers: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int"))
         return F.aggregate(powers, numbers, add_earlier)
 
-    return _let(numbers, double_up)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body mentions it."""
-    return F.transform(F.array(value), body)[0]
+    return let(numbers, double_up)
 
 
 def _struct(**fields: Column) -> Column:

@@ -1,8 +1,8 @@
 """Shards of near-equal size, by way of a fixed number of virtual slots.
 
 A record's slot is a hash of its text and never changes, so copies stay together. Only the small map
-from slots to shards depends on the data. To rebalance, or to change the number of shards, the map is
-edited and stored as a new version, and only the records of the edited slots have to move.
+from slots to shards depends on the data. To rebalance, or to change the number of shards, the map
+is edited and stored as a new version, and only the records of the edited slots have to move.
 
 A slot that outweighs a whole shard, as a text with very many copies makes it, is marked as
 *scattered*: its records are hashed again, by their ids.
@@ -35,7 +35,8 @@ class SlotMap(NamedTuple):
 
     def virtual_slot(self, text_hash: Column) -> Column:
         n_slots = F.lit(len(self.shard_of_slot))
-        home, elsewhere = F.pmod(text_hash, n_slots), F.pmod(F.xxhash64("doc_id", text_hash), n_slots)
+        home = F.pmod(text_hash, n_slots)
+        elsewhere = F.pmod(F.xxhash64("doc_id", text_hash), n_slots)
         is_scattered = F.array_contains(_numbers(self.scattered), home.cast("int"))
         return F.when(is_scattered, elsewhere).otherwise(home).cast("int")
 
@@ -87,12 +88,13 @@ def assign_shards(
     """Balance the documents over shards by bytes, starting from the store's latest map.
 
     The map is stored as a new version if it had to change; ``n_slots`` applies only to the first.
-    Returns a row for each row of ``docs``: ``doc_id``, ``size`` (UTF-8 bytes plus one), ``text_crc32``,
-    ``virtual_slot``, ``shard``, its ``position`` in the shard from 0, and ``map_version``.
+    Returns a row for each row of ``docs``: ``doc_id``, ``size`` (UTF-8 bytes plus one),
+    ``text_crc32``, ``virtual_slot``, ``shard``, its ``position`` in the shard from 0, and
+    ``map_version``.
 
-    A null text is empty. Repeated rows and rows without an id get positions of their own. A document
-    is never cut, so one that exceeds a fair share makes its shard larger. An empty table gives no
-    rows and a map with the slots dealt out in turn.
+    A null text is empty. Repeated rows and rows without an id get positions of their own. A
+    document is never cut, so one that exceeds a fair share makes its shard larger. An empty table
+    gives no rows and a map with the slots dealt out in turn.
     """
     text = text_or_empty()
     records = settle(
@@ -167,7 +169,8 @@ def _balanced(records: DataFrame, slot_map: SlotMap, n_shards: int) -> SlotMap:
 
 def _bytes_per_slot(records: DataFrame, slot_map: SlotMap) -> np.ndarray:
     slot_bytes = np.zeros(len(slot_map.shard_of_slot))
-    for slot, size in records.groupBy(slot_map.virtual_slot(F.col("text_hash"))).sum("size").collect():
+    totals = records.groupBy(slot_map.virtual_slot(F.col("text_hash"))).sum("size")
+    for slot, size in totals.collect():
         slot_bytes[slot] = size
     return slot_bytes
 

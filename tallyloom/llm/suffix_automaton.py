@@ -1,8 +1,8 @@
 """A generalised suffix automaton over the words of many test items (Blumer et al., 1987).
 
-It accepts every run of words of every item, in at most two states per word. Streaming a text through
-it gives, at each word, the length of the longest such run that ends there. It is stored as flat
-arrays, which are cheap to broadcast and let many stretches of text advance in step.
+It accepts every run of words of every item, in at most two states per word. Streaming a text
+through it gives, at each word, the length of the longest such run that ends there. It is stored as
+flat arrays, which are cheap to broadcast and let many stretches of text advance in step.
 """
 
 from typing import NamedTuple
@@ -52,7 +52,8 @@ class Automaton(NamedTuple):
         words = Words.of(texts, AT_PUNCTUATION)
         coded, sizes = words.to_arrow().dictionary_encode(), np.diff(words.offsets)
         builder = _Builder()
-        finals = [builder.add(item.tolist()) for item in np.split(coded.indices.to_numpy(), words.offsets[1:-1])]
+        spelled = np.split(coded.indices.to_numpy(), words.offsets[1:-1])
+        finals = [builder.add(item.tolist()) for item in spelled]
 
         links, lengths = np.array(builder.links), np.array(builder.lengths)
         is_short_item = np.isin(np.arange(len(links)), finals) & (lengths < window)
@@ -84,7 +85,8 @@ class Automaton(NamedTuple):
             states = self.short_item[states]
             ends, matched, states = (column[states != _ROOT] for column in (ends, matched, states))
             is_whole = matched >= self.lengths[states]
-            found.append(((ends - self.lengths[states])[is_whole], ends[is_whole], states[is_whole]))
+            starts = ends - self.lengths[states]
+            found.append((starts[is_whole], ends[is_whole], states[is_whole]))
             states = self.links[states]
         return Matches(*map(np.concatenate, zip(*found, strict=True)))
 
@@ -152,7 +154,8 @@ class _Builder:
         """Add an item and return the state in which the whole of it ends."""
         state = _ROOT
         for word in item:
-            state = self._exact_target(state, word) if word in self.moves[state] else self._grow(state, word)
+            step = self._exact_target if word in self.moves[state] else self._grow
+            state = step(state, word)
         return state
 
     def sorted_edges(self, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +194,7 @@ class _Builder:
 
 
 def _nearest(links: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
-    """For each state, the first wanted one on its chain of links, itself included; else the root."""
+    """For each state, the first wanted one among itself and its chain of links; else the root."""
     nearest = np.where(is_wanted, np.arange(len(links)), links)
     while (nearest[nearest] != nearest).any():
         nearest = nearest[nearest]

@@ -15,11 +15,9 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +29,7 @@ from tallyloom.llm.tokenization import Encoder, share_tokenizer
 from tallyloom.operators.ordered import OrderedGroups, running_sum
 from tallyloom.settings import shuffle_partitions
 from tallyloom.sources import filesystem
+from tallyloom.sources.folder_files import open_folder
 
 END_ID = 0
 
@@ -66,7 +65,8 @@ class TokenFiles:
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         order = ["doc_id", F.xxhash64("text")]
         ranges = texts.repartitionByRange(shuffle_partitions(spark), *order)
-        write = partial(_write_file, folder=files.path, tokenizer=tokenizer, end_id=end_id, bits=bits)
+        encoding = {"tokenizer": tokenizer, "end_id": end_id, "bits": bits}
+        write = partial(_write_file, folder=files.path, **encoding)
         blocks = settle(ranges.sortWithinPartitions(*order).mapInArrow(write, _BLOCKS))
 
         stream = OrderedGroups(blocks, [], ["part", "byte_offset"])
@@ -81,20 +81,20 @@ class TokenFiles:
     def documents(self) -> DataFrame:
         """``(doc_id, start, n_tokens, ids)`` of all documents, read back from the files.
 
-        ``ids`` holds little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``. A block
-        that does not match its checksum fails the read.
+        ``ids`` holds little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer``. A
+        block that does not match its checksum fails the read.
         """
         blocks = self.index().repartitionByRange(shuffle_partitions(self._spark), "start")
         read = partial(_read_documents, folder=self.path)
         return blocks.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
     def ids(self, start: int, count: int) -> np.ndarray:
-        """Up to ``count`` ids from any place of the stream, reading only the bytes that hold them."""
+        """Up to ``count`` ids from any place of the stream. Only their own bytes are read."""
         end = start + count
         overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_ids") > start)
         parts = [np.zeros(0, "<u4")]
-        blocks = self.index().where(overlaps).select("start", "n_ids", "file", "byte_offset", "bits")
-        for block in sorted(blocks.collect()):
+        blocks = self.index().select("start", "n_ids", "file", "byte_offset", "bits")
+        for block in sorted(blocks.where(overlaps).collect()):
             groups, skipped = divmod(max(start - block.start, 0), bit_packing.GROUP)
             wanted = min(end - block.start, block.n_ids) - groups * bit_packing.GROUP
             size = bit_packing.packed_size(wanted, block.bits)
@@ -111,7 +111,7 @@ def _write_file(
         return
     task, encoder = TaskContext.get(), Encoder(tokenizer.value)
     name = f"ids-{task.partitionId():06d}-{task.taskAttemptId()}.bin"
-    store, root = _open_folder(folder)
+    store, root = open_folder(folder)
     with store.open_output_stream(f"{root}/{name}", compression=None) as file:
         for chunk in chain([first], chunks):
             ids, offsets = encoder.encode(chunk["text"])
@@ -132,7 +132,8 @@ def _write_file(
 
 
 def _read_documents(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    for block in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
+    rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for (block,) in map(pa.RecordBatch.to_pylist, rows):
         size = bit_packing.packed_size(block["n_ids"], block["bits"])
         packed = _read(folder, block["file"], block["byte_offset"], size)
         if zlib.crc32(packed) != block["crc32"]:
@@ -150,10 +151,6 @@ def _read_documents(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[
 
 
 def _read(folder: str, name: str, offset: int, size: int) -> bytes:
-    store, root = _open_folder(folder)
+    store, root = open_folder(folder)
     with store.open_input_file(f"{root}/{name}") as file:
         return file.read_at(size, offset)
-
-
-def _open_folder(url: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(url.replace("s3a://", "s3://", 1), safe="/:@"))

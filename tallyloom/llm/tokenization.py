@@ -1,8 +1,9 @@
 """Encoding texts with a ready-made tokenizer of the ``tokenizers`` library.
 
-Most words of a corpus occur again and again. With a byte-level BPE tokenizer the texts are therefore
-cut at places that no token can span, and each distinct piece is encoded once per task. The ids are
-the same as those of the whole text, at a fraction of the cost. Other tokenizers get whole texts.
+Most words of a corpus occur again and again. With a byte-level BPE tokenizer the texts are
+therefore cut at places that no token can span, and each distinct piece is encoded once per task.
+The ids are the same as those of the whole text, at a fraction of the cost. Other tokenizers get
+whole texts.
 """
 
 import os
@@ -24,10 +25,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_BYTES = 32 * 1024 * 1024
 _PIECES_PER_CALL = 512
+_LETTER, _OTHER_ASCII, _VISIBLE = 1, 2, 4
 
 
 def _byte_class(byte: int) -> int:
-    """What the first byte of a character tells about it, as a sum of the flags below."""
+    """What the first byte of a character tells about it, as a sum of the flags above."""
     if bytes([byte]).isalpha():
         return _LETTER | _VISIBLE
     if byte < 0x80:
@@ -36,7 +38,6 @@ def _byte_class(byte: int) -> int:
     return _VISIBLE if 0xC3 <= byte <= 0xE0 or byte >= 0xE4 else 0
 
 
-_LETTER, _OTHER_ASCII, _VISIBLE = 1, 2, 4
 _BYTE_CLASSES = bytes(map(_byte_class, range(256)))
 
 
@@ -125,8 +126,8 @@ class Encoder:
         # Byte-level tokens spell their text, so their lengths tell where each piece's ids end.
         piece_offsets = Texts.of(pa.array(new, pa.string())).offsets
         id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), piece_offsets)
-        encoded = Texts(ids.view(np.uint8), 4 * id_offsets).to_arrow().to_numpy(zero_copy_only=False)
-        found[is_new] = encoded
+        encoded = Texts(ids.view(np.uint8), 4 * id_offsets).to_arrow().to_pylist()
+        found[is_new] = np.array(encoded, object)
         self._known.update(zip(new, encoded, strict=True))
         self._known_bytes += piece_offsets[-1] + ids.nbytes
         return pa.array(found, pa.binary())

@@ -51,11 +51,11 @@ def filter_urls(
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for the ``url`` of each row, repeated or not.
 
-    The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case
-    and any port or user left in. The path follows up to ``?`` or ``#``. Both are empty for a URL that
-    is null or has no ``://``. The rule with the longest host wins, then that with the longest path,
-    then a block. Without a fitting rule, ``rule`` is null and the verdict is ``default``. A null
-    ``page_id`` is passed on, and an empty table gives no rows.
+    The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower
+    case and any port or user left in. The path follows up to ``?`` or ``#``. Both are empty for a
+    URL that is null or has no ``://``. The rule with the longest host wins, then that with the
+    longest path, then a block. Without a fitting rule, ``rule`` is null and the verdict is
+    ``default``. A null ``page_id`` is passed on, and an empty table gives no rows.
 
     A trie holds at most ``max_trie_chars`` of rules. A longer list, which may come from
     ``DataFrame.toLocalIterator``, is applied in several passes with the same result.

@@ -47,7 +47,9 @@ class Words(NamedTuple):
         further = (lengths[long] - 1) // 8
         owner, step = ragged(further)
         word, skipped = long[owner], 8 * (step + 1)
-        parts = loads[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        parts = loads[self.starts[word] + skipped] & _LOW_BYTES[
+            np.minimum(lengths[word] - skipped, 8)
+        ]
         parts = mixed(parts + mixed(skipped.view(np.uint64)))
         hashes[long] += np.add.reduceat(parts, offsets_of(further)[:-1])
         return mixed(hashes)

@@ -4,7 +4,8 @@ from tallyloom.llm.corpus import KEY_FILTER_BITS
 from tallyloom.llm.linking import BLOCK_MEMBERS
 from tallyloom.settings import overridden
 
-# Cuts small inputs into as many batches, slices and blocks as a large one, and fills the key filters.
+# Cuts small inputs into as many batches, slices and blocks as a large one, and fills the key
+# filters.
 FINELY_CUT = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
     "spark.sql.autoBroadcastJoinThreshold": -1,

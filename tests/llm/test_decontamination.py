@@ -10,7 +10,14 @@ from tallyloom.llm.decontamination import MAX_AUTOMATON_CHARS, decontaminate, fi
 from tallyloom.llm.jobs import read_corpus_table
 from tallyloom.llm.suffix_automaton import Automaton
 from tallyloom.llm.words import AT_PUNCTUATION, Words
-from tests.llm.support import bag, documents, plan_nodes, prose, with_clashing_columns, with_odd_rows
+from tests.llm.support import (
+    bag,
+    documents,
+    plan_nodes,
+    prose,
+    with_clashing_columns,
+    with_odd_rows,
+)
 
 
 def words_of(text):
@@ -52,10 +59,14 @@ def test_the_automaton_finds_every_window_with_its_items(items, texts, window, r
 @pytest.mark.parametrize("max_chars", [MAX_AUTOMATON_CHARS, 250])
 def test_equals_brute_force(spark, max_chars):
     long = prose(1, 30).split()
-    items = [(2, " ".join(long)), (10, " ".join(long[15:]) + " and more"), (3, "Who, me?"), (3, "é 7")]
+    items = [
+        (2, " ".join(long)), (10, " ".join(long[15:]) + " and more"), (3, "Who, me?"), (3, "é 7")
+    ]
     items += [(4, None), (5, "?!"), (None, "no id"), (2, " ".join(long))]
     texts = [f"a {'-'.join(long).upper()} z", " ".join(long[3:13]), " ".join(long[3:12])]
-    texts += [" ".join(long[:6]), " ".join(long[6:12]), "who me who_me", "É 7", "é 7, no id", "whom e"]
+    texts += [
+        " ".join(long[:6]), " ".join(long[6:12]), "who me who_me", "É 7", "é 7, no id", "whom e"
+    ]
     rows = with_odd_rows(texts)
 
     def expected(doc_id, text):
@@ -71,7 +82,13 @@ def test_equals_brute_force(spark, max_chars):
 
 def test_passages_are_cut_out_and_mostly_quoted_documents_go(spark):
     item, own, book = prose(1, 12), prose(2, 12), prose(3, 500_000)
-    rows = [(1, f"{own}: «a {item} b»"), (2, f"{item} end"), (3, own), (4, None), (None, f"{book} {item}")]
+    rows = [
+        (1, f"{own}: «a {item} b»"),
+        (2, f"{item} end"),
+        (3, own),
+        (4, None),
+        (None, f"{book} {item}"),
+    ]
     docs, items = documents(spark, [*rows, rows[0]]), benchmark(spark, [(1, item)])
     cleaned = decontaminate(docs, items)
     assert cleaned.dtypes == docs.dtypes

@@ -21,7 +21,9 @@ CROSS_CHECKS = {
 @pytest.fixture(scope="module")
 def odd_data(tmp_path_factory):
     folder, text = tmp_path_factory.mktemp("corpus"), prose(1, 80)
-    pq.write_table(pa.table({"page_id": range(len(URLS)), "url": list(URLS)}), folder / "pages.parquet")
+    pq.write_table(
+        pa.table({"page_id": range(len(URLS)), "url": list(URLS)}), folder / "pages.parquet"
+    )
     rows = list(enumerate([*ODD_TEXTS, *ODD_TEXTS, text, text.upper(), edited(text, 9)]))
     return write_corpus(folder, rows, [(9, text[:150]), (10, text[100:]), (11, "X"), (12, None)])
 

@@ -54,7 +54,9 @@ def test_labels_of_held_out_documents_are_never_learned(spark, tmp_path):
         for doc_id, text, lang in labelled_rows()
     ]
     predicted = document_languages(spark, write_corpus(tmp_path, rows))
-    assert set(bag(predicted, "doc_id", "lang_pred")) == {(i, lang) for i, _, lang in labelled_rows()}
+    assert set(bag(predicted, "doc_id", "lang_pred")) == {
+        (i, lang) for i, _, lang in labelled_rows()
+    }
 
 
 def test_odd_rows(spark, model):
@@ -75,9 +77,14 @@ def test_the_whole_of_a_very_long_text_counts(spark, model):
 
 
 def test_positions_are_labelled_and_a_medley_is_rejected(spark, model):
-    parts = [prose(7, 99, letters).encode()[:700].decode(errors="ignore") for letters in SYLLABLES.values()]
+    parts = [
+        prose(7, 99, letters).encode()[:700].decode(errors="ignore")
+        for letters in SYLLABLES.values()
+    ]
     docs = documents(spark, [(1, "".join(parts)), (2, None)])
-    labels = [span.lang for span in model.spans(docs).collect() for _ in range(span.start, span.end)]
+    labels = [
+        span.lang for span in model.spans(docs).collect() for _ in range(span.start, span.end)
+    ]
     truth = [lang for lang, part in zip(SYLLABLES, parts) for _ in part.encode()]
     assert mean(a == b for a, b in zip(labels, truth, strict=True)) > 0.9
     assert keep_identified(docs, model).isEmpty()
@@ -85,7 +92,9 @@ def test_positions_are_labelled_and_a_medley_is_rejected(spark, model):
 
 def test_copies_and_unusable_rows_do_not_change_the_model(spark, model):
     rows = labelled_rows()
-    rows = [*reversed(rows), *[rows[0]] * 200, (1, None, "dd"), (2, "123", "dd"), (3, "ka lo", None)]
+    rows = [
+        *reversed(rows), *[rows[0]] * 200, (1, None, "dd"), (2, "123", "dd"), (3, "ka lo", None)
+    ]
     again = LanguageModel.fit(documents(spark, rows), BRIEF)
     assert again.languages == model.languages
     assert all(map(np.array_equal, again.network, model.network))

@@ -38,7 +38,9 @@ def outcome(spark, rows, width):
 
 def test_equals_brute_force(spark, either_cut):
     chance, base, passage = random.Random(1), prose(1, 120), prose(2, 60)
-    texts = [edited(base, *chance.sample(range(120), chance.randint(1, 3)), mark=i) for i in range(50)]
+    texts = [
+        edited(base, *chance.sample(range(120), chance.randint(1, 3)), mark=i) for i in range(50)
+    ]
     texts += [f"{passage} {prose(i, i % 20)}" for i in range(100, 130)]
     drifting = prose(3, 200).split()
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 100, 8)]
@@ -90,9 +92,13 @@ def test_a_mass_of_near_copies_costs_one_comparison_each(spark):
 def test_one_whole_row_of_each_group_stays(spark):
     book = prose(1, 300_000)
     rows = [(3, book), (2, edited(book, 5)), (4, f"{book[:100_000]} {prose(2, 99_000)}")]
-    rows += [(5, "twice", None, "a"), (5, "twice", None, "a"), (6, None), (7, None), (None, "Twice")]
+    rows += [
+        (5, "twice", None, "a"), (5, "twice", None, "a"), (6, None), (7, None), (None, "Twice")
+    ]
     docs = documents(spark, rows)
-    assert bag(drop_near_duplicates(docs)) == bag(docs.where("doc_id in (2, 4, 5, 6, 7)").distinct())
+    assert bag(drop_near_duplicates(docs)) == bag(
+        docs.where("doc_id in (2, 4, 5, 6, 7)").distinct()
+    )
 
 
 def test_no_documents_give_no_rows(spark):

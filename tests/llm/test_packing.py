@@ -43,12 +43,15 @@ def test_each_piece_takes_the_tightest_compatible_bin(pieces):
 def test_the_search_goes_on_past_tighter_bins_with_a_conflict(spark):
     rows = [(1, "a", 1, 8), (2, "b", 2, 7), (3, "c", 3, 6), (4, "a", 2, 2)]
     bins = checked_bins(pack(spark.createDataFrame(rows, ITEMS), 10).collect(), 10)
-    assert sorted([piece.doc_id for piece in pieces] for pieces in bins.values()) == [[1], [2], [3, 4]]
+    together = [[piece.doc_id for piece in pieces] for pieces in bins.values()]
+    assert sorted(together) == [[1], [2], [3, 4]]
 
 
 def test_hot_groups_nulls_and_repeats_are_all_placed_whatever_the_partitioning(spark):
     rows = [(i, "hot" if i % 3 else f"s{i % 7}", i * (i % 2), 1 + i * 37 % 150) for i in range(600)]
-    rows += [(None, None, None, 5)] * 3 + [(700, "a", 1, 0), (701, "a", 1, None), (702, "a", 1, 128)]
+    rows += [(None, None, None, 5)] * 3 + [
+        (700, "a", 1, 0), (701, "a", 1, None), (702, "a", 1, 128)
+    ]
     items = with_clashing_columns(spark.createDataFrame(rows, ITEMS))
     placed = pack(items, 64, pool_pieces=100)
     bins = checked_bins(placed.collect(), 64)
@@ -74,7 +77,8 @@ def test_sequences_hold_the_ids_of_their_pieces(spark, tmp_path):
     docs = documents(spark, [(i, prose(i, i), "en", f"s{i % 9}") for i in range(40)])
     placed, encoded = pack_documents(docs, 50), TokenFiles.write(docs, tmp_path).documents()
     ids = {row.doc_id: bytes(row.ids) for row in encoded.collect()}
-    assert {row.bin_id: bytes(row.ids) for row in assemble_sequences(placed, encoded).collect()} == {
+    sequences = assemble_sequences(placed, encoded).collect()
+    assert {row.bin_id: bytes(row.ids) for row in sequences} == {
         number: b"".join(ids[p.doc_id][4 * p.token_start :][: 4 * p.n_tokens] for p in pieces)
         for number, pieces in checked_bins(placed.collect(), 50).items()
     }

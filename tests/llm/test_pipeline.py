@@ -40,7 +40,13 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    [("language_id", 12), ("exact_dedup", 13), ("near_dedup", 15), ("decontamination", 19), ("packing", 19)],
+    [
+        ("language_id", 12),
+        ("exact_dedup", 13),
+        ("near_dedup", 15),
+        ("decontamination", 19),
+        ("packing", 19),
+    ],
 )
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, tmp_path, name, rows_left):
     stage, data_dir = dict(corpus_pipeline.STAGES)[name], write_corpus(tmp_path, [], [(1, ITEM)])

@@ -32,7 +32,9 @@ def outcome(spark, rows, length):
 
 @settings(deadline=None, max_examples=150)
 @given(
-    st.lists(st.sampled_from([b"a", b"\xff", b"\0", b"ab" * 9, b"a" * 40]), min_size=1, max_size=40),
+    st.lists(
+        st.sampled_from([b"a", b"\xff", b"\0", b"ab" * 9, b"a" * 40]), min_size=1, max_size=40
+    ),
     st.integers(8, 70),
     st.sampled_from([0, 8, 24]),
     st.integers(1, 3),
@@ -49,7 +51,9 @@ def test_suffixes_are_ranked_as_by_a_plain_sort(parts, depth, shallow_depth, n_b
 @pytest.mark.parametrize("length", [17, 200])
 def test_equals_brute_force(spark, either_cut, length):
     base, passage, halves = prose(1, 300), prose(2, 70), prose(3, 50)
-    texts = [base, edited(base, 40, 200), "é" * 150, "ab" * 100, "z" * 201, f"{passage} | {passage}"]
+    texts = [
+        base, edited(base, 40, 200), "é" * 150, "ab" * 100, "z" * 201, f"{passage} | {passage}"
+    ]
     texts += [f"{prose(i, i % 9)} {passage} {prose(-i, i % 7, 'xyz')}" for i in range(10, 70)]
     texts += [halves[:150], halves[150:], halves]
     rows = with_odd_rows(texts)

@@ -23,8 +23,12 @@ from tests.llm.support import (
 )
 
 BASE64 = string.ascii_letters + string.digits + "+/"
-ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-SHAPES = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+ASSIGNMENT = (
+    r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+SHAPES = [
+    ("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
+]
 
 
 def by_regular_expressions(doc_id, text):
@@ -57,7 +61,21 @@ def test_spans_at_the_length_limits(spark):
 
 
 def test_the_job_equals_plain_regular_expressions(spark, tmp_path, sample_data):
-    parts = ["token", "PassWD", "api_key", "toKen", "=", ": ", '"', "AKIA", "Z7" * 4, "0af" * 3, " ", "😀", "\n"]
+    parts = [
+        "token",
+        "PassWD",
+        "api_key",
+        "toKen",
+        "=",
+        ": ",
+        '"',
+        "AKIA",
+        "Z7" * 4,
+        "0af" * 3,
+        " ",
+        "😀",
+        "\n",
+    ]
     chance = random.Random(1)
     rows = with_odd_rows(["".join(chance.choices(parts, k=80)) for _ in range(200)])
     for data_dir in (write_corpus(tmp_path, rows), sample_data):
@@ -71,12 +89,15 @@ def test_incremental_counts_give_the_entropy_of_the_best_window(spark):
 
     chance = random.Random(2)
     texts = ["".join(chance.choices(BASE64[:size], k=15 + size)) for size in range(1, 65)]
-    for text, peak in documents(spark, list(enumerate(texts))).select("text", peak_entropy(F.col("text"))).collect():
+    table = documents(spark, list(enumerate(texts)))
+    for text, peak in table.select("text", peak_entropy(F.col("text"))).collect():
         windows = [text[start : start + 20] for start in range(len(text) - 19)]
         assert peak == pytest.approx(max(map(entropy, windows), default=None), abs=1e-9)
 
 
-@pytest.mark.parametrize("alphabet", [BASE64, string.ascii_uppercase + "234567", "0123456789ABCDEF"])
+@pytest.mark.parametrize(
+    "alphabet", [BASE64, string.ascii_uppercase + "234567", "0123456789ABCDEF"]
+)
 def test_random_keys_of_each_class_are_found(spark, alphabet):
     chance = random.Random(3)
     texts = [f"é {''.join(chance.choices(alphabet, k=40))}." for _ in range(100)]
@@ -101,7 +122,9 @@ def test_very_long_texts_and_candidates(spark):
     book, words = prose(1, 200_000), "ab-" * 50_000
     found = spans_of(spark, [many, blob, f"{book} {'1' * 16}", words, "Ab1" * 20_000])
     assert found[0] == [("hex", start, start + 16) for start in range(0, len(many), 19)]
-    assert found[1:] == [[("entropy", 0, len(blob))], [("hex", len(book) + 1, len(book) + 17)], [], []]
+    assert found[1:] == [
+        [("entropy", 0, len(blob))], [("hex", len(book) + 1, len(book) + 17)], [], []
+    ]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -14,7 +14,9 @@ def shard_bytes(rows, position="position"):
     shards = defaultdict(list)
     for row in rows:
         shards[row.shard].append(row)
-    assert all(sorted(r[position] for r in held) == list(range(len(held))) for held in shards.values())
+    assert all(
+        sorted(r[position] for r in held) == list(range(len(held))) for held in shards.values()
+    )
     return [sum(row.size for row in shards[shard]) for shard in sorted(shards)]
 
 

@@ -54,7 +54,8 @@ def test_bits_are_packed_without_gaps_and_come_back(bits, numbers):
 
 
 def test_the_width_is_the_least_that_fits():
-    assert list(map(bit_packing.bits_for, (1, 2, 3, 32_000, 65_536, 65_537))) == [1, 1, 2, 15, 16, 17]
+    widths = {1: 1, 2: 1, 3: 2, 32_000: 15, 65_536: 16, 65_537: 17}
+    assert {size: bit_packing.bits_for(size) for size in widths} == widths
     with pytest.raises(ValueError):
         bit_packing.pack(np.array([8]), 3)
 

@@ -44,8 +44,12 @@ def test_equals_trying_every_rule(spark, max_trie_chars):
     urls = [place(4, 7) for _ in range(400)]
 
     def judged(host, path):
-        fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
-        best = max(fitting, key=lambda r: (len(r.host), len(r.path), r.verdict == BLOCK), default=None)
+        fitting = [
+            r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)
+        ]
+        best = max(
+            fitting, key=lambda r: (len(r.host), len(r.path), r.verdict == BLOCK), default=None
+        )
         return (best.host + best.path, best.verdict) if best else (None, BLOCK)
 
     table = pages(spark, [(i, f"https://{host}{path}") for i, (host, path) in enumerate(urls)])
