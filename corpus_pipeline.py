@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the
-last return the rows that stay, unchanged and with all their columns, so stages can be left out or run
-alone. Each takes nulls in any column, texts of any length and repeated rows, and gives no rows for
-an empty table.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but
+the last return the rows that stay, unchanged and with all their columns, so stages can be left out
+or run alone. Each takes nulls in any column, texts of any length and repeated rows, and gives no
+rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,8 @@ from tallyloom.parallelism import spread
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not mostly in one of the corpus's languages.
 
-    The languages are learned from the rows that have a ``lang``; if none has, no text is identified.
+    The languages are learned from the rows that have a ``lang``; if none has, no text is
+    identified.
     """
     return keep_identified(spread(docs), LanguageModel.fit(docs))
 
