@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyloom.sources import filesystem
 
+# A local property of the Spark context, which threads that run steps side by side inherit.
+_SCOPE = "tallyloom.scratchScope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -22,10 +27,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one. It lasts as long as the Spark application."""
+    """A new folder in the shared one. It lasts until its scope ends, or else the application."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return f"{scope}/{uuid.uuid4().hex}"
     return _new_folder(spark, shared_folder(spark))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the scratch folders that were made inside it."""
+    context, folder = spark.sparkContext, f"{shared_folder(spark)}/tallyloom-{uuid.uuid4().hex}"
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        filesystem.delete_folder(spark, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for results that are read more than once."""
     shared_folder(rows.sparkSession)

@@ -7,10 +7,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyloom.parallelism import concurrently
 from tallyloom.schemas import Layout
 from tallyloom.settings import BROADCAST_BYTES, overridden
-from tallyloom.sources import stored_table
-from tallyloom.sources.scratch import scratch_folder, shared_folder
+from tallyloom.sources import filesystem, stored_table
+from tallyloom.sources.scratch import (
+    materialize_as_table,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from tallyloom.sources.stored_table import StoredTable
 from tallyloom.sources.warehouse import Warehouse, read_table
 from tests.support import assert_same_rows, frame, rule, write_tables
@@ -111,6 +117,14 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path
             assert Path(scratch_folder(spark)).parent == tmp_path
 
 
+def test_a_scope_frees_the_scratch_space_of_its_own_steps_only(spark):
+    before = materialize_as_table(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: materialize_as_table(spark.range(1)))
+    tables = (before, inside, materialize_as_table(spark.range(1)))
+    assert [filesystem.exists(spark, t.inputFiles()[0]) for t in tables] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
