@@ -60,7 +60,9 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH) -> Data
     if not 16 <= min_length <= _BLOCK // 2:
         raise ValueError(f"min_length must be from 16 to {_BLOCK // 2}")
     texts = keyed_texts(docs)
-    runs = texts.drop("doc_id").mapInArrow(partial(_list_runs, length=min_length), _RUNS)
+    # A task that is run again must combine the same texts, in whatever order they reach it.
+    ordered = texts.drop("doc_id").sortWithinPartitions(ROW_KEY)
+    runs = ordered.mapInArrow(partial(_list_runs, length=min_length), _RUNS)
     runs = settle(_with_repeated_core(runs))
     unsorted = runs.where(F.col("core").isNotNull())
     found = settle(_sort_by_core(texts, unsorted, min_length))
