@@ -176,4 +176,4 @@ def _bytes_per_slot(records: DataFrame, slot_map: SlotMap) -> np.ndarray:
 
 
 def _numbers(values: Sequence[int]) -> Column:
-    return F.from_json(F.lit(str(list(values))), "array<int>")
+    return F.expr(f"array({', '.join(map(str, values))})").cast("array<int>")
