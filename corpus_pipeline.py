@@ -6,6 +6,8 @@ or run alone. Each takes nulls in any column, texts of any length and repeated r
 rows for an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm.corpus import settle
@@ -16,6 +18,7 @@ from tallyloom.llm.language_id import LanguageModel, keep_identified
 from tallyloom.llm.near_dedup import drop_near_duplicates
 from tallyloom.llm.packing import pack_documents
 from tallyloom.parallelism import spread
+from tallyloom.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new Parquet folder for the place of every piece")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.out)
