@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import fingerprint, fold_lookalikes
-from tallyloom.operators.joins import SALTS, SaltedGroups, look_up
+from tallyloom.operators.joins import SALTS, Lookup, SaltedGroups
 from tallyloom.operators.misreadings import single_edit_links
 from tallyloom.sources.scratch import materialize
 
@@ -73,8 +73,8 @@ def _mended(texts: DataFrame) -> DataFrame:
     usage = materialize(
         tokens.groupBy("left", "word", "is_last").agg(F.sum("purchases").alias("purchases"))
     )
-    completed = look_up(tokens, _completions(usage), ["left", "word", "is_last"], _TEXT, "left")
-    mended = look_up(completed, _corrections(usage), ["word"], _TEXT, "left")
+    completed = Lookup(_completions(usage), ["left", "word", "is_last"]).join(tokens, _TEXT, "left")
+    mended = Lookup(_corrections(usage), ["word"]).join(completed, _TEXT, "left")
     return mended.groupBy("text_id").agg(
         _in_order(F.coalesce("completed", "corrected", "word")).alias("words"),
         F.max("purchases").alias("purchases"),
@@ -88,7 +88,8 @@ def _completions(usage: DataFrame) -> DataFrame:
     # A word is cut only to the lengths that last words have after the same word.
     cuts = F.filter("lengths", lambda length: length <= F.length("word"))
     fullest = (
-        look_up(words, usage.where("is_last").groupBy("left").agg(lengths), ["left"], ["word"])
+        Lookup(usage.where("is_last").groupBy("left").agg(lengths), ["left"])
+        .join(words, ["word"])
         .withColumn("length", F.explode(cuts))
         .groupBy(F.xxhash64("left", F.left("word", "length")).alias("start"))
         .agg(_commonest_word().alias("completed"))
@@ -135,7 +136,8 @@ def _spans(texts: DataFrame, min_variety: float) -> DataFrame:
         )
     )
     marked = (
-        look_up(tokens, roles, ["word"], _TEXT, "left")
+        Lookup(roles, ["word"])
+        .join(tokens, _TEXT, "left")
         .groupBy("text_id")
         .agg(
             _in_order(F.col("word")).alias("words"),
@@ -163,7 +165,7 @@ def _shortened(spans: DataFrame) -> DataFrame:
         .agg(F.sum("purchases").alias("purchases"))
     )
     words = spans.where(F.size("span") > 1).select("text_id", F.explode("span").alias("word"))
-    names = look_up(words, alone, ["word"], _TEXT)
+    names = Lookup(alone, ["word"]).join(words, _TEXT)
     cores = names.groupBy("text_id").agg(_commonest_word().alias("core"))
     merchant = F.coalesce("core", F.array_join("span", " ")).alias("merchant")
     return spans.join(cores, "text_id", "left").select("text_id", merchant)

@@ -2,7 +2,7 @@
 
 This is the alternating large-star and small-star method (Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014). Between passes every task also collapses the links that it holds,
-which settles short chains at once.
+which settles short chains at once, and all of a graph that is no larger than one task's share.
 """
 
 from collections.abc import Iterator
@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import SaltedGroups
-from tallyloom.sources.scratch import materialize, materialize_as_table
-
-_CHUNK_BYTES = 128 * 1024 * 1024
+from tallyloom.settings import TASK_LINKS
+from tallyloom.sources.scratch import materialize, materialize_as_table, materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,8 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
+    edges, counts = materialize_counted(edges, links=F.count("*"))
+    if counts["links"] <= TASK_LINKS.of(links.sparkSession):
+        return materialize_as_table(_collapse_within_tasks(edges.coalesce(1)))
     while True:
-        edges = materialize_as_table(_collapse_within_tasks(edges.distinct()))
+        by_node = edges.distinct().hint("rebalance", "node")
+        edges = materialize_as_table(_collapse_within_tasks(by_node))
         if _is_forest_of_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))
@@ -59,6 +62,8 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def _collapse_within_tasks(edges: DataFrame) -> DataFrame:
+    limit = TASK_LINKS.of(edges.sparkSession)
+
     def stars(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         table = pa.Table.from_batches(chunk)
         names = pc.unique(pa.chunked_array(table["node"].chunks + table["root"].chunks)).sort()
@@ -76,11 +81,11 @@ def _collapse_within_tasks(edges: DataFrame) -> DataFrame:
         chunk, size = [], 0
         for batch in batches:
             chunk.append(batch)
-            size += batch.nbytes
-            if size >= _CHUNK_BYTES:
+            size += len(batch)
+            if size > limit:
                 yield from stars(chunk)
                 chunk, size = [], 0
         if chunk:
             yield from stars(chunk)
 
-    return edges.hint("rebalance", "node").mapInArrow(collapse, edges.schema.toNullable())
+    return edges.mapInArrow(collapse, edges.schema.toNullable())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.settings import BROADCAST_BYTES, shuffle_partitions
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, materialize_counted
 
 SALTS = "_salts"
 _SALT = "_salt"
@@ -57,20 +57,24 @@ def as_lookup(table: DataFrame) -> DataFrame:
     size it underestimates after an ``explode``.
     """
     table = materialize(table)
-    return table.hint("broadcast" if _fits_a_broadcast(table) else "merge")
+    size = table.agg(F.sum(row_bytes())).first()[0] or 0
+    return table.hint("broadcast" if size <= BROADCAST_BYTES.of(table.sparkSession) else "merge")
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: list[str], row_id: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows that have hot keys with a table: by broadcast if that is small, else with salts."""
-    table = materialize(table)
-    if _fits_a_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    by_key = SaltedGroups(rows, keys, row_id)
-    return by_key.join_back(by_key.agg().join(table.hint("merge"), keys).hint("merge"), how)
+class Lookup:
+    """A table, computed and measured once, for rows that may have hot keys to be joined with."""
 
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table, measured = materialize_counted(table, size=F.sum(row_bytes()))
+        self._keys, self._size = list(keys), measured["size"] or 0
 
-def _fits_a_broadcast(table: DataFrame) -> bool:
-    size = table.agg(F.sum(row_bytes())).first()[0] or 0
-    return size <= BROADCAST_BYTES.of(table.sparkSession)
+    def is_empty(self) -> bool:
+        return not self._size
+
+    def join(self, rows: DataFrame, row_id: Sequence[str], how: str = "inner") -> DataFrame:
+        """``rows.join(table)``: by broadcast if the table is small, else with salts."""
+        if self._size <= BROADCAST_BYTES.of(rows.sparkSession):
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        by_key = SaltedGroups(rows, self._keys, row_id)
+        salted = by_key.agg().join(self.table.hint("merge"), self._keys)
+        return by_key.join_back(salted.hint("merge"), how)

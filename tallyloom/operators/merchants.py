@@ -7,7 +7,7 @@ from tallyloom.functions.amounts import is_charge, total_spent
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import fingerprint, merchant
 from tallyloom.operators.components import connected_components
-from tallyloom.operators.joins import SaltedGroups, look_up
+from tallyloom.operators.joins import Lookup, SaltedGroups
 from tallyloom.operators.misreadings import single_edit_links
 from tallyloom.operators.ordered import OrderedGroups, running_sum
 from tallyloom.sources.scratch import materialize
@@ -69,7 +69,7 @@ def outlying_charges(ledger: DataFrame, factor: float = 5.0, min_charges: int =
     medians = placed.where((total >= min_charges) & (2 * below < total) & (2 * above <= total))
 
     usual = medians.select("merchant", F.col("value").alias("median"))
-    compared = look_up(charges, usual, ["merchant"], row_id=["txn_id"])
+    compared = Lookup(usual, ["merchant"]).join(charges, row_id=["txn_id"])
     outliers = compared.where(F.col("value") > factor * F.col("median"))
     ratio = (F.col("value") / F.col("median")).alias("ratio")
     return outliers.select("txn_id", "merchant", "value", "median", ratio)

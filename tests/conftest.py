@@ -14,6 +14,7 @@ LARGE_DATA_SETTINGS = {
     settings.BROADCAST_BYTES.key: 0,
     settings.BROADCAST_KEYS.key: 0,
     settings.WINDOW_ROWS.key: 0,
+    settings.TASK_LINKS.key: 0,
     settings.WHOLE_FILE_BYTES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
