@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import whole_groups
 from tallyloom.llm.corpus import ROW_KEY, settle
-from tallyloom.operators.joins import SaltedGroups
+from tallyloom.operators.joins import Lookup
 from tallyloom.settings import Limit, shuffle_partitions
 
 # Members of one group that a task compares with each other.
-BLOCK_MEMBERS = Limit("spark.tallyloom.maxBlockMembers", 1024)
+BLOCK_MEMBERS = Limit("spark.tallyloom.maxBlockMembers", 128)
 
 _BLOCK_BYTES = 16 * 1024 * 1024
 _PIVOTS = 4
@@ -41,38 +41,41 @@ def link_groups(members: DataFrame, payloads: DataFrame, comparison: Comparison)
     ``members`` has ``group``, ``row_key`` and the ``bytes`` of the member's payload. ``payloads``
     has ``row_key`` and the ``payload`` that is compared.
     """
-    by_group = SaltedGroups(members, ["group"], [ROW_KEY])
-    size, limit = F.count("*"), BLOCK_MEMBERS.of(members.sparkSession)
-    blocks = F.least(size, F.ceil(F.greatest(size / limit, F.sum("bytes") / _BLOCK_BYTES)))
-    draws = [F.xxhash64(ROW_KEY, F.lit(draw)) for draw in range(_PIVOTS)]
-    shapes = by_group.agg(
-        size.alias("size"), blocks.alias("blocks"), F.array(*map(F.min, draws)).alias("pivots")
+    size, limit = F.col("size"), BLOCK_MEMBERS.of(members.sparkSession)
+    lot = F.hash(ROW_KEY)
+    groups = members.groupBy("group").agg(
+        F.count("*").alias("size"), F.sum("bytes").alias("bytes"), F.min(lot).alias("least_lot")
     )
-    is_pivot = F.arrays_overlap("pivots", F.array(*draws))
+    blocks = F.least(size, F.ceil(F.greatest(size / limit, F.col("bytes") / _BLOCK_BYTES)))
+    shapes = Lookup(groups.where(size > 1).withColumn("blocks", blocks).drop("bytes"), ["group"])
+    # One pivot is certain. The others are drawn by hash, which keeps the aggregate narrow.
+    is_pivot = (lot == F.col("least_lot")) | (_home("size") < _PIVOTS - 1)
     own_blocks = F.when(is_pivot, _all("blocks")).otherwise(F.array(_home("blocks")))
-    placed = by_group.join_back(shapes.where(F.col("size") > 1)).withColumns(
+    placed = shapes.join(members, [ROW_KEY]).withColumns(
         {"role": F.when(is_pivot, _PIVOT).otherwise(_MEMBER), "tiles": own_blocks}
     )
-    within = _connect_tiles(placed, payloads, comparison)
+    links = _connect_tiles(placed, payloads, comparison)
 
-    links, cut = within, within.where(F.col("blocks") > 1)
-    if not cut.isEmpty():
-        links = links.union(_connect_tiles(_strays_against_blocks(cut), payloads, comparison))
+    cut = links.where(F.col("blocks") > 1)
+    with_strays = Lookup(_groups_with_strays(cut), ["group"])
+    if not with_strays.is_empty():
+        placed = _strays_against_blocks(with_strays.join(cut, [ROW_KEY]))
+        links = links.union(_connect_tiles(placed, payloads, comparison))
     return links.where(F.col(ROW_KEY) != F.col("root")).select(ROW_KEY, "root")
 
 
-def _strays_against_blocks(members: DataFrame) -> DataFrame:
-    """Tiles in which a block of strays leads a block of members. Two strays meet at least once."""
-    members = members.groupBy("group", ROW_KEY, "blocks").agg(F.min("root").alias("root"))
+def _groups_with_strays(members: DataFrame) -> DataFrame:
     parts = members.groupBy("group", "blocks", "root").count()
     stray_share = 1 - F.max("count") / F.sum("count")
     shapes = parts.groupBy("group").agg(
         F.max(F.struct("count", "root")).root.alias("main_root"),
         F.ceil(F.max("blocks") * stray_share).alias("stray_blocks"),
     )
-    by_group = SaltedGroups(members, ["group"], [ROW_KEY])
-    placed = by_group.join_back(by_group.agg().join(shapes.where("stray_blocks > 0"), "group"))
+    return shapes.where(F.col("stray_blocks") > 0)
+
 
+def _strays_against_blocks(placed: DataFrame) -> DataFrame:
+    """Tiles in which a block of strays leads a block of members. Two strays meet at least once."""
     is_stray, blocks = F.col("root") != F.col("main_root"), F.col("blocks")
     row, column = _home("stray_blocks"), _home("blocks")
     rows_followed = F.when(is_stray, F.sequence(F.lit(0), row)).otherwise(_all("stray_blocks"))
@@ -85,7 +88,9 @@ def _strays_against_blocks(members: DataFrame) -> DataFrame:
 def _connect_tiles(placed: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
     loaded = placed.select("group", ROW_KEY, "blocks", "role", "tiles").join(payloads, ROW_KEY)
     rows = loaded.withColumn("tile", F.explode("tiles")).drop("tiles")
-    rows = rows.withColumn("tile", F.xxhash64("group", "tile"))
+    # A pivot counts as a member of a cut group only in its own block.
+    blocks = F.when(F.col("tile") == _home("blocks"), F.col("blocks"))
+    rows = rows.withColumns({"tile": F.xxhash64("group", "tile"), "blocks": blocks})
     tiles = rows.repartition(shuffle_partitions(rows.sparkSession), "tile")
     result = rows.select("group", ROW_KEY, "blocks", F.col(ROW_KEY).alias("root")).schema
     connect = partial(_connect_batches, comparison=comparison)

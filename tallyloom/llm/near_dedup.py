@@ -22,7 +22,7 @@ from tallyloom.llm.arrays import Texts, chunk_bounds, text_chunks
 from tallyloom.llm.corpus import ROW_KEY, KeyFilter, doc_id_of, keyed_texts, settle, survivors
 from tallyloom.llm.linking import link_groups
 from tallyloom.operators.components import connected_components
-from tallyloom.operators.joins import SALTS, SaltedGroups
+from tallyloom.operators.joins import Lookup
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -54,19 +54,17 @@ def near_duplicates(
     banding, texts = minhash.Banding.for_threshold(threshold), keyed_texts(docs)
     sketch = partial(_sketch, width=shingle_words, banding=banding)
     sketches = settle(texts.mapInArrow(sketch, _SKETCHES))
-    by_set = SaltedGroups(sketches, ["digest"], [ROW_KEY])
-    alike = [F.any_value(name).alias(name) for name in ("signature", "bands")]
-    distinct = by_set.agg(F.min(ROW_KEY).alias(ROW_KEY), F.max("bytes").alias("bytes"), *alike)
-    sets = settle(distinct.dropna(subset="digest"))
+    sets = settle(_distinct_sets(sketches))
 
     neighbourhoods = connected_components(_estimated_links(sets, banding))
     confirm = partial(_compare_sets, width=shingle_words, threshold=Fraction(str(threshold)))
     components = connected_components(_confirmed_links(neighbourhoods, sets, texts, confirm))
 
-    linked = sets.join(components, F.col(ROW_KEY) == F.col("node"), "left")
-    roots = linked.select("digest", SALTS, F.coalesce("root", ROW_KEY).alias("root"))
     root = F.coalesce("root", ROW_KEY)
-    return by_set.join_back(roots, "left").select(
+    linked = Lookup(components.toDF(ROW_KEY, "root"), [ROW_KEY]).join(sets, [ROW_KEY], "left")
+    grouped = linked.where(F.col("root").isNotNull() | (F.col("rows") > 1))
+    roots = Lookup(grouped.select("digest", root.alias("root")), ["digest"])
+    return roots.join(sketches, [ROW_KEY], "left").select(
         "doc_id",
         "n_shingles",
         doc_id_of(root).alias("component_id"),
@@ -82,11 +80,19 @@ def drop_near_duplicates(
     return survivors(docs, near_duplicates(docs, shingle_words, threshold))
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    by_set = sketches.dropna(subset="digest").groupBy("digest")
+    return by_set.agg(
+        F.min(ROW_KEY).alias(ROW_KEY),
+        F.count("*").alias("rows"),
+        F.max("bytes").alias("bytes"),
+        *[F.any_value(name).alias(name) for name in ("signature", "bands")],
+    )
+
+
 def _estimated_links(sets: DataFrame, banding: minhash.Banding) -> DataFrame:
-    buckets = sets.select(ROW_KEY, F.explode("bands").alias("group"))
-    shared = buckets.groupBy("group").count().where(F.col("count") > 1)
-    members = settle(KeyFilter(shared, "group").candidates(buckets))
-    members = members.withColumn("bytes", F.lit(minhash.MINIMA * minhash.BITS // 8))
+    signature_bytes = F.lit(minhash.MINIMA * minhash.BITS // 8).alias("bytes")
+    members = sets.select(ROW_KEY, signature_bytes, F.explode("bands").alias("group"))
     signatures = sets.select(ROW_KEY, F.col("signature").alias("payload"))
     estimate = partial(_compare_signatures, least=banding.min_estimate)
     return link_groups(members, signatures, estimate)
@@ -96,8 +102,11 @@ def _confirmed_links(
     neighbourhoods: DataFrame, sets: DataFrame, texts: DataFrame, confirm: Callable
 ) -> DataFrame:
     member = F.explode(F.array("node", "root")).alias(ROW_KEY)
-    members = neighbourhoods.select(F.col("root").alias("group"), member).distinct()
-    members = settle(members.join(sets.select(ROW_KEY, "bytes"), ROW_KEY))
+    facts = neighbourhoods.select(F.col("root").alias("group"), member).unionByName(
+        sets.select(ROW_KEY, "bytes"), allowMissingColumns=True
+    )
+    known = [F.max(name).alias(name) for name in ("group", "bytes")]
+    members = settle(facts.groupBy(ROW_KEY).agg(*known).dropna())
     wanted = KeyFilter(members, ROW_KEY).candidates(texts).dropDuplicates([ROW_KEY])
     return link_groups(members, wanted.select(ROW_KEY, F.col("text").alias("payload")), confirm)
 
