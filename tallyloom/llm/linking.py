@@ -6,7 +6,8 @@ A group that is too large for one task is cut into blocks:
 1. Each block is connected on its own, together with a few *pivots* that all blocks of the group
    get. A mass of near copies, however large, joins a pivot here at linear cost.
 2. The *strays*, which did not join the group's largest part, are compared with all blocks, one
-   bounded tile at a time. So no link is lost, and the cost is members times strays.
+   bounded tile at a time. So no link is lost, and the cost is members times strays. Where the
+   strays are many, the caller first gets the chance to break their groups up.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,6 +28,7 @@ BLOCK_MEMBERS = Limit("spark.tallyloom.maxBlockMembers", 128)
 
 _BLOCK_BYTES = 16 * 1024 * 1024
 _PIVOTS = 4
+_FEW_STRAY_BLOCKS = 8
 
 # A leader is compared with the followers that come after it in its tile. Rows sort by these roles.
 _LEADER, _PIVOT, _MEMBER, _FOLLOWER = range(4)
@@ -35,11 +37,17 @@ _LEADER, _PIVOT, _MEMBER, _FOLLOWER = range(4)
 Comparison = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
+def link_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    comparison: Comparison,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``(row_key, root)`` links that connect just what the similar pairs within groups connect.
 
     ``members`` has ``group``, ``row_key`` and the ``bytes`` of the member's payload. ``payloads``
-    has ``row_key`` and the ``payload`` that is compared.
+    has ``row_key`` and the ``payload`` that is compared. ``regroup`` turns members into those of
+    smaller groups, in which every pair that matters still meets.
     """
     size, limit = F.col("size"), BLOCK_MEMBERS.of(members.sparkSession)
     lot = F.hash(ROW_KEY)
@@ -54,14 +62,23 @@ def link_groups(members: DataFrame, payloads: DataFrame, comparison: Comparison)
     placed = shapes.join(members, [ROW_KEY]).withColumns(
         {"role": F.when(is_pivot, _PIVOT).otherwise(_MEMBER), "tiles": own_blocks}
     )
-    links = _connect_tiles(placed, payloads, comparison)
+    rooted = _connect_tiles(placed, payloads, comparison)
 
-    cut = links.where(F.col("blocks") > 1)
+    cut = rooted.where(F.col("blocks") > 1)
     with_strays = Lookup(_groups_with_strays(cut), ["group"])
-    if not with_strays.is_empty():
-        placed = _strays_against_blocks(with_strays.join(cut, [ROW_KEY]))
-        links = links.union(_connect_tiles(placed, payloads, comparison))
-    return links.where(F.col(ROW_KEY) != F.col("root")).select(ROW_KEY, "root")
+    if with_strays.is_empty():
+        return _links(rooted)
+    unsettled = with_strays.join(cut, [ROW_KEY])
+    crowds = with_strays.table.where(F.col("stray_blocks") > _FEW_STRAY_BLOCKS)
+    if regroup and crowds.count():
+        smaller = regroup(unsettled.select("group", ROW_KEY))
+        return _links(rooted).union(link_groups(smaller, payloads, comparison))
+    across = _connect_tiles(_strays_against_blocks(unsettled), payloads, comparison)
+    return _links(rooted.union(across))
+
+
+def _links(rooted: DataFrame) -> DataFrame:
+    return rooted.where(F.col(ROW_KEY) != F.col("root")).select(ROW_KEY, "root")
 
 
 def _groups_with_strays(members: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@
 2. Sets that share a band key are candidates. Their signatures, of 64 bytes, tell which may reach
    the threshold, and those are connected into *neighbourhoods*.
 3. Only texts in a neighbourhood are shuffled. There the links are confirmed on the full sets.
+
+A passage that many texts share gathers a crowd of unlike sets under one key. Such a crowd is broken
+up by the sets' rare shingles, which loses no link.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import minhash
 from tallyloom.llm.arrays import Texts, chunk_bounds, text_chunks
 from tallyloom.llm.corpus import ROW_KEY, KeyFilter, doc_id_of, keyed_texts, settle, survivors
-from tallyloom.llm.linking import link_groups
+from tallyloom.llm.linking import BLOCK_MEMBERS, link_groups
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import Lookup
 
@@ -33,6 +36,7 @@ _SKETCHES = (
     "doc_id long, row_key binary, bytes long, n_shingles long, digest binary, signature binary, "
     "bands array<long>"
 )
+_SHINGLES = "row_key binary, bytes long, n_shingles long, shingle long"
 
 
 def near_duplicates(
@@ -56,9 +60,15 @@ def near_duplicates(
     sketches = settle(texts.mapInArrow(sketch, _SKETCHES))
     sets = settle(_distinct_sets(sketches))
 
-    neighbourhoods = connected_components(_estimated_links(sets, banding))
-    confirm = partial(_compare_sets, width=shingle_words, threshold=Fraction(str(threshold)))
-    components = connected_components(_confirmed_links(neighbourhoods, sets, texts, confirm))
+    similarity = {"width": shingle_words, "threshold": Fraction(str(threshold))}
+    regroup = partial(_by_rare_shingles, texts=texts, **similarity)
+    signatures = sets.select(ROW_KEY, F.col("signature").alias("payload"))
+    estimate = partial(_compare_signatures, least=banding.min_estimate)
+    estimated = link_groups(_band_buckets(sets), signatures, estimate, regroup)
+    members = settle(_neighbourhoods(estimated, sets))
+    payloads = _texts_of(members, texts).withColumnRenamed("text", "payload")
+    confirmed = link_groups(members, payloads, partial(_compare_sets, **similarity), regroup)
+    components = connected_components(confirmed)
 
     root = F.coalesce("root", ROW_KEY)
     linked = Lookup(components.toDF(ROW_KEY, "root"), [ROW_KEY]).join(sets, [ROW_KEY], "left")
@@ -90,25 +100,60 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _estimated_links(sets: DataFrame, banding: minhash.Banding) -> DataFrame:
+def _band_buckets(sets: DataFrame) -> DataFrame:
     signature_bytes = F.lit(minhash.MINIMA * minhash.BITS // 8).alias("bytes")
-    members = sets.select(ROW_KEY, signature_bytes, F.explode("bands").alias("group"))
-    signatures = sets.select(ROW_KEY, F.col("signature").alias("payload"))
-    estimate = partial(_compare_signatures, least=banding.min_estimate)
-    return link_groups(members, signatures, estimate)
+    return sets.select(ROW_KEY, signature_bytes, F.explode("bands").alias("group"))
 
 
-def _confirmed_links(
-    neighbourhoods: DataFrame, sets: DataFrame, texts: DataFrame, confirm: Callable
-) -> DataFrame:
+def _neighbourhoods(links: DataFrame, sets: DataFrame) -> DataFrame:
     member = F.explode(F.array("node", "root")).alias(ROW_KEY)
-    facts = neighbourhoods.select(F.col("root").alias("group"), member).unionByName(
-        sets.select(ROW_KEY, "bytes"), allowMissingColumns=True
-    )
+    members = connected_components(links).select(F.xxhash64("root").alias("group"), member)
+    facts = members.unionByName(sets.select(ROW_KEY, "bytes"), allowMissingColumns=True)
     known = [F.max(name).alias(name) for name in ("group", "bytes")]
-    members = settle(facts.groupBy(ROW_KEY).agg(*known).dropna())
-    wanted = KeyFilter(members, ROW_KEY).candidates(texts).dropDuplicates([ROW_KEY])
-    return link_groups(members, wanted.select(ROW_KEY, F.col("text").alias("payload")), confirm)
+    return facts.groupBy(ROW_KEY).agg(*known).dropna()
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each member, once, and perhaps some others."""
+    wanted = KeyFilter(members, ROW_KEY).candidates(texts.select(ROW_KEY, "text"))
+    return wanted.dropDuplicates([ROW_KEY])
+
+
+def _by_rare_shingles(
+    members: DataFrame, texts: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
+    """Smaller groups that still hold every similar pair of the given ones.
+
+    Two similar sets either share a rare shingle, whose few holders become a group, or else both
+    consist of common shingles up to the threshold. Only sets like that stay where they are.
+    """
+    own = _texts_of(members, texts).join(members, ROW_KEY, "left_semi")
+    held = settle(own.mapInArrow(partial(_list_shingles, width=width), _SHINGLES))
+    counts = held.groupBy("shingle").count().where(F.col("count") > 1)
+    shared = Lookup(counts, ["shingle"]).join(held, [ROW_KEY])
+    is_rare = F.col("count") <= BLOCK_MEMBERS.of(members.sparkSession)
+
+    holders = F.sort_array(F.collect_list(F.struct(ROW_KEY, "bytes"))).alias("holders")
+    circles = shared.where(is_rare).groupBy("shingle").agg(holders).select("holders").distinct()
+    common = shared.where(~is_rare).groupBy(ROW_KEY, "bytes", "n_shingles").count()
+    generic = common.where(F.col("count") >= F.floor(float(threshold) * F.col("n_shingles")))
+    staying = members.join(generic, ROW_KEY).select("group", ROW_KEY, "bytes")
+    return settle(staying.union(circles.select(F.xxhash64("holders"), F.inline("holders"))))
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        sets = minhash.shingle_sets(chunk["text"], width)
+        sizes = np.array([len(shingles) for shingles in sets])
+        rows = np.repeat(np.arange(len(sets)), sizes)
+        yield pa.record_batch(
+            {
+                ROW_KEY: chunk[ROW_KEY].take(rows),
+                "bytes": np.diff(Texts.of(chunk["text"]).offsets)[rows],
+                "n_shingles": sizes[rows],
+                "shingle": np.concatenate(sets).view(np.int64),
+            }
+        )
 
 
 def _sketch(

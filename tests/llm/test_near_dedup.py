@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import minhash
+from tallyloom.llm import minhash, near_dedup
 from tallyloom.llm.linking import BLOCK_MEMBERS, link_groups
 from tallyloom.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tallyloom.settings import overridden
@@ -89,6 +89,23 @@ def test_a_mass_of_near_copies_costs_one_comparison_each(spark):
     assert comparisons.value < 5_500
 
 
+def test_a_crowd_around_a_common_passage_is_broken_up_and_loses_no_link(spark, monkeypatch):
+    passage, regroup, groups = prose(0, 60), near_dedup._by_rare_shingles, Counter()
+    texts = [f"{passage} {prose(i, 30)}" for i in range(1, 400)]
+    texts += [edited(text, 70) for text in texts[:30]] + [f"{passage} {i}" for i in range(4)]
+
+    def recording(*args, **options):
+        members = regroup(*args, **options)
+        groups.update(bag(members, "group"))
+        return members
+
+    monkeypatch.setattr(near_dedup, "_by_rare_shingles", recording)
+    rows = list(enumerate(texts))
+    with overridden(spark, {BLOCK_MEMBERS.key: 5}):
+        assert outcome(spark, rows, 4) == Counter(brute_force(rows, 4))
+    assert groups and max(groups.values()) <= 5
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     book = prose(1, 300_000)
     rows = [(3, book), (2, edited(book, 5)), (4, f"{book[:100_000]} {prose(2, 99_000)}")]
