@@ -1,10 +1,9 @@
 """Linking names that differ by one misread letter, without comparing names pairwise."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.evaluation import let
-from tallyloom.operators.joins import as_lookup
 from tallyloom.parallelism import before_fan_out
 
 _BLOCK_CHARS = 64
@@ -20,13 +19,12 @@ def single_edit_links(names: DataFrame, name: str, label: str) -> DataFrame:
     templates = before_fan_out(names.select(name, label)).select(
         label, F.explode_outer(_templates(F.col(name))).alias("template")
     )
-    # Nearly all templates fit just one name. Counting short hashes spares sorting those.
-    templates = templates.withColumn("hash", F.xxhash64("template"))
-    shared = templates.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    templates = templates.join(as_lookup(shared), "hash", "left_semi")
-    # The alphabet bounds the number of names in a template.
-    smallest = F.min(label).over(Window.partitionBy("template"))
-    links = templates.select(label, smallest.alias("smallest"))
+    # The alphabet bounds the number of names in a template, and nearly all have just one.
+    by_template = templates.groupBy(F.xxhash64("template"), "template.head")
+    shared = by_template.agg(F.collect_list(label).alias("labels"))
+    links = shared.where(F.size("labels") > 1).select(
+        F.explode("labels").alias(label), F.array_min("labels").alias("smallest")
+    )
     return links.where(F.col(label) != F.col("smallest"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.ingest import Backlog
 from tallyloom.operators import merchants, rule_analysis, rule_suggestions
 from tallyloom.operators.classification import Classifier, classify_at_upload_time, is_pending
-from tallyloom.operators.joins import as_lookup
+from tallyloom.parallelism import concurrently
 from tallyloom.plans.inputs import read_batch, read_ledger, read_rules, replay_requests
 from tallyloom.schemas import LEDGER, PATCHABLE_FIELDS, ROW_ID, RULES, TRANSACTION_FIELDS
 from tallyloom.sources.warehouse import Warehouse
@@ -27,9 +27,12 @@ def reclassify_pending(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``rule_id`` is the rule that won in this run; the stored ``classified_by`` keeps earlier ones.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    review = Backlog(warehouse.table(LEDGER)).review(Classifier(warehouse.read(RULES)))
+    backlog, classifier = concurrently(
+        spark, lambda: Backlog(warehouse.table(LEDGER)), lambda: Classifier(warehouse.read(RULES))
+    )
+    review = backlog.review(classifier)
     entries = warehouse.read(LEDGER).select("txn_id", *PATCHABLE_FIELDS)
-    return entries.join(as_lookup(review.winners), "txn_id", "left")
+    return entries.join(review.winners, "txn_id", "left")
 
 
 def reclassify_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

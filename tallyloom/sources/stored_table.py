@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tallyloom.schemas import Layout
-from tallyloom.settings import BROADCAST_BYTES
+from tallyloom.settings import BROADCAST_BYTES, overridden
 from tallyloom.sources import filesystem
 
 PARTITION = "month"
@@ -23,6 +23,8 @@ PARTITION = "month"
 _FOLDER_NAME = re.compile(r"(\d+)\.(replace|append|upsert|merge)(-by-month)?(?:\.(.+))?")
 _UPSERTS_BEFORE_REWRITE = 256
 _APPENDS_BEFORE_MERGE = 64
+# Even a small batch makes a file for each of many months, which is too slow for one task.
+_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 class _Write(NamedTuple):
@@ -147,7 +149,8 @@ class StoredTable:
         if mode == "merge" or (partitions and mode == "append"):
             rows = rows.hint("rebalance", *partitions)
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.options(**marked).parquet(path, partitionBy=partitions)
+        with overridden(rows.sparkSession, _ALL_CORES if partitions else {}):
+            rows.write.options(**marked).parquet(path, partitionBy=partitions)
         self._own_folders.add(path)
         return path
 
