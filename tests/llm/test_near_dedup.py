@@ -51,6 +51,12 @@ def test_equals_brute_force(spark, either_cut):
     assert outcome(spark, rows, 4) == Counter(brute_force(rows, 4))
 
 
+def test_the_strategies_for_large_inputs_give_the_same(spark, as_if_large):
+    drifting = prose(3, 130).split()
+    rows = with_odd_rows([" ".join(drifting[start : start + 100]) for start in (8, 0, 16, 30)])
+    assert outcome(spark, rows, 4) == Counter(brute_force(rows, 4))
+
+
 def test_pairs_right_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     rows = []
     for pair in range(300):
