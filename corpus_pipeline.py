@@ -24,10 +24,11 @@ from tallyloom.session import build_session
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not mostly in one of the corpus's languages.
 
-    The languages are learned from the rows that have a ``lang``; if none has, no text is
-    identified.
+    The languages are learned from the rows that have a ``lang``. If there is nothing to learn from,
+    there is no ground for rejecting a row either, and all stay.
     """
-    return keep_identified(spread(docs), LanguageModel.fit(docs))
+    model = LanguageModel.fit(docs)
+    return keep_identified(spread(docs), model) if model.languages else docs
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
