@@ -38,6 +38,11 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path):
     assert set(bag(corpus_pipeline.run(spark, data_dir), "doc_id")) == set(bag(docs, "doc_id"))
 
 
+def test_a_corpus_without_labels_loses_nothing_to_language_id(spark):
+    docs = documents(spark, [(1, "some text"), (2, None)])
+    assert bag(corpus_pipeline.language_id(spark, docs, "")) == bag(docs)
+
+
 @pytest.mark.parametrize(
     ("name", "rows_left"),
     [
