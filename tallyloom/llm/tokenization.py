@@ -25,6 +25,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_BYTES = 32 * 1024 * 1024
 _PIECES_PER_CALL = 512
+# Latin or Cyrillic letters behind at most one space, which the splitter would leave in one piece.
+_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
 _LETTER, _OTHER_ASCII, _VISIBLE = 1, 2, 4
 
 
@@ -73,6 +75,8 @@ class Encoder:
         self._tokenizer = tokenizer
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._token_bytes = _bytes_per_token(tokenizer) if _is_plain_byte_level(tokenizer) else None
+        self._for_words = Tokenizer(tokenizer.model)
+        self._for_words.pre_tokenizer = pre_tokenizers.ByteLevel(False, use_regex=False)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -95,7 +99,8 @@ class Encoder:
         stands alone. Added tokens follow other rules, so a text that holds one is not cut.
         """
         data, offsets = Texts.of(texts)
-        classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8)
+        whole = data.tobytes()
+        classes = np.frombuffer(whole.translate(_BYTE_CLASSES), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         before_visible = ((classes[1:] & _VISIBLE) > 0) & ~is_cut[1:-1]
@@ -103,7 +108,6 @@ class Encoder:
         last_letter = ((classes[:-1] & _LETTER) > 0) & ((classes[1:] & _OTHER_ASCII) > 0)
         is_cut[1:-1] |= lone_break | last_letter
         is_cut[:-2] |= lone_break | ((data[:-1] == ord(" ")) & before_visible)
-        whole = data.tobytes()
         for token in (token for token in self._added if token.encode() in whole):
             for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                 is_cut[offsets[row] : offsets[row + 1]] = False
@@ -115,22 +119,27 @@ class Encoder:
         """The ids of distinct pieces, as 32-bit numbers in a binary column."""
         if len(self._known) > _REMEMBERED_PIECES or self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        pieces = pieces.to_numpy(zero_copy_only=False)
-        found = np.array(list(map(self._known.get, pieces)), object)
+        found = np.array(list(map(self._known.get, pieces.to_numpy(zero_copy_only=False))), object)
         is_new = ~found.astype(bool)
-        new = pieces[is_new].tolist()
-        calls = list(batched(new, _PIECES_PER_CALL))
+        is_word = pc.match_substring_regex(pieces, _WORD).to_numpy(zero_copy_only=False)
+        is_word &= not any(token.strip().isalpha() or token.isspace() for token in self._added)
+        for chosen, tokenizer in ((is_word, self._for_words), (~is_word, self._tokenizer)):
+            found[is_new & chosen] = self._learn(pieces.filter(is_new & chosen), tokenizer)
+        return pa.array(found, pa.binary())
+
+    def _learn(self, pieces: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
+        texts = pieces.to_numpy(zero_copy_only=False)
+        calls = list(batched(texts, _PIECES_PER_CALL))
         ids = _ids_of(
-            self._tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
+            tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
         )
         # Byte-level tokens spell their text, so their lengths tell where each piece's ids end.
-        piece_offsets = Texts.of(pa.array(new, pa.string())).offsets
-        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), piece_offsets)
-        encoded = Texts(ids.view(np.uint8), 4 * id_offsets).to_arrow().to_pylist()
-        found[is_new] = np.array(encoded, object)
-        self._known.update(zip(new, encoded, strict=True))
-        self._known_bytes += piece_offsets[-1] + ids.nbytes
-        return pa.array(found, pa.binary())
+        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), Texts.of(pieces).offsets)
+        encoded = Texts(ids.view(np.uint8), 4 * id_offsets).to_arrow()
+        self._known_bytes += pieces.nbytes + encoded.nbytes
+        encoded = encoded.to_numpy(zero_copy_only=False)
+        self._known.update(zip(texts, encoded, strict=True))
+        return encoded
 
 
 def _ids_of(encodings: list) -> np.ndarray:
