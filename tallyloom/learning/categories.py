@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.fields import is_uncategorised
 from tallyloom.functions.text import fingerprint, fold_lookalikes, words
-from tallyloom.operators.joins import SALTS, SaltedGroups, as_lookup
+from tallyloom.operators.joins import SALTS, Lookup, SaltedGroups
 from tallyloom.schemas import REVIEWED, STATUS
 from tallyloom.sources.scratch import materialize
 
@@ -55,17 +55,11 @@ class CategoryModel:
 
         prior = F.col("texts") / (total or 1)
         occurrences = self._memory.select("label", _features(F.col("text")))
-        self._weights = as_lookup(
-            occurrences.groupBy("feature", "label")
-            .count()
-            .join(labels, "label")
-            .select(
-                "feature",
-                "label",
-                prior.alias("prior"),
-                _units(1 + F.col("count") / (_SMOOTHING * prior)).alias("weight"),
-            )
-        )
+        counts = occurrences.groupBy("feature", "label").count()
+        weight = _units(1 + F.col("count") / (_SMOOTHING * prior)).alias("weight")
+        weighted = Lookup(labels, ["label"]).join(counts, ["feature"])
+        weights = weighted.select("feature", "label", prior.alias("prior"), weight)
+        self._weights = Lookup(weights, ["feature"])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_category`` and a ``confidence``; both null if nothing was learned."""
@@ -86,8 +80,7 @@ class CategoryModel:
     def _guess(self, texts: DataFrame) -> DataFrame:
         """The likeliest label of each text that has at least one known word."""
         scores = (
-            texts.select("text_id", _features(F.col("text")))
-            .join(self._weights, "feature")
+            self._weights.join(texts.select("text_id", _features(F.col("text"))), ["text_id"])
             .groupBy("text_id", "label")
             .agg(F.max("prior").alias("prior"), F.sum("weight").alias("evidence"))
             .withColumn("score", F.col("evidence") + _units(F.col("prior")))

@@ -10,7 +10,7 @@ The work per point and per interval is logarithmic in the key's number of interv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import as_lookup
+from tallyloom.operators.joins import Lookup
 from tallyloom.operators.ordered import OrderedGroups, running_sum
 
 _NEVER = 2**63 - 1
@@ -66,5 +66,5 @@ def best_in_force(points: DataFrame, intervals: DataFrame) -> DataFrame:
         .withColumn("level", _levels(F.col("number")))
         .select("point", "key", "level", _cell_of(F.col("number")).alias("cell"))
     )
-    found = visits.join(as_lookup(cells), ["key", "level", "cell"])
+    found = Lookup(cells, ["key", "level", "cell"]).join(visits, ["point"])
     return found.groupBy("point").agg(F.min("entry").alias("entry"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.classification import precedence, rule_patterns
-from tallyloom.operators.joins import SALTS, SaltedGroups
+from tallyloom.operators.joins import SALTS, Lookup, SaltedGroups
 from tallyloom.operators.ordered import numbered
 from tallyloom.operators.substrings import PatternIndex
 from tallyloom.schemas import RULE_FIELDS
@@ -32,14 +32,15 @@ def patterns_by_priority(rules: DataFrame) -> DataFrame:
 
 def rules_by_id(lookups: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per lookup, with the rule if it was ``found``."""
-    known = rules.withColumn("found", F.lit(True))
-    answers = lookups.select("lookup_id", "rule_id").join(known, "rule_id", "left")
+    known = Lookup(rules.withColumn("found", F.lit(True)), ["rule_id"])
+    answers = known.join(lookups.select("lookup_id", "rule_id"), ["lookup_id"], "left")
     return answers.fillna({"found": False}).select("lookup_id", "rule_id", "found", *RULE_FIELDS)
 
 
 def rules_by_pattern(lookups: DataFrame, rules: DataFrame) -> DataFrame:
     """For each lookup, the rules whose pattern is exactly its ``description``."""
-    hits = lookups.select("lookup_id", "description").join(rules, "description")
+    asked = lookups.select("lookup_id", "description")
+    hits = Lookup(rules, ["description"]).join(asked, ["lookup_id"])
     return hits.select("lookup_id", "rule_id", *RULE_FIELDS)
 
 

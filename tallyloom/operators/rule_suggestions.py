@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import fingerprint, grams, words
 from tallyloom.operators.classification import usable_rules
-from tallyloom.operators.joins import SaltedGroups, as_lookup
+from tallyloom.operators.joins import Lookup, SaltedGroups
 from tallyloom.parallelism import before_fan_out
 from tallyloom.sources.scratch import materialize
 
@@ -108,7 +108,8 @@ def nearest_rules(
     held = texts.select("text_id", "has_bits", F.explode("has").alias("trigram"))
     lacking_bits = F.bit_count(F.col("needs_bits").bitwiseAND(F.bitwise_not("has_bits")))
     candidates = (
-        held.join(as_lookup(_rarest_trigrams(patterns, held, threshold)), "trigram")
+        Lookup(_rarest_trigrams(patterns, held, threshold), ["trigram"])
+        .join(held, ["text_id"])
         .where(lacking_bits <= F.col("may_lack"))
         .select("text_id", "pattern_id")
         .distinct()

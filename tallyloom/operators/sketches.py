@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.amounts import is_charge
+from tallyloom.operators.joins import Lookup
 from tallyloom.schemas import ROW_ID, TRANSACTION_KEY
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -118,4 +119,4 @@ def screen(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
         F.col("words")[word].bitwiseAND(_bit_in_word(word)) != 0 for word in range(_FILTER_WORDS)
     ]
     maybe_stored = F.coalesce(F.least(*is_set), F.lit(False)).alias("maybe_stored")
-    return probes.join(blocks, "block", "left").select(*ROW_ID, maybe_stored)
+    return Lookup(blocks, ["block"]).join(probes, ROW_ID, "left").select(*ROW_ID, maybe_stored)

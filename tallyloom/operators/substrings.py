@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import fingerprint, grams
-from tallyloom.operators.joins import SALTS, SaltedGroups, as_lookup, row_bytes
+from tallyloom.operators.joins import SALTS, Lookup, SaltedGroups, row_bytes
 from tallyloom.parallelism import before_fan_out
 from tallyloom.settings import PATTERN_INDEX_BYTES
 from tallyloom.sources.scratch import materialize
@@ -110,9 +110,8 @@ class _JoinMatcher:
         counted = by_piece.join_back(by_piece.agg(F.count("*").alias("uses")))
         rarest = F.min_by("piece", F.struct("uses", "piece")).alias("piece")
         anchors = counted.groupBy("pattern_id").agg(rarest)
-        self._anchors = as_lookup(
-            anchors.join(sized.select(pattern_id, "match"), "pattern_id").drop("pattern_id")
-        )
+        anchored = anchors.join(sized.select(pattern_id, "match"), "pattern_id").drop("pattern_id")
+        self._anchors = Lookup(anchored, ["piece"])
 
     def match(self, rows: DataFrame, text: Column, name: str, best_only: bool) -> DataFrame:
         by_text = SaltedGroups(rows.withColumn("_text", text), ["_text"], rows.columns)
@@ -120,7 +119,7 @@ class _JoinMatcher:
         # Pieces travel with a hash, not with their text. A collision only adds a candidate.
         all_pieces = F.concat(*[grams(F.col("_text"), width) for width in self._widths])
         pieces = before_fan_out(texts).select("text_id", F.explode(all_pieces).alias("piece"))
-        candidates = pieces.join(self._anchors, "piece").join(texts, "text_id")
+        candidates = self._anchors.join(pieces, ["text_id"]).join(texts, "text_id")
         found = candidates.where(F.col("_text").contains(F.col("match.pattern")))
         ranked = F.min("match") if best_only else F.sort_array(F.collect_set("match"))
         matches = found.groupBy("_text", SALTS).agg(ranked.alias(name))

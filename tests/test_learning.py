@@ -1,7 +1,7 @@
 """The models against answers that they were not shown. All shops and people are made up."""
 
 import math
-from itertools import product
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -221,3 +221,26 @@ def test_a_shops_own_lines_get_the_name_that_gateways_print_for_it(spark, sample
     names = {row.description.lower().partition("*")[2] for row in learned}
     known = [(row, names.intersection(row.description.lower().split())) for row in learned]
     assert share(row.merchant in found for row, found in known if found) > 0.9
+
+
+def test_duplicate_scores_agree_with_what_people_said(spark, sample_data):
+    verdicts = f"""
+        SELECT [txn_id, file_path || ':' || row_no], arg_max(verdict, reviewed_at) = 'same'
+        FROM '{sample_data}/pair_reviews.parquet'
+        WHERE verdict IN ('same', 'different') GROUP BY 1"""
+    said = {frozenset(ids): is_same for ids, is_same in run_sql(sample_data, verdicts)[1]}
+    pairs = learning.learn_duplicate_pairs(spark, sample_data).collect()
+    scored = {frozenset(pair[:2]): pair.is_duplicate for pair in pairs}
+    assert share(scored[ids] == said[ids] for ids in scored.keys() & said.keys()) > 0.95
+
+
+def test_merchant_names_group_descriptions_as_people_did(spark, sample_data):
+    labels = f"""SELECT description, mode(merchant_name)
+        FROM '{sample_data}/merchant_labels.parquet' WHERE merchant_name <> '' GROUP BY 1"""
+    learned = {
+        row[0]: row[1] for row in learning.learn_merchant_names(spark, sample_data).collect()
+    }
+    both = [(name, learned[d]) for d, name in run_sql(sample_data, labels)[1] if d in learned]
+    pairs = [(a[0] == b[0], a[1] == b[1]) for a, b in combinations(both, 2)]
+    assert share(by_people for by_people, by_model in pairs if by_model) > 0.9
+    assert share(by_model for by_people, by_model in pairs if by_people) > 0.9
