@@ -10,6 +10,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.llm.arrays import CHUNK_BYTES
 from tallyloom.llm.corpus import settle
 from tallyloom.llm.decontamination import decontaminate
 from tallyloom.llm.exact_dedup import drop_exact_duplicates
@@ -20,6 +21,18 @@ from tallyloom.llm.packing import pack_documents
 from tallyloom.parallelism import spread
 from tallyloom.session import build_session
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_portions(docs: DataFrame) -> DataFrame:
+    """Use all cores, and unless the session says otherwise, hand texts to Python in small batches.
+
+    Python workers serve all stages and keep the memory that their largest batch took.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or str(2 * CHUNK_BYTES))
+    return spread(docs)
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not mostly in one of the corpus's languages.
@@ -28,7 +41,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     there is no ground for rejecting a row either, and all stay.
     """
     model = LanguageModel.fit(docs)
-    return keep_identified(spread(docs), model) if model.languages else docs
+    return keep_identified(_in_portions(docs), model) if model.languages else docs
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +54,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words are like no other and stay. Of repeated rows one stays.
     """
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(_in_portions(docs))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,12 +63,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts without words stay, and repeated rows stay or go together.
     """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return decontaminate(spread(docs), benchmark, max_coverage=0.0)
+    return decontaminate(_in_portions(docs), benchmark, max_coverage=0.0)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of every row in a sequence. A null or empty text is just its end id."""
-    return pack_documents(spread(docs))
+    return pack_documents(_in_portions(docs))
 
 
 STAGES = [
