@@ -22,7 +22,7 @@ from tallyloom.llm.arrays import Texts, chunk_bounds, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_PIECES = 600_000
+_REMEMBERED_PIECES = 350_000
 _REMEMBERED_BYTES = 32 * 1024 * 1024
 _PIECES_PER_CALL = 512
 # Latin or Cyrillic letters behind at most one space, which the splitter would leave in one piece.
@@ -58,10 +58,13 @@ def token_count(text: Column, tokenizer: Broadcast) -> Column:
 
     @F.arrow_udf("long")
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         encoder = Encoder(tokenizer.value)
         for texts in columns:
             counts = [np.diff(encoder.encode(texts[some])[1]) for some in chunk_bounds(texts)]
             yield pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
+        del encoder
+        _release_memory()
 
     return count(text.cast("string"))
 
@@ -142,6 +145,12 @@ class Encoder:
         return encoded
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system, since a Python worker outlives its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _ids_of(encodings: list) -> np.ndarray:
     return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
 
