@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.changes import names_field, new_value, patch_fault, with_change
+from tallyloom.operators.joins import SaltedGroups
 from tallyloom.schemas import PATCHABLE_FIELDS, RULE_FIELDS
 
 
@@ -27,7 +28,9 @@ class Patching:
     def rejected(self, checked: DataFrame, targets: DataFrame) -> DataFrame:
         """The patches with a faulty body or an id that is not among ``targets``."""
         faulty = checked.where(F.col("reason").isNotNull())
-        strays = checked.where(F.col("reason").isNull()).join(targets, self.target_id, "left_anti")
+        sound = checked.where(F.col("reason").isNull())
+        by_target = SaltedGroups(sound, [self.target_id], [self.patch_id])
+        strays = by_target.join_back(by_target.agg().join(targets, self.target_id, "left_anti"))
         return faulty.unionByName(strays.withColumn("reason", F.lit("not_found"))).drop("change")
 
     def apply(

@@ -8,6 +8,7 @@ from tallyloom.operators.joins import SALTS, Lookup, SaltedGroups
 from tallyloom.operators.ordered import numbered
 from tallyloom.operators.substrings import PatternIndex
 from tallyloom.schemas import RULE_FIELDS
+from tallyloom.settings import shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
 # Search filters and the rule fields they apply to, from the most to the least selective.
@@ -58,14 +59,14 @@ def rules_by_substrings(searches: DataFrame, rules: DataFrame) -> DataFrame:
     asked = searches.select(
         "lookup_id", *[_lowered(name).alias(terms[field]) for name, field in _FILTERS.items()]
     )
-    by_question = SaltedGroups(asked, list(terms.values()), ["lookup_id"])
+    has_filter = F.concat(*terms.values()) != ""
+    by_question = SaltedGroups(asked.where(has_filter), list(terms.values()), ["lookup_id"])
 
     def lead(field: Column, pattern: Column) -> Column:
         return F.struct(field.alias("field"), pattern.alias("pattern"))
 
-    no_filter = lead(F.lit(""), F.lit(""))
     given = [F.when(F.col(t) != "", lead(F.lit(field), F.col(t))) for field, t in terms.items()]
-    questions = materialize(by_question.agg().withColumn("lead", F.coalesce(*given, no_filter)))
+    questions = materialize(by_question.agg().withColumn("lead", F.coalesce(*given)))
 
     index = PatternIndex(questions.select("lead.pattern").where(F.col("pattern") != "").distinct())
     whole = rules.withColumn("rule", F.struct("rule_id", *RULE_FIELDS))
@@ -74,9 +75,18 @@ def rules_by_substrings(searches: DataFrame, rules: DataFrame) -> DataFrame:
         "rule", "field", F.explode("matches.pattern").alias("pattern")
     )
     filed = hits.select("rule.*", lead(F.col("field"), F.col("pattern")).alias("lead"))
-    candidates = questions.join(filed.unionByName(rules.withColumn("lead", no_filter)), "lead")
+    candidates = questions.join(filed, "lead")
 
     for field, term in terms.items():
         candidates = candidates.where(_lowered(field).contains(F.col(term)))
     answers = candidates.select(*terms.values(), SALTS, "rule_id", *RULE_FIELDS)
-    return by_question.join_back(answers).select("lookup_id", "rule_id", *RULE_FIELDS)
+    found = by_question.join_back(answers).select("lookup_id", "rule_id", *RULE_FIELDS)
+    return found.unionByName(_every_rule(asked.where(~has_filter), rules))
+
+
+def _every_rule(searches: DataFrame, rules: DataFrame) -> DataFrame:
+    """The answer to searches without a filter. Each task lists its own share of the rules."""
+    shares = shuffle_partitions(rules.sparkSession)
+    wanted = searches.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    dealt = rules.withColumn("share", F.pmod(F.hash("rule_id"), F.lit(shares)))
+    return wanted.join(dealt.hint("merge"), "share").select("lookup_id", "rule_id", *RULE_FIELDS)
