@@ -134,14 +134,16 @@ def test_the_forecast_follows_trend_and_season_but_no_outlier_or_future(spark, t
     assert_same_rows(result, expected)
 
 
-def test_a_young_category_is_forecast_from_its_own_months(spark, tmp_path):
+@pytest.mark.parametrize("charges", [1, 3200])
+def test_a_young_category_is_forecast_from_its_own_months(spark, tmp_path, charges):
     months = [("Old", m, 90_000.0) for m in range(24)] + [
         ("Young", m, 5000.0) for m in range(16, 24)
     ]
     ledger = [
-        entry(f"{name}{m}", category=name, value=value)
+        entry(f"{name}{m}-{charge}", category=name, value=value / charges)
         | {"settlement_period": f"{m % 12 + 1:02d}-{2023 + m // 12}"}
         for name, m, value in months
+        for charge in range(charges)
     ]
     result = learning.forecast_category_spend(spark, write_tables(tmp_path, ledger_entries=ledger))
     ratios = [row.forecast / row.actual for row in result.collect()]
