@@ -7,8 +7,10 @@ from tallyloom.learning.categories import CategoryModel, is_labelled
 from tallyloom.learning.duplicates import MAX_DAYS_APART, score_pairs
 from tallyloom.learning.forecast import forecast_spending
 from tallyloom.learning.merchant_names import learn_names
+from tallyloom.learning.rescans import MAX_DAYS_LATE, latest_verdicts, link_rescans
 from tallyloom.parallelism import spread
 from tallyloom.plans.inputs import read_batch, read_ledger
+from tallyloom.sources.warehouse import read_table
 
 
 def learn_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +53,24 @@ def learn_duplicate_pairs(
 def learn_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the merchant's name in each description, as the pattern for one rule per merchant."""
     return learn_names(read_ledger(spark, data_dir))
+
+
+def match_rescans(
+    spark: SparkSession, data_dir: str, max_days_late: int = MAX_DAYS_LATE
+) -> DataFrame:
+    """Link each rescanned line with the transaction it repeats, and mark the others as new."""
+    rescans = read_table(spark, data_dir, "rescanned_entries")
+    verdicts = latest_verdicts(read_table(spark, data_dir, "pair_reviews"))
+    return link_rescans(rescans, read_ledger(spark, data_dir), verdicts, max_days_late)
+
+
+def evaluate_rescan_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the links beside people's verdicts, for a quarter of the lines kept out of the fit."""
+    rescans = read_table(spark, data_dir, "rescanned_entries")
+    verdicts = latest_verdicts(read_table(spark, data_dir, "pair_reviews"))
+    is_held_out = F.xxhash64("rescan_id") % 4 == 0
+    links = link_rescans(rescans, read_ledger(spark, data_dir), verdicts.where(~is_held_out))
+    chosen = links.select("rescan_id", F.col("txn_id").alias("linked_id"))
+    is_linked = F.col("txn_id").eqNullSafe(F.col("linked_id")).alias("is_linked")
+    judged = verdicts.where(is_held_out).join(chosen, "rescan_id")
+    return judged.select("rescan_id", "txn_id", "is_same", is_linked)

@@ -87,6 +87,13 @@ LAYOUTS = {
         "lookup_id bigint, kind string, rule_id string, description string, category string,"
         " subcategory string"
     ),
+    "rescanned_entries": Layout(
+        f"rescan_id bigint, {_KEY}, {_strings(ACCOUNT)}, extraction_date string, source_file string"
+    ),
+    "pair_reviews": Layout(
+        f"review_id bigint, reviewed_at timestamp, txn_id string, rescan_id bigint, {_ROW_ID},"
+        " verdict string"
+    ),
     # What is maintained. The columns after the transaction's own tell where a row came from;
     # they are null on rows that were loaded from elsewhere.
     LEDGER: Layout(

@@ -21,6 +21,8 @@ INPUT_TABLES = (
     "rule_requests",
     "ledger_patches",
     "rule_lookups",
+    "rescanned_entries",
+    "pair_reviews",
 )
 HEADER = "|".join(STATEMENT_FIELDS)
 
