@@ -5,7 +5,8 @@ sequence are cut, and pieces are placed longest first. In addition no sequence g
 one duplicate cluster, from which a model would learn to copy, or two of one source.
 
 Best fit is sequential, so pieces are dealt by hash into pools of a few thousand that are packed
-independently. A source or cluster that fills much of the corpus is thereby spread over all pools.
+independently. A source, cluster or repeated row that fills much of the corpus is thereby spread
+over all pools.
 """
 
 from bisect import bisect_left, insort
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import settle, text_or_empty
 from tallyloom.llm.tokenization import share_tokenizer, token_count
+from tallyloom.operators.ordered import OrderedGroups, running_sum
 
 CAPACITY = 2048
 POOL_PIECES = 4096
@@ -71,15 +73,16 @@ def pack(items: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PIE
     last_piece = F.floor((F.col("n_tokens") - 1) / capacity)
     pools = -(-(items.agg(F.sum(last_piece + 1)).first()[0] or 1) // pool_pieces)
     token_start = F.col("piece") * capacity
-    lot = F.xxhash64("doc_id", "source", "cluster", "piece")
-    pieces = items.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece))).withColumns(
+    lot = F.xxhash64("identity", "copy", "piece")
+    cut = _numbered_copies(items).withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+    pieces = cut.withColumns(
         {
             "token_start": token_start,
             "n_tokens": F.least(F.col("n_tokens") - token_start, F.lit(capacity)),
             "lot": lot,
             "pool": F.pmod(lot, F.lit(pools)),
         }
-    )
+    ).select(*items.columns, "piece", "token_start", "lot", "pool")
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("n_tokens", "descending"), ("lot", "ascending")])
@@ -147,6 +150,13 @@ def assemble_sequences(placements: DataFrame, encoded: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_copies(items: DataFrame) -> DataFrame:
+    """Tell equal rows apart by a ``copy`` number. Which of them gets which does not matter."""
+    marks = {"identity": F.xxhash64(*items.columns), "arrival": F.monotonically_increasing_id()}
+    copies = OrderedGroups(items.withColumns(marks), ["identity"], ["arrival"])
+    return copies.before(copies.rows, copy=running_sum(F.lit(1)))
+
+
 def _bits(labels: pa.ChunkedArray) -> list[int]:
     """A bit for each label that several pieces of the pool have. The others cannot conflict."""
     codes = labels.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1

@@ -64,6 +64,15 @@ def test_hot_groups_nulls_and_repeats_are_all_placed_whatever_the_partitioning(s
     assert bag(pack(items.repartition(5), 64, pool_pieces=100)) == bag(placed)
 
 
+def test_a_much_repeated_row_is_spread_over_the_pools(spark, either_strategy):
+    items = spark.createDataFrame([(None, None, None, 8)] * 1_000, ITEMS)
+    placed = pack(items, 64, pool_pieces=100)
+    bins = checked_bins(placed.collect(), 64)
+    pools = Counter(piece.bin_id >> 32 for held in bins.values() for piece in held)
+    assert pools.total() == 1_000 and max(pools.values()) < 150
+    assert bag(pack(items.repartition(5), 64, pool_pieces=100)) == bag(placed)
+
+
 def test_odd_documents_are_packed_by_their_tokens(spark, tmp_path):
     docs = documents(spark, with_odd_rows([prose(1, 9), prose(2, 30), prose(3, 2_000) * 200]))
     placed = pack_documents(docs, 512)
