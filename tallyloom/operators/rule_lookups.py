@@ -69,12 +69,13 @@ def rules_by_substrings(searches: DataFrame, rules: DataFrame) -> DataFrame:
     questions = materialize(by_question.agg().withColumn("lead", F.coalesce(*given)))
 
     index = PatternIndex(questions.select("lead.pattern").where(F.col("pattern") != "").distinct())
-    whole = rules.withColumn("rule", F.struct("rule_id", *RULE_FIELDS))
-    values = whole.unpivot("rule", list(RULE_FIELDS), "field", "text")
+    rule = ["rule_id", *RULE_FIELDS]
+    by_field = F.map_from_arrays(F.lit(list(RULE_FIELDS)), F.array(*RULE_FIELDS))
+    values = rules.select(*rule, F.explode(by_field).alias("field", "text"))
     hits = index.with_all(values, F.lower("text"), "matches").select(
-        "rule", "field", F.explode("matches.pattern").alias("pattern")
+        *rule, "field", F.explode("matches.pattern").alias("pattern")
     )
-    filed = hits.select("rule.*", lead(F.col("field"), F.col("pattern")).alias("lead"))
+    filed = hits.select(*rule, lead(F.col("field"), F.col("pattern")).alias("lead"))
     candidates = questions.join(filed, "lead")
 
     for field, term in terms.items():
