@@ -16,10 +16,11 @@ from tallyloom.functions.dates import calendar_day
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import grams, loose_description
 from tallyloom.learning.pair_model import PairModel
-from tallyloom.operators.joins import SaltedGroups
+from tallyloom.operators.forests import spanning_forest
+from tallyloom.operators.joins import Lookup, SaltedGroups, tiled_join
 from tallyloom.operators.ordered import OrderedGroups, running_max, running_min
 from tallyloom.schemas import ROW_ID, TRANSACTION_FIELDS, TRANSACTION_KEY
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, materialize_as_table
 
 MAX_DAYS_APART = 7
 
@@ -43,12 +44,13 @@ def score_pairs(
     An id is a ``txn_id``, or ``file_path:row_no`` for a batch row. ``same_key`` is the verdict of
     the exact key, and the four comparisons show the grounds for the score. Records are paired with
     their nearest look-alike, so ``n`` copies give a chain of ``n - 1`` pairs that joins them all.
+    Likewise, any two texts of an account, price and day that are ``near`` are joined by such pairs.
     Look-alikes up to ``max_days_apart`` are the examples of two purchases. That bound affects only
     the fitting, not which pairs are scored.
     """
     blocks = _blocks(_records(batch, ledger))
     neighbours = _compared(_neighbours(blocks, max_days_apart))
-    separated = _compared(_sharing_a_trigram(blocks.rows)).where(F.col("wording") == "near")
+    separated = _compared(_separated_readings(blocks.rows))
     pairs = materialize(neighbours.union(separated).distinct())
     # The comparisons have 64 possible results, which bounds what is fetched here.
     same_day, days_apart = Counter(), Counter()
@@ -81,11 +83,10 @@ def _records(batch: DataFrame, ledger: DataFrame) -> DataFrame:
 def _is_misread_or_cut_off(one: Column, other: Column) -> Column:
     """Whether the shorter text is in the longer, but for what one wrong letter would spoil.
 
-    Unlike the edit distance, this takes linear time on very long texts.
+    The texts are given as trigrams. Unlike the edit distance, this takes linear time on long ones.
     """
-    trigrams = grams(one, 3), grams(other, 3)
-    needed = F.least(*map(F.size, trigrams)) - _TRIGRAMS_PER_LETTER
-    return F.size(F.array_intersect(*trigrams)) >= F.greatest(needed, F.lit(_TRIGRAMS_PER_LETTER))
+    needed = F.least(F.size(one), F.size(other)) - _TRIGRAMS_PER_LETTER
+    return F.size(F.array_intersect(one, other)) >= F.greatest(needed, F.lit(_TRIGRAMS_PER_LETTER))
 
 
 def _blocks(records: DataFrame) -> OrderedGroups:
@@ -126,11 +127,11 @@ def _neighbours(blocks: OrderedGroups, max_days_apart: int) -> DataFrame:
     return near.select(first, second, recurs.alias("recurs"))
 
 
-def _sharing_a_trigram(blocked: DataFrame) -> DataFrame:
+def _separated_readings(blocked: DataFrame) -> DataFrame:
     """Pairs of an account's texts of one price and day that other texts may have come between.
 
-    Equal texts are collapsed, and those with the same trigram are chained. An unrelated text lacks
-    nearly all trigrams that two readings share, so it cannot part them.
+    Equal texts are collapsed, and all near pairs of the rest are found. The closest ones that still
+    join them all are kept, so a crowd weighs in the fit by its size and not by the square of that.
     """
     record = F.col("second")
     occasion = F.xxhash64("block", record.day)
@@ -141,20 +142,13 @@ def _sharing_a_trigram(blocked: DataFrame) -> DataFrame:
     ends = texts.agg(F.min(record).alias("opening"), F.max(record).alias("closing"))
     by_occasion = SaltedGroups(ends, ["occasion"], ["text_id"])
     crowds = by_occasion.agg(F.count("*").alias("texts")).where(F.col("texts") > 2)
-    crowded = materialize(by_occasion.join_back(crowds))
-
-    trigram = F.explode(grams(F.col("opening.text"), 3)).alias("trigram")
-    holders = crowded.select("occasion", "text_id", trigram)
-    chains = OrderedGroups(holders, ["occasion", "trigram"], ["text_id"])
-    links = chains.before(chains.rows, other_id=running_max(F.col("text_id")))
-    sides = crowded.select("text_id", "opening", "closing")
-    paired = (
-        links.select("text_id", "other_id")
-        .dropna()
-        .distinct()
-        .join(sides, "text_id")
-        .join(sides.toDF("other_id", "other_opening", "other_closing"), "other_id")
-    )
+    crowded = materialize_as_table(by_occasion.join_back(crowds))
+
+    links = spanning_forest(_near_pairs(crowded.select("occasion", "text_id", "opening.text")))
+    sides = Lookup(crowded.select("text_id", "opening", "closing"), ["text_id"])
+    halves = sides.join(links, ["other_id"]).select("other_id", "text_id", "opening", "closing")
+    turned = halves.toDF("text_id", "other_id", "other_opening", "other_closing")
+    paired = sides.join(turned, ["other_id"])
     # These are the records that would be neighbours without the texts between them.
     return paired.select(
         F.least("closing", "other_closing").alias("first"),
@@ -163,6 +157,44 @@ def _sharing_a_trigram(blocked: DataFrame) -> DataFrame:
     )
 
 
+def _near_pairs(texts: DataFrame) -> DataFrame:
+    """Every near pair of an occasion's texts, at least once, as rows that sort closest first.
+
+    The longer text lacks at most three trigrams of the shorter, so it holds one of the shorter's
+    four rarest. Between equally close pairs, the one with the more usual trigrams comes first: a
+    misreading belongs with the true text rather than with another misreading.
+    """
+    trigrams = grams(F.col("text"), 3)
+    pieces = texts.withColumn("trigram", F.explode(trigrams)).select(
+        "text_id", F.xxhash64("occasion", "trigram").alias("piece")
+    )
+    by_piece = SaltedGroups(pieces, ["piece"], ["text_id"])
+    counted = by_piece.join_back(by_piece.agg(F.count("*").alias("holders")))
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "piece")))
+    rarest = F.filter(F.slice(by_rarity, 1, _TRIGRAMS_PER_LETTER + 1), lambda p: p.holders > 1)
+    profiles = counted.groupBy("text_id").agg(
+        rarest.piece.alias("rarest"), F.sum("holders").alias("support")
+    )
+    profiled = materialize_as_table(texts.join(profiles, "text_id"))
+
+    reading = F.struct(trigrams.alias("trigrams"), "support")
+    seekers = profiled.select("text_id", reading.alias("short"), F.explode("rarest").alias("piece"))
+    held = Lookup(seekers.select("piece").distinct(), ["piece"]).join(pieces, ["text_id"])
+    holders = held.join(profiled, "text_id").select(
+        F.col("text_id").alias("other_id"), reading.alias("long"), "piece"
+    )
+    short, long = F.col("short.trigrams"), F.col("long.trigrams")
+    excess = F.size(long) - F.size(short)
+    is_ordered = (excess > 0) | ((excess == 0) & (F.col("text_id") < F.col("other_id")))
+    met = tiled_join(seekers, holders, "piece", ("text_id", "other_id"))
+    return met.where(is_ordered & _is_misread_or_cut_off(short, long)).select(
+        (excess + 2 * F.size(F.array_except(short, long))).alias("unshared_trigrams"),
+        (-F.col("short.support") - F.col("long.support")).alias("rarity"),
+        "text_id",
+        "other_id",
+    )
+
+
 def _compared(pairs: DataFrame) -> DataFrame:
     first, second = F.col("first"), F.col("second")
 
@@ -171,7 +203,7 @@ def _compared(pairs: DataFrame) -> DataFrame:
 
     wording = (
         F.when(agree("text"), F.when(F.col("recurs"), "same_fixed_price").otherwise("same"))
-        .when(_is_misread_or_cut_off(first.text, second.text), "near")
+        .when(_is_misread_or_cut_off(grams(first.text, 3), grams(second.text, 3)), "near")
         .otherwise("other")
     )
     origin = (

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.settings import BROADCAST_BYTES, shuffle_partitions
+from tallyloom.settings import BROADCAST_BYTES, TILE_ROWS, shuffle_partitions
 from tallyloom.sources.scratch import materialize, materialize_counted
 
 SALTS = "_salts"
@@ -78,3 +78,26 @@ class Lookup:
         by_key = SaltedGroups(rows, self._keys, row_id)
         salted = by_key.agg().join(self.table.hint("merge"), self._keys)
         return by_key.join_back(salted.hint("merge"), how)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]) -> DataFrame:
+    """``left.join(right, key)`` where a key may be hot on both sides. ``ids`` name their rows.
+
+    Each side of a group is cut into blocks by id, and each pair of blocks is a tile that any task
+    may take. Two rows meet in exactly one tile. Both tables are read more than once.
+    """
+    spark = left.sparkSession
+    sides, size = ("_left", "_right"), max(TILE_ROWS.of(spark), 1)
+    keys = [rows.select(key, F.lit(side).alias("side")) for rows, side in zip((left, right), sides)]
+    blocks = [F.ceil(F.count_if(F.col("side") == side) / size).alias(side) for side in sides]
+    groups = DataFrame.union(*keys).groupBy(key).agg(*blocks)
+    shapes = Lookup(groups.where(F.least(*sides) > 0), [key])
+
+    def dealt(rows: DataFrame, row_id: str, own: str, opposite: str) -> DataFrame:
+        placed = shapes.join(rows, [row_id]).withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own)))
+        copies = placed.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
+        # Tiles are small but costly, so adaptive execution must not gather them in one task.
+        return copies.repartition(shuffle_partitions(spark), key, *sides).hint("merge")
+
+    tiles = dealt(left, ids[0], *sides).join(dealt(right, ids[1], *sides[::-1]), [key, *sides])
+    return tiles.drop(*sides)

@@ -30,6 +30,9 @@ BROADCAST_KEYS = Limit("spark.tallyloom.maxBroadcastKeys", 2_000_000)
 # Rows of one group that a single task may sort for a window.
 WINDOW_ROWS = Limit("spark.tallyloom.maxWindowRows", 2_000_000)
 
+# Rows of each side that meet in one tile, where all pairs of a group are compared.
+TILE_ROWS = Limit("spark.tallyloom.maxTileRows", 256)
+
 # Links of a graph that one task may collapse at once.
 TASK_LINKS = Limit("spark.tallyloom.maxTaskLinks", 1_000_000)
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.dedup import narrow_to_batch
+from tallyloom.operators.forests import spanning_forest
 from tallyloom.operators.intervals import best_in_force
-from tallyloom.operators.joins import SaltedGroups
+from tallyloom.operators.joins import SaltedGroups, tiled_join
 from tallyloom.operators.misreadings import single_edit_links
 from tallyloom.operators.ordered import OrderedGroups, numbered, running_min, running_sum
 from tallyloom.operators.substrings import PatternIndex
-from tallyloom.settings import BROADCAST_KEYS, WINDOW_ROWS, overridden
+from tallyloom.settings import BROADCAST_KEYS, TILE_ROWS, WINDOW_ROWS, overridden
 from tests.support import assert_same_rows, at, entry, frame
 
 
@@ -156,6 +157,24 @@ def test_connected_components(spark, as_if_large, shape):
     assert_same_rows(roots, smallest_connected(links).items())
 
 
+def test_a_spanning_forest_takes_the_best_links_that_close_no_cycle(spark):
+    random = Random(6)
+    links = [(random.randrange(5), *random.sample(range(40), 2)) for _ in range(90)] * 2
+    best = []
+    for cost, one, other in sorted(links):
+        roots = smallest_connected([link[1:] for link in best])
+        if roots.get(one, one) != roots.get(other, other):
+            best.append((cost, one, other))
+    assert_same_rows(spanning_forest(table(spark, "cost one other", links).repartition(4)), best)
+
+
+def test_two_rows_of_a_group_meet_in_exactly_one_tile(spark, either_strategy):
+    left, right = list(enumerate("a" * 30 + "bbc")), list(enumerate("a" * 20 + "bd"))
+    with overridden(spark, {TILE_ROWS.key: 4}):
+        met = tiled_join(table(spark, "x k", left), table(spark, "y k", right), "k", ("x", "y"))
+    assert_same_rows(met, [(k, x, y) for x, k in left for y, other in right if k == other])
+
+
 def test_single_edit_links_connect_what_all_pairs_would(spark):
     names = sorted(set(random_words(Random(5), "abcé🛒", 7, 400)))
 

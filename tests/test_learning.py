@@ -9,7 +9,7 @@ import pytest
 from tallyloom.learning.categories import CategoryModel
 from tallyloom.plans import learning
 from tallyloom.plans.shared_sql import IS_CHARGE, MONTH
-from tallyloom.settings import overridden
+from tallyloom.settings import TILE_ROWS, overridden
 from tests.support import assert_same_rows, entry, frame, run_sql, statement_row, write_tables
 
 IS_LABELLED = """coalesce(classification_review_status = 'reviewed'
@@ -157,6 +157,29 @@ def test_an_unrelated_text_does_not_part_two_readings_of_a_purchase(spark, tmp_p
     assert_same_rows(near.select("first_id", "second_id"), [(texts[0], texts[-1])])
 
 
+def near_pairs(spark, folder, texts) -> list[tuple[str, str]]:
+    data = write_tables(folder, ledger_entries=[entry(text, description=text) for text in texts])
+    near = learning.learn_duplicate_pairs(spark, data).where("wording = 'near'")
+    return [(pair.first_id, pair.second_id) for pair in near.collect()]
+
+
+def test_each_of_many_misreadings_is_paired_with_the_true_text(spark, tmp_path):
+    # The misreadings are made up for the test.
+    text = "PADARIA CENTRAL"
+    places = [place for place, letter in enumerate(text) if letter != " "]
+    misread = [text[:at] + wrong + text[at + 1 :] for wrong in "0XZ" for at in places][:30]
+    found = set(map(frozenset, near_pairs(spark, tmp_path, [text, *misread])))
+    assert [reading for reading in misread if {text, reading} not in found] == []
+
+
+def test_a_crowd_of_near_texts_is_joined_by_few_pairs_whatever_the_tiles(spark, tmp_path):
+    texts = [f"PEDAGIO PRACA {number:02d}" for number in range(100)]
+    found = near_pairs(spark, tmp_path, texts)
+    assert len(texts) - 1 <= len(found) < 2 * len(texts)
+    with overridden(spark, {TILE_ROWS.key: 7}):
+        assert_same_rows(near_pairs(spark, tmp_path / "tiled", texts), found)
+
+
 def test_a_cut_off_word_of_any_length_is_completed(spark, tmp_path):
     word = "".join(made_up_names(Random(4), 9))[:70]
     ledger = [entry(str(n), value=float(n), description=word[: 70 if n else 66]) for n in range(4)]
