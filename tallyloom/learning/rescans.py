@@ -3,7 +3,7 @@
 The exact key cannot take in a second scan: misread lines would be stored twice. Yet the scan is
 worth having, for the purchases that the first extraction skipped. So each line is linked instead:
 
-1. Its candidates are the stored transactions of its *occasion*: the same holder, price and
+1. Its candidates are all stored transactions of its *occasion*: the same holder, price and
    installment, on its day or shortly before, since a scan may show the posting day.
 2. People's verdicts tell how often a pair is one purchase, by likeness of wording and by delay.
 3. A scan lists a transaction once, so lines compete for it, and the likeliest pairs are taken first.
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import calendar_day, day_first
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import grams, loose_description
-from tallyloom.operators.joins import Lookup, SaltedGroups
-from tallyloom.operators.ordered import OrderedGroups, running_max, running_min
+from tallyloom.operators.joins import Lookup, SaltedGroups, tiled_join
 from tallyloom.sources.scratch import materialize_as_table, materialize_counted
 
 MAX_DAYS_LATE = 2
@@ -52,15 +51,18 @@ def link_rescans(
         raise ValueError("max_days_late must not be negative")
     scan = F.xxhash64("source_file", "extraction_date").alias("scan")
     lines = materialize_as_table(_comparable(rescans, "rescan_id", scan))
-    delay = F.explode(F.sequence(F.lit(0), F.lit(max_days_late)))
-    sought = lines.withColumn("delay", delay).select(
-        "rescan_id", "text", _occasion(F.col("day") - F.col("delay"))
-    )
+    longest_delay = F.when(F.col("day").isNull(), 0).otherwise(max_days_late)
+    delayed = lines.withColumn("days_late", F.explode(F.sequence(F.lit(0), longest_delay)))
+    occasion = _occasion(F.col("day") - F.col("days_late"))
+    sought = delayed.select("rescan_id", "scan", "days_late", occasion, _wording().alias("line"))
     stored = _stored_on(sought.select("occasion").distinct(), ledger)
-    pairs = materialize_as_table(_compared(_candidates(sought, stored), lines, stored))
+    reviewed = verdicts.join(sought, "rescan_id").join(stored, ["occasion", "txn_id"])
+    probability = _fit(_compared(reviewed, "is_same"))
 
-    scored = pairs.withColumn("match_probability", _fit(pairs.join(verdicts, _PAIR)))
-    links = _one_to_one(scored.where(F.col("match_probability") >= MIN_PROBABILITY))
+    pairs = _compared(tiled_join(sought, stored, "occasion", ("rescan_id", "txn_id")), "scan")
+    scored = pairs.withColumn("match_probability", probability)
+    likely = materialize_as_table(scored.where(F.col("match_probability") >= MIN_PROBABILITY))
+    links = _one_to_one(likely)
     found = links.select(*_PAIR, "days_late", "match_probability")
     return rescans.join(found, "rescan_id", "left").withColumn("is_new", F.col("txn_id").isNull())
 
@@ -80,48 +82,25 @@ def _stored_on(occasions: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ledger's distinct texts on the given occasions, found in one scan."""
     entries = _comparable(ledger, "txn_id").select("*", _occasion(F.col("day")))
     near = Lookup(occasions, ["occasion"]).join(entries, ["txn_id"])
-    distinct = near.groupBy("occasion", "day", "text").agg(F.min("txn_id").alias("txn_id"))
-    return materialize_as_table(distinct)
+    distinct = near.groupBy("occasion", "text").agg(F.min("txn_id").alias("txn_id"))
+    return materialize_as_table(distinct).select("occasion", "txn_id", _wording().alias("entry"))
 
 
-def _candidates(sought: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pairs of ids worth comparing, in a number that is linear however crowded an occasion is.
+def _wording() -> Column:
+    """A text with its letter pairs, which are cut once and not for each comparison."""
+    return F.struct("text", grams(F.col("text"), 2).alias("bigrams"))
 
-    Where an occasion has several stored texts, a line meets its two neighbours among those that
-    hold each of its trigrams, in another order for each. A text is passed over only if another
-    comes between for every trigram that it shares with the line. An equal text is always met.
-    """
-    sizes = Lookup(stored.groupBy("occasion").count(), ["occasion"])
-    both = sizes.join(sought.unionByName(stored, allowMissingColumns=True), _PAIR)
-    trigrams = F.when(F.col("count") > 1, grams(F.col("text"), 3)).otherwise(F.array())
-    piece = F.explode(F.array_append(trigrams, "")).alias("piece")
-    holders = both.select(*_PAIR, "occasion", F.xxhash64("text").alias("place"), piece)
-    holders = holders.withColumn("place", F.xxhash64("place", "piece"))
-
-    chains = OrderedGroups(holders, ["occasion", "piece"], ["place", "rescan_id"])
-    entry = F.when(F.col("txn_id").isNotNull(), F.struct("place", "txn_id"))
-    met = chains.before(chains.rows, earlier=running_max(entry))
-    met = chains.after(met, later=running_min(entry))
-    neighbour = F.explode(F.array("earlier.txn_id", "later.txn_id")).alias("txn_id")
-    return met.select("rescan_id", neighbour).dropna().distinct()
-
-
-def _compared(candidates: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
-    entries = stored.select("txn_id", F.struct("day", "text").alias("entry"))
-    pairs = Lookup(entries, ["txn_id"]).join(candidates, ["rescan_id"]).join(lines, "rescan_id")
-    return pairs.select(
-        *_PAIR,
-        "scan",
-        F.zeroifnull(F.col("day") - F.col("entry.day")).alias("days_late"),
-        _likeness(F.col("text"), F.col("entry.text")).alias("likeness"),
-    )
+
+def _compared(pairs: DataFrame, *kept: str) -> DataFrame:
+    compared = with_columns_once(pairs, likeness=_likeness(F.col("line"), F.col("entry")))
+    return compared.select(*_PAIR, *kept, "days_late", "likeness")
 
 
 def _likeness(one: Column, other: Column) -> Column:
-    bigrams = grams(one, 2), grams(other, 2)
+    bigrams = one.bigrams, other.bigrams
     fewest = F.greatest(F.least(*map(F.size, bigrams)), F.lit(1))
     tenths = F.floor(_TENTHS * F.size(F.array_intersect(*bigrams)) / fewest)
-    return F.when(one == other, _IDENTICAL).otherwise(tenths).cast("int")
+    return F.when(one.text == other.text, _IDENTICAL).otherwise(tenths).cast("int")
 
 
 def _fit(reviewed: DataFrame) -> Column:

@@ -4,6 +4,7 @@ import pytest
 
 from tallyloom.learning.rescans import latest_verdicts, link_rescans
 from tallyloom.plans import learning
+from tallyloom.settings import TILE_ROWS, overridden
 from tests.support import at, entry, frame, run_sql
 
 
@@ -64,6 +65,16 @@ def test_each_line_of_a_crowded_day_finds_its_own_transaction(spark, either_stra
     assert links(spark, rescans, ledger) == dict(enumerate(names))
 
 
+def test_no_cut_off_line_is_new_while_a_match_is_free(spark):
+    # The tolls and their cut-off lines are made up for the test.
+    names = [f"PEDAGIO PRACA {number:02d}" for number in range(100)]
+    ledger = [entry(name, description=name) for name in names]
+    rescans = [rescan(number, description="PEDAGIO PRACA") for number in range(103)]
+    with overridden(spark, {TILE_ROWS.key: 16}):
+        found = links(spark, rescans, ledger)
+    assert sorted(filter(None, found.values())) == names
+
+
 def test_the_last_decided_reviews_overrule_the_first_guess(spark):
     ledger = [entry(f"t{number}", value=float(number)) for number in range(10)]
     rescans = [rescan(number, value=float(number), date="2024-05-07") for number in range(9)]
