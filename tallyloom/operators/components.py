@@ -2,7 +2,7 @@
 
 This is the alternating large-star and small-star method (Kiveris et al., "Connected Components in
 MapReduce and Beyond", 2014). Between passes every task also collapses the links that it holds,
-which settles short chains at once, and all of a graph that is no larger than one task's share.
+which settles short chains at once. Once few links remain between the stars, one task joins those.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import SaltedGroups
+from tallyloom.operators.joins import Lookup, SaltedGroups
 from tallyloom.settings import TASK_LINKS
 from tallyloom.sources.scratch import materialize, materialize_as_table, materialize_counted
 
@@ -27,14 +27,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    edges, counts = materialize_counted(edges, links=F.count("*"))
-    if counts["links"] <= TASK_LINKS.of(links.sparkSession):
-        return materialize_as_table(_collapse_within_tasks(edges.coalesce(1)))
     while True:
         by_node = edges.distinct().hint("rebalance", "node")
         edges = materialize_as_table(_collapse_within_tasks(by_node))
-        if _is_forest_of_stars(edges):
+        shared, counts = materialize_counted(_shared_nodes(edges), links=F.sum("links"))
+        if not counts["links"]:
             return edges
+        if counts["links"] <= TASK_LINKS.of(links.sparkSession):
+            return materialize_as_table(_join_stars(edges, shared))
         edges = _small_star(materialize(_large_star(edges)))
 
 
@@ -54,11 +54,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether no node has two roots, or a root as well as nodes of its own."""
-    ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
-    uses = ends.groupBy("end").agg(F.count("*").alias("uses"), F.min("side").alias("side"))
-    return uses.where((F.col("side") == 0) & (F.col("uses") > 1)).isEmpty()
+def _shared_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes with two roots, or a root as well as nodes of their own, and their ``links`` up."""
+    ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "node"))
+    links = F.count_if(F.col("side") == 0).alias("links")
+    uses = ends.groupBy("node").agg(F.count("*").alias("uses"), links)
+    return uses.where((F.col("links") > 0) & (F.col("uses") > 1)).drop("uses")
+
+
+def _join_stars(edges: DataFrame, shared: DataFrame) -> DataFrame:
+    """Collapse the links of the ``shared`` nodes in one task. Any other node follows its root."""
+    between = _collapse_within_tasks(edges.join(shared, "node", "left_semi").repartition(1))
+    moves = Lookup(between.toDF("root", "lowest"), ["root"])
+    leaves = moves.join(edges.join(shared, "node", "left_anti"), ["node"], "left")
+    return leaves.select("node", F.coalesce("lowest", "root").alias("root")).union(moves.table)
 
 
 def _collapse_within_tasks(edges: DataFrame) -> DataFrame:
