@@ -21,7 +21,8 @@ DOCUMENTS = pa.schema(
 CLASHING_NAMES = (
     "row_key row key kept spans root group n bucket text_hash size position n_tokens cluster piece "
     "pool lot score lang_pred found prediction n_hit clean_text is_spoilt item_ids host path rule "
-    "best keep_id group_size digest _word _mask _salt _may_hold _slice"
+    "best keep_id group_size digest _word _mask _salt _may_hold _slice shard member_id place "
+    "tokens depth stem prefix code error trees rows votes positive predicted features weight"
 ).split() + ["with.dot"]
 
 ODD_TEXTS = [None, "", " ", "\n\t \r", "x", "12 34", "\x00", "😀 naïve Ünïcode\u00a0text\u2028 漢字"]
