@@ -6,6 +6,7 @@ Digests stand in for bulky results, so that two runs, or two copies of a corpus,
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.corpus import settle
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.exact_dedup import exact_duplicates
 from tallyloom.llm.language_id import LanguageModel, identify_languages
@@ -15,7 +16,10 @@ from tallyloom.llm.repeated_spans import remove_repeated_spans
 from tallyloom.llm.secret_scan import ENTROPY, SHAPES, scan_secrets
 from tallyloom.llm.sharding import SlotMapStore, assign_shards
 from tallyloom.llm.token_files import TokenFiles
+from tallyloom.llm.toxicity import ToxicityModel, score_toxicity
 from tallyloom.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from tallyloom.llm.vector_codes import VectorForest
+from tallyloom.operators.joins import Lookup
 from tallyloom.parallelism import spread
 from tallyloom.sources.scratch import scratch_folder
 
@@ -32,6 +36,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _is_in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut out every 200 bytes that occur twice in the corpus, and tell what each document loses."""
     return remove_repeated_spans(spread(read_corpus_table(spark, data_dir))).select(
@@ -46,7 +54,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen a quarter of them."""
     docs = read_corpus_table(spark, data_dir)
-    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    held_out = _is_in_fold(2, folds=4)
     predicted = identify_languages(spread(docs), LanguageModel.fit(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -127,3 +135,28 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, for each document, the newest one with the very same text."""
     groups = exact_duplicates(read_corpus_table(spark, data_dir))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress each embedding to four bytes, and tell the error of each vector and each label."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    forest = VectorForest(embeddings, carried=["label"])
+    codebooks = forest.train()
+    # As part of a struct, a null label joins like any other.
+    codes = settle(forest.encode(codebooks)).withColumn("group", F.struct("label"))
+    by_label = codes.groupBy("group").agg(F.try_sum("error").alias("label_error"))
+    return Lookup(by_label, ["group"]).join(codes, ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the labels of a fifth of them."""
+    docs, held_out = spread(read_corpus_table(spark, data_dir)), _is_in_fold(0, folds=5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, ToxicityModel.fit(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

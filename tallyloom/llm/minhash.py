@@ -68,6 +68,12 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(shingles[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
+def least_shingles(texts: pa.Array, width: int = 5) -> np.ndarray:
+    """One number per text, which two texts share with a chance equal to their similarity."""
+    least = [shingles[0] if len(shingles) else 0 for shingles in shingle_sets(texts, width)]
+    return np.array(least, np.uint64).view(np.int64)
+
+
 def minima_of(sets: list[np.ndarray]) -> np.ndarray:
     """For each non-empty set, its least element under each permutation, scrambled."""
     elements = np.concatenate(sets).astype(np.uint32)
