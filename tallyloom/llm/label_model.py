@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.regression import logistic
 from tallyloom.settings import Limit
 from tallyloom.sources.scratch import materialize_counted
 
@@ -54,8 +55,10 @@ class LabelModel(NamedTuple):
         """
         sides = np.array(sides, bool)
         moments_under = _moments_source(polled, len(sides))
-        signs = np.where(sides, 1, -1)
-        model = cls._from_moments(moments_under(lambda fits: fits @ signs > 0), sides)
+        # The first guess is a count of votes, in which voters that go together share one vote.
+        unsorted = cls._from_moments(moments_under(lambda fits: np.zeros(len(fits))), sides)
+        shares = np.where(sides, 1, -1) / (unsorted.correlations**2).sum(axis=1)
+        model = cls._from_moments(moments_under(lambda fits: (fits @ shares / 2).clip(0, 1)), sides)
         for _ in range(iterations):
             model = cls._from_moments(moments_under(model._posterior), sides)
         return model
@@ -95,10 +98,6 @@ class LabelModel(NamedTuple):
         return cls(texts[1] / texts.sum(), parents, rates, cast / texts.sum(), accuracy, correlations)
 
 
-def logistic(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
-
-
 def _moments_source(polled: DataFrame, voters: int) -> Callable[[_Posterior], np.ndarray]:
     patterns = polled.groupBy("votes", F.col("positive").cast("double")).count()
     patterns, counted = materialize_counted(patterns, patterns=F.count("*"))

@@ -7,31 +7,28 @@
    voter knows from the company it keeps, and it is all that scoring needs.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tallyloom.llm.arrays import as_lists, chunk_bounds, text_chunks
+from tallyloom.llm.arrays import as_lists, chunk_bounds, list_rows
 from tallyloom.llm.corpus import settle, text_or_empty
-from tallyloom.llm.label_model import LabelModel, logistic
+from tallyloom.llm.label_model import LabelModel
+from tallyloom.llm.regression import SparseRows, fit_logistic, logistic
 from tallyloom.llm.terms import TermBags, term_evidence
 from tallyloom.llm.voters import ENGLISH_VOTERS, Voter, mine_voters, votes
 from tallyloom.operators.joins import Lookup
+from tallyloom.settings import shuffle_partitions
 
 THRESHOLD = 0.5
 
 # Added to a text's words before its terms are weighed, so that one word decides no short text.
 _WORDS_ADDED = 64
-_EXAMPLES = StructType().add("features", VectorUDT()).add("positive", "double")
+_SAMPLE_TASKS = 16
 
 
 class Training(NamedTuple):
@@ -45,7 +42,7 @@ class Training(NamedTuple):
     lexicon_terms: int = 1000
     classifier_terms: int = 2000
     penalty: float = 2e-6
-    steps: int = 40
+    steps: int = 60
 
 
 class ToxicityModel(NamedTuple):
@@ -90,11 +87,7 @@ class ToxicityModel(NamedTuple):
 
         @F.arrow_udf("double")
         def weigh(texts: pa.Array) -> pa.Array:
-            margins = np.full(len(texts), bias)
-            for some in chunk_bounds(texts):
-                rows, places, values = _features(texts[some], terms)
-                np.add.at(margins[some], rows, weights[places] * values)
-            return pa.array(logistic(margins))
+            return pa.array(logistic(_features(texts, terms).times(weights) + bias))
 
         return weigh(text.cast("string"))
 
@@ -153,7 +146,9 @@ def _draw_sample(texts: DataFrame, polled: DataFrame, model: LabelModel, size: i
     )
     positive = F.coalesce("positive", posterior("votes")).alias("positive")
     drawn = F.broadcast(by_text.orderBy("lot").limit(size).select("lot", positive))
-    return texts.select(_lot(), "text").join(drawn, "lot").dropDuplicates(["lot"])
+    distinct_texts = texts.select(_lot(), "text").join(drawn, "lot").dropDuplicates(["lot"])
+    # The texts are few but costly, so adaptive execution must not gather them in one task.
+    return distinct_texts.repartition(min(shuffle_partitions(texts.sparkSession), _SAMPLE_TASKS))
 
 
 def _train(sample: DataFrame, training: Training) -> tuple[tuple[str, ...], np.ndarray, float]:
@@ -167,31 +162,26 @@ def _train(sample: DataFrame, training: Training) -> tuple[tuple[str, ...], np.n
     if not terms or positives == size:
         return (), np.zeros(0), float(np.log(base_rate / (1 - base_rate)))
 
-    examples = settle(sample.mapInArrow(partial(_examples, terms=terms), _EXAMPLES))
-    # Cross-entropy with a soft label is that with both hard labels, each with its probability.
-    both = F.explode(F.create_map(F.lit(0.0), 1 - positive, F.lit(1.0), positive))
-    regression = LogisticRegression(
-        weightCol="weight", regParam=training.penalty, maxIter=training.steps, standardization=False
-    )
-    fitted = regression.fit(examples.select("features", both.alias("label", "weight")))
-    return terms, fitted.coefficients.toArray(), fitted.intercept
-
-
-def _features(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, place and value of each term that a text holds, by row and place."""
-    bags = TermBags.of(texts, terms)
-    rows, places, counts = bags.find(terms)
-    values = (1 + np.log(counts)) / np.sqrt(bags.n_words[rows] + _WORDS_ADDED)
-    order = np.lexsort((places, rows))
-    return rows[order], places[order], values[order]
-
-
-def _examples(batches: Iterator[pa.RecordBatch], terms: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_EXAMPLES)
-    for chunk in text_chunks(batches):
-        rows, *entries = _features(chunk["text"], terms)
-        # The fields of a sparse vector: its kind, its size, and its places and values.
-        fields = [np.zeros(len(chunk), int), np.full(len(chunk), len(terms))]
-        fields += [as_lists(pa.array(own), rows, len(chunk)) for own in entries]
-        vectors = pa.StructArray.from_arrays(fields, schema.field("features").type.names)
-        yield pa.record_batch([vectors, chunk["positive"]], schema.names).cast(schema)
+    @F.arrow_udf("array<struct<place: int, value: double>>")
+    def sparse_rows(texts: pa.Array) -> pa.Array:
+        rows, *entries, _ = _features(texts, terms)
+        return as_lists(pa.StructArray.from_arrays(entries, ["place", "value"]), rows, len(texts))
+
+    examples = sample.select("lot", "positive", sparse_rows("text").alias("row"))
+    examples = examples.toArrow().sort_by("lot")
+    held = examples["row"].combine_chunks()
+    entries = (column.to_numpy() for column in held.flatten().flatten())
+    features = SparseRows(list_rows(held), *entries, (size, len(terms)))
+    targets = examples["positive"].to_numpy()
+    return terms, *fit_logistic(features, targets, training.penalty, training.steps)
+
+
+def _features(texts: pa.Array, terms: Sequence[str]) -> SparseRows:
+    """A row per text, with the dampened count of each term over the root of the text's length."""
+    entries = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0))]
+    for some in chunk_bounds(texts):
+        bags = TermBags.of(texts[some], terms)
+        rows, places, counts = bags.find(terms)
+        values = (1 + np.log(counts)) / np.sqrt(bags.n_words[rows] + _WORDS_ADDED)
+        entries.append((some.start + rows, places, values))
+    return SparseRows(*map(np.concatenate, zip(*entries, strict=True)), (len(texts), len(terms)))
