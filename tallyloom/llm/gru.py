@@ -3,6 +3,10 @@
 The cell is that of Cho et al., "Learning Phrase Representations using RNN Encoder-Decoder", 2014.
 Inputs are arrays of ``(steps, lanes)`` symbols. In the weights and states, the three gates (update,
 reset, candidate) and the two directions are leading axes, so one array operation serves them all.
+
+A long stream is cut into lanes that run side by side. Each lane is then run again from the state in
+which the one before it ended, until that no longer changes it. The result is that of one pass byte
+by byte, however long the network remembers.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,8 +14,17 @@ from typing import NamedTuple
 
 import numpy as np
 
+# This symbol wipes the state, so no text is affected by what lies beyond it in a lane.
 PADDING = 256
 _SYMBOLS = 257
+_WIPING_GATES = np.array([-1e4, -1e4, 0])[:, None, None]
+
+_LANE_STEPS = 1024
+_STEPS_BETWEEN_CHECKS = 32
+# States and probabilities that are held at once, in each direction.
+_SLAB_VALUES = 1 << 23
+# Two states count as the same if they differ by no more than 32-bit rounding does.
+_ROUNDING = 2e-6
 
 
 class Network(NamedTuple):
@@ -44,18 +57,31 @@ def random_network(hidden: int, labels: int, random: np.random.Generator) -> Net
     return Network(inputs, recurrent, outputs, weights(0, labels, 1))
 
 
-def probabilities(network: Network, symbols: np.ndarray) -> np.ndarray:
-    """The probability of each label at each position, as ``(steps, label, lanes)``."""
-    return _softmax(network, (step.after for step in _unroll(network, symbols)), symbols.shape)
+def probabilities(network: Network, stream: np.ndarray) -> Iterator[np.ndarray]:
+    """The probabilities as ``(label, position)`` for consecutive slabs of a stream of symbols."""
+    hidden, labels = network.inputs.shape[-1], len(network.bias)
+    slabs = list(_slabs(stream, _LANE_STEPS * -(-_SLAB_VALUES // (_LANE_STEPS * (hidden + labels)))))
+    entries = np.zeros((len(slabs) + 1, 2, hidden), network.inputs.dtype)
+    # Where a text spans slabs, the backward state has to be brought over from its end first.
+    for number in range(len(slabs) - 1, 0, -1):
+        if slabs[number - 1][-1] != PADDING:
+            entries[number - 1, 1] = _states(network, slabs[number], entries[number])[-1, 1, -1]
+    for number, slab in enumerate(slabs):
+        states = _states(network, slab, entries[number])
+        entries[number + 1, 0] = states[-1, 0, -1]
+        predicted = _softmax(network, states, backward_lanes=-1)
+        yield predicted.transpose(1, 2, 0).reshape(labels, -1)[:, : len(slab)]
 
 
 def loss_and_gradient(
     network: Network, symbols: np.ndarray, labels: np.ndarray
 ) -> tuple[float, Network]:
     """The mean cross-entropy of the positions' labels, with backpropagation through time."""
-    steps = list(_unroll(network, symbols))
+    hidden, reads = network.inputs.shape[-1], _both_ways(symbols, symbols[::-1])
+    at_rest = np.zeros((*reads.shape[1:], hidden), network.inputs.dtype)
+    steps = list(_unroll(network, reads, at_rest))
     states = np.stack([step.after for step in steps])
-    predicted = _softmax(network, states, symbols.shape)
+    predicted = _softmax(network, states)
     is_byte = symbols != PADDING
     weight = (is_byte / is_byte.sum()).astype(predicted.dtype)[:, None]
     is_label = labels[:, None] == np.arange(len(network.bias))[:, None]
@@ -79,10 +105,10 @@ def loss_and_gradient(
         d_recurrent += step.before.swapaxes(-1, -2) @ d_products
         d_state = d_state * step.update + (d_products @ backwards).sum(axis=0)
 
-    hidden = states.shape[-1]
-    cells = (_both_ways(symbols)[..., None] * hidden + np.arange(hidden)).ravel()
+    cells = (reads[..., None] * hidden + np.arange(hidden)).ravel()
     sums = [np.bincount(cells, gate.ravel(), network.inputs[0].size) for gate in d_gates]
     d_inputs = np.stack(sums).reshape(network.inputs.shape).astype(states.dtype)
+    d_inputs[:, PADDING::_SYMBOLS] = 0
     d_bias = d_logits.sum(axis=(0, 2))[:, None]
     return loss, Network(d_inputs, d_recurrent, (by_direction @ states).sum(axis=0), d_bias)
 
@@ -103,15 +129,56 @@ def train(
     return Network(*weights)
 
 
-def _both_ways(symbols: np.ndarray) -> np.ndarray:
+def _slabs(stream: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Pieces of at most ``size``, each of which ends between two texts if it can."""
+    while len(stream):
+        borders = np.flatnonzero(stream[:size] == PADDING)
+        end = borders[-1] + 1 if len(borders) and len(stream) > size else size
+        yield stream[:end]
+        stream = stream[end:]
+
+
+def _states(network: Network, slab: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    """The states, by step, direction and lane, of a pass that enters the slab with ``entry``.
+
+    The backward direction has its steps and lanes in reverse, so in both a lane follows the last.
+    """
+    steps = min(_LANE_STEPS, len(slab))
+    symbols = np.pad(slab, (0, -len(slab) % steps), constant_values=PADDING).reshape(-1, steps).T
+    reads = _both_ways(symbols, symbols[::-1, ::-1])
+    states = np.empty((*reads.shape, entry.shape[-1]), entry.dtype)
+    starts = np.zeros_like(states[0])
+    starts[:, 0] = entry
+    for time, step in enumerate(_unroll(network, reads, starts)):
+        states[time] = step.after
+
+    while len(lanes := 1 + np.flatnonzero(_differ(states[-1, :, :-1], starts[:, 1:]))):
+        state = starts[:, lanes] = states[-1].take(lanes - 1, axis=1)
+        for first in range(0, steps, _STEPS_BETWEEN_CHECKS):
+            some = slice(first, first + _STEPS_BETWEEN_CHECKS)
+            again = [step.after for step in _unroll(network, reads[some].take(lanes, axis=2), state)]
+            goes_on = _differ(again[-1], states[some][-1].take(lanes, axis=1))
+            states[some, :, lanes] = again
+            lanes, state = lanes[goes_on], again[-1].compress(goes_on, axis=1)
+            if not len(lanes):
+                break
+    return states
+
+
+def _differ(states: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (np.abs(states - others) > _ROUNDING).any(axis=(0, 2))
+
+
+def _both_ways(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     """The rows of the input weights that each direction reads, as ``(steps, direction, lanes)``."""
-    return np.stack([symbols, symbols[::-1] + _SYMBOLS], axis=1).astype(np.intp)
+    return np.stack([forward, backward + _SYMBOLS], axis=1).astype(np.int32, order="C")
 
 
-def _unroll(network: Network, symbols: np.ndarray) -> Iterator[_Step]:
-    state = np.zeros((2, symbols.shape[1], network.inputs.shape[-1]), network.inputs.dtype)
-    for read in _both_ways(symbols):
-        gates, products = network.inputs.take(read, axis=1), state @ network.recurrent
+def _unroll(network: Network, reads: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
+    inputs = network.inputs.copy()
+    inputs[:, PADDING::_SYMBOLS] = _WIPING_GATES
+    for read in reads:
+        gates, products = inputs.take(read, axis=1), state @ network.recurrent
         opened, candidate = gates[:2], gates[2]
         opened += products[:2]
         _logistic(opened, 1)
@@ -135,12 +202,13 @@ def _logistic(values: np.ndarray, scale: int) -> None:
     np.divide(scale, values, out=values)
 
 
-def _softmax(network: Network, states: Iterable[np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-    logits = np.tile(network.bias, (shape[0], 1, shape[1]))
+def _softmax(network: Network, states: np.ndarray, backward_lanes: int = 1) -> np.ndarray:
+    """By step, label and lane. ``backward_lanes`` is -1 if that direction has them in reverse."""
+    logits = np.tile(network.bias, (len(states), 1, states.shape[2]))
     for time, state in enumerate(states):
         forward, backward = network.outputs @ state.swapaxes(-1, -2)
         logits[time] += forward
-        logits[-1 - time] += backward
+        logits[-1 - time] += backward[:, ::backward_lanes]
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
     logits /= logits.sum(axis=1, keepdims=True)

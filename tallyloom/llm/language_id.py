@@ -1,8 +1,8 @@
 """Language identification by a recurrent network over bytes.
 
 The network is fitted on a bounded sample and travels with the tasks, so prediction needs no
-shuffle. It reads every byte of every text. Texts are cut into lanes of 128 bytes that run side by
-side, which keeps the time per byte and the memory the same for a tweet and for a book.
+shuffle. It reads every text from end to end in both directions, in bounded memory. Beside the
+languages it learns a label for everything else, from made-up noise in many scripts.
 """
 
 from collections.abc import Iterator
@@ -16,16 +16,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm import gru
-from tallyloom.llm.arrays import Texts, offsets_of, ragged, text_chunks
+from tallyloom.llm.arrays import Texts, chunk_bounds, offsets_of, owner_of, ragged, text_chunks
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 
-_LANE_BYTES = 128
-_LANES_AT_ONCE = 1024
 _SNIPPET_BYTES = 48
 _SNIPPETS_AT_ONCE = 96
 
+# First and last letters of scripts: Greek, Cyrillic, Armenian, Hebrew, Arabic, those from Devanagari
+# to Thai, Georgian, Kana, Han and Hangul.
+_OTHER_SCRIPTS = (
+    (0x03B1, 0x03C9),
+    (0x0430, 0x044F),
+    (0x0561, 0x0586),
+    (0x05D0, 0x05EA),
+    (0x0627, 0x064A),
+    (0x0905, 0x0E2E),
+    (0x10D0, 0x10F0),
+    (0x3041, 0x30FA),
+    (0x4E00, 0x9FFF),
+    (0xAC00, 0xD7A3),
+)
+_NOISE_TEXTS = 600
+
 
 class Training(NamedTuple):
     """How a model is fitted.
@@ -38,7 +52,7 @@ class Training(NamedTuple):
     sample_rows: int = 4000
     excerpt_chars: int = 512
     hidden: int = 8
-    steps: int = 240
+    steps: int = 300
     learning_rate: float = 0.05
     seed: int = 0
 
@@ -56,27 +70,30 @@ class LanguageModel(NamedTuple):
         """
         sample = _draw_sample(labelled, training)
         random = np.random.default_rng(training.seed)
-        network = gru.random_network(training.hidden, max(len(sample), 1), random)
-        if len(sample) > 1:
+        network = gru.random_network(training.hidden, len(sample) + 1, random)
+        if sample:
             rates = np.linspace(training.learning_rate, 0, training.steps, endpoint=False).tolist()
-            network = gru.train(network, _snippets(list(sample.values()), random), rates)
+            snippets = _snippets([*sample.values(), _noise(random)], random)
+            network = gru.train(network, snippets, rates)
         return cls(tuple(sample), network)
 
     def predict(self, text: Column) -> Column:
         """A struct of ``lang_pred`` and ``score``, its probability averaged over all bytes.
 
         A text that is null or has no letter is ``und`` with score 0. A tie goes to the language
-        that sorts first.
+        that sorts first. A text in none of the languages gets the likeliest, with a low score.
         """
 
         @F.arrow_udf("lang_pred string, score double")
         def pooled(texts: pa.Array) -> pa.Array:
             totals = np.zeros((len(texts), len(self.network.bias)))
-            for rows, _, predicted in self._read(Texts.of(texts)):
-                np.add.at(totals, rows, predicted.sum(axis=0).T)
-            known = _has_letter(texts) & bool(self.languages)
-            names = self._names(np.where(known, totals.argmax(axis=1), len(self.languages)))
-            scores = known * totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9)
+            for some in chunk_bounds(texts):
+                totals[some] = self._totals(Texts.of(texts[some]))
+            shares = totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
+            shares[:, -1] = 0
+            known = _has_letter(texts)
+            names = self._names(np.where(known, shares.argmax(axis=1), len(self.languages)))
+            scores = known * shares.max(axis=1)
             return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
         return pooled(text.cast("string"))
@@ -84,14 +101,15 @@ class LanguageModel(NamedTuple):
     def spans(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, start, end, lang)`` for each maximal run of bytes with one label.
 
-        This shows where a text changes its language. Null and empty texts give no rows.
+        This shows where a text changes its language, with ``und`` for what is in none of them. Null
+        and empty texts give no rows.
         """
 
         def label_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
                 texts = Texts.of(chunk["text"])
-                lanes = [p.argmax(axis=1).T[is_byte.T] for _, is_byte, p in self._read(texts)]
-                labels = np.concatenate([np.zeros(0, np.int64), *lanes])
+                slabs = [predicted.argmax(axis=0) for predicted in self._read(texts)]
+                labels = np.concatenate([np.zeros(0, np.int64), *slabs])
                 rows, places = ragged(np.diff(texts.offsets))
                 firsts = np.flatnonzero((places == 0) | (np.diff(labels, prepend=-1) != 0))
                 yield pa.record_batch(
@@ -106,24 +124,33 @@ class LanguageModel(NamedTuple):
         texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         return texts.mapInArrow(label_runs, "doc_id long, start long, end long, lang string")
 
-    def _read(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For some lanes at a time: their texts, where they hold bytes, and the probabilities."""
-        rows, lane = ragged(-(-np.diff(texts.offsets) // _LANE_BYTES))
-        starts, ends = texts.offsets[rows] + lane * _LANE_BYTES, texts.offsets[rows + 1]
-        for first in range(0, len(rows), _LANES_AT_ONCE):
-            some = slice(first, first + _LANES_AT_ONCE)
-            symbols = _symbols(texts.data, starts[some], ends[some], _LANE_BYTES)
-            is_byte = symbols != gru.PADDING
-            predicted = gru.probabilities(self.network, symbols)
-            predicted *= is_byte[:, None].astype(predicted.dtype)
-            yield rows[some], is_byte, predicted
+    def _read(self, texts: Texts) -> Iterator[np.ndarray]:
+        """The probabilities as ``(label, byte)``, for one stretch of the bytes after the other."""
+        stream = np.insert(texts.data.astype(np.int16), texts.offsets[1:], gru.PADDING)
+        for predicted in gru.probabilities(self.network, stream):
+            read, stream = np.split(stream, [predicted.shape[1]])
+            if (is_byte := read != gru.PADDING).any():
+                yield predicted.compress(is_byte, axis=1)
+
+    def _totals(self, texts: Texts) -> np.ndarray:
+        """For each text and label, the probabilities of all its bytes added up."""
+        totals, done = np.zeros((len(texts.offsets) - 1, len(self.network.bias))), 0
+        for predicted in self._read(texts):
+            starts = np.unique(texts.offsets.clip(done, done + predicted.shape[1]))[:-1]
+            sums = np.add.reduceat(predicted, starts - done, axis=1)
+            totals[owner_of(texts.offsets, starts)] += sums.T
+            done += predicted.shape[1]
+        return totals
 
     def _names(self, labels: np.ndarray) -> pa.Array:
         return pa.array([*self.languages, UNDETERMINED]).take(labels)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for each row, repeated or not, from its ``text`` alone."""
+    """``(doc_id, lang_pred, score)`` for each row, repeated or not, from its ``text`` alone.
+
+    See :meth:`LanguageModel.predict` for odd texts and ties. An empty table gives no rows.
+    """
     predicted = docs.select("doc_id", model.predict(F.col("text")).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 
@@ -131,7 +158,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, with all their columns, whose text is clearly in one of the model's languages."""
+    """The rows, with all their columns, whose text is clearly in one of the model's languages.
+
+    Repeated rows stay or go together, and an empty table gives no rows.
+    """
     rows = docs.select(F.struct("*").alias("row"), model.predict(F.col("text")).alias("found"))
     is_clear = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
     return rows.where(is_clear).select("row.*")
@@ -162,6 +192,19 @@ def _draw_sample(labelled: DataFrame, training: Training) -> dict[str, list[str]
     return {lang: [row.excerpt for row in own] for lang, own in groupby(chosen, lambda r: r.lang)}
 
 
+def _noise(random: np.random.Generator) -> list[str]:
+    """Words of random letters, some of them stuttered. Half the texts are in the Latin script."""
+
+    def text(first: int, last: int) -> str:
+        letters = random.integers(first, last + 1, 100)
+        letters = letters.repeat(random.integers(1, random.choice([2, 2, 5]), len(letters)))
+        ends = random.integers(2, 10, len(letters)).cumsum()
+        return "".join(map(chr, np.insert(letters, ends[ends < len(letters)], ord(" "))))
+
+    scripts = [*_OTHER_SCRIPTS, *[(ord("a"), ord("z"))] * len(_OTHER_SCRIPTS)]
+    return [text(*scripts[number % len(scripts)]) for number in range(_NOISE_TEXTS)]
+
+
 def _snippets(
     excerpts: list[list[str]], random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

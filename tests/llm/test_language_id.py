@@ -39,6 +39,61 @@ def test_backpropagation_gives_the_slope_of_the_loss():
         assert (up - down) / 2 == pytest.approx((getattr(gradient, name) * nudge).sum(), rel=1e-4)
 
 
+def plain_probabilities(network, data):
+    """The textbook recurrence, one byte after the other."""
+    logits = np.tile(network.bias.T.astype(float), (len(data), 1))
+    for way, places in enumerate([range(len(data)), reversed(range(len(data)))]):
+        state = np.zeros(network.inputs.shape[-1])
+        for place in places:
+            read, kept = network.inputs[:, 257 * way + data[place]], state @ network.recurrent[:, way]
+            update, reset = 1 / (1 + np.exp(-read[:2] - kept[:2]))
+            state = update * state + (1 - update) * np.tanh(read[2] + reset * kept[2])
+            logits[place] += network.outputs[way] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("memory", [0, 9], ids=["short memory", "memory beyond a slab"])
+def test_lanes_and_slabs_give_what_one_unbroken_pass_gives(monkeypatch, memory):
+    monkeypatch.setattr(gru, "_LANE_STEPS", 70)
+    monkeypatch.setattr(gru, "_SLAB_VALUES", 2_000)
+    random = np.random.default_rng(2)
+    network = gru.random_network(4, 3, random)
+    network.inputs[0] += memory
+    texts = [random.integers(0, 256, size) for size in (5, 1_500, 0, 69, 349, 350, 800)]
+    stream = np.concatenate([[*text, gru.PADDING] for text in texts]).astype(np.int16)[:-1]
+    predicted = np.concatenate(list(gru.probabilities(network, stream)), axis=1).T
+    expected = np.concatenate([plain_probabilities(network, text) for text in texts])
+    assert np.abs(predicted[stream != gru.PADDING] - expected).max() < 2e-5
+
+
+def test_scores_equal_those_of_a_plain_network_on_texts_of_many_lanes(spark, model):
+    texts = [prose(n, words, [*SYLLABLES["bb"], "ir"]) for n, words in enumerate([1, 30, 900])]
+    found = sorted(identify_languages(documents(spark, list(enumerate(texts))), model).collect())
+    for text, row in zip(texts, found, strict=True):
+        pooled = plain_probabilities(model.network, text.encode()).mean(axis=0)[:-1]
+        assert row.lang_pred == model.languages[pooled.argmax()]
+        assert row.score == pytest.approx(pooled.max(), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    network = model.network._replace(outputs=0 * model.network.outputs, bias=0 * model.network.bias)
+    found = identify_languages(documents(spark, [(1, "tsuri")]), model._replace(network=network))
+    assert bag(found) == {(1, "aa", 0.25): 1}
+
+
+def test_foreign_text_and_gibberish_are_rejected_and_the_sample_is_not(spark, sample_data):
+    sample = read_corpus_table(spark, sample_data)
+    fitted = LanguageModel.fit(sample)
+    strangers = [
+        "Сегодня утром мы гуляли в парке и говорили о погоде.",
+        "今天早上我们在公园里散步。",
+        "qwzx kkkk jjjj vvvv zzzz",
+        "xkcd pmvq wyzj fgbk qpzm",
+    ]
+    assert keep_identified(documents(spark, list(enumerate(strangers))), fitted).isEmpty()
+    assert keep_identified(sample, fitted).count() >= 0.99 * sample.count()
+
+
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_data):
     truth = read_corpus_table(spark, sample_data).select("doc_id", "lang")
     rows = document_languages(spark, sample_data).join(truth, "doc_id").collect()
@@ -103,7 +158,8 @@ def test_copies_and_unusable_rows_do_not_change_the_model(spark, model):
 def test_no_labels_one_label_and_no_documents(spark, model):
     unlabelled, single = documents(spark, [(1, "ka lo")]), documents(spark, [(1, "ka lo", "aa")])
     assert bag(identify_languages(unlabelled, LanguageModel.fit(unlabelled))) == {(1, "und", 0): 1}
-    assert bag(identify_languages(single, LanguageModel.fit(single))) == {(1, "aa", 1): 1}
+    (only,) = identify_languages(single, LanguageModel.fit(single, BRIEF)).collect()
+    assert tuple(only) == (1, "aa", pytest.approx(1, abs=0.02))
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
