@@ -1,11 +1,9 @@
 """Shards of near-equal size, by way of a fixed number of virtual slots.
 
-A record's slot is a hash of its text and never changes, so copies stay together. Only the small map
-from slots to shards depends on the data. To rebalance, or to change the number of shards, the map
-is edited and stored as a new version, and only the records of the edited slots have to move.
-
-A slot that outweighs a whole shard, as a text with very many copies makes it, is marked as
-*scattered*: its records are hashed again, by their ids.
+A record's slot is a hash of its id and text. It depends on no other record and never changes, and
+the copies of a very common text spread over all slots. Only the small map from slots to shards
+depends on the data. To rebalance, or to change the number of shards, the map is edited and stored
+as a new version, and only the records of the edited slots have to move.
 """
 
 import heapq
@@ -31,17 +29,14 @@ class SlotMap(NamedTuple):
     version: int
     n_shards: int
     shard_of_slot: tuple[int, ...]
-    scattered: tuple[int, ...]
 
-    def virtual_slot(self, text_hash: Column) -> Column:
-        n_slots = F.lit(len(self.shard_of_slot))
-        home = F.pmod(text_hash, n_slots)
-        elsewhere = F.pmod(F.xxhash64("doc_id", text_hash), n_slots)
-        is_scattered = F.array_contains(_numbers(self.scattered), home.cast("int"))
-        return F.when(is_scattered, elsewhere).otherwise(home).cast("int")
+    def virtual_slot(self) -> Column:
+        """The slot of a row of ``doc_id`` and ``text``."""
+        record_hash = F.xxhash64(F.col("doc_id").cast("long"), text_or_empty())
+        return F.pmod(record_hash, F.lit(len(self.shard_of_slot))).cast("int")
 
-    def shard(self, text_hash: Column) -> Column:
-        return _numbers(self.shard_of_slot)[self.virtual_slot(text_hash)]
+    def shard(self, virtual_slot: Column) -> Column:
+        return _numbers(self.shard_of_slot)[virtual_slot]
 
 
 class SlotMapStore:
@@ -62,7 +57,7 @@ class SlotMapStore:
         if version is None:
             return None
         row = self._spark.read.parquet(filesystem.literally(self._folder(version))).first()
-        return SlotMap(version, row.n_shards, tuple(row.shard_of_slot), tuple(row.scattered))
+        return SlotMap(version, row.n_shards, tuple(row.shard_of_slot))
 
     def save(self, slot_map: SlotMap) -> SlotMap:
         """Store the map as the next version, and return it with that number."""
@@ -70,7 +65,6 @@ class SlotMapStore:
         self._spark.range(1, numPartitions=1).select(
             F.lit(slot_map.n_shards).alias("n_shards"),
             _numbers(slot_map.shard_of_slot).alias("shard_of_slot"),
-            _numbers(slot_map.scattered).alias("scattered"),
         ).write.parquet(self._folder(version))
         return slot_map._replace(version=version)
 
@@ -92,42 +86,44 @@ def assign_shards(
     ``text_crc32``, ``virtual_slot``, ``shard``, its ``position`` in the shard from 0, and
     ``map_version``.
 
-    A null text is empty. Repeated rows and rows without an id get positions of their own. A
-    document is never cut, so one that exceeds a fair share makes its shard larger. An empty table
-    gives no rows and a map with the slots dealt out in turn.
+    A null text is empty. Positions go by virtual slot, then id with null first, then checksum, and
+    repeated rows get one each. Of equally light shards the first is filled first. A document is
+    never cut, so one that exceeds a fair share makes its shard larger. An empty table gives no rows
+    and a map with the slots dealt out in turn.
     """
-    text = text_or_empty()
+    earlier, text = store.load(), text_or_empty()
+    slot_map = earlier or SlotMap(0, 0, (-1,) * n_slots)
     records = settle(
         docs.select(
             F.col("doc_id").cast("long"),
             (F.octet_length(text).cast("long") + 1).alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.xxhash64(text).alias("text_hash"),
+            slot_map.virtual_slot().alias("virtual_slot"),
         )
     )
-    earlier = store.load()
-    slot_map = _balanced(records, earlier or SlotMap(0, 0, (-1,) * n_slots, ()), n_shards)
+    slot_map = _balanced(records, slot_map, n_shards)
     if slot_map != earlier:
         slot_map = store.save(slot_map)
 
-    text_hash = F.col("text_hash")
-    placed = records.withColumns(
-        {"virtual_slot": slot_map.virtual_slot(text_hash), "shard": slot_map.shard(text_hash)}
-    )
-    shards = OrderedGroups(placed, ["shard"], ["virtual_slot", "doc_id", "text_hash"])
+    placed = records.withColumn("shard", slot_map.shard(F.col("virtual_slot")))
+    shards = OrderedGroups(placed, ["shard"], ["virtual_slot", "doc_id", "text_crc32", "size"])
     numbered = shards.before(shards.rows, position=running_sum(F.lit(1)))
     columns = ["doc_id", "size", "text_crc32", "virtual_slot", "shard", "position"]
     return numbered.select(*columns, F.lit(slot_map.version).alias("map_version"))
 
 
-def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
-    """Write the documents to a folder ``shard=N`` each. A column named ``shard`` is replaced.
+def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> str:
+    """Write the documents, with all their columns, to a folder ``shard=N`` each.
 
-    Many tasks write to each shard, so a shard may be far larger than a task could handle.
+    Returns the name of that folder column, which gets underscores appended if the documents have
+    one like it. Many tasks write to each shard, so it may be far larger than a task could handle.
     """
-    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
-    sharded = docs.withColumn("shard", slot_map.shard(F.xxhash64(text_or_empty())))
-    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(str(path))
+    name = "shard"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    sharded = docs.withColumn(name, slot_map.shard(slot_map.virtual_slot()))
+    sharded.hint("rebalance", name).write.partitionBy(name).parquet(str(path))
+    return name
 
 
 def rebalance(shard_of_slot: Sequence[int], slot_bytes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -158,21 +154,11 @@ def rebalance(shard_of_slot: Sequence[int], slot_bytes: np.ndarray, n_shards: in
 def _balanced(records: DataFrame, slot_map: SlotMap, n_shards: int) -> SlotMap:
     if not 1 <= n_shards <= len(slot_map.shard_of_slot):
         raise ValueError("there must be at least one shard, and no more shards than slots")
-    slot_bytes = _bytes_per_slot(records, slot_map)
-    too_heavy = np.flatnonzero(slot_bytes > slot_bytes.sum() / n_shards).tolist()
-    if not set(too_heavy) <= set(slot_map.scattered):
-        slot_map = slot_map._replace(scattered=tuple(sorted({*slot_map.scattered, *too_heavy})))
-        slot_bytes = _bytes_per_slot(records, slot_map)
-    shards = rebalance(slot_map.shard_of_slot, slot_bytes, n_shards)
-    return slot_map._replace(n_shards=n_shards, shard_of_slot=tuple(shards.tolist()))
-
-
-def _bytes_per_slot(records: DataFrame, slot_map: SlotMap) -> np.ndarray:
     slot_bytes = np.zeros(len(slot_map.shard_of_slot))
-    totals = records.groupBy(slot_map.virtual_slot(F.col("text_hash"))).sum("size")
-    for slot, size in totals.collect():
+    for slot, size in records.groupBy("virtual_slot").sum("size").collect():
         slot_bytes[slot] = size
-    return slot_bytes
+    shards = rebalance(slot_map.shard_of_slot, slot_bytes, n_shards)
+    return slot_map._replace(n_shards=n_shards, shard_of_slot=tuple(shards.tolist()))
 
 
 def _numbers(values: Sequence[int]) -> Column:

@@ -25,20 +25,45 @@ def measured(rows):
     return Counter((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded)
 
 
-def test_the_sample_is_balanced_and_copies_stay_together(spark, sample_data):
+def test_the_sample_is_balanced(spark, sample_data):
     result = shard_assignment(spark, sample_data)
     sizes = shard_bytes(result.collect(), "slot")
     assert len(sizes) == 16 and max(sizes) < 1.01 * min(sizes)
     assert bag(result, "doc_id", "size", "text_crc32") == measured(stored_texts(sample_data))
-    assert len(bag(result, "text_crc32", "shard")) == len(bag(result, "text_crc32"))
 
 
-def test_a_text_with_a_third_of_the_rows_is_scattered(spark, either_strategy, tmp_path):
+def test_a_text_with_a_third_of_the_rows_upsets_no_shard(spark, either_strategy, tmp_path):
     rows = [(i, prose(i if i % 3 else 0, 10)) for i in range(1500)]
     store = SlotMapStore(spark, tmp_path)
     sizes = shard_bytes(assign_shards(documents(spark, rows), store).collect())
     assert len(sizes) == 16 and max(sizes) < 1.03 * min(sizes)
-    assert len(store.load().scattered) == 1
+
+
+def test_the_slot_of_a_record_does_not_depend_on_the_others(spark, tmp_path):
+    rows = [(i, prose(i if i % 3 else 0, 10)) for i in range(300)]
+    alone, among_copies = (
+        bag(assign_shards(docs, SlotMapStore(spark, tmp_path / name)), "doc_id", "virtual_slot")
+        for name, docs in {"a": documents(spark, rows[:3]), "b": documents(spark, rows)}.items()
+    )
+    assert alone < among_copies
+
+
+def test_equals_brute_force(spark, tmp_path):
+    docs = documents(spark, [(i, prose(i % 200, i % 30)) for i in range(600)])
+    result = assign_shards(docs, SlotMapStore(spark, tmp_path), n_shards=5)
+    slot, size = "pmod(xxhash64(doc_id, text), 4096)", "length(text) + 1"
+    records, slot_bytes = sorted(docs.selectExpr(slot, "doc_id", size).collect()), Counter()
+    for slot, _, size in records:
+        slot_bytes[slot] += size
+    loads, shard_of, held = [0] * 5, {}, defaultdict(list)
+    for slot, size in slot_bytes.most_common():
+        shard_of[slot] = loads.index(min(loads))
+        loads[shard_of[slot]] += size
+    for slot, doc_id, _ in records:
+        held[shard_of[slot]].append(doc_id)
+    assert bag(result, "shard", "position", "doc_id") == Counter(
+        (shard, *place) for shard, ids in held.items() for place in enumerate(ids)
+    )
 
 
 @pytest.mark.parametrize("n_shards", [15, 17])
@@ -60,9 +85,10 @@ def test_only_changes_make_versions_and_the_files_follow_the_map(spark, tmp_path
     (tmp_path / "map" / "v000002").mkdir()
     grown = assign_shards(docs, store, 5)
     assert store.versions() == [1, 3] and store.load(1).n_shards == 4
-    write_shards(docs, store.load(), tmp_path / "shards")
+    assert write_shards(docs, store.load(), tmp_path / "shards") == "shard_"
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert bag(written, "doc_id", "shard") == bag(grown, "doc_id", "shard")
+    assert bag(written, "doc_id", "shard_") == bag(grown, "doc_id", "shard")
+    assert bag(written.drop("shard_")) == bag(docs)
 
 
 def test_odd_rows(spark, tmp_path):
