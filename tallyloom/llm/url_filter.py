@@ -10,7 +10,9 @@ import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +57,8 @@ def filter_urls(
     case and any port or user left in. The path follows up to ``?`` or ``#``. Both are empty for a
     URL that is null or has no ``://``. The rule with the longest host wins, then that with the
     longest path, then a block. Without a fitting rule, ``rule`` is null and the verdict is
-    ``default``. A null ``page_id`` is passed on, and an empty table gives no rows.
+    ``default``. URLs of any length are read whole. A null ``page_id`` is passed on, and an empty
+    table gives no rows.
 
     A trie holds at most ``max_trie_chars`` of rules. A longer list, which may come from
     ``DataFrame.toLocalIterator``, is applied in several passes with the same result.
@@ -97,20 +100,34 @@ def _build_trie(rules: Iterable[UrlRule]) -> dict:
 
 
 def _best_match(trie: Broadcast) -> Column:
+    """Each distinct host of a batch is walked once, and a path only if its host has rules for some."""
+
     @F.arrow_udf(from_arrow_type(_MATCH))
     def longest(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        urls = zip(hosts.to_pylist(), paths.to_pylist(), strict=True)
-        return pa.array([max(_matches(trie.value, *url), default=None) for url in urls], _MATCH)
+        distinct = hosts.dictionary_encode()
+        host_of = distinct.indices.to_numpy()
+        roots = [list(_path_roots(trie.value, host)) for host in distinct.dictionary.to_pylist()]
+        has_paths = np.array([any(node.keys() - {_RULE} for node in own) for own in roots], bool)
+        deciding = pc.if_else(has_paths[host_of], paths, "").dictionary_encode()
+        pairs = host_of.astype(np.int64) << 32 | deciding.indices.to_numpy()
+        pairs, pair_of = np.unique(pairs, return_inverse=True)
+        walks = zip(pairs >> 32, deciding.dictionary.take(pairs & 0xFFFFFFFF).to_pylist())
+        found = [
+            max((match for node in roots[host] for match in _path_matches(node, path)), default=None)
+            for host, path in walks
+        ]
+        return pa.array(found, _MATCH).take(pair_of)
 
     return longest("host", "path")
 
 
-def _matches(node: dict, host: str, path: str) -> Iterator[tuple]:
+def _path_roots(node: dict, host: str) -> Iterator[dict]:
+    """The tries of paths below the host and below each domain that it is part of."""
     for label in reversed(host.split(".")):
         if (node := node.get(label)) is None:
             return
         if _PATHS in node:
-            yield from _path_matches(node[_PATHS], path)
+            yield node[_PATHS]
 
 
 def _path_matches(node: dict, path: str) -> Iterator[tuple]:
