@@ -6,7 +6,7 @@ worth having, for the purchases that the first extraction skipped. So each line
 1. Its candidates are all stored transactions of its *occasion*: the same holder, price and
    installment, on its day or shortly before, since a scan may show the posting day.
 2. People's verdicts tell how often a pair is one purchase, by likeness of wording and by delay.
-3. A scan lists a transaction once, so lines compete for it, and the likeliest pairs are taken first.
+3. A scan lists a transaction once, so lines compete for it, and the likeliest pairs go first.
 """
 
 import math

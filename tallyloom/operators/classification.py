@@ -11,6 +11,7 @@ from tallyloom.functions.text import fingerprint, null_if_empty
 from tallyloom.operators.intervals import best_in_force
 from tallyloom.operators.joins import SALTS, SaltedGroups
 from tallyloom.operators.substrings import PatternIndex
+from tallyloom.parallelism import in_one_task_if_small
 from tallyloom.schemas import PENDING, REVIEWED, ROW_ID, STATUS
 from tallyloom.sources.scratch import materialize
 
@@ -67,7 +68,7 @@ class Classifier:
     """A rule table, prepared once for matching any number of tables with a ``description``."""
 
     def __init__(self, rules: DataFrame):
-        self._index = PatternIndex(rule_patterns(rules))
+        self._index = PatternIndex(rule_patterns(in_one_task_if_small(rules)))
 
     def with_winner(self, rows: DataFrame, name: str = "rule") -> DataFrame:
         """Add the winning row of :func:`rule_patterns` as a struct, or null."""

@@ -102,9 +102,14 @@ def clean_transactions(rows: DataFrame, *extra_columns: str) -> DataFrame:
     return accepted_transactions(grade_rows(rows), *extra_columns)
 
 
+def is_malformed() -> Column:
+    """Whether a graded row is faulty. Reconciliation lines are expected, and no faults."""
+    return F.col("grade").isin(SHORT_ROW, BAD_AMOUNT)
+
+
 def malformed_rows(graded: DataFrame) -> DataFrame:
-    """The rows to quarantine, with a ``reason``. Reconciliation lines are expected, not faults."""
-    return graded.where(F.col("grade").isin(SHORT_ROW, BAD_AMOUNT)).select(
+    """The rows to quarantine, with a ``reason``."""
+    return graded.where(is_malformed()).select(
         *ROW_ID,
         F.col("grade").alias("reason"),
         strip(F.col("amount")).alias("amount"),

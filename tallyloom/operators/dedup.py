@@ -5,6 +5,7 @@ that was sent a billion times costs no task more than one row per input partitio
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,32 @@ from tallyloom.functions.dates import calendar_day
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import loose_description
 from tallyloom.operators.joins import SaltedGroups
-from tallyloom.schemas import ROW_ID, TRANSACTION_KEY
+from tallyloom.schemas import MONTH_OF_DATE, ROW_ID, TRANSACTION_KEY
 from tallyloom.settings import BROADCAST_KEYS
 from tallyloom.sources.scratch import materialize, materialize_counted
 
 
+class Batch(NamedTuple):
+    """Stored transactions, their number, and the only ledger ``months`` that can hold copies.
+
+    There are 2,401 possible months, so the list is short whatever the dates say.
+    """
+
+    rows: DataFrame
+    size: int
+    months: list[int]
+
+    @classmethod
+    def of(cls, transactions: DataFrame) -> Self:
+        months = F.collect_set(F.expr(MONTH_OF_DATE))
+        rows, figures = materialize_counted(transactions, size=F.count("*"), months=months)
+        return cls(rows, **figures)
+
+    @classmethod
+    def of_keys(cls, transactions: DataFrame) -> Self:
+        return cls.of(transactions.select(*ROW_ID, *TRANSACTION_KEY))
+
+
 def transaction_id() -> Column:
     """An id derived from the key, so that a repeated task or run gives a row the same one."""
     return F.sha2(F.to_json(F.struct(*TRANSACTION_KEY)), 256).substr(1, 32)
@@ -66,10 +88,10 @@ def unseen_transactions(batch: DataFrame, ledger: DataFrame, size: int | None =
     return new.select(transaction_id().alias("txn_id"), *batch.columns)
 
 
-def dedup_outcomes(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+def dedup_outcomes(batch: Batch, ledger: DataFrame) -> DataFrame:
     """For each batch row: ``new``, ``repeat``, or ``in_ledger`` with the stored ``txn_id``."""
-    keys, counts = materialize_counted(batch.select(*ROW_ID, *TRANSACTION_KEY), rows=F.count("*"))
-    stored = narrow_to_batch(ledger.select(*TRANSACTION_KEY, "txn_id"), keys, counts["rows"])
+    keys = batch.rows.select(*ROW_ID, *TRANSACTION_KEY)
+    stored = narrow_to_batch(ledger.select(*TRANSACTION_KEY, "txn_id"), keys, batch.size)
     by_key = SaltedGroups(keys, TRANSACTION_KEY, ROW_ID)
     place = F.struct(*ROW_ID)
     groups = by_key.agg(

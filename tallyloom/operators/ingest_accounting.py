@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.classification import Classifier, is_pending
-from tallyloom.operators.dedup import narrow_to_batch, unseen_transactions
-from tallyloom.schemas import ROW_ID, TRANSACTION_KEY
-from tallyloom.sources.scratch import materialize
+from tallyloom.operators.dedup import Batch, narrow_to_batch, unseen_transactions
+from tallyloom.schemas import TRANSACTION_KEY
 
 
-def expected_counters(batch: DataFrame, ledger: DataFrame, classifier: Classifier) -> DataFrame:
-    """One row with the counters of a run that ingests the cleaned ``batch``."""
-    keys = materialize(batch.select(*ROW_ID, *TRANSACTION_KEY))
-    read = keys.count()
-    unseen = unseen_transactions(keys, ledger)
+def expected_counters(
+    batch: Batch, ledger: DataFrame, backlog: DataFrame, classifier: Classifier
+) -> DataFrame:
+    """One row with the counters of a run that ingests the cleaned ``batch``.
+
+    ``ledger`` need only hold the batch's months, and ``backlog`` is all its pending rows.
+    """
+    read = batch.size
+    unseen = unseen_transactions(batch.rows, ledger, read)
     new = unseen.select("txn_id", "description", F.lit(True).alias("new"))
     # A run without rows leaves the backlog alone.
-    backlog = ledger.where(is_pending() & F.lit(read > 0))
+    backlog = backlog.where(F.lit(read > 0))
     pending = new.union(backlog.select("txn_id", "description", F.lit(False)))
     return classifier.with_winner(pending).agg(
         F.lit(read).cast("long").alias("total_read"),

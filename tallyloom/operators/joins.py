@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.settings import BROADCAST_BYTES, TILE_ROWS, shuffle_partitions
-from tallyloom.sources.scratch import materialize, materialize_counted
+from tallyloom.sources.scratch import materialize, materialize_counted, measure
 
 SALTS = "_salts"
 _SALT = "_salt"
@@ -57,7 +57,7 @@ def as_lookup(table: DataFrame) -> DataFrame:
     size it underestimates after an ``explode``.
     """
     table = materialize(table)
-    size = table.agg(F.sum(row_bytes())).first()[0] or 0
+    size = measure(table, size=F.sum(row_bytes()))["size"] or 0
     return table.hint("broadcast" if size <= BROADCAST_BYTES.of(table.sparkSession) else "merge")
 
 

@@ -11,12 +11,10 @@ from tallyloom.operators.cleaning import (
     BAD_AMOUNT,
     FIELD_CLEANERS,
     RECONCILIATION,
-    accepted_transactions,
     grade_counts,
     grade_rows,
 )
 from tallyloom.operators.components import connected_components
-from tallyloom.operators.dedup import dedup_outcomes
 from tallyloom.operators.joins import SaltedGroups
 from tallyloom.schemas import ROW_ID, TRANSACTION_KEY
 from tallyloom.sources.scratch import materialize
@@ -45,16 +43,12 @@ def daily_intake(rows: DataFrame) -> DataFrame:
     )
 
 
-def fate_by_file(files: DataFrame, records: DataFrame, ledger: DataFrame) -> DataFrame:
+def fate_by_file(files: DataFrame, graded: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per file: its ``status``, and how many of its records an ingest would drop or insert."""
-    graded = grade_rows(records)
     facts = (
         files.select("file_path", "status")
         .unionByName(graded.select("file_path", "grade"), allowMissingColumns=True)
-        .unionByName(
-            dedup_outcomes(accepted_transactions(graded), ledger).select("file_path", "outcome"),
-            allowMissingColumns=True,
-        )
+        .unionByName(outcomes.select("file_path", "outcome"), allowMissingColumns=True)
     )
     return facts.groupBy("file_path").agg(
         F.max("status").alias("status"),

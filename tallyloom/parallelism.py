@@ -11,15 +11,19 @@ from tallyloom.sources import filesystem
 # The usual size of a Parquet row group, which is the least that one task can be given.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# One task reads this much in less time than a shuffle takes.
+_SMALL_INPUT_BYTES = 1024 * 1024
 
-def spread(table: DataFrame) -> DataFrame:
+
+def spread(table: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Deal a table of a few small files out to all cores, ahead of costly work on each row.
 
-    A table that is large enough to be read in parallel is returned as it is, without a shuffle.
+    A table that is large enough to be read in parallel is returned as it is, without a shuffle,
+    and so is one below ``least_bytes``.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     files, size = filesystem.input_extent(table)
-    is_underused = 0 < 2 * files <= cores and size <= files * _ROW_GROUP_BYTES
+    is_underused = 0 < 2 * files <= cores and least_bytes <= size <= files * _ROW_GROUP_BYTES
     return table.repartition(cores) if is_underused else table
 
 
@@ -29,9 +33,15 @@ def before_fan_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def in_one_task_if_small(table: DataFrame) -> DataFrame:
+    """Spare a table whose files are measured to be small the shuffles of what is done with it."""
+    return table.coalesce(1) if filesystem.input_bytes(table) <= _SMALL_INPUT_BYTES else table
+
+
 def gathered(rows: DataFrame) -> DataFrame:
     """Regroup the few rows that a filter left in each task, so they are not written as crumbs."""
-    return rows.hint("rebalance")
+    single = in_one_task_if_small(rows)
+    return rows.hint("rebalance") if single is rows else single
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

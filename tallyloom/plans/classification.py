@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.ingest import Backlog
 from tallyloom.operators import merchants, rule_analysis, rule_suggestions
-from tallyloom.operators.classification import Classifier, classify_at_upload_time, is_pending
-from tallyloom.parallelism import concurrently
-from tallyloom.plans.inputs import read_batch, read_ledger, read_rules, replay_requests
+from tallyloom.operators.classification import Classifier, classify_at_upload_time
+from tallyloom.plans.inputs import open_ledger, read_batch, read_ledger, read_rules, replay_requests
 from tallyloom.schemas import LEDGER, PATCHABLE_FIELDS, ROW_ID, RULES, TRANSACTION_FIELDS
 from tallyloom.sources.warehouse import Warehouse
+from tallyloom.updates import review_backlog
 
 
 def _unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +17,7 @@ def _unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored transactions that still wait for classification."""
-    return read_ledger(spark, data_dir).where(is_pending()).select("txn_id", *TRANSACTION_FIELDS)
+    return open_ledger(spark, data_dir).read(pending=True).select("txn_id", *TRANSACTION_FIELDS)
 
 
 def reclassify_pending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,12 +26,11 @@ def reclassify_pending(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``rule_id`` is the rule that won in this run; the stored ``classified_by`` keeps earlier ones.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    backlog, classifier = concurrently(
-        spark, lambda: Backlog(warehouse.table(LEDGER)), lambda: Classifier(warehouse.read(RULES))
-    )
-    review = backlog.review(classifier)
-    entries = warehouse.read(LEDGER).select("txn_id", *PATCHABLE_FIELDS)
-    return entries.join(review.winners, "txn_id", "left")
+    ledger = warehouse.existing_table(LEDGER)
+    others = ledger.read(pending=False).select("txn_id", *PATCHABLE_FIELDS)
+    reviewed = review_backlog(ledger, Classifier(warehouse.read(RULES)))
+    winners = reviewed.select(*others.columns, F.col("classified_by").alias("rule_id"))
+    return winners.unionByName(others, allowMissingColumns=True)
 
 
 def reclassify_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,7 +70,7 @@ def classify_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pending transactions that no rule matches."""
-    pending = read_ledger(spark, data_dir).where(is_pending())
+    pending = open_ledger(spark, data_dir).read(pending=True)
     unmatched = Classifier(read_rules(spark, data_dir)).unmatched(pending)
     lowered = F.lower("description").alias("lowered")
     return unmatched.select("txn_id", "description", lowered, "category")

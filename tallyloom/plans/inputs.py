@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators.cleaning import clean_transactions
 from tallyloom.operators.rule_requests import RuleReplay
 from tallyloom.schemas import LEDGER, RULES
-from tallyloom.sources.warehouse import read_table
+from tallyloom.sources.stored_table import StoredTable
+from tallyloom.sources.warehouse import existing_table, read_table
+
+
+def open_ledger(spark: SparkSession, data_dir: str) -> StoredTable:
+    """The ledger, for jobs that read only some of its partitions."""
+    return existing_table(spark, data_dir, LEDGER)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from tallyloom.operators.rule_requests import (
     ADD,
     DELETE,
     PATCH,
-    RuleReplay,
     import_rules,
     of_kind,
     without_rules,
@@ -17,30 +16,20 @@ from tallyloom.operators.rule_requests import (
 from tallyloom.plans.inputs import read_rules, replay_requests
 from tallyloom.schemas import RULES
 from tallyloom.sources.warehouse import Warehouse, read_table
+from tallyloom.updates import apply_request_log, set_requests_aside
 
 
 def _lookups(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "rule_lookups").where(of_kind(kind))
 
 
-def _set_aside(warehouse: Warehouse, requests: DataFrame, rejected: DataFrame) -> None:
-    """Log the rejections. A request's first answer stands, so a rerun adds none."""
-    rejections = warehouse.table("rejected_rule_requests")
-    answered = warehouse.table("answered_rule_requests")
-    known = answered.read().union(rejections.read().select("request_id"))
-    rejections.append(rejected.join(known, "request_id", "left_anti"))
-    answered.append(requests.select("request_id").join(answered.read(), "request_id", "left_anti"))
-
-
 def apply_rule_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Apply all requests in time order and store the resulting rules and the rejected requests."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    requests = warehouse.read("rule_requests")
-    replay = RuleReplay(warehouse.read(RULES), requests)
-    _set_aside(warehouse, requests, replay.rejected())
-    return warehouse.table(RULES).replace(replay.final_rules())
+    warehouse.existing_table(RULES)
+    return apply_request_log(warehouse, warehouse.read("rule_requests"))
 
 
 def add_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,7 +37,7 @@ def add_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     warehouse = Warehouse(spark, data_dir, out_dir)
     existing, requests = warehouse.read(RULES), warehouse.read("rule_requests").where(of_kind(ADD))
     result = import_rules(existing, requests)
-    _set_aside(warehouse, requests, result.rejected)
+    set_requests_aside(warehouse, requests, result.rejected)
     added = warehouse.table(RULES).append(result.new_rules).withColumn("added", F.lit(True))
     return existing.withColumn("added", F.lit(False)).unionByName(added)
 
@@ -58,7 +47,7 @@ def patch_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     warehouse = Warehouse(spark, data_dir, out_dir)
     rules = warehouse.read(RULES)
     patches = RULE_PATCHING.check(warehouse.read("rule_requests").where(of_kind(PATCH)))
-    _set_aside(warehouse, patches, RULE_PATCHING.rejected(patches, rules))
+    set_requests_aside(warehouse, patches, RULE_PATCHING.rejected(patches, rules))
     return warehouse.table(RULES).replace(RULE_PATCHING.apply(rules, patches))
 
 

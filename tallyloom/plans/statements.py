@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.ingest import IngestRun, IngestTables
 from tallyloom.operators.cleaning import clean_transactions, grade_rows, trimmed_records
+from tallyloom.operators.dedup import Batch, dedup_outcomes
 from tallyloom.operators.statement_health import fate_by_file
-from tallyloom.plans.inputs import read_ledger
+from tallyloom.plans.inputs import open_ledger
 from tallyloom.sources.archive import cut_archive
+from tallyloom.sources.scratch import materialize_as_table
 from tallyloom.sources.statement_files import check_files, column_positions, data_records
 from tallyloom.sources.statement_folder import Scan
 from tallyloom.sources.warehouse import Warehouse, read_table
@@ -45,5 +47,8 @@ def reject_malformed(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def file_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of every file, as a dry run of the ingest."""
-    scan = Scan.of(cut_archive(read_table(spark, data_dir, "statement_files")))
-    return fate_by_file(scan.files, scan.records, read_ledger(spark, data_dir))
+    archive = read_table(spark, data_dir, "statement_files")
+    scan = Scan.of(materialize_as_table(cut_archive(archive)))
+    batch = Batch.of_keys(clean_transactions(scan.records))
+    outcomes = dedup_outcomes(batch, open_ledger(spark, data_dir).read(batch.months))
+    return fate_by_file(scan.files, grade_rows(scan.records), outcomes)

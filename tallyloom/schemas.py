@@ -45,17 +45,19 @@ TRANSACTION_FIELDS = (
 ACCOUNT = ("owner", "bank", "doc_type")
 PATCHABLE_FIELDS = ("category", "subcategory", STATUS)
 RULE_FIELDS = ("description", "manual_category", "manual_subcategory")
+RUN_COUNTERS = ("total_read", "total_inserted", "total_discarded", "total_reclassified")
 
 
 class Layout(NamedTuple):
-    """A table's columns as DDL and, if rows are ever updated, a never-null SQL key to find them.
+    """A table's columns as DDL, and the SQL expressions by which a large one is partitioned.
 
-    ``month`` is the SQL expression by which a large table's files are partitioned.
+    Rows lie in folders by ``month``. If ``is_pending`` is given too, those for which it holds lie
+    apart from the others.
     """
 
     columns: str
-    key: str | None = None
     month: str | None = None
+    is_pending: str | None = None
 
 
 def _strings(names: Iterable[str]) -> str:
@@ -71,7 +73,7 @@ _PATCH_CHANGE = ", ".join(f"{field}: struct<value: string>" for field in PATCHAB
 
 # The month of ``date`` in either order, such as 202405, and 0 for all other texts. Copies of a
 # transaction always agree in it, which they need not in their settlement period.
-_MONTH_OF_DATE = """CAST(CASE
+MONTH_OF_DATE = """CAST(CASE
     WHEN date RLIKE '^(19|20)[0-9]{2}-(0[1-9]|1[0-2])' THEN left(date, 4) || substr(date, 6, 2)
     WHEN date RLIKE '^[0-9]{2}-(0[1-9]|1[0-2])-(19|20)[0-9]{2}'
         THEN substr(date, 7, 4) || substr(date, 4, 2)
@@ -98,8 +100,8 @@ LAYOUTS = {
     # they are null on rows that were loaded from elsewhere.
     LEDGER: Layout(
         f"txn_id string, {_TRANSACTION}, classified_by string, inserted_by string",
-        key="txn_id",
-        month=_MONTH_OF_DATE,
+        month=MONTH_OF_DATE,
+        is_pending=f"{STATUS} IS NOT NULL AND {STATUS} = '{PENDING}'",
     ),
     "staged_entries": Layout(f"stage_id string, {_TRANSACTION}, ingested_at timestamp, {_ROW_ID}"),
     RULES: Layout(f"rule_id string, {_strings(RULE_FIELDS)}"),
@@ -115,7 +117,11 @@ LAYOUTS = {
         "rule_id string, description string, old_category string, old_subcategory string,"
         " manual_category string, manual_subcategory string"
     ),
-    # What the streams keep between batches.
+    # What the service keeps between cycles, and the streams between batches.
+    "service_cycles": Layout(
+        "run string, since timestamp, until timestamp, "
+        + ", ".join(f"{name} bigint" for name in RUN_COUNTERS)
+    ),
     "seen_files": Layout(
         "folder string, file_path string, length bigint, modified bigint, status string, run string"
     ),
@@ -127,13 +133,12 @@ LAYOUTS = {
     "applied_ledger_patches": Layout(f"{_PATCH}, change struct<{_PATCH_CHANGE}>"),
     "daily_intake": Layout(
         "upload_day date, bank string, records bigint, short_rows bigint,"
-        " reconciliation_rows bigint, bad_amounts bigint, accepted bigint",
-        key="struct(upload_day, bank)",
+        " reconciliation_rows bigint, bad_amounts bigint, accepted bigint"
     ),
     "counted_copies": Layout(
         f"{_KEY}, uploaded_at timestamp, {_ROW_ID}, settlement_period string, category string,"
         " weight int",
-        month=_MONTH_OF_DATE,
+        month=MONTH_OF_DATE,
     ),
     "period_totals": Layout(
         "settlement_period string, category string, txn_count bigint, spent double,"

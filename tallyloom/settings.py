@@ -39,6 +39,9 @@ TASK_LINKS = Limit("spark.tallyloom.maxTaskLinks", 1_000_000)
 # Size of a statement file that one task may read whole.
 WHOLE_FILE_BYTES = Limit("spark.tallyloom.maxWholeFileBytes", 64 * 1024 * 1024)
 
+# Names of single files that may be collected, to hand them to one of Spark's sources.
+NAMED_FILES = Limit("spark.tallyloom.maxNamedFiles", 1_000_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,13 +4,52 @@ They go through Hadoop, so every scheme that the cluster can read works.
 """
 
 import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.settings import overridden
+
+# Stores with real folders, which answer a listing in about a millisecond.
+_QUICK_TO_LIST = ("/", "file:", "hdfs:", "viewfs:")
+_QUICK_LISTINGS = 1024
+_DISCOVERY = "spark.sql.sources.parallelPartitionDiscovery"
+_listing_lock = threading.RLock()
+
+
+def _hadoop_conf(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(_hadoop_conf(spark)), location
+
+
+def hadoop_settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's storage settings that start with ``prefix``, by the rest of their names."""
+    return dict(_hadoop_conf(spark).getPropsWithPrefix(prefix))
+
+
+@contextmanager
+def listing_settings(spark: SparkSession, path: str) -> Iterator[None]:
+    """Within the block, Spark lists many paths with a task per core rather than one per path.
+
+    Where listing is quick, it starts no job for that unless the paths are very many.
+    """
+    settings = {f"{_DISCOVERY}.parallelism": spark.sparkContext.defaultParallelism}
+    if path.startswith(_QUICK_TO_LIST):
+        settings[f"{_DISCOVERY}.threshold"] = _QUICK_LISTINGS
+    with _listing_lock, overridden(spark, settings):
+        yield
+
+
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, behind any mount points that the session defines."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toString()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -40,6 +79,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.createNewFile(location):
+        raise FileExistsError(path)
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the Spark application ends."""
     if exists(spark, path):
@@ -54,7 +99,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    # The paths come over as one text, since each call into the JVM takes as long as a listing.
+    as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
+    listed = as_sequence(paths(file_system.listStatus(location))).mkString("\0")
+    return [child.rpartition("/")[2] for child in listed.split("\0") if child]
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:
@@ -63,12 +112,13 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
-def split_bytes(spark: SparkSession) -> int:
-    """How much of a file one task reads, by ``spark.sql.files.maxPartitionBytes``."""
-    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-
 def input_extent(source: DataFrame) -> tuple[int, int]:
     """The number of files behind a source and their size in bytes, from Spark's listing."""
     size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return len(source._jdf.inputFiles()), int(str(size))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a query reads. It is huge for a source whose size is not known."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))

@@ -70,6 +70,14 @@ def materialize_counted(rows: DataFrame, /, **aggregates: Column) -> tuple[DataF
     return materialize_as_table(rows.observe(observation, *named)), observation.get
 
 
+def measure(rows: DataFrame, /, **aggregates: Column) -> dict:
+    """The values of aggregates of bounded size over stored rows, in one pass without a shuffle."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    rows.observe(observation, *named).write.format("noop").mode("append").save()
+    return observation.get
+
+
 def _new_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent.rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
     filesystem.make_transient_folder(spark, folder)

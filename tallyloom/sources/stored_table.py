@@ -1,44 +1,61 @@
-"""Parquet tables that can be changed safely without a table format.
+"""Parquet tables that can be changed safely, by writing beside what is there.
 
-Spark can neither update Parquet nor overwrite a folder that it is reading. So every write goes to
-a new numbered folder, such as ``000007.append``, and counts only once Spark has put its
-``_SUCCESS`` marker there. A job that dies leaves the table as it was. One writer at a time.
+Spark cannot overwrite a folder that it is reading, and an overwrite that dies loses rows. So every
+write goes to a new numbered folder, such as ``000007.append``, and counts only once Spark has put
+its ``_SUCCESS`` marker there. One writer at a time.
+
+A write adds rows, or replaces the table or some of its partitions. Reading is a plain scan of the
+folders that have not been replaced, and only those of the wanted partitions are listed.
 """
 
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection
 from functools import cache, reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from tallyloom.schemas import Layout
-from tallyloom.settings import BROADCAST_BYTES, overridden
+from tallyloom.settings import overridden
 from tallyloom.sources import filesystem
 
-PARTITION = "month"
+MONTH, IS_PENDING = "month", "is_pending"
 
-_FOLDER_NAME = re.compile(r"(\d+)\.(replace|append|upsert|merge)(-by-month)?(?:\.(.+))?")
-_UPSERTS_BEFORE_REWRITE = 256
-_APPENDS_BEFORE_MERGE = 64
+_MODES = "append|replace|replace-months|replace-pending"
+_FOLDER_NAME = re.compile(rf"(\d+)\.({_MODES})(?:\.(.+))?")
+_MARKER = "_SUCCESS"
 # Even a small batch makes a file for each of many months, which is too slow for one task.
 _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 
 class _Write(NamedTuple):
-    """A ``merge`` holds the rows of the appends since the last merge, and takes their place."""
-
     number: int
     mode: str
-    is_partitioned: bool
     tag: str | None
     path: str
 
 
+class _Partition(NamedTuple):
+    path: str
+    month: int | None = None
+    is_pending: bool = False
+
+
+class _Replaced(NamedTuple):
+    """The partitions that some later writes have replaced."""
+
+    months: frozenset[int] = frozenset()
+    pending: bool = False
+
+    def covers(self, partition: _Partition) -> bool:
+        return partition.month in self.months or (self.pending and partition.is_pending)
+
+
 class StoredTable:
-    """A table under ``path`` that holds the rows of ``initial()``, or none, until it is written to.
+    """A table under ``path`` that starts as ``initial``: another table, a source of rows, or empty.
 
     Each write returns the written rows as read back from storage, so counting or reusing them
     never repeats the work. Columns beyond the layout are kept for that, but are not part of the
@@ -50,83 +67,100 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         layout: Layout,
-        initial: Callable[[], DataFrame] | None = None,
+        initial: Self | Callable[[], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._schema = StructType.fromDDL(layout.columns)
-        self._key = layout.key
-        self._month = layout.month
+        self._schema = _schema_of(layout.columns)
+        partitioning = {IS_PENDING: layout.is_pending, MONTH: layout.month}
+        self._partitioning = {name: sql for name, sql in partitioning.items() if sql}
         # Listing a large table takes a while, so it is done when first needed, and once.
-        self._initial = initial and cache(initial)
+        self._initial = cache(initial) if callable(initial) else initial
         self._own_folders: set[str] = set()
+        self._finished_folders: set[str] = set()
+        self._partitions_by_folder: dict[str, list[_Partition]] = {}
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame.
+    def read(self, months: Collection[int] | None = None, pending: bool | None = None) -> DataFrame:
+        """The table as it is now, or only its rows of some ``months`` that are ``pending`` or not.
 
-        With ``near``, the files of the months in which it has no row are left unread.
+        Later writes do not change the returned DataFrame.
         """
-        writes = self._current_writes()
-        layers = [write.path for write in writes if write.mode == "upsert"]
-        by_month = [write.path for write in writes if write.is_partitioned]
-        plain = [w.path for w in writes if w.mode != "upsert" and not w.is_partitioned]
-        parts = []
-        if self._initial is not None and not (writes and writes[0].mode == "replace"):
-            parts.append(self._initial())
-        if by_month:
-            parts.append(self._load_months(by_month, near))
-        if plain or not parts:
-            parts.append(self._load(plain))
-        rows = reduce(DataFrame.unionByName, parts)
-        return self._overlay(rows, layers) if layers else rows
+        return self._read(months, pending).drop(*self._partitioning)
+
+    def month(self) -> Column:
+        """The partition of a row, from its other columns."""
+        return F.expr(self._partitioning[MONTH])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add rows. Now and then the latest appends are merged, so small files do not pile up."""
-        stored = self._write(rows, "append", tag)
-        appends = [write.path for write in self._current_writes() if write.mode == "append"]
-        if len(appends) >= _APPENDS_BEFORE_MERGE:
-            self._write(self._load(appends), "merge", None)
-        return stored
+        return self._write(rows, "append", tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         return self._write(rows, "replace", tag)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Store whole rows, one per key, in the place of those with the same key.
+    def replace_months(
+        self, rows: DataFrame, tag: str | None = None, is_grouped: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` all that the table holds of their months. Other months are not touched.
 
-        Only ``rows`` are written, and readers lay them over the rest by a broadcast. The table is
-        rewritten when the layers grow too large for that, or too many.
+        Rows that come straight from the table's partitions are ``is_grouped`` and need no shuffle.
         """
-        if not self._key:
-            raise ValueError(f"{self.path} has no key to find rows by")
-        stored = self._write(rows, "upsert", tag)
-        layers = [write.path for write in self._current_writes() if write.mode == "upsert"]
-        if len(layers) >= _UPSERTS_BEFORE_REWRITE or not self._is_small(self._load(layers)):
-            self.replace(self.read())
-        return stored
+        return self._write(rows, "replace-months", tag, is_grouped)
+
+    def replace_pending(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Remove all pending rows and add ``rows``, in one step. No other row is touched."""
+        return self._write(rows, "replace-pending", tag)
 
     def clear(self) -> None:
-        self.replace(self._load([]))
+        path = self._next_folder("replace", None)
+        filesystem.make_empty_file(self.spark, f"{path}/{_MARKER}")
+        self._own_folders.add(path)
+
+    def compact(self) -> None:
+        """Rewrite the months, or the whole unpartitioned table, that several writes have added to.
+
+        Initial rows that are not stored in partitions yet are put there.
+        """
+        pieces = Counter((piece.month, piece.is_pending) for piece in self._live_partitions()[0])
+        scattered = {month for (month, _), count in pieces.items() if count > 1}
+        if self._partitioning and not self.is_partitioned():
+            self.replace(self.read())
+        elif self._partitioning and scattered:
+            self.replace_months(self.read(scattered))
+        elif scattered:
+            self.replace(self.read().hint("rebalance"))
+
+    def is_partitioned(self) -> bool:
+        """Whether all rows lie in partitions, so that a read of some months scans no others."""
+        initial = self._current_initial(self._current_writes())
+        if isinstance(initial, StoredTable):
+            return initial.is_partitioned()
+        return initial is None and bool(self._partitioning)
 
     def is_written(self) -> bool:
         return bool(self._current_writes())
 
     def last_tag(self) -> str | None:
         """The tag of the latest write: empty if it had none, and None if there is no write."""
-        return next((write.tag or "" for write in reversed(self._current_writes())), None)
+        return next((write.tag or "" for write in self._current_writes()), None)
 
     def next_write_number(self) -> int:
         """A number that no earlier write has had, finished or not."""
         return 1 + max((write.number for write in self._all_writes()), default=0)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention policy to expire."""
+        """Folders that the table no longer needs, for a retention policy to expire."""
         current = self._current_writes()
-        return [
+        folders = [
             write.path
             for write in self._all_writes()
-            if current and write.number < current[-1].number and write not in current
+            if current and write.number < current[0].number and write not in current
         ]
+        for write, replaced in zip(current, self._replaced_after(current), strict=False):
+            if write.mode == "replace-months":
+                # Its pending folder may be the only sign that a month was replaced.
+                replaced = replaced._replace(pending=False)
+            folders += [piece.path for piece in self._partitions(write) if replaced.covers(piece)]
+        return sorted(folders)
 
     def free_own_superseded_writes(self) -> None:
         """Delete the superseded folders that this object wrote. Reads of them go stale."""
@@ -134,77 +168,149 @@ class StoredTable:
             filesystem.delete_folder(self.spark, folder)
             self._own_folders.remove(folder)
 
-    def _write(self, rows: DataFrame, mode: str, tag: str | None) -> DataFrame:
+    def _read(self, months: Collection[int] | None, pending: bool | None) -> DataFrame:
+        """The wanted rows with their partition columns."""
+        writes = self._current_writes()
+        live, replaced = self._live_partitions(writes)
+        wanted = [
+            piece.path
+            for piece in live
+            if (months is None or piece.month in months) and pending in (None, piece.is_pending)
+        ]
+        parts = [self._load_partitions(wanted)] if wanted else []
+        if (initial := self._current_initial(writes)) is not None:
+            parts += self._remainder_of(initial, replaced, months, pending)
+        rows = reduce(DataFrame.unionByName, parts) if parts else self._no_rows()
+        if months is not None:
+            rows = rows.where(_is_month_among(months))
+        return rows if pending is None else rows.where(F.col(IS_PENDING) == pending)
+
+    def _remainder_of(
+        self, initial, replaced: _Replaced, months: Collection[int] | None, pending: bool | None
+    ) -> list[DataFrame]:
+        """The initial rows that have not been replaced, unless none of them can be wanted."""
+        months = None if months is None else set(months) - replaced.months
+        if months == set() or (pending and replaced.pending):
+            return []
+        if isinstance(initial, StoredTable):
+            rows = initial._read(months, False if replaced.pending else pending)
+        else:
+            rows = self._with_partition_columns(initial())
+        if replaced.months:
+            rows = rows.where(~_is_month_among(replaced.months))
+        return [rows.where(~F.col(IS_PENDING)) if replaced.pending else rows]
+
+    def _write(
+        self, rows: DataFrame, mode: str, tag: str | None, is_grouped: bool = False
+    ) -> DataFrame:
         tagged = (w for w in self._all_writes() if tag is not None and w.tag == tag)
-        path = next((w.path for w in tagged if w.mode == mode and self._finished(w)), None)
-        return self._load([path or self._write_anew(rows, mode, tag)], rows.schema)
-
-    def _write_anew(self, rows: DataFrame, mode: str, tag: str | None) -> str:
-        partitions = [PARTITION] if self._month and mode != "upsert" else []
-        suffix = ("-by-month" if partitions else "") + ("" if tag is None else f".{tag}")
-        path = f"{self.path}/{self.next_write_number():06d}.{mode}{suffix}"
-        if partitions:
-            rows = rows.withColumn(PARTITION, F.expr(self._month))
-        # A rewrite is not shuffled: it mostly reads files that hold one month each.
-        if mode == "merge" or (partitions and mode == "append"):
-            rows = rows.hint("rebalance", *partitions)
-        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        with overridden(rows.sparkSession, _ALL_CORES if partitions else {}):
-            rows.write.options(**marked).parquet(path, partitionBy=partitions)
+        path = next((w.path for w in tagged if w.mode == mode and self._is_finished(w)), None)
+        if path is None:
+            path = self._next_folder(mode, tag)
+            self._store(rows, path, is_grouped)
+        with filesystem.listing_settings(self.spark, path):
+            reader = self.spark.read.schema(rows.schema)
+            return reader.parquet(filesystem.literally(path), recursiveFileLookup=True)
+
+    def _store(self, rows: DataFrame, path: str, is_grouped: bool) -> None:
+        rows, columns = self._with_partition_columns(rows), list(self._partitioning)
+        regroups = bool(columns) and not is_grouped
+        writer = (rows.hint("rebalance", *columns) if regroups else rows).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        with overridden(rows.sparkSession, _ALL_CORES if regroups else {}):
+            writer.parquet(path, partitionBy=columns)
         self._own_folders.add(path)
-        return path
 
-    def _all_writes(self) -> list[_Write]:
-        matches = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
-        writes = (
-            _Write(int(m[1]), m[2], bool(m[3]), m[4], f"{self.path}/{m[0]}") for m in matches if m
-        )
-        return sorted(writes, key=lambda write: write.number)
+    def _next_folder(self, mode: str, tag: str | None) -> str:
+        suffix = "" if tag is None else f".{tag}"
+        return f"{self.path}/{self.next_write_number():06d}.{mode}{suffix}"
 
-    def _finished(self, write: _Write) -> bool:
-        is_own = write.path in self._own_folders
-        return is_own or filesystem.exists(self.spark, f"{write.path}/_SUCCESS")
+    def _all_writes(self) -> list[_Write]:
+        """Newest first."""
+        writes = []
+        for name in filesystem.child_names(self.spark, self.path):
+            if match := _FOLDER_NAME.fullmatch(name):
+                writes.append(_Write(int(match[1]), match[2], match[3], f"{self.path}/{name}"))
+            elif name.partition(".")[0].isdigit():
+                raise ValueError(f"{self.path}/{name} is a kind of write that cannot be read")
+        return sorted(writes, key=lambda write: -write.number)
+
+    def _is_finished(self, write: _Write) -> bool:
+        known = self._finished_folders
+        if write.path not in known and filesystem.exists(self.spark, f"{write.path}/{_MARKER}"):
+            known.add(write.path)
+        return write.path in known
 
     def _current_writes(self) -> list[_Write]:
-        """The finished writes from the last ``replace`` on, oldest first, less merged appends."""
-        current, is_merged = [], False
-        for write in reversed(self._all_writes()):
-            if (is_merged and write.mode == "append") or not self._finished(write):
-                continue
+        """The finished writes back to the last ``replace``, newest first."""
+        current = []
+        for write in filter(self._is_finished, self._all_writes()):
             current.append(write)
-            is_merged |= write.mode == "merge"
             if write.mode == "replace":
                 break
-        return current[::-1]
-
-    def _load(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
-        if not paths:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(schema or self._schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
-
-    def _load_months(self, paths: list[str], near: DataFrame | None) -> DataFrame:
-        schema = StructType([*self._schema]).add(PARTITION, IntegerType())
-        # Without the option, Spark insists that all partitions lie in one parent folder.
-        reader = self.spark.read.schema(schema).options(ignoreInvalidPartitionPaths=True)
-        rows = reader.parquet(*paths)
-        if near is not None:
-            # The layout's expression has a few thousand possible values at most.
-            months = [row[0] for row in near.selectExpr(self._month).distinct().collect()]
-            rows = rows.where(F.col(PARTITION).isin(months))
-        return rows.drop(PARTITION)
-
-    def _is_small(self, layers: DataFrame) -> bool:
-        return filesystem.input_extent(layers)[1] <= BROADCAST_BYTES.of(self.spark)
-
-    def _overlay(self, rows: DataFrame, paths: list[str]) -> DataFrame:
-        key = F.expr(self._key)
-        layers = newest = self._load(paths)
-        if len(paths) > 1:
-            number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)\.[^/]+/[^/]+\z", 1)
-            row = F.max_by(F.struct(*self._schema.names), number.cast("long"))
-            newest = layers.groupBy(key).agg(row.alias("row")).select("row.*")
-        keys = layers.select(key.alias("_key"))
-        keys = F.broadcast(keys) if self._is_small(layers) else keys
-        return rows.join(keys, key == F.col("_key"), "left_anti").unionByName(newest)
+        return current
+
+    def _current_initial(self, writes: list[_Write]):
+        return None if writes and writes[-1].mode == "replace" else self._initial
+
+    def _replaced_after(self, writes: list[_Write]) -> list[_Replaced]:
+        """What has been replaced since each write, and last since the initial rows."""
+        states = [_Replaced()]
+        for write in writes:
+            months, pending = states[-1]
+            if write.mode == "replace-months":
+                months |= {piece.month for piece in self._partitions(write)}
+            states.append(_Replaced(months, pending or write.mode == "replace-pending"))
+        return states
+
+    def _live_partitions(
+        self, writes: list[_Write] | None = None
+    ) -> tuple[list[_Partition], _Replaced]:
+        writes = self._current_writes() if writes is None else writes
+        *states, since_initial = self._replaced_after(writes)
+        pairs = zip(map(self._partitions, writes), states, strict=True)
+        live = [piece for own, replaced in pairs for piece in own if not replaced.covers(piece)]
+        return live, since_initial
+
+    def _partitions(self, write: _Write) -> list[_Partition]:
+        """The partitions of a finished write, by the names of its folders alone."""
+        if not self._partitioning:
+            return [_Partition(write.path)]
+        if write.path not in self._partitions_by_folder:
+            sides = {False: write.path}
+            if IS_PENDING in self._partitioning:
+                sides = {s == "true": f"{write.path}/{IS_PENDING}={s}" for s in ("false", "true")}
+            self._partitions_by_folder[write.path] = [
+                _Partition(f"{side}/{name}", int(name.partition("=")[2]), is_pending)
+                for is_pending, side in sides.items()
+                for name in filesystem.child_names(self.spark, side)
+                if name.startswith(f"{MONTH}=")
+            ]
+        return self._partitions_by_folder[write.path]
+
+    def _load_partitions(self, paths: list[str]) -> DataFrame:
+        schema, reader = StructType([*self._schema]), self.spark.read
+        for name in self._partitioning:
+            schema.add(name, "integer" if name == MONTH else "boolean")
+        if self._partitioning:
+            # Without the second option, Spark insists that all partitions lie in one parent folder.
+            reader = reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        with filesystem.listing_settings(self.spark, self.path):
+            return reader.schema(schema).parquet(*map(filesystem.literally, paths))
+
+    def _no_rows(self) -> DataFrame:
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema]
+        return self._with_partition_columns(self.spark.range(0).selectExpr(*nulls)).limit(0)
+
+    def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        computed = [f"{sql} AS {name}" for name, sql in self._partitioning.items()]
+        return rows.selectExpr("*", *computed) if computed else rows
+
+
+@cache
+def _schema_of(columns: str) -> StructType:
+    return StructType.fromDDL(columns)
+
+
+def _is_month_among(months: Collection[int]) -> Column:
+    return F.expr(f"{MONTH} IN ({', '.join(map(str, sorted(months)))})" if months else "false")

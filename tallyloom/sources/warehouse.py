@@ -30,12 +30,16 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
     return StoredTable(spark, path, layout, initial)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The current rows of a table that must exist."""
+def existing_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
     table = open_table(spark, data_dir, name)
     if not (filesystem.exists(spark, f"{table.path}.parquet") or table.is_written()):
         raise FileNotFoundError(f"no table {name} in {data_dir}")
-    return table.read()
+    return table
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The current rows of a table that must exist."""
+    return existing_table(spark, data_dir, name).read()
 
 
 class Warehouse:
@@ -60,13 +64,16 @@ class Warehouse:
         original = open_table(self.spark, self.data_dir, name)
         if self.out_dir == self.data_dir:
             return original
-        return StoredTable(self.spark, self.path(name), LAYOUTS[name], original.read)
+        return StoredTable(self.spark, self.path(name), LAYOUTS[name], original)
+
+    def existing_table(self, name: str) -> StoredTable:
+        if not filesystem.exists(self.spark, self.path(name)):
+            existing_table(self.spark, self.data_dir, name)
+        return self.table(name)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table that must exist."""
-        if filesystem.exists(self.spark, self.path(name)):
-            return self.table(name).read()
-        return read_table(self.spark, self.data_dir, name)
+        return self.existing_table(name).read()
 
     def statement_folder(self) -> StatementFolder:
         """The archived ``statement_files``, unpacked into a scratch folder."""

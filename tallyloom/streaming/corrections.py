@@ -12,6 +12,7 @@ from tallyloom.schemas import LEDGER, RULE_FIELDS, RULES
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.runner import Feed, start_stream, stream_of
+from tallyloom.updates import patch_ledger
 
 
 def follow_rule_requests(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -80,7 +81,7 @@ def _with_side_edits(starts: DataFrame, requests: DataFrame, rules: DataFrame) -
 def follow_ledger_patches(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Merge corrections into the ledger so that each field holds its newest one.
 
-    A batch writes only the rows it patches.
+    A batch rewrites only the months in which it changes something.
     """
     ledger = warehouse.table(LEDGER)
     applied = warehouse.table("applied_ledger_patches")
@@ -88,17 +89,14 @@ def follow_ledger_patches(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     def merge(patches: DataFrame, name: str) -> None:
         checked = materialize(LEDGER_PATCHING.check(patches))
-        usable = checked.where(F.col("reason").isNull())
-        named = as_lookup(usable.select("txn_id").distinct())
-        targets = materialize(ledger.read().join(named, "txn_id", "left_semi"))
-        earlier = applied.read().join(named, "txn_id", "left_semi")
+        targets = patch_ledger(ledger, checked, applied.read(), name)
+        # Only now, so that a patch is never on record as applied before it is.
+        accepted = checked.where(F.col("reason").isNull()).join(targets, "txn_id", "left_semi")
         concurrently(
             warehouse.spark,
-            lambda: ledger.upsert(LEDGER_PATCHING.apply(targets, usable, earlier), name),
+            lambda: applied.append(accepted.drop("reason"), name),
             lambda: rejected.append(LEDGER_PATCHING.rejected(checked, targets), name),
         )
-        # Last, so that a patch is never on record as applied before it is.
-        applied.append(usable.join(targets, "txn_id", "left_semi").drop("reason"), name)
 
     patches = feed.rows(warehouse, "ledger_patches")
     return start_stream(patches, merge, warehouse.path("progress/ledger_patches"), feed.interval)

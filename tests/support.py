@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -105,6 +106,11 @@ def request(request_id: int, hour: int, kind: str, rule_id: str, **body) -> dict
     return head | {"body": json.dumps(body)}
 
 
+def patch(patch_id: int, hour: int, txn_id: str, **body) -> dict:
+    head = {"patch_id": patch_id, "patched_at": at(hour), "txn_id": txn_id}
+    return head | {"body": json.dumps(body)}
+
+
 def arrow_table(layout: str, rows: list[dict]) -> pa.Table:
     columns = [column.split() for column in LAYOUTS[layout].columns.split(",")]
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
@@ -123,14 +129,29 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def write_files(folder: Path, files: dict[str, bytes]) -> str:
+def write_files(folder: Path, files: dict[str, bytes], modified: datetime | None = None) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
+        if modified:
+            os.utime(folder / name, (modified.timestamp(),) * 2)
     return str(folder)
 
 
+def stored_partitions(folder: Path) -> list[str]:
+    """For each Parquet file of a table, its folder within the table."""
+    return sorted(str(file.parent.relative_to(folder)) for file in folder.rglob("*.parquet"))
+
+
+def spoil(folder: Path, pattern: str) -> None:
+    """Make the Parquet files in the matching folders fail any job that reads them."""
+    files = list(folder.glob(f"{pattern}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoilt on purpose")
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

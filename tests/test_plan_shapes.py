@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from tallyloom.operators.dedup import unseen_transactions
 from tallyloom.operators.misreadings import single_edit_links
 from tallyloom.parallelism import spread
 from tallyloom.plans import (
@@ -16,7 +15,6 @@ from tallyloom.plans import (
     spending,
     statements,
 )
-from tallyloom.plans.inputs import read_batch
 from tallyloom.schemas import LEDGER
 from tallyloom.settings import overridden
 from tallyloom.sources.warehouse import Warehouse
@@ -68,24 +66,11 @@ def no_automatic_broadcast(spark):
         yield
 
 
-def test_a_batch_of_one_month_reads_one_month_of_the_stored_ledger(plan_of):
-    def merge_one_month(spark, data_dir):
-        stored = Warehouse(spark, data_dir).table(LEDGER)
-        stored.replace(stored.read())
-        batch = read_batch(spark, data_dir).where("date LIKE '2024-12-__'")
-        return unseen_transactions(batch, stored.read(near=batch))
-
-    assert re.search(r"PartitionFilters: .*\(month#\d+ = 202412\)", plan_of(merge_one_month))
-
-
 @pytest.mark.parametrize("job", [ledger.patch_transactions, classification.reclassify_pending])
-def test_an_update_writes_its_own_rows_and_shuffles_no_ledger(
-    spark, sample_data, tmp_path, plan_of, no_automatic_broadcast, job
-):
+def test_an_update_leaves_its_readers_a_plain_scan(tmp_path, plan_of, no_automatic_broadcast, job):
     assert count_nodes(plan_of(lambda *args: job(*args, tmp_path)), "Exchange") == 0
-    assert [folder.name for folder in (tmp_path / LEDGER).iterdir()] == ["000001.upsert"]
     later_read = plan_of(lambda *args: Warehouse(*args, tmp_path).read(LEDGER))
-    assert count_nodes(later_read, "Exchange") == 0
+    assert "Exchange" not in later_read and "Join" not in later_read
 
 
 def test_the_ledger_is_narrowed_to_the_batch_before_any_shuffle(plan_of, no_automatic_broadcast):

@@ -1,6 +1,8 @@
 """Stored tables, data folders and scratch space."""
 
+from functools import partial
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.parallelism import concurrently
 from tallyloom.schemas import Layout
-from tallyloom.settings import BROADCAST_BYTES, overridden
-from tallyloom.sources import filesystem, stored_table
+from tallyloom.settings import overridden
+from tallyloom.sources import filesystem
 from tallyloom.sources.scratch import (
     materialize_as_table,
     scratch_folder,
@@ -19,9 +21,10 @@ from tallyloom.sources.scratch import (
 )
 from tallyloom.sources.stored_table import StoredTable
 from tallyloom.sources.warehouse import Warehouse, read_table
-from tests.support import assert_same_rows, frame, rule, write_tables
+from tests.support import assert_same_rows, frame, rule, stored_partitions, write_tables
 
-LAYOUT = Layout("id string, n int", key="struct(id)")
+LAYOUT = Layout("id string, n int")
+PARTITIONED = LAYOUT._replace(month="n", is_pending="id <=> 'pending'")
 RULES = "classification_rules"
 
 
@@ -36,12 +39,11 @@ def table(spark, tmp_path, rows):
 
 
 def test_writes_apply_in_order(table, rows):
-    table.upsert(rows(("a", 1), (None, 1)))
-    table.append(rows(("b", 2), ("c", 2)))
-    table.upsert(rows(("a", 3), ("b", 3), ("d", 3)))
-    assert_same_rows(table.read(), [(None, 1), ("a", 3), ("b", 3), ("c", 2), ("d", 3)])
-    table.replace(table.read().where("n < 3"))
-    assert_same_rows(table.read(), [(None, 1), ("c", 2)])
+    table.append(rows(("b", 2), ("c", 3)))
+    assert_same_rows(table.read(), [(None, 0), ("a", 0), ("b", 2), ("c", 3)])
+    table.replace(table.read().where("n = 2"))
+    table.append(rows(("d", 4)))
+    assert_same_rows(table.read(), [("b", 2), ("d", 4)])
 
 
 def test_what_was_read_stays_as_it_was(table, rows):
@@ -66,34 +68,65 @@ def test_a_tag_is_written_once(table, rows):
     assert table.read().count() == 3
 
 
-def test_layers_are_folded_in_now_and_then(table, rows, monkeypatch):
-    monkeypatch.setattr(stored_table, "_UPSERTS_BEFORE_REWRITE", 2)
-    table.upsert(rows(("a", 1)))
-    assert table.superseded_folders() == []
-    table.upsert(rows(("b", 2)))
-    assert [Path(f).name for f in table.superseded_folders()] == ["000001.upsert", "000002.upsert"]
-    assert_same_rows(table.read(), [(None, 0), ("a", 1), ("b", 2)])
+@pytest.mark.parametrize("is_on_a_table", [False, True], ids=["on plain rows", "on a table"])
+def test_partitions_follow_a_plain_list_of_rows(spark, tmp_path, rows, is_on_a_table):
+    expected = [(name, month) for name in ("old", "pending") for month in range(6)]
+    initial = partial(rows, *expected)
+    if is_on_a_table:
+        initial = StoredTable(spark, str(tmp_path / "initial"), PARTITIONED, initial)
+        initial.compact()
 
+    def opened() -> StoredTable:
+        return StoredTable(spark, str(tmp_path / "table"), PARTITIONED, initial)
 
-def test_layers_too_large_to_broadcast_are_folded_in_at_once(spark, table, rows):
-    with overridden(spark, {BROADCAST_BYTES.key: 100}):
-        table.upsert(rows(("a", 1)))
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["000001.upsert"]
-    assert_same_rows(table.read(), [(None, 0), ("a", 1)])
+    chance, steps = Random(1), ["replace_months", "append", "replace_pending"] * 2
+    for number, step in enumerate([*steps, "replace_months"]):
+        new = [(name, chance.randrange(7)) for name in ("pending", str(number))]
+        if step == "replace_months":
+            expected = [row for row in expected if row[1] not in dict(new).values()]
+        elif step == "replace_pending":
+            expected = [row for row in expected if row[0] != "pending"]
+        expected += new
+        assert_same_rows(getattr(opened(), step)(rows(*new)), new)
+        assert_same_rows(opened().read(), expected)
 
+    for folder in opened().superseded_folders():
+        filesystem.delete_folder(spark, folder)
+    assert_same_rows(opened().read(), expected)
+    assert_same_rows(opened().read([1, 5]), [row for row in expected if row[1] in (1, 5)])
+    assert_same_rows(opened().read(pending=True), [row for row in expected if row[0] == "pending"])
+    assert opened().read([]).isEmpty() and opened().is_partitioned() == is_on_a_table
 
-@pytest.mark.parametrize("month", [None, "n % 2"])
-def test_small_appends_are_merged_and_their_tags_still_count(
-    spark, table, rows, monkeypatch, month
+
+def test_only_the_wanted_partitions_are_listed(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path / "a [table]"), PARTITIONED)
+    table.append(rows(("a", 1), ("b", 2), ("pending", 3)))
+    table.append(rows(("c", 1)))
+
+    def listed(**wanted) -> list[str]:
+        return [Path(file).parent.name for file in table.read(**wanted).inputFiles()]
+
+    assert listed(months=[1, 9]) == ["month=1"] * 2 and listed(pending=True) == ["month=3"]
+
+
+@pytest.mark.parametrize(("month", "rewritten"), [(None, ""), ("n % 2", "-months/month=1")])
+def test_compacting_joins_small_writes_and_their_tags_still_count(
+    spark, tmp_path, rows, month, rewritten
 ):
-    monkeypatch.setattr(stored_table, "_APPENDS_BEFORE_MERGE", 2)
-    table.append(rows(("x", 0)), tag="0")
-    table = StoredTable(spark, table.path, LAYOUT._replace(month=month))
-    for n in (1, 2, 3, 4, 1):
-        assert_same_rows(table.append(rows(("x", n)), tag=str(n)), [("x", n)])
-    assert len(table.superseded_folders()) == 4
-    assert_same_rows(table.read(), [("x", n) for n in range(5)])
-    assert table.read(near=rows(("y", 7))).count() == (2 if month else 5)
+    table = StoredTable(spark, str(tmp_path), LAYOUT._replace(month=month))
+    for n in (1, 2, 3):
+        table.append(rows(("x", n)), tag=str(n))
+    for _ in range(2):
+        table.compact()
+    assert_same_rows(table.append(rows(("again", 1)), tag="1"), [("x", 1)])
+    assert stored_partitions(tmp_path)[3:] == [f"000004.replace{rewritten}"]
+    assert_same_rows(table.read(), [("x", n) for n in (1, 2, 3)])
+
+
+def test_a_write_of_an_unknown_kind_is_not_passed_over(table):
+    Path(table.path, "000001.other").mkdir(parents=True)
+    with pytest.raises(ValueError, match="cannot be read"):
+        table.read()
 
 
 def test_only_a_job_in_place_changes_the_data_folder(spark, tmp_path):
