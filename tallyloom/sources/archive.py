@@ -1,5 +1,6 @@
 """Archives of statements: tables with one row of ``(file_path, content)`` for each file."""
 
+import os
 from collections.abc import Iterator
 from functools import reduce
 from uuid import uuid4
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from tallyloom.parallelism import spread
 from tallyloom.settings import WHOLE_FILE_BYTES
 from tallyloom.sources import filesystem
-from tallyloom.sources.folder_files import open_folder
+from tallyloom.sources.direct_access import UNKNOWN_LENGTH, store_of
 from tallyloom.sources.large_statements import cut_lines
 from tallyloom.sources.statement_files import cut_files, decoded, is_statement
 from tallyloom.sources.statement_folder import StatementFolder
 
+# One task writes this much of an archive in less time than a shuffle takes.
+_FEW_BYTES = 64 * 1024
+
 
 def cut_archive(archive: DataFrame) -> DataFrame:
     """``cut_files``, except that of a very large file one task only finds the line ends."""
@@ -43,12 +47,16 @@ class UnpackedArchive(StatementFolder):
         filesystem.make_folder(spark, self.path)
         self._without_file: list[DataFrame] = []
 
-    def add(self, archive: DataFrame) -> None:
-        """Write or overwrite files from the executors. A repeated task writes the same bytes."""
-        url = self.path
+    def add(self, archive: DataFrame, modified: Column | None = None) -> None:
+        """Write or overwrite files from the executors. A repeated task writes the same bytes.
+
+        In a mounted file system they can be given a time of last change, in ``modified``
+        milliseconds.
+        """
+        store = store_of(self.spark, self.path)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            target, root = open_folder(url)
+            target, root = store.open()
             # A draft is not named like a statement, so none is read while it is half written.
             draft = f"{root}/.{uuid4().hex}"
             for batch in batches:
@@ -57,21 +65,30 @@ class UnpackedArchive(StatementFolder):
                     target.create_dir(path.rpartition("/")[0])
                     with target.open_output_stream(draft, compression=None) as file:
                         file.write(entry["content"])
+                    if entry["modified"] is not None:
+                        os.utime(draft, ns=(entry["modified"] * 1_000_000,) * 2)
                     target.move(draft, path)
                 yield batch.select(["name"])
 
         is_file = F.col("content").isNotNull() & F.col("file_path").rlike(r"[^/]\z")
-        named = archive.withColumn("name", _escape(F.col("file_path"), self._unescaped))
-        files = spread(named.where(is_file).select("name", "content"))
+        name = _escape(F.col("file_path"), self._unescaped)
+        named = archive.withColumns({"name": name, "modified": F.lit(modified).cast("long")})
+        files = spread(named.where(is_file).select("name", "modified", "content"), _FEW_BYTES)
         files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
-        self._without_file.append(named.where(~is_file).select("name", "file_path"))
+        self._without_file.append(named.where(~is_file).select("name", "file_path", "modified"))
 
     def files(self) -> DataFrame:
         """Entries without content are listed too, and then turn out to be unreadable."""
-        listed = super().files().withColumn("file_path", _unescape(F.col("name")))
-        nothing = {"length": F.lit(0), "modified": F.lit(0), "has_checksums": F.lit(False)}
-        absent = [entries.withColumns(nothing) for entries in self._without_file]
-        return reduce(DataFrame.unionByName, absent, listed)
+        unknown = {
+            "length": F.lit(UNKNOWN_LENGTH),
+            "modified": F.zeroifnull("modified"),
+            "has_stale_checksum": F.lit(False),
+        }
+        absent = [entries.withColumns(unknown) for entries in self._without_file]
+        return reduce(DataFrame.unionByName, absent, super().files())
+
+    def _file_path(self, name: Column) -> Column:
+        return _unescape(name)
 
 
 def _escape(path: Column, unescaped: str) -> Column:

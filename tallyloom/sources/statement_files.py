@@ -14,6 +14,7 @@ from tallyloom.schemas import ROW_ID, STATEMENT_FIELDS
 OK = "ok"
 IGNORED = "ignored"
 UNREADABLE = "unreadable"
+UNFINISHED = "unfinished"
 EMPTY = "empty"
 HEADER_ROW_NO = 1
 
@@ -36,6 +37,12 @@ def decoded(content: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.substr(text, start))
 
 
+def ends_with_record(content: Column) -> Column:
+    """Whether a file ends in a line feed that is not inside a quoted field."""
+    text = content.cast("string")
+    return text.endswith("\n") & ~text.rlike(rf'[|\n]"{INSIDE_QUOTES}\z')
+
+
 def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({INSIDE_QUOTES})"(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
@@ -50,7 +57,7 @@ def _split_fields(record: Column) -> Column:
     )
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame, is_unfinished: Column | bool = False) -> DataFrame:
     """Per file: its ``text``, the ``positions`` of the statement fields, and its verdict."""
     wanted = is_statement(F.col("file_path"))
     texts = with_columns_once(files, text=F.when(wanted, strip(decoded(F.col("content")))))
@@ -61,6 +68,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     status = (
         F.when(~wanted, IGNORED)
         .when(F.col("content").isNull(), UNREADABLE)
+        .when(F.lit(is_unfinished), UNFINISHED)
         .when(F.col("text").isNull(), "bad_encoding")
         .when(F.col("text") == "", EMPTY)
         .when(F.size(missing) > 0, "missing_columns")
@@ -93,14 +101,14 @@ def column_positions(files: DataFrame) -> DataFrame:
     )
 
 
-def cut_files(files: DataFrame) -> DataFrame:
+def cut_files(files: DataFrame, is_unfinished: Column | bool = False) -> DataFrame:
     """One row for each file's header, even if it has none, and one for each record below it.
 
     :func:`file_verdicts` and :func:`data_records` take the result apart, so that one reading of
     the files serves both. Fields are untrimmed, and null where a record is too short.
     """
     records = F.when(F.col("status") == OK, F.regexp_extract_all("text", F.lit(_RECORD), 0))
-    cut = inspect_files(files).select(
+    cut = inspect_files(files, is_unfinished).select(
         "file_path",
         "status",
         "missing_columns",

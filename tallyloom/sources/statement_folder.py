@@ -1,20 +1,111 @@
-"""Folders of statement files, read at any depth and whatever the files are called."""
+"""Folders of statement files, read at any depth and whatever the files are called.
 
+Spark's ``binaryFile`` source reads the statements, and its ``text`` source those that are too large
+for one task. Both use the session's storage settings and verify checksums. They pass over what they
+cannot read, so their result is held against a listing, and every listed file gets a verdict.
+"""
+
+import logging
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+from functools import cached_property, reduce
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import as_lookup
-from tallyloom.settings import WHOLE_FILE_BYTES
-from tallyloom.sources import filesystem
-from tallyloom.sources.folder_files import list_files, read_lines, read_whole
+from tallyloom.settings import NAMED_FILES, WHOLE_FILE_BYTES
+from tallyloom.sources import direct_access, filesystem
 from tallyloom.sources.large_statements import cut_lines
-from tallyloom.sources.scratch import materialize_as_table
-from tallyloom.sources.statement_files import cut_files, data_records, file_verdicts, is_statement
+from tallyloom.sources.scratch import materialize_as_table, materialize_counted, measure
+from tallyloom.sources.statement_files import (
+    UNFINISHED,
+    cut_files,
+    data_records,
+    ends_with_record,
+    file_verdicts,
+    is_data_record,
+    is_statement,
+)
+
+log = logging.getLogger(__name__)
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_TOLERANT = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+# Paths that Spark's listing leaves out, and names that it cannot open even when it is given them.
+_HIDDEN = r"(?:\A|/)[_.]|\._COPYING_(?:/|\z)"
+_UNOPENABLE = r"(?:(?:\A|/)[_.]|:)[^/]*\z"
+# A file's length less that of its lines with a line feed each: the last may lack it, and the first
+# may have lost a byte order mark.
+_BYTES_BESIDE_LINES = (-1, 0, 2, 3)
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
+
+class Uploads(NamedTuple):
+    """Which files count, by the time of their last change.
+
+    Those last changed at or before ``after`` are left out. Those changed later than ``settled_at``
+    may still be being written, and are reported as ``unfinished``. With ``trusts_record_ends`` such
+    a file is read all the same if it ends exactly where a record does.
+    """
+
+    after: datetime | None = None
+    settled_at: datetime | None = None
+    trusts_record_ends: bool = False
+
+    @classmethod
+    def quiet_for(cls, period: timedelta) -> Self:
+        """All files, except those that stop within a record and changed in the last ``period``."""
+        return cls(None, datetime.now(UTC) - period if period else None, trusts_record_ends=True)
+
+    def is_included(self) -> Column:
+        return _is_modified_after(self.after) if self.after else F.lit(True)
+
+    def is_young(self) -> Column:
+        return _is_modified_after(self.settled_at) if self.settled_at else F.lit(False)
+
 
-# Opening a file takes about as long as reading this many bytes of it.
-_OPENING_BYTES = 64 * 1024
+class Listing(NamedTuple):
+    """Stored ``files``, each with the ``way`` to read it, and the figures that planning needs.
+
+    Spark reads most files ``by folder``, or ``by name`` if only some are due, and large ones as
+    ``lines``. For a name that it cannot open there are ``direct`` and ``direct lines``. A file that
+    is ``unread`` or ``waiting`` gets its verdict from the listing alone.
+    """
+
+    files: DataFrame
+    uploads: Uploads
+    size: int
+    ways: list[str]
+    by_name: int
+    fingerprint: int | None
+
+    @classmethod
+    def of(cls, files: DataFrame, uploads: Uploads, is_whole_folder: bool = False) -> Self:
+        """Plan the reading of rows of :meth:`StatementFolder.files`."""
+        name, length, is_large = F.col("name"), F.col("length"), _is_large(files.sparkSession)
+        has_end_to_trust = ~is_large & (length > 0) & uploads.trusts_record_ends
+        way = (
+            F.when(~is_statement(F.col("file_path")) | (length < 0), "unread")
+            .when(uploads.is_young() & ~has_end_to_trust, "waiting")
+            .when(length == 0, "unread")
+            .when(name.rlike(_UNOPENABLE), _direct_way(is_large))
+            .when(is_large, "lines")
+            .when(name.rlike(_HIDDEN) | (not is_whole_folder), "by name")
+            .otherwise("by folder")
+        )
+        planned = files.where(uploads.is_included()).withColumn("way", way)
+        figures = {
+            "size": F.count("*"),
+            "ways": F.collect_set("way"),
+            "by_name": F.count_if(F.col("way").isin("by name", "lines")),
+            "fingerprint": F.bit_xor(F.xxhash64("file_path")),
+        }
+        if is_whole_folder:
+            return cls(planned, uploads, **measure(planned, **figures))
+        stored, measured = materialize_counted(planned, **figures)
+        return cls(stored, uploads, **measured)
 
 
 class Scan(NamedTuple):
@@ -24,10 +115,8 @@ class Scan(NamedTuple):
     files: DataFrame
 
     @classmethod
-    def of(cls, cut: DataFrame) -> Self:
-        """Do the reading now and once, so that all later steps see the same statements."""
-        cut = materialize_as_table(cut)
-        return cls(data_records(cut), file_verdicts(cut))
+    def of(cls, stored_cut: DataFrame) -> Self:
+        return cls(data_records(stored_cut), file_verdicts(stored_cut))
 
 
 class StatementFolder:
@@ -35,38 +124,175 @@ class StatementFolder:
         self.spark = spark
         self.path = filesystem.qualified(spark, str(path)).rstrip("/")
 
-    def scan(self) -> Scan:
+    def scan(self, uploads: Uploads = Uploads()) -> Scan:
         """Read every file. Bad files are reported; a folder that cannot be listed is an error."""
-        return Scan.of(self.cut(self.files()))
+        return Scan.of(self.read(self.listing(uploads))[0])
+
+    def listing(self, uploads: Uploads = Uploads()) -> Listing:
+        return Listing.of(self.files(), uploads, is_whole_folder=True)
 
     def files(self) -> DataFrame:
         """The folder as it is now: each ``file_path`` with its ``length`` and ``modified`` time."""
         if not filesystem.is_folder(self.spark, self.path):
             raise FileNotFoundError(f"{self.path} is not a folder")
-        return list_files(self.spark, self.path).withColumn("file_path", F.col("name"))
-
-    def cut(self, files: DataFrame) -> DataFrame:
-        """``cut_files`` for some rows of :meth:`files`. Large statements are split across tasks."""
-        files = files.withColumn("is_wanted", is_statement(F.col("file_path")))
-        to_read = F.when(F.col("is_wanted"), F.col("length")).otherwise(0)
-        is_large, cost = to_read > WHOLE_FILE_BYTES.of(self.spark), to_read + _OPENING_BYTES
-        small_bytes, large_bytes = files.agg(
-            *[F.sum(F.when(is_large == flag, cost)) for flag in (False, True)]
-        ).first()
-        small = files.where(~is_large).repartition(self._tasks_for(small_bytes or 1))
-        if not large_bytes:
-            return cut_files(read_whole(small, self.path))
-
-        split_bytes, tasks = filesystem.split_bytes(self.spark), self._tasks_for(large_bytes)
-        lines = read_lines(files.where(is_large), self.path, split_bytes, tasks)
+        if self._store is None:
+            return materialize_as_table(self._as_listed(self._whole_folder()))
+        listed = direct_access.list_files(self.spark, self._store)
+        return listed.withColumn("file_path", self._file_path(F.col("name")))
+
+    def arrivals(self, max_files_per_batch: int) -> DataFrame:
+        """A stream of rows like :meth:`files`, in which Spark names each file that it sees once."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        source = reader.options(**_TOLERANT, maxFilesPerTrigger=max_files_per_batch)
+        return self._as_listed(source.load(filesystem.literally(self.path)))
+
+    def read(
+        self,
+        listing: Listing,
+        refine: Callable[[DataFrame], DataFrame] = lambda cut: cut,
+        **aggregates: Column,
+    ) -> tuple[DataFrame, dict]:
+        """Store ``refine`` of ``cut_files`` of the listed files, taking ``aggregates`` on the way.
+
+        The reading is done now and once, so that all later steps see the same statements.
+        """
+        seen = F.bit_xor(F.when(~is_data_record(), F.xxhash64("file_path")))
+        parts = [self._cut(way, listing) for way in sorted(listing.ways) or ["unread"]]
+        cut = refine(reduce(DataFrame.unionByName, parts))
+        stored, figures = materialize_counted(cut, _seen=seen, **aggregates)
+        if figures["_seen"] != listing.fingerprint:
+            rest = materialize_as_table(refine(self._cut_missed(listing, stored)))
+            stored = stored.unionByName(rest)
+            figures = measure(stored, _seen=seen, **aggregates)
+        return stored, {name: figures[name] for name in aggregates}
+
+    @cached_property
+    def _store(self) -> direct_access.Store | None:
+        store = direct_access.store_of(self.spark, self.path).reachable()
+        if store is None:
+            log.warning("only Spark can reach %s, so empty and hidden files go unseen", self.path)
+        return store
+
+    def _file_path(self, name: Column) -> Column:
+        """What a file is called in results, from its name within the folder."""
+        return name
+
+    def _name(self, path: Column) -> Column:
+        return F.substr(path, F.lit(len(self.path) + 2)).alias("name")
+
+    def _as_listed(self, binary_files: DataFrame) -> DataFrame:
+        listed = binary_files.select(self._name(F.col("path")), "length", _modified())
+        more = {"has_stale_checksum": F.lit(False), "file_path": self._file_path(F.col("name"))}
+        return listed.withColumns(more)
+
+    def _cut(self, way: str, listing: Listing) -> DataFrame:
+        files, uploads = listing.files.where(F.col("way") == way), listing.uploads
+        if listing.by_name > NAMED_FILES.of(self.spark) and self._store:
+            way = {"by name": "direct", "lines": "direct lines"}.get(way, way)
+        match way:
+            case "by folder":
+                return self._cut_contents(self._visible_contents(uploads), uploads)
+            case "by name":
+                named = self._load_named(self.spark.read.format("binaryFile"), files)
+                return self._cut_contents(self._as_contents(named), uploads)
+            case "direct":
+                contents = direct_access.read_whole(self._dealt(files), self._store)
+                return self._cut_contents(contents, uploads)
+            case "lines":
+                return self._cut_lines(self._text_lines(files), files)
+            case "direct lines":
+                lines = direct_access.read_lines(self._dealt(files), self._store)
+                return self._cut_lines(lines.withColumn("line", lines.line.cast("string")), files)
+            case "waiting":
+                return _cut_unread(files).withColumn("status", F.lit(UNFINISHED))
+        return _cut_unread(files)
+
+    def _cut_missed(self, listing: Listing, cut: DataFrame) -> DataFrame:
+        """The listed files that gave nothing. They are unreadable, unless by a stale checksum."""
+        missed = listing.files.join(file_verdicts(cut), "file_path", "left_anti")
+        way = F.when(F.col("has_stale_checksum"), _direct_way(_is_large(self.spark)))
+        missed = missed.withColumn("way", way)
+        missed, found = materialize_counted(missed, ways=F.collect_set("way"))
+        if not found["ways"]:
+            return _cut_unread(missed)
+        again = [self._cut(way, listing._replace(files=missed)) for way in found["ways"]]
+        rescued = materialize_as_table(reduce(DataFrame.unionByName, again))
+        lost = missed.join(file_verdicts(rescued), "file_path", "left_anti")
+        return rescued.unionByName(_cut_unread(lost))
+
+    def _whole_folder(self, **options: str) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").options(**_TOLERANT, **options)
+        with filesystem.listing_settings(self.spark, self.path):
+            return reader.load(filesystem.literally(self.path))
+
+    def _visible_contents(self, uploads: Uploads) -> DataFrame:
+        """The filters on time and length reach the source, which opens no file that fails them."""
+        window = {"timeZone": "UTC", "pathGlobFilter": "*.csv"}
+        if uploads.after:
+            window["modifiedAfter"] = f"{uploads.after.astimezone(UTC):%Y-%m-%dT%H:%M:%S.%f}"
+        files = self._whole_folder(**window).where(~_is_large(self.spark))
+        if uploads.settled_at and not uploads.trusts_record_ends:
+            files = files.where(F.col("modificationTime") <= uploads.settled_at)
+        return self._as_contents(files).where(~F.col("name").rlike(f"{_HIDDEN}|{_UNOPENABLE}"))
+
+    def _load_named(self, reader: DataFrameReader, files: DataFrame) -> DataFrame:
+        paths = [f"{self.path}/{row.name}" for row in files.select("name").collect()]
+        # Taken as globs, the paths could not hold a colon, and one that has gone would be an error.
+        with filesystem.listing_settings(self.spark, self.path):
+            return reader.options(**_TOLERANT, __globPaths__=False).load(paths)
+
+    def _as_contents(self, binary_files: DataFrame) -> DataFrame:
+        """A file that grew while it was read counts as changed just now."""
+        is_steady = F.length("content") == F.col("length")
+        modified = F.when(is_steady, _modified()).otherwise(F.unix_millis(F.now()))
+        return binary_files.select(self._name(F.col("path")), modified.alias("modified"), "content")
+
+    def _text_lines(self, files: DataFrame) -> DataFrame:
+        lines = self._load_named(self.spark.read.format("text").option("lineSep", "\n"), files)
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        within_split = F.monotonically_increasing_id().alias("within_split")
+        return lines.select(
+            self._name(F.regexp_replace(path, r"\A([^/]+)///", "$1/")),
+            F.struct("_metadata.file_block_start", within_split).alias("place"),
+            F.col("value").alias("line"),
+        )
+
+    def _dealt(self, files: DataFrame) -> DataFrame:
+        return files.repartition(self.spark.sparkContext.defaultParallelism)
+
+    def _cut_contents(self, contents: DataFrame, uploads: Uploads) -> DataFrame:
+        is_unfinished = uploads.is_young()
+        if uploads.trusts_record_ends:
+            is_unfinished &= ~ends_with_record(F.col("content"))
+        named = contents.withColumn("file_path", self._file_path(F.col("name")))
+        return cut_files(named, is_unfinished)
+
+    def _cut_lines(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        """One bad stretch costs a large file all its rows, as it would a small one."""
         lines = materialize_as_table(lines)
-        # One bad split makes the whole file unreadable, as it would a small one.
-        failed = lines.where(F.col("line").isNull()).select("file_path").distinct()
-        contents = read_whole(small, self.path).unionByName(failed, allowMissingColumns=True)
-        whole = lines.join(as_lookup(failed), "file_path", "left_anti")
-        return cut_files(contents).unionByName(cut_lines(whole))
-
-    def _tasks_for(self, size: int) -> int:
-        """Enough tasks to keep each within a split, and to use all cores if there is the work."""
-        cores = min(self.spark.sparkContext.defaultParallelism, -(-size // _OPENING_BYTES))
-        return max(cores, size // max(filesystem.split_bytes(self.spark), _OPENING_BYTES))
+        read = lines.groupBy("name").agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
+        adds_up = (F.col("length") - F.col("bytes")).isin(*_BYTES_BESIDE_LINES)
+        whole = as_lookup(files.join(read, "name").where(adds_up).select("name", "file_path"))
+        return cut_lines(lines.join(whole, "name").drop("name"))
+
+
+def _cut_unread(files: DataFrame) -> DataFrame:
+    """The verdicts that need no content: ignored, empty, or else unreadable."""
+    return cut_files(files.withColumn("content", F.when(F.col("length") == 0, F.lit(b""))))
+
+
+def _is_large(spark: SparkSession) -> Column:
+    """A file of just a byte order mark never is, since it has no line to be read by."""
+    return F.col("length") > max(WHOLE_FILE_BYTES.of(spark), *_BYTES_BESIDE_LINES)
+
+
+def _direct_way(is_large: Column) -> Column:
+    return F.when(is_large, "direct lines").otherwise("direct")
+
+
+def _modified() -> Column:
+    return F.unix_millis("modificationTime").alias("modified")
+
+
+def _is_modified_after(time: datetime) -> Column:
+    return F.col("modified") > (time - _EPOCH) // timedelta(milliseconds=1)

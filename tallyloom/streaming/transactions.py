@@ -1,18 +1,23 @@
 """Streams that add unseen transactions to the ledger, which alone says what is stored already."""
 
+import math
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.ingest import IngestRun, IngestTables, Reading
+from tallyloom.operators.dedup import Batch
 from tallyloom.parallelism import gathered
-from tallyloom.sources.scratch import materialize, materialize_counted
-from tallyloom.sources.statement_files import UNREADABLE
-from tallyloom.sources.statement_folder import StatementFolder
+from tallyloom.sources import filesystem
+from tallyloom.sources.scratch import materialize_counted
+from tallyloom.sources.statement_files import OK, UNFINISHED, UNREADABLE
+from tallyloom.sources.statement_folder import Listing, StatementFolder, Uploads
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.runner import Feed, start_stream
 
-_FILE_VERSION = ["file_path", "length", "modified"]
+_VERSION = ("modified", "length")
 
 
 def follow_statement_files(
@@ -20,33 +25,89 @@ def follow_statement_files(
 ) -> StreamingQuery:
     """Run the whole ingest on the files that are new, have changed or could not be read before.
 
-    Spark's file source takes each name once and remembers all of them in one process. So the source
-    here is a mere clock. Each batch lists the folder on the executors and compares that with the
-    table ``seen_files``, in which a file is noted only after it has been ingested.
+    Spark's file source keeps track of the new files, but it names none twice and does not see all.
+    So at the start and then every ``feed.recheck_every``, a listing of the folder is compared with
+    the table ``seen_files``, in which a file is noted after it has been ingested.
+
+    A file that stops within a record is ``unfinished`` and gives no rows, until it is completed or
+    has not changed for ``feed.quiet_period``.
     """
-    folder = folder or StatementFolder(warehouse.spark, feed.inbox)
-    tables, seen_files = IngestTables.of(warehouse), warehouse.table("seen_files")
-
-    def catch_up(_: DataFrame, name: str) -> None:
-        seen = seen_files.read().where(F.col("folder") == folder.path)
-        settled = seen.where(F.col("status") != UNREADABLE)
-        due = folder.files().join(settled, _FILE_VERSION, "left_anti")
-        due, counts = materialize_counted(due, files=F.count("*"))
-        if not counts["files"]:
+    spark = warehouse.spark
+    folder = folder or StatementFolder(spark, feed.inbox)
+    # The ticks bring no rows. They only make sure of a batch when no new file does.
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    with filesystem.listing_settings(spark, folder.path):
+        arrivals = folder.arrivals(feed.max_files_per_batch)
+        source = arrivals.unionByName(ticks.select(), allowMissingColumns=True)
+        progress = warehouse.path("progress/statement_files")
+        return start_stream(source, _FileIntake(warehouse, feed, folder), progress, feed.interval)
+
+
+class _FileIntake:
+    """Ingests a batch of announced files, together with any that a recheck of the folder finds."""
+
+    def __init__(self, warehouse: Warehouse, feed: Feed, folder: StatementFolder):
+        self._tables, self._seen_files = IngestTables.of(warehouse), warehouse.table("seen_files")
+        self._feed, self._folder = feed, folder
+        self._next_recheck = -math.inf
+
+    def __call__(self, batch: DataFrame, name: str) -> None:
+        due = self._due(batch.dropna(subset="name"))
+        if due is None or not due.size:
             return
-        reading = Reading.of(folder.cut(due))
-        verdicts = reading.files.join(due.select(_FILE_VERSION), "file_path")
-        news = gathered(verdicts.join(seen, [*_FILE_VERSION, "status"], "left_anti"))
-        news, counts = materialize_counted(news, files=F.count("*"))
+        reading = Reading.of(self._folder, due)
+        verdicts = reading.files.join(due.files, "file_path")
+        news, counts = materialize_counted(
+            gathered(verdicts.where(~F.array_contains("verdicts", F.col("status")))),
+            files=F.count("*"),
+            skipped=F.count_if(F.col("status") != OK),
+        )
         if not counts["files"]:
             return
         # A replayed batch is the same run only if it finds the same in the folder.
-        run = IngestRun(tables, f"{name}-{reading.digest}")
-        run.complete(reading._replace(files=news))
-        seen_files.append(news.withColumns({"folder": F.lit(folder.path), "run": F.lit(run.name)}))
+        run = IngestRun(self._tables, f"{name}-{reading.digest}")
+        run.complete(reading._replace(files=news, skipped=counts["skipped"]))
+        origin = F.lit(self._folder.path).alias("folder"), F.lit(run.name).alias("run")
+        self._seen_files.append(news.select("file_path", *_VERSION, "status", *origin))
+
+    def _due(self, announced: DataFrame) -> Listing | None:
+        """The files to read now: the announced ones, and at times up to as many overlooked ones."""
+        seen = self._seen_files.read().where(F.col("folder") == self._folder.path)
+        files = announced.withColumn("is_announced", F.lit(True))
+        if time.monotonic() >= self._next_recheck:
+            self._next_recheck = time.monotonic() + self._feed.recheck_every.total_seconds()
+            files = files.unionByName(self._folder.files().withColumn("is_announced", F.lit(False)))
+        elif announced.isEmpty():
+            return None
+        else:
+            seen = seen.join(F.broadcast(announced), "file_path", "left_semi")
+        due = Listing.of(_unsettled(files, seen), Uploads.quiet_for(self._feed.quiet_period))
+        if due.size <= (limit := 2 * self._feed.max_files_per_batch):
+            return due
+        # The rest is for the next batches, in which the source will announce most of it.
+        self._next_recheck = -math.inf
+        first = due.files.orderBy(F.desc("is_announced"), F.size("verdicts"), "file_path")
+        return Listing.of(first.limit(limit), due.uploads)
+
 
-    clock = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_stream(clock, catch_up, warehouse.path("progress/statement_folder"), feed.interval)
+def _unsettled(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The latest version of each file, with its ``verdicts`` so far, unless one is final."""
+    version = F.struct(*_VERSION)
+    facts = files.select(
+        "file_path", "is_announced", F.struct(*_VERSION, "name", "has_stale_checksum").alias("file")
+    ).unionByName(
+        seen.select("file_path", F.struct(version.alias("version"), "status").alias("note")),
+        allowMissingColumns=True,
+    )
+    by_file = facts.groupBy("file_path").agg(
+        F.max("file").alias("file"),
+        F.bool_or("is_announced").alias("is_announced"),
+        F.collect_set("note").alias("notes"),
+    )
+    present = by_file.dropna(subset="file").select("file_path", "is_announced", "notes", "file.*")
+    verdicts = F.filter("notes", lambda note: note.version == version).status
+    final = F.array_except("verdicts", F.lit([UNREADABLE, UNFINISHED]))
+    return present.withColumn("verdicts", verdicts).drop("notes").where(F.size(final) == 0)
 
 
 def follow_statement_rows(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -55,7 +116,7 @@ def follow_statement_rows(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     def ingest(rows: DataFrame, name: str) -> None:
         run = IngestRun(tables, name)
-        run.insert(materialize(run.clean(rows)))
+        run.insert(Batch.of(run.clean(rows)))
 
     rows = feed.rows(warehouse, "statement_rows")
     return start_stream(rows, ingest, warehouse.path("progress/statement_rows"), feed.interval)

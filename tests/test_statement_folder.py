@@ -6,22 +6,24 @@ import os
 import zlib
 from random import Random
 
+import pyarrow.fs
 import pytest
 
 from tallyloom.operators.cleaning import trimmed_records
 from tallyloom.plans.statements import scan_statements
 from tallyloom.schemas import STATEMENT_FIELDS
-from tallyloom.settings import WHOLE_FILE_BYTES, WINDOW_ROWS, overridden
-from tallyloom.sources import folder_files
+from tallyloom.settings import NAMED_FILES, WHOLE_FILE_BYTES, WINDOW_ROWS, overridden
+from tallyloom.sources import direct_access, filesystem
 from tallyloom.sources.archive import UnpackedArchive
 from tallyloom.sources.statement_files import check_files
-from tallyloom.sources.statement_folder import StatementFolder
+from tallyloom.sources.statement_folder import StatementFolder, Uploads
 from tallyloom.sources.warehouse import read_table
 from tests.support import (
     AWKWARD_NAMES,
     HEADER,
     WRONG_CHECKSUM,
     assert_same_rows,
+    at,
     frame,
     line,
     statement,
@@ -84,9 +86,79 @@ def test_a_file_that_is_damaged_in_one_place_gives_no_rows(spark, tmp_path, sett
     assert_same_rows(scan.records.groupBy("file_path").count(), [("_sound:1.csv", 200)])
 
 
+@pytest.mark.parametrize("settings", [{}, IN_SMALL_SPLITS], ids=["whole", "split"])
+def test_a_checksum_older_than_its_file_does_not_count(spark, tmp_path, settings):
+    write_files(tmp_path, {".replaced.csv.crc": WRONG_CHECKSUM}, modified=at(0))
+    folder = StatementFolder(spark, write_files(tmp_path, {"replaced.csv": statement(line())}))
+    with overridden(spark, settings):
+        assert_same_rows(descriptions(folder.scan()), [("replaced.csv", 2, "Corner Shop")])
+
+
+def test_ordinary_files_are_read_without_python(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(direct_access, "read_whole")
+    monkeypatch.delattr(direct_access, "read_lines")
+    files = dict.fromkeys(["a.csv", "_old/b.csv", "c:d/e.csv"], statement(line()))
+    files["large +%41.csv"] = "\ufeff".encode() + statement(*[line()] * 9, "")
+    with overridden(spark, {WHOLE_FILE_BYTES.key: 500}):
+        scan = StatementFolder(spark, write_files(tmp_path, files)).scan()
+    assert_same_rows(scan.records.groupBy("file_path").count(), zip(files, [1, 1, 1, 9]))
+
+
+def test_files_too_many_to_name_are_read_all_the_same(spark, tmp_path):
+    folder = StatementFolder(spark, write_files(tmp_path, {"_old/b.csv": statement(line())}))
+    with overridden(spark, {NAMED_FILES.key: 0}):
+        assert_same_rows(descriptions(folder.scan()), [("_old/b.csv", 2, "Corner Shop")])
+
+
+@pytest.mark.parametrize("is_reachable", [True, False])
+def test_a_folder_is_found_by_the_sessions_settings(spark, tmp_path, monkeypatch, is_reachable):
+    write_files(tmp_path, dict.fromkeys(["a.csv", "_b.csv"], statement(line())))
+    if not is_reachable:
+        monkeypatch.setattr(direct_access.Store, "reachable", lambda _: None)
+    mounts = f"mounts{int(is_reachable)}"
+    with overridden(spark, {f"fs.viewfs.mounttable.{mounts}.link./in": tmp_path.as_uri()}):
+        scan = StatementFolder(spark, f"viewfs://{mounts}/in").scan()
+    read = ["a.csv", "_b.csv"] if is_reachable else ["a.csv"]
+    assert_same_rows(scan.records.select("file_path"), zip(read))
+
+
+def test_a_bucket_is_opened_with_the_sessions_credentials(spark, monkeypatch):
+    # The keys, the host and the bucket are made up for the test.
+    settings = {
+        "fs.s3a.access.key": "general-key",
+        "fs.s3a.secret.key": "made-up-secret",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.bucket.books.access.key": "own-key",
+        "fs.s3a.bucket.books.endpoint": "storage.invalid",
+    }
+    monkeypatch.setattr(filesystem, "resolved", lambda _, path: path)
+    monkeypatch.setattr(pyarrow.fs, "S3FileSystem", dict)
+    with overridden(spark, settings):
+        store = direct_access.store_of(spark, "s3a://books/in")
+    access = {"access_key": "own-key", "secret_key": "made-up-secret", "scheme": "http"}
+    assert store.open() == (access | {"endpoint_override": "storage.invalid"}, "books/in")
+    assert "secret" not in repr(store)
+
+
+@pytest.mark.parametrize("trusts_record_ends", [False, True])
+def test_uploads_are_told_apart_by_their_age(spark, tmp_path, trusts_record_ends):
+    whole, cut_off = statement(line(), ""), statement(line())
+    write_files(tmp_path, {"done with.csv": whole}, modified=at(1))
+    write_files(tmp_path, {"settled.csv": cut_off, "_settled.csv": cut_off}, modified=at(2))
+    unfinished = {"cut.csv": cut_off, "_cut.csv": cut_off, "empty.csv": b""}
+    unfinished["in quotes.csv"] = whole + b'1|"a\n'
+    write_files(tmp_path, unfinished | {"young.csv": whole}, modified=at(2.001))
+    scan = StatementFolder(spark, tmp_path).scan(Uploads(at(1), at(2), trusts_record_ends))
+    verdicts = dict.fromkeys([*unfinished, "young.csv"], "unfinished")
+    read = ["settled.csv", "_settled.csv", *["young.csv"] * trusts_record_ends]
+    verdicts |= dict.fromkeys(read, "ok")
+    assert_same_rows(scan.files.select("file_path", "status"), verdicts.items())
+    assert_same_rows(scan.records.select("file_path"), zip(read))
+
+
 @pytest.mark.parametrize("folders_per_task", [1, 100])
 def test_no_name_hides_a_file(spark, tmp_path, monkeypatch, folders_per_task):
-    monkeypatch.setattr(folder_files, "_FOLDERS_PER_TASK", folders_per_task)
+    monkeypatch.setattr(direct_access, "_FOLDERS_PER_TASK", folders_per_task)
     names = [*AWKWARD_NAMES, "x/y/z.csv"]
     files = dict.fromkeys([*names, os.fsdecode(b"caf\xe9.csv")], statement(line()))
     scan = StatementFolder(spark, write_files(tmp_path, files)).scan()
