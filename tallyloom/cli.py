@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -26,8 +26,9 @@ from tallyloom.plans import (
     taxonomy,
 )
 from tallyloom.schemas import LAYOUTS, RULE_FIELDS, RULES
+from tallyloom.service import UPLOAD_TIME, LedgerService
 from tallyloom.session import build_session
-from tallyloom.sources.statement_folder import StatementFolder
+from tallyloom.sources.statement_folder import StatementFolder, Uploads
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming import corrections, totals, transactions
 from tallyloom.streaming.runner import Feed
@@ -105,11 +106,26 @@ def _in_place(args: argparse.Namespace) -> Warehouse:
 def _ingest(args: argparse.Namespace) -> None:
     warehouse = _in_place(args)
     folder = StatementFolder(warehouse.spark, args.folder)
-    print(json.dumps(ingest_folder(folder, IngestTables.of(warehouse))._asdict()))
+    summary = ingest_folder(folder, IngestTables.of(warehouse), Uploads.quiet_for(args.quiet))
+    print(json.dumps(summary._asdict()))
+
+
+def _advance(args: argparse.Namespace) -> None:
+    warehouse = _in_place(args)
+    service = LedgerService(warehouse, StatementFolder(warehouse.spark, args.folder), args.quiet)
+    for summary in service.advance((args.until or datetime.now(UTC)).astimezone(UTC)):
+        print(json.dumps(summary._asdict()))
 
 
 def _follow(args: argparse.Namespace) -> None:
-    STREAMS[args.stream](_in_place(args), Feed(args.inbox, args.every)).awaitTermination()
+    feed = Feed(args.inbox, args.every, quiet_period=args.quiet)
+    STREAMS[args.stream](_in_place(args), feed).awaitTermination()
+
+
+def _compact(args: argparse.Namespace) -> None:
+    warehouse = _in_place(args)
+    for name in LAYOUTS:
+        warehouse.table(name).compact()
 
 
 def _list_superseded(args: argparse.Namespace) -> None:
@@ -146,6 +162,16 @@ def _command(commands, name: str, action: Callable, summary: str) -> argparse.Ar
     return command
 
 
+def _add_quiet_option(command: argparse.ArgumentParser, default: timedelta) -> None:
+    command.add_argument(
+        "--quiet",
+        type=lambda seconds: timedelta(seconds=float(seconds)),
+        default=default,
+        metavar="SECONDS",
+        help="how long a file must be unchanged to count as a finished upload",
+    )
+
+
 def _add_rule_commands(commands) -> None:
     add = _command(commands, "add", _edit_rule, "store a new rule")
     patch = _command(commands, "patch", _edit_rule, "change some fields of a rule")
@@ -181,15 +207,23 @@ def _parser() -> argparse.ArgumentParser:
 
     once = _command(commands, "ingest", _ingest, "ingest a folder of statements into the ledger")
     once.add_argument("folder")
+    _add_quiet_option(once, timedelta(0))
+
+    advance = _command(commands, "advance", _advance, "run a cycle: rules, patches, then uploads")
+    advance.add_argument("folder")
+    advance.add_argument("--until", type=datetime.fromisoformat, help="end of the cycle; else now")
+    _add_quiet_option(advance, UPLOAD_TIME)
 
     follow = _command(commands, "follow", _follow, "keep the tables current as files arrive")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("inbox")
     follow.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+    _add_quiet_option(follow, Feed.quiet_period)
 
     rule = commands.add_parser("rule", help="add, change, remove or find single rules")
     _add_rule_commands(rule.add_subparsers(dest="edit", required=True))
 
+    _command(commands, "compact", _compact, "partition a plain ledger and join up small writes")
     _command(commands, "superseded", _list_superseded, "list the folders that no table reads")
     return parser
 

@@ -18,7 +18,7 @@ def test_ingest_migrate_follow_and_report(spark, tmp_path, capsys):
 
     main(["run", "remap_taxonomy", "--data", data, "--out", data])
     write_files(Path(inbox), {"b.csv": statement(line(description="Hotel", amount="-4"))})
-    main(["follow", "statement_files", inbox, "--data", data])
+    main(["follow", "statement_files", inbox, "--data", data, "--quiet", "0"])
 
     main(["run", "period_category_totals", "--data", data, "--save", str(tmp_path / "totals")])
     totals = spark.read.parquet(str(tmp_path / "totals")).where("depth = 2")
