@@ -29,7 +29,7 @@ from tallyloom.llm.tokenization import Encoder, share_tokenizer
 from tallyloom.operators.ordered import OrderedGroups, running_sum
 from tallyloom.settings import shuffle_partitions
 from tallyloom.sources import filesystem
-from tallyloom.sources.folder_files import open_folder
+from tallyloom.sources.direct_access import Store, store_of
 
 END_ID = 0
 
@@ -52,7 +52,7 @@ class TokenFiles:
 
         A null or empty text is just the end id. Rows without an id come first, rows with equal ids
         are all written, in the order of a hash of their texts, and an empty table gives an empty
-        index. The folder must not hold an index yet.
+        index. A text of any length lies whole in one block. The folder must not hold an index yet.
         """
         spark = docs.sparkSession
         files = cls(spark, path)
@@ -66,7 +66,7 @@ class TokenFiles:
         order = ["doc_id", F.xxhash64("text")]
         ranges = texts.repartitionByRange(shuffle_partitions(spark), *order)
         encoding = {"tokenizer": tokenizer, "end_id": end_id, "bits": bits}
-        write = partial(_write_file, folder=files.path, **encoding)
+        write = partial(_write_file, folder=store_of(spark, files.path), **encoding)
         blocks = settle(ranges.sortWithinPartitions(*order).mapInArrow(write, _BLOCKS))
 
         stream = OrderedGroups(blocks, [], ["part", "byte_offset"])
@@ -85,33 +85,33 @@ class TokenFiles:
         block that does not match its checksum fails the read.
         """
         blocks = self.index().repartitionByRange(shuffle_partitions(self._spark), "start")
-        read = partial(_read_documents, folder=self.path)
+        read = partial(_read_documents, folder=store_of(self._spark, self.path))
         return blocks.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
     def ids(self, start: int, count: int) -> np.ndarray:
         """Up to ``count`` ids from any place of the stream. Only their own bytes are read."""
         end = start + count
         overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_ids") > start)
-        parts = [np.zeros(0, "<u4")]
+        parts, folder = [np.zeros(0, "<u4")], store_of(self._spark, self.path)
         blocks = self.index().select("start", "n_ids", "file", "byte_offset", "bits")
         for block in sorted(blocks.where(overlaps).collect()):
             groups, skipped = divmod(max(start - block.start, 0), bit_packing.GROUP)
             wanted = min(end - block.start, block.n_ids) - groups * bit_packing.GROUP
             size = bit_packing.packed_size(wanted, block.bits)
-            packed = _read(self.path, block.file, block.byte_offset + groups * block.bits, size)
+            packed = _read(folder, block.file, block.byte_offset + groups * block.bits, size)
             parts.append(bit_packing.unpack(packed, block.bits, wanted)[skipped:])
         return np.concatenate(parts)
 
 
 def _write_file(
-    batches: Iterator[pa.RecordBatch], folder: str, tokenizer: Broadcast, end_id: int, bits: int
+    batches: Iterator[pa.RecordBatch], folder: Store, tokenizer: Broadcast, end_id: int, bits: int
 ) -> Iterator[pa.RecordBatch]:
     chunks = text_chunks(batches)
     if (first := next(chunks, None)) is None:
         return
     task, encoder = TaskContext.get(), Encoder(tokenizer.value)
     name = f"ids-{task.partitionId():06d}-{task.taskAttemptId()}.bin"
-    store, root = open_folder(folder)
+    store, root = folder.open()
     with store.open_output_stream(f"{root}/{name}", compression=None) as file:
         for chunk in chain([first], chunks):
             ids, offsets = encoder.encode(chunk["text"])
@@ -131,7 +131,7 @@ def _write_file(
             yield pa.record_batch(block)
 
 
-def _read_documents(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _read_documents(batches: Iterator[pa.RecordBatch], folder: Store) -> Iterator[pa.RecordBatch]:
     rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
     for (block,) in map(pa.RecordBatch.to_pylist, rows):
         size = bit_packing.packed_size(block["n_ids"], block["bits"])
@@ -150,7 +150,7 @@ def _read_documents(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[
         )
 
 
-def _read(folder: str, name: str, offset: int, size: int) -> bytes:
-    store, root = open_folder(folder)
+def _read(folder: Store, name: str, offset: int, size: int) -> bytes:
+    store, root = folder.open()
     with store.open_input_file(f"{root}/{name}") as file:
         return file.read_at(size, offset)
