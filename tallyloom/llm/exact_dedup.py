@@ -19,8 +19,9 @@ def exact_duplicates(
     Returns a row for each row of ``docs``: ``doc_id``, ``row_key``, ``text_sha256``, ``keep_id``,
     ``group_size`` and ``kept``. The index is written to ``index_dir``, or else to a scratch folder.
 
-    A null text is empty. A null id counts as the smallest. Repeated rows all count towards
-    ``group_size`` and get the same answer. An empty table gives no rows.
+    A null text is empty, and texts of any length are compared whole. A null id counts as the
+    smallest. Repeated rows all count towards ``group_size`` and get the same answer. An empty table
+    gives no rows.
     """
     texts = keyed_texts(docs)
     index_dir = index_dir or scratch_folder(docs.sparkSession)

@@ -9,23 +9,21 @@ holds:
 * ``buckets``: an entry per distinct text, with the id that stays and the number of copies. Texts
   with the same key form a chain. Only those need their bytes stored, to be told apart.
 
-Each owner task writes the buckets of one range of keys, so no file has two writers.
+Each owner task writes the buckets of one range of keys, so no file has two writers. The directory
+doubles without limit. It is broadcast while it is small, and joined with salts beyond that.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import KeyFilter, settle
-from tallyloom.operators.joins import SaltedGroups
+from tallyloom.operators.joins import Lookup, SaltedGroups
 from tallyloom.settings import shuffle_partitions
 from tallyloom.sources import filesystem
 
 KEY_BITS = 63
 BUCKET_KEYS = 256
 
-# The directory is broadcast, so it stops doubling at a million entries. Buckets then overflow.
-_MAX_DEPTH = 20
-
 # Copies of a text that are sent to its owner one by one. More are first combined where they lie.
 _FEW_COPIES = 16
 
@@ -36,6 +34,7 @@ class HashIndex:
         self._buckets = f"{path}/buckets"
         shape = self.directory.first()
         self._key_bits, self.global_depth = shape.key_bits, shape.global_depth
+        self._addresses = Lookup(self.directory.select("prefix", "bucket"), ["prefix"])
 
     @classmethod
     def build(
@@ -62,9 +61,9 @@ class HashIndex:
         """Replace ``text`` in the rows that were indexed by ``keep_id`` and ``group_size``."""
         entries = self.entries()
         chained = KeyFilter(entries.dropna(subset="chained_text"), "key")
-        addressed = self._with_bucket(texts.select("*", _key(self._key_bits)))
-        probes = chained.mark(addressed, "is_chained")
-        probes = settle(probes.withColumn("text", F.when(F.col("is_chained"), F.col("text"))))
+        marked = chained.mark(texts.select("*", _key(self._key_bits)), "is_chained")
+        narrow = marked.withColumn("text", F.when(F.col("is_chained"), F.col("text")))
+        probes = self._with_bucket(settle(narrow), "doc_id")
         by_key = SaltedGroups(probes, ["bucket", "key"], ["doc_id"])
         chains = by_key.agg().join(entries, ["bucket", "key"])
         found = by_key.join_back(chains)
@@ -75,7 +74,7 @@ class HashIndex:
     def _write_buckets(self, insertions: DataFrame) -> None:
         owners = shuffle_partitions(insertions.sparkSession)
         owner = F.shiftright(F.col("bucket") * owners, self.global_depth).cast("int")
-        addressed = self._with_bucket(insertions).withColumn("owner", owner)
+        addressed = self._with_bucket(insertions, "keep_id").withColumn("owner", owner)
         owned = addressed.repartitionById(owners, "owner")
         distinct = _combine(owned, "owner", "bucket", "key")
         chain = Window.partitionBy("owner", "bucket", "key")
@@ -88,10 +87,9 @@ class HashIndex:
             F.when(F.count("*").over(chain) > 1, F.col("text")).alias("chained_text"),
         ).write.parquet(self._buckets)
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+    def _with_bucket(self, rows: DataFrame, row_id: str) -> DataFrame:
         rows = rows.withColumn("prefix", _prefix(self._key_bits, self.global_depth))
-        buckets = F.broadcast(self.directory.select("prefix", "bucket"))
-        return rows.join(buckets, "prefix").drop("prefix")
+        return self._addresses.join(rows, [row_id]).drop("prefix")
 
 
 def _grow_directory(keys: DataFrame, bucket_keys: int, key_bits: int) -> DataFrame:
@@ -100,11 +98,10 @@ def _grow_directory(keys: DataFrame, bucket_keys: int, key_bits: int) -> DataFra
     It starts at the least depth at which the keys could fit. A bucket that was not overfull is
     never split, so only those at the full depth can be overfull.
     """
-    deepest = min(_MAX_DEPTH, key_bits)
-    depth = min((max(keys.count() - 1, 0) // bucket_keys).bit_length(), deepest)
+    depth = (max(keys.count() - 1, 0) // bucket_keys).bit_length()
     prefixes = keys.sparkSession.range(1 << depth).toDF("prefix")
     directory = prefixes.withColumn("local_depth", F.lit(depth))
-    while depth < deepest:
+    while True:
         loads = keys.groupBy(_prefix(key_bits, depth)).count().toDF("prefix", "load")
         overfull = loads.where(F.col("load") > bucket_keys)
         if overfull.isEmpty():
@@ -115,7 +112,7 @@ def _grow_directory(keys: DataFrame, bucket_keys: int, key_bits: int) -> DataFra
             (F.col("local_depth") + F.col("load").isNotNull().cast("int")).alias("local_depth"),
         )
         depth += 1
-    prefixes_served = F.call_function("shiftleft", F.lit(1), depth - F.col("local_depth"))
+    prefixes_served = F.pow(2, depth - F.col("local_depth")).cast("long")
     return directory.withColumns(
         {
             "bucket": F.col("prefix") - F.col("prefix") % prefixes_served,

@@ -3,8 +3,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.llm import hash_index
 from tallyloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tallyloom.llm.hash_index import KEY_BITS, HashIndex
+from tallyloom.settings import BROADCAST_BYTES, overridden
 from tests.llm.support import bag, documents, prose, with_odd_rows
 
 
@@ -55,6 +57,22 @@ def test_the_directory_doubles_and_only_overfull_buckets_split(spark, tmp_path):
     assert not any(entry.chained_text for entry in entries)
 
 
+def test_the_directory_doubles_past_a_million_entries(spark):
+    keys = spark.createDataFrame([(0,), (1 << KEY_BITS - 21,)], "key long")
+    directory = hash_index._grow_directory(keys, bucket_keys=1, key_bits=KEY_BITS)
+    assert tuple(directory.agg(F.count("*"), F.max("local_depth")).first()) == (2**21, 21)
+
+
+def test_a_directory_too_large_to_broadcast_gives_the_same_groups(spark):
+    docs = documents(spark, odd_corpus())
+    never = {BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with overridden(spark, never):
+        joined = exact_duplicates(docs, bucket_keys=8)
+        plan, groups = joined._jdf.queryExecution().executedPlan().toString(), bag(joined)
+    assert "SortMergeJoin [prefix" in plan and "BroadcastHashJoin [prefix" not in plan
+    assert groups == bag(exact_duplicates(docs, bucket_keys=8))
+
+
 def test_exactly_one_whole_row_of_each_text_stays(spark):
     rows = odd_corpus()
     docs = documents(spark, rows).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
