@@ -12,6 +12,7 @@ A group that is too large for one task is cut into blocks:
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +38,26 @@ _LEADER, _PIVOT, _MEMBER, _FOLLOWER = range(4)
 Comparison = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
+class Regrouping(NamedTuple):
+    """Smaller groups of ``members``, and ``followers`` that need not meet each other."""
+
+    members: DataFrame
+    followers: DataFrame
+
+
 def link_groups(
     members: DataFrame,
     payloads: DataFrame,
     comparison: Comparison,
-    regroup: Callable[[DataFrame], DataFrame] | None = None,
+    regroup: Callable[[DataFrame], Regrouping] | None = None,
+    is_costly: bool = False,
 ) -> DataFrame:
     """``(row_key, root)`` links that connect just what the similar pairs within groups connect.
 
     ``members`` has ``group``, ``row_key`` and the ``bytes`` of the member's payload. ``payloads``
-    has ``row_key`` and the ``payload`` that is compared. ``regroup`` turns members into those of
-    smaller groups, in which every pair that matters still meets.
+    has ``row_key`` and the ``payload`` that is compared. ``regroup`` breaks groups up so that the
+    same members end up connected. It is asked if a group has very many strays or, where a
+    comparison ``is_costly``, mostly strays.
     """
     size, limit = F.col("size"), BLOCK_MEMBERS.of(members.sparkSession)
     lot = F.hash(ROW_KEY)
@@ -69,10 +79,15 @@ def link_groups(
     if with_strays.is_empty():
         return _links(rooted)
     unsettled = with_strays.join(cut, [ROW_KEY])
-    crowds = with_strays.table.where(F.col("stray_blocks") > _FEW_STRAY_BLOCKS)
-    if regroup and crowds.count():
+    is_crowd = F.col("stray_blocks") > _FEW_STRAY_BLOCKS
+    if is_costly:
+        is_crowd |= F.col("stray_share") > 0.5
+    if regroup and not with_strays.table.where(is_crowd).isEmpty():
         smaller = regroup(unsettled.select("group", ROW_KEY))
-        return _links(rooted).union(link_groups(smaller, payloads, comparison))
+        if not smaller.followers.isEmpty():
+            followed = _connect_tiles(_members_against_followers(smaller), payloads, comparison)
+            rooted = rooted.union(followed)
+        return _links(rooted).union(link_groups(smaller.members, payloads, comparison))
     across = _connect_tiles(_strays_against_blocks(unsettled), payloads, comparison)
     return _links(rooted.union(across))
 
@@ -87,6 +102,7 @@ def _groups_with_strays(members: DataFrame) -> DataFrame:
     shapes = parts.groupBy("group").agg(
         F.max(F.struct("count", "root")).root.alias("main_root"),
         F.ceil(F.max("blocks") * stray_share).alias("stray_blocks"),
+        stray_share.alias("stray_share"),
     )
     return shapes.where(F.col("stray_blocks") > 0)
 
@@ -102,6 +118,24 @@ def _strays_against_blocks(placed: DataFrame) -> DataFrame:
     return placed.select("*", F.explode(roles).alias("role", "tiles"))
 
 
+def _members_against_followers(groups: Regrouping) -> DataFrame:
+    """Tiles in which each block of a group's members leads each block of its followers."""
+    rows = groups.members.withColumn("role", F.lit(_LEADER)).unionByName(
+        groups.followers.withColumn("role", F.lit(_FOLLOWER))
+    )
+    leads, blocks = F.col("role") == _LEADER, F.col("blocks")
+    by_count = F.lit(1 / BLOCK_MEMBERS.of(rows.sparkSession))
+    share = F.least(F.greatest(by_count, F.col("bytes") / _BLOCK_BYTES), F.lit(1.0))
+    shapes = rows.groupBy("group").agg(
+        F.ceil(F.sum(F.when(leads, share))).alias("leading_blocks"),
+        F.ceil(F.sum(F.when(~leads, share))).alias("blocks"),
+    )
+    led = F.transform(_all("blocks"), lambda other: _home("leading_blocks") * blocks + other)
+    followed = F.transform(_all("leading_blocks"), lambda other: other * blocks + _home("blocks"))
+    placed = Lookup(shapes.dropna(), ["group"]).join(rows, [ROW_KEY])
+    return placed.withColumn("tiles", F.when(leads, led).otherwise(followed))
+
+
 def _connect_tiles(placed: DataFrame, payloads: DataFrame, comparison: Comparison) -> DataFrame:
     loaded = placed.select("group", ROW_KEY, "blocks", "role", "tiles").join(payloads, ROW_KEY)
     rows = loaded.withColumn("tile", F.explode("tiles")).drop("tiles")

@@ -7,7 +7,7 @@
 3. Only texts in a neighbourhood are shuffled. There the links are confirmed on the full sets.
 
 A passage that many texts share gathers a crowd of unlike sets under one key. Such a crowd is broken
-up by the sets' rare shingles, which loses no link.
+up by the sets' rare shingles and by counting their common ones, which loses no link.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,13 +17,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import minhash
 from tallyloom.llm.arrays import Texts, chunk_bounds, text_chunks
 from tallyloom.llm.corpus import ROW_KEY, KeyFilter, doc_id_of, keyed_texts, settle, survivors
-from tallyloom.llm.linking import BLOCK_MEMBERS, link_groups
+from tallyloom.llm.linking import BLOCK_MEMBERS, Regrouping, link_groups
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import Lookup
 
@@ -32,6 +32,8 @@ THRESHOLD = 0.8
 
 # The shingles of this much text stay in the processor's cache through all permutations.
 _SKETCHED_BYTES = 512 * 1024
+# Keeps a bound in floating point from ruling out a pair that is right at the threshold.
+_ROUNDING = 1e-6
 _SKETCHES = (
     "doc_id long, row_key binary, bytes long, n_shingles long, digest binary, signature binary, "
     "bands array<long>"
@@ -49,9 +51,10 @@ def near_duplicates(
     whether it is the ``kept`` one, and ``row_key``. No link is false, and a true one is missed with
     a chance of less than one in a million.
 
-    A text with too few words is one shingle. One that is null or has no words is linked with
-    nothing. A null id counts as the largest. Rows that agree in id and text get the same answer; if
-    linked texts share the smallest id, a hash picks the kept one. An empty table gives no rows.
+    Texts of any length are shingled whole, and one with too few words is one shingle. One that is
+    null or has no words is linked with nothing. A null id counts as the largest. Rows that agree in
+    id and text get the same answer; if linked texts share the smallest id, a hash picks the kept
+    one. An empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
@@ -67,7 +70,8 @@ def near_duplicates(
     estimated = link_groups(_band_buckets(sets), signatures, estimate, regroup)
     members = settle(_neighbourhoods(estimated, sets))
     payloads = _texts_of(members, texts).withColumnRenamed("text", "payload")
-    confirmed = link_groups(members, payloads, partial(_compare_sets, **similarity), regroup)
+    compare = partial(_compare_sets, **similarity)
+    confirmed = link_groups(members, payloads, compare, regroup, is_costly=True)
     components = connected_components(confirmed)
 
     root = F.coalesce("root", ROW_KEY)
@@ -90,6 +94,22 @@ def drop_near_duplicates(
     return survivors(docs, near_duplicates(docs, shingle_words, threshold))
 
 
+def loose_cluster(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """A label that two texts share with a chance equal to their similarity, without a shuffle.
+
+    It still relates texts that are too unlike to count as duplicates. Those without words get 0.
+    """
+
+    @F.arrow_udf("long")
+    def least_shingle(texts: pa.Array) -> pa.Array:
+        least = np.zeros(len(texts), np.int64)
+        for some in chunk_bounds(texts, _SKETCHED_BYTES):
+            least[some] = minhash.least_shingles(texts[some], shingle_words)
+        return pa.array(least)
+
+    return least_shingle(text.cast("string"))
+
+
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     by_set = sketches.dropna(subset="digest").groupBy("digest")
     return by_set.agg(
@@ -121,11 +141,15 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _by_rare_shingles(
     members: DataFrame, texts: DataFrame, width: int, threshold: Fraction
-) -> DataFrame:
-    """Smaller groups that still hold every similar pair of the given ones.
+) -> Regrouping:
+    """Smaller groups that still connect all that the similar pairs of the given ones connect.
 
-    Two similar sets either share a rare shingle, whose few holders become a group, or else both
-    consist of common shingles up to the threshold. Only sets like that stay where they are.
+    The few holders of a rare shingle become a group. Two sets that share no such shingle have at
+    most the lesser of their counts of common shingles in common, and all the rest of both counts
+    against them. So one of them must be *bare*: similar to a twin that has another rest.
+
+    Bare sets with the same common part are all similar, and the one with the least rest is at least
+    as similar to any further set. Only these leaders meet each other and the remaining sets.
     """
     own = _texts_of(members, texts).join(members, ROW_KEY, "left_semi")
     held = settle(own.mapInArrow(partial(_list_shingles, width=width), _SHINGLES))
@@ -135,10 +159,27 @@ def _by_rare_shingles(
 
     holders = F.sort_array(F.collect_list(F.struct(ROW_KEY, "bytes"))).alias("holders")
     circles = shared.where(is_rare).groupBy("shingle").agg(holders).select("holders").distinct()
-    common = shared.where(~is_rare).groupBy(ROW_KEY, "bytes", "n_shingles").count()
-    generic = common.where(F.col("count") >= F.floor(float(threshold) * F.col("n_shingles")))
-    staying = members.join(generic, ROW_KEY).select("group", ROW_KEY, "bytes")
-    return settle(staying.union(circles.select(F.xxhash64("holders"), F.inline("holders"))))
+    common, size = F.col("common"), F.col("n_shingles")
+    parts = shared.where(~is_rare).groupBy(ROW_KEY, "bytes", "n_shingles")
+    parts = parts.agg(F.count("*").alias("common"), F.bit_xor("shingle").alias("common_part"))
+
+    def may_match(other_rest: Column) -> Column:
+        return common >= (size + other_rest) * float(threshold) - _ROUNDING
+
+    generic = settle(members.join(parts.where(may_match(F.lit(0))), ROW_KEY))
+    is_bare, member = may_match(size - common), ["group", ROW_KEY, "bytes"]
+    barest = F.min(F.struct((size - common).alias("rest"), ROW_KEY, "bytes")).alias("barest")
+    leaders = generic.where(is_bare).groupBy("group", "common_part").agg(barest)
+    least_rests = leaders.groupBy("group").agg(F.min("barest.rest").alias("least_rest"))
+    others = Lookup(least_rests, ["group"]).join(generic.where(~is_bare), [ROW_KEY])
+    twins = generic.where(is_bare).select("common_part", ROW_KEY, "bytes").distinct()
+    groups = (
+        leaders.select("group", "barest.*")
+        .select(member)
+        .union(twins)
+        .union(circles.select(F.xxhash64("holders"), F.inline("holders")))
+    )
+    return Regrouping(settle(groups), others.where(may_match(F.col("least_rest"))).select(member))
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

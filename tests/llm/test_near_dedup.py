@@ -96,20 +96,48 @@ def test_a_mass_of_near_copies_costs_one_comparison_each(spark):
 
 
 def test_a_crowd_around_a_common_passage_is_broken_up_and_loses_no_link(spark, monkeypatch):
-    passage, regroup, groups = prose(0, 60), near_dedup._by_rare_shingles, Counter()
+    passage, regroup, sizes = prose(0, 60), near_dedup._by_rare_shingles, []
     texts = [f"{passage} {prose(i, 30)}" for i in range(1, 400)]
     texts += [edited(text, 70) for text in texts[:30]] + [f"{passage} {i}" for i in range(4)]
 
     def recording(*args, **options):
-        members = regroup(*args, **options)
-        groups.update(bag(members, "group"))
-        return members
+        smaller = regroup(*args, **options)
+        sizes.extend(bag(smaller.members, "group").values())
+        return smaller
 
     monkeypatch.setattr(near_dedup, "_by_rare_shingles", recording)
     rows = list(enumerate(texts))
     with overridden(spark, {BLOCK_MEMBERS.key: 5}):
         assert outcome(spark, rows, 4) == Counter(brute_force(rows, 4))
-    assert groups and max(groups.values()) <= 5
+    assert sizes and max(sizes) <= 5
+
+
+def templated(count):
+    return [f"{prose('template', 170)} {prose(i, 30)}" for i in range(count)]
+
+
+def test_twice_the_templated_texts_cost_about_twice_the_comparisons(spark, monkeypatch):
+    compare, comparisons, costs = near_dedup._compare_sets, spark.sparkContext.accumulator(0), []
+
+    def counting(texts, **similarity):
+        are_similar = compare(texts, **similarity)
+        return lambda rows, others: comparisons.add(len(rows)) or are_similar(rows, others)
+
+    monkeypatch.setattr(near_dedup, "_compare_sets", counting)
+    for count in (1_000, 2_000):
+        assert all(kept for *_, kept in outcome(spark, list(enumerate(templated(count))), 4))
+        costs.append(comparisons.value - sum(costs))
+    assert costs[1] < 2.2 * costs[0] < 2.2 * 100_000
+
+
+def test_links_within_a_templated_crowd_equal_brute_force(spark):
+    template, texts = prose("template", 170), templated(150)
+    texts += [edited(text, 185) for text in texts[:5]]
+    texts += [f"{template} {prose(-words, words)}" for words in (13, 18, 20, 21, 27, 28, 29)]
+    texts += [f"{edited(template, 9 * n)} {prose(f'short {n}', 14)}" for n in range(1, 9)]
+    rows = list(enumerate(texts))
+    with overridden(spark, {BLOCK_MEMBERS.key: 5}):
+        assert outcome(spark, rows, 4) == Counter(brute_force(rows, 4))
 
 
 def test_one_whole_row_of_each_group_stays(spark):
