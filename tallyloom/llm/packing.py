@@ -10,6 +10,7 @@ over all pools.
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,9 @@ from tallyloom.operators.ordered import OrderedGroups, running_sum
 CAPACITY = 2048
 POOL_PIECES = 4096
 
+# A source with more than this share of a pool's pieces keeps a list of the bins that lack it.
+_COMMON_SOURCE = 1 / 8
+
 _PLACEMENTS = (
     "doc_id long, piece long, token_start long, n_tokens long, bin_id long, bin_offset long, "
     "source string, cluster string"
@@ -41,14 +45,17 @@ class _Bin:
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = CAPACITY, tokenizer_path: str | None = None
+    docs: DataFrame,
+    capacity: int = CAPACITY,
+    tokenizer_path: str | None = None,
+    cluster: Column | None = None,
 ) -> DataFrame:
-    """Pack whole texts by their tokens plus one end id, with equal texts as the clusters.
+    """Pack whole texts by their tokens plus one end id. By default equal texts are the clusters.
 
     A null text is empty and takes one place. See :func:`pack` for the result.
     """
     tokens = token_count(F.col("text"), share_tokenizer(docs.sparkSession, tokenizer_path))
-    cluster = F.md5(text_or_empty()).alias("cluster")
+    cluster = (F.md5(text_or_empty()) if cluster is None else cluster).alias("cluster")
     return pack(docs.select("doc_id", "source", cluster, (tokens + 1).alias("n_tokens")), capacity)
 
 
@@ -101,44 +108,55 @@ def best_fit(
     """The bin and offset of each piece, taken in the given order. Sources and clusters are bits.
 
     Open bins are kept sorted by the room they have left. The search starts at the first that is
-    roomy enough and moves on to its successors until one has no conflict.
+    roomy enough and moves on to its successors until one has no conflict. A source that most bins
+    hold searches only those without it.
     """
+    counts = Counter(filter(None, sources))
+    common = [source for source, count in counts.items() if count > _COMMON_SOURCE * len(sources)]
+    without: dict[int, list[tuple[int, int]]] = {source: [] for source in (0, *common)}
     bins: list[_Bin] = []
-    by_room: list[tuple[int, int]] = []
     places = []
     for length, source, cluster in zip(lengths, sources, clusters, strict=True):
+        by_room = without.get(source, without[0])
         for position in range(bisect_left(by_room, (length, 0)), len(by_room)):
             number = by_room[position][1]
             if not (bins[number].sources & source or bins[number].clusters & cluster):
-                del by_room[position]
                 break
         else:
             number = len(bins)
             bins.append(_Bin())
         chosen = bins[number]
+        room = capacity - chosen.used
+        for absent, by_room in without.items():
+            if chosen.used and not chosen.sources & absent:
+                del by_room[bisect_left(by_room, (room, number))]
+            if room > length and not (chosen.sources | source) & absent:
+                insort(by_room, (room - length, number))
         places.append((number, chosen.used))
         chosen.used += length
         chosen.sources |= source
         chosen.clusters |= cluster
-        if chosen.used < capacity:
-            insort(by_room, (capacity - chosen.used, number))
     return places
 
 
 def assemble_sequences(placements: DataFrame, encoded: DataFrame) -> DataFrame:
     """``(bin_id, doc_ids, lengths, ids)``: the packed sequences themselves, without padding.
 
-    ``encoded`` is :meth:`TokenFiles.documents` of the same documents, whose ids must be unique
-    here.
+    ``encoded`` is :meth:`TokenFiles.documents` of the same documents. Null is an id like any other.
+    If two documents have the same id, their pieces cannot be told apart, which is an error.
     """
+    placements, identity = settle(placements), F.struct("doc_id").alias("identity")
+    documents = placements.where(F.col("token_start") == 0).groupBy("doc_id").count()
+    if reused := documents.where(F.col("count") > 1).first():
+        raise ValueError(f"several documents have the id {reused.doc_id}")
     place = F.struct("bin_id", "bin_offset", "token_start", "n_tokens")
-    by_document = placements.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    by_document = placements.groupBy(identity).agg(F.collect_list(place).alias("places"))
 
     def with_ids(place: Column) -> Column:
         ids = F.substring("ids", 4 * place.token_start + 1, 4 * place.n_tokens)
         return place.withField("ids", ids)
 
-    cut = encoded.select("doc_id", "ids").join(by_document, "doc_id")
+    cut = encoded.select("doc_id", "ids", identity).join(by_document, "identity")
     pieces = cut.select("doc_id", F.inline(F.transform("places", with_ids)))
     in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "n_tokens", "ids")))
     sequences = pieces.groupBy("bin_id").agg(in_order.alias("pieces"))

@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -26,18 +27,33 @@ def checked_bins(placements, capacity):
     return bins
 
 
-@given(st.lists(st.tuples(st.integers(1, 10), BITS, BITS), min_size=1, max_size=40))
-def test_each_piece_takes_the_tightest_compatible_bin(pieces):
+def brute_force(pieces, capacity):
+    """The bin and offset of each piece, by looking at every bin."""
     bins = defaultdict(list)
-    for (length, source, cluster), place in zip(pieces, best_fit(*zip(*pieces), 10)):
+    for length, source, cluster in pieces:
         possible = [
             (number, used)
             for number, held in bins.items()
-            if (used := sum(other[0] for other in held)) + length <= 10
+            if (used := sum(other[0] for other in held)) + length <= capacity
             and not any(other[1] & source or other[2] & cluster for other in held)
         ]
-        assert place == max(possible, key=lambda choice: choice[1], default=(len(bins), 0))
+        place = max(possible, key=lambda choice: choice[1], default=(len(bins), 0))
         bins[place[0]].append((length, source, cluster))
+        yield place
+
+
+@given(st.lists(st.tuples(st.integers(1, 10), BITS, BITS), min_size=1, max_size=40))
+def test_each_piece_takes_the_tightest_compatible_bin(pieces):
+    assert best_fit(*zip(*pieces), 10) == list(brute_force(pieces, 10))
+
+
+def test_a_whole_table_with_a_dominant_source_equals_brute_force(spark):
+    pieces = [(400 - 2 * n, 1 << (n % 7 if n % 3 == 0 else 0), 1 << n % 41) for n in range(200)]
+    rows = [(n, str(source), cluster, length) for n, (length, source, cluster) in enumerate(pieces)]
+    placed = pack(spark.createDataFrame(rows, ITEMS), 512)
+    assert bag(placed, "doc_id", "bin_id", "bin_offset") == Counter(
+        (n, *place) for n, place in enumerate(brute_force(pieces, 512))
+    )
 
 
 def test_the_search_goes_on_past_tighter_bins_with_a_conflict(spark):
@@ -83,7 +99,7 @@ def test_odd_documents_are_packed_by_their_tokens(spark, tmp_path):
 
 
 def test_sequences_hold_the_ids_of_their_pieces(spark, tmp_path):
-    docs = documents(spark, [(i, prose(i, i), "en", f"s{i % 9}") for i in range(40)])
+    docs = documents(spark, [(i or None, prose(i, i), "en", f"s{i % 9}") for i in range(40)])
     placed, encoded = pack_documents(docs, 50), TokenFiles.write(docs, tmp_path).documents()
     ids = {row.doc_id: bytes(row.ids) for row in encoded.collect()}
     sequences = assemble_sequences(placed, encoded).collect()
@@ -91,6 +107,8 @@ def test_sequences_hold_the_ids_of_their_pieces(spark, tmp_path):
         number: b"".join(ids[p.doc_id][4 * p.token_start :][: 4 * p.n_tokens] for p in pieces)
         for number, pieces in checked_bins(placed.collect(), 50).items()
     }
+    with pytest.raises(ValueError, match="several documents"):
+        assemble_sequences(placed.union(placed), encoded)
 
 
 def test_no_documents_give_no_rows(spark):
