@@ -1,14 +1,17 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to the place of each of their tokens in packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but
 the last return the rows that stay, unchanged and with all their columns, so stages can be left out
 or run alone. Each takes nulls in any column, texts of any length and repeated rows, and gives no
-rows for an empty table.
+rows for an empty table. :func:`write_sequences` also stores the sequences themselves.
 """
 
 import argparse
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import CHUNK_BYTES
 from tallyloom.llm.corpus import settle
@@ -16,22 +19,26 @@ from tallyloom.llm.decontamination import decontaminate
 from tallyloom.llm.exact_dedup import drop_exact_duplicates
 from tallyloom.llm.jobs import read_corpus_table
 from tallyloom.llm.language_id import LanguageModel, keep_identified
-from tallyloom.llm.near_dedup import drop_near_duplicates
-from tallyloom.llm.packing import pack_documents
+from tallyloom.llm.near_dedup import drop_near_duplicates, loose_cluster
+from tallyloom.llm.packing import assemble_sequences, pack_documents
+from tallyloom.llm.token_files import TokenFiles
 from tallyloom.parallelism import spread
 from tallyloom.session import build_session
+from tallyloom.settings import overridden
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def _in_portions(docs: DataFrame) -> DataFrame:
-    """Use all cores, and unless the session says otherwise, hand texts to Python in small batches.
+def _batch_bytes(spark: SparkSession) -> str:
+    """Unless the session says otherwise, texts are handed to Python in small batches.
 
     Python workers serve all stages and keep the memory that their largest batch took.
     """
-    settings = docs.sparkSession.conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or str(2 * CHUNK_BYTES))
-    return spread(docs)
+    return spark.conf.get(_BATCH_SETTING, None) or str(2 * CHUNK_BYTES)
+
+
+def _small_batches(spark: SparkSession) -> AbstractContextManager:
+    return overridden(spark, {_BATCH_SETTING: _batch_bytes(spark)})
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +46,13 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The languages are learned from the rows that have a ``lang``. If there is nothing to learn from,
     there is no ground for rejecting a row either, and all stay.
+
+    The texts are read only when the result is written. So if this stage is called on its own, it
+    leaves the session's batches small; :func:`run` restores them.
     """
+    spark.conf.set(_BATCH_SETTING, _batch_bytes(spark))
     model = LanguageModel.fit(docs)
-    return keep_identified(_in_portions(docs), model) if model.languages else docs
+    return keep_identified(spread(docs), model) if model.languages else docs
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +65,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words are like no other and stay. Of repeated rows one stays.
     """
-    return drop_near_duplicates(_in_portions(docs))
+    with _small_batches(spark):
+        return drop_near_duplicates(spread(docs))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +75,17 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts without words stay, and repeated rows stay or go together.
     """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return decontaminate(_in_portions(docs), benchmark, max_coverage=0.0)
+    with _small_batches(spark):
+        return decontaminate(spread(docs), benchmark, max_coverage=0.0)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence. A null or empty text is just its end id."""
-    return pack_documents(_in_portions(docs))
+    """Place every token of every row in a sequence. A null or empty text is just its end id.
+
+    No duplicates are left by now, so the clusters to keep apart are texts with a passage in common.
+    """
+    with _small_batches(spark):
+        return pack_documents(spread(docs), cluster=loose_cluster(F.col("text")))
 
 
 STAGES = [
@@ -82,15 +99,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is stored as Parquet for the next."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    return _apply(STAGES, read_corpus_table(spark, sf_dir), sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, out_dir: str) -> None:
+    """Run all stages and store ``placements``, ``tokens`` and ``sequences`` in a new folder."""
+    docs = _apply(STAGES[:-1], read_corpus_table(spark, sf_dir), sf_dir)
+    placements = _apply(STAGES[-1:], docs, sf_dir)
+    placements.write.parquet(f"{out_dir}/placements")
+    tokens = TokenFiles.write(docs, f"{out_dir}/tokens")
+    assemble_sequences(placements, tokens.documents()).write.parquet(f"{out_dir}/sequences")
+
+
+def _apply(stages: Sequence[tuple], docs: DataFrame, sf_dir: str) -> DataFrame:
+    spark = docs.sparkSession
+    with _small_batches(spark):
+        for _, stage in stages:
+            docs = settle(stage(spark, docs, sf_dir))
     return docs
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(description=write_sequences.__doc__)
     parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
-    parser.add_argument("out", help="new Parquet folder for the place of every piece")
+    parser.add_argument("out", help="new folder for the results")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.out)
+    write_sequences(build_session(), arguments.data, arguments.out)

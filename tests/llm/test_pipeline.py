@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tallyloom.llm.corpus import settle
+from tallyloom.llm.token_files import TokenFiles
 from tests.llm.support import bag, documents, edited, prose, with_odd_rows, write_corpus
 
 ITEM = prose("item", 25)
@@ -18,6 +19,7 @@ def planted_corpus():
         (22, clean[0][1], None),
         (23, edited(clean[1][1], 70), "aa"),
         (24, f"{prose(24, 150)} {ITEM}", "aa"),
+        (25, "Сегодня утром мы гуляли в парке и говорили о погоде.", None),
     ]
 
 
@@ -30,12 +32,33 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path):
         dropped[name] = sorted(row[0] for row in bag(docs) - bag(kept))
         docs = kept
     assert dropped == {
-        "language_id": [20, 21],
+        "language_id": [20, 21, 25],
         "exact_dedup": [0, 5],
         "near_dedup": [23],
         "decontamination": [24],
     }
+    spark.conf.unset(corpus_pipeline._BATCH_SETTING)
+    settings = spark.conf.getAll
     assert set(bag(corpus_pipeline.run(spark, data_dir), "doc_id")) == set(bag(docs, "doc_id"))
+    assert spark.conf.getAll == settings
+
+
+def test_the_written_sequences_hold_the_tokens_of_the_kept_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    rows = [(i, prose(i, 90), "aa", f"s{i}") for i in range(9)]
+    data_dir = write_corpus(tmp_path, [*rows, (9, ITEM)], [(1, ITEM)])
+    corpus_pipeline.write_sequences(spark, data_dir, f"{data_dir}/out")
+    encoded = TokenFiles(spark, f"{data_dir}/out/tokens").documents()
+    ids = {row.doc_id: row.ids for row in encoded.collect()}
+    sequences = spark.read.parquet(f"{data_dir}/out/sequences").collect()
+    assert sorted(doc_id for row in sequences for doc_id in row.doc_ids) == list(range(9))
+    assert all(row.ids == b"".join(map(ids.get, row.doc_ids)) for row in sequences)
+
+
+def test_texts_that_are_mostly_one_passage_are_packed_apart(spark):
+    rows = [(i, f"{prose('passage', 200)} {prose(i, 3)}", "aa", None) for i in range(6)]
+    placed = corpus_pipeline.packing(spark, documents(spark, rows), "")
+    assert len(bag(placed, "bin_id")) == 6
 
 
 def test_a_corpus_without_labels_loses_nothing_to_language_id(spark):
