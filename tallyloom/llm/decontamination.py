@@ -44,7 +44,8 @@ def find_contamination(
 
     A null text, on either side, has no words. Items may repeat or share an id, and one without an
     id hits words but is not listed. Repeated documents each get their row, a null ``doc_id`` is
-    passed on, an empty benchmark hits nothing, and no documents give no rows.
+    passed on, an empty benchmark hits nothing, and no documents give no rows. A text of any length
+    is streamed whole, and an item longer than ``max_automaton_chars`` gets its own automaton.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -22,7 +22,7 @@ _WIPING_GATES = np.array([-1e4, -1e4, 0])[:, None, None]
 _LANE_STEPS = 1024
 _STEPS_BETWEEN_CHECKS = 32
 # States and probabilities that are held at once, in each direction.
-_SLAB_VALUES = 1 << 23
+_SLAB_VALUES = 1 << 22
 # Two states count as the same if they differ by no more than 32-bit rounding does.
 _ROUNDING = 2e-6
 
@@ -60,7 +60,8 @@ def random_network(hidden: int, labels: int, random: np.random.Generator) -> Net
 def probabilities(network: Network, stream: np.ndarray) -> Iterator[np.ndarray]:
     """The probabilities as ``(label, position)`` for consecutive slabs of a stream of symbols."""
     hidden, labels = network.inputs.shape[-1], len(network.bias)
-    slabs = list(_slabs(stream, _LANE_STEPS * -(-_SLAB_VALUES // (_LANE_STEPS * (hidden + labels)))))
+    lanes = -(-_SLAB_VALUES // (_LANE_STEPS * (hidden + labels)))
+    slabs = list(_slabs(stream, lanes * _LANE_STEPS))
     entries = np.zeros((len(slabs) + 1, 2, hidden), network.inputs.dtype)
     # Where a text spans slabs, the backward state has to be brought over from its end first.
     for number in range(len(slabs) - 1, 0, -1):
@@ -70,6 +71,7 @@ def probabilities(network: Network, stream: np.ndarray) -> Iterator[np.ndarray]:
         states = _states(network, slab, entries[number])
         entries[number + 1, 0] = states[-1, 0, -1]
         predicted = _softmax(network, states, backward_lanes=-1)
+        del states
         yield predicted.transpose(1, 2, 0).reshape(labels, -1)[:, : len(slab)]
 
 
@@ -156,7 +158,8 @@ def _states(network: Network, slab: np.ndarray, entry: np.ndarray) -> np.ndarray
         state = starts[:, lanes] = states[-1].take(lanes - 1, axis=1)
         for first in range(0, steps, _STEPS_BETWEEN_CHECKS):
             some = slice(first, first + _STEPS_BETWEEN_CHECKS)
-            again = [step.after for step in _unroll(network, reads[some].take(lanes, axis=2), state)]
+            rerun = _unroll(network, reads[some].take(lanes, axis=2), state)
+            again = [step.after for step in rerun]
             goes_on = _differ(again[-1], states[some][-1].take(lanes, axis=1))
             states[some, :, lanes] = again
             lanes, state = lanes[goes_on], again[-1].compress(goes_on, axis=1)

@@ -32,7 +32,7 @@ _Posterior = Callable[[np.ndarray], np.ndarray]
 
 
 class LabelModel(NamedTuple):
-    """``rates[y, p, v]`` is how often voter ``v`` fits in class ``y`` if its parent's vote is ``p``.
+    """``rates[y, p, v]`` is how often voter ``v`` fits in class ``y`` if its parent votes ``p``.
 
     A voter's ``accuracy`` is the share of its votes that are right, and ``correlations`` are those
     between the voters within a class. The first voter is its own parent.
@@ -95,7 +95,8 @@ class LabelModel(NamedTuple):
         np.fill_diagonal(correlations, 1)
         cast = single[:, 1].sum(axis=0)
         accuracy = (single[:, 1] * is_right).sum(axis=0) / cast
-        return cls(texts[1] / texts.sum(), parents, rates, cast / texts.sum(), accuracy, correlations)
+        prior, coverage = texts[1] / texts.sum(), cast / texts.sum()
+        return cls(prior, parents, rates, coverage, accuracy, correlations)
 
 
 def _moments_source(polled: DataFrame, voters: int) -> Callable[[_Posterior], np.ndarray]:
@@ -117,7 +118,7 @@ def _moments_source(polled: DataFrame, voters: int) -> Callable[[_Posterior], np
 
 
 def _moments(patterns: pa.Table | pa.RecordBatch, voters: int, posterior: _Posterior) -> np.ndarray:
-    """At ``[y, a, b, i, j]``, the texts of class ``y`` on which ``i`` votes ``a`` and ``j`` ``b``."""
+    """``[y, a, b, i, j]``: texts of class ``y`` with votes ``a`` by ``i``, ``b`` by ``j``."""
     votes, known, texts = (column.to_numpy(zero_copy_only=False) for column in patterns.columns)
     fits = _unpacked(votes, voters)
     positive = np.where(np.isnan(known), posterior(fits), known)

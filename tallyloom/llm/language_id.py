@@ -24,8 +24,8 @@ MIN_SCORE = 0.5
 _SNIPPET_BYTES = 48
 _SNIPPETS_AT_ONCE = 96
 
-# First and last letters of scripts: Greek, Cyrillic, Armenian, Hebrew, Arabic, those from Devanagari
-# to Thai, Georgian, Kana, Han and Hangul.
+# First and last letters of scripts: Greek, Cyrillic, Armenian, Hebrew, Arabic, those from
+# Devanagari to Thai, Georgian, Kana, Han and Hangul.
 _OTHER_SCRIPTS = (
     (0x03B1, 0x03C9),
     (0x0430, 0x044F),

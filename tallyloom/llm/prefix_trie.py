@@ -37,6 +37,7 @@ _HALVES = ("high", "low")
 _NODE = ["conv_id", "depth"]
 # Ids that differ only in this many low bits are written out together.
 _ID_RANGE_BITS = 12
+_END_DIGESTS = "conv_id long, depth long, ends_sha256 string"
 _DIGESTS_AT_ONCE = 10_000
 
 
@@ -87,7 +88,7 @@ class PrefixTrie(NamedTuple):
         ids = F.sort_array(F.collect_list("member_id")).cast("array<string>")
         ranges = self.ends.groupBy(*_NODE, id_range).agg(F.array_join(ids, ",").alias("ids"))
         in_order = ranges.repartition(*_NODE).sortWithinPartitions(*_NODE, "id_range")
-        digests = in_order.mapInArrow(_digest_ranges, "conv_id long, depth long, ends_sha256 string")
+        digests = in_order.mapInArrow(_digest_ranges, _END_DIGESTS)
         joined = self.nodes.join(digests, _NODE, "left")
         return joined.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
@@ -125,8 +126,8 @@ def _with_stems(blocks: DataFrame) -> DataFrame:
     def combine(one: Column, other: Column) -> Column:
         return F.zeroifnull(one).bitwiseXOR(F.zeroifnull(other))
 
-    chains = OrderedGroups(blocks, ["member_id"], ["first_depth"])
-    earlier = {half: Running(_digest(half, F.col("digests")), F.bit_xor, combine) for half in _HALVES}
+    chains, digests = OrderedGroups(blocks, ["member_id"], ["first_depth"]), F.col("digests")
+    earlier = {half: Running(_digest(half, digests), F.bit_xor, combine) for half in _HALVES}
     scanned = chains.after(chains.before(chains.rows, **earlier), later=running_sum(F.lit(1)))
     is_last_block = (F.col("later") == 0).alias("is_last_block")
     return scanned.select(*blocks.columns, F.struct(*_HALVES).alias("stem"), is_last_block)
@@ -222,8 +223,8 @@ def _digest(half: str, digests: Column) -> Column:
 
 def _prefix(digests: Column) -> Column:
     """The digest of a conversation from its start through the given first turns of a block."""
-    stem = F.col("stem")
-    return F.struct(*[stem[half].bitwiseXOR(_digest(half, digests)).alias(half) for half in _HALVES])
+    halves = (F.col("stem")[half].bitwiseXOR(_digest(half, digests)) for half in _HALVES)
+    return F.struct(*[value.alias(half) for half, value in zip(_HALVES, halves, strict=True)])
 
 
 def _total(numbers: Column) -> Column:

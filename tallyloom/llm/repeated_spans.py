@@ -55,7 +55,8 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH) -> Data
 
     All occurrences go, also overlapping ones and those within one text; none crosses texts. A null
     text is empty, and a text shorter than ``min_length`` stays whole. A repeated row is a copy like
-    any other. A null ``doc_id`` is passed on, and an empty table gives no rows.
+    any other. A null ``doc_id`` is passed on, and an empty table gives no rows. A text of any
+    length is searched whole, and only has to fit in the task that reads it.
     """
     if not 16 <= min_length <= _BLOCK // 2:
         raise ValueError(f"min_length must be from 16 to {_BLOCK // 2}")

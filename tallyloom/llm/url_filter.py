@@ -100,7 +100,7 @@ def _build_trie(rules: Iterable[UrlRule]) -> dict:
 
 
 def _best_match(trie: Broadcast) -> Column:
-    """Each distinct host of a batch is walked once, and a path only if its host has rules for some."""
+    """Each distinct host of a batch is walked once, and a path only where it can matter."""
 
     @F.arrow_udf(from_arrow_type(_MATCH))
     def longest(hosts: pa.Array, paths: pa.Array) -> pa.Array:
@@ -112,10 +112,7 @@ def _best_match(trie: Broadcast) -> Column:
         pairs = host_of.astype(np.int64) << 32 | deciding.indices.to_numpy()
         pairs, pair_of = np.unique(pairs, return_inverse=True)
         walks = zip(pairs >> 32, deciding.dictionary.take(pairs & 0xFFFFFFFF).to_pylist())
-        found = [
-            max((match for node in roots[host] for match in _path_matches(node, path)), default=None)
-            for host, path in walks
-        ]
+        found = [_longest_match(roots[host], path) for host, path in walks]
         return pa.array(found, _MATCH).take(pair_of)
 
     return longest("host", "path")
@@ -130,6 +127,10 @@ def _path_roots(node: dict, host: str) -> Iterator[dict]:
             yield node[_PATHS]
 
 
+def _longest_match(roots: list[dict], path: str) -> tuple | None:
+    return max((match for root in roots for match in _path_matches(root, path)), default=None)
+
+
 def _path_matches(node: dict, path: str) -> Iterator[tuple]:
     for segment in (*_SEGMENT.findall(path), ""):
         if _RULE in node:

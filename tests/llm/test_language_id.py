@@ -45,7 +45,8 @@ def plain_probabilities(network, data):
     for way, places in enumerate([range(len(data)), reversed(range(len(data)))]):
         state = np.zeros(network.inputs.shape[-1])
         for place in places:
-            read, kept = network.inputs[:, 257 * way + data[place]], state @ network.recurrent[:, way]
+            read = network.inputs[:, 257 * way + data[place]]
+            kept = state @ network.recurrent[:, way]
             update, reset = 1 / (1 + np.exp(-read[:2] - kept[:2]))
             state = update * state + (1 - update) * np.tanh(read[2] + reset * kept[2])
             logits[place] += network.outputs[way] @ state

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm.jobs import read_corpus_table, secret_findings
-from tallyloom.llm.secret_scan import peak_entropy, scan_secrets
+from tallyloom.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, peak_entropy, scan_secrets
 from tests.llm.support import (
     bag,
     documents,
@@ -31,16 +31,36 @@ SHAPES = [
 ]
 
 
+def entropy(window):
+    return -sum(count / 20 * math.log2(count / 20) for count in Counter(window).values())
+
+
+def best_window(text):
+    return max((entropy(text[start : start + 20]) for start in range(len(text) - 19)), default=None)
+
+
+def looks_random(candidate):
+    allowed = (pattern.replace(r"\p{XDigit}", "[0-9a-fA-F]") for pattern in ALLOW_LIST)
+    least = next(bits for own, bits in CHARACTER_CLASSES if re.fullmatch(f"[{own}]+", candidate))
+    is_allowed = any(re.search(pattern, candidate) for pattern in allowed)
+    return not is_allowed and best_window(candidate) >= least - 1e-9
+
+
 def by_regular_expressions(doc_id, text):
-    spans = sorted(
+    def listed(spans):
+        return ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans))
+
+    spans = [
         (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
-    )
-    listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
+    ]
+    candidates = re.finditer("[0-9A-Za-z+/_-]{20,}", text or "")
+    more = [(m.start(), len(SHAPES), "entropy", m.end()) for m in candidates if looks_random(m[0])]
     counts = Counter(order for _, order, _, _ in spans)
-    return doc_id, counts[0], counts[1], counts[2], hashlib.sha256(listed.encode()).hexdigest()
+    digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+    return doc_id, counts[0], counts[1], counts[2], digest, listed(spans + more)
 
 
 def spans_of(spark, texts, **options):
@@ -80,19 +100,15 @@ def test_the_job_equals_plain_regular_expressions(spark, tmp_path, sample_data):
     rows = with_odd_rows(["".join(chance.choices(parts, k=80)) for _ in range(200)])
     for data_dir in (write_corpus(tmp_path, rows), sample_data):
         expected = Counter(by_regular_expressions(*row) for row in stored_texts(data_dir))
-        assert bag(secret_findings(spark, data_dir).drop("spans")) == expected
+        assert bag(secret_findings(spark, data_dir)) == expected
 
 
 def test_incremental_counts_give_the_entropy_of_the_best_window(spark):
-    def entropy(window):
-        return -sum(count / 20 * math.log2(count / 20) for count in Counter(window).values())
-
     chance = random.Random(2)
     texts = ["".join(chance.choices(BASE64[:size], k=15 + size)) for size in range(1, 65)]
     table = documents(spark, list(enumerate(texts)))
     for text, peak in table.select("text", peak_entropy(F.col("text"))).collect():
-        windows = [text[start : start + 20] for start in range(len(text) - 19)]
-        assert peak == pytest.approx(max(map(entropy, windows), default=None), abs=1e-9)
+        assert peak == pytest.approx(best_window(text), abs=1e-9)
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,12 @@ from tests.llm.support import bag
 
 
 def results(spark, data_dir, token_dir):
-    readers = (jobs.repeated_passages, jobs.near_duplicate_groups, jobs.benchmark_overlap)
+    readers = (
+        jobs.repeated_passages,
+        jobs.near_duplicate_groups,
+        jobs.benchmark_overlap,
+        jobs.compressed_embeddings,
+    )
     found = {job.__name__: bag(job(spark, data_dir)) for job in readers}
     return found | {"token_stream": bag(jobs.token_stream(spark, data_dir, token_dir))}
 

@@ -91,8 +91,8 @@ def test_each_kind_of_voter(spark):
         "bad, awfully ÉA": 0b10111,
         f"bad {prose(1, 500, 'xyz')} bad": 0b00011,
     }
-    polled = documents(spark, list(enumerate(expected))).select("text", votes(F.col("text"), voters))
-    assert dict(polled.collect()) == expected
+    docs = documents(spark, list(enumerate(expected)))
+    assert dict(docs.select("text", votes(F.col("text"), voters)).collect()) == expected
 
 
 def test_near_copies_of_one_toxic_text_teach_no_words(spark):
@@ -117,15 +117,15 @@ def test_scores_equal_a_plain_sum_over_the_whole_text(spark, model):
     def plain_score(text):
         words = re.findall(r"[^\W_]+", (text or "").lower())
         counts = Counter([*words, *(f"{word[:5]}*" for word in words if len(word) > 5)])
-        weighed = zip(model.terms, model.weights)
-        total = sum(weight * (1 + math.log(counts[term])) for term, weight in weighed if counts[term])
+        weights = dict(zip(model.terms, model.weights))
+        total = sum(weights.get(term, 0) * (1 + math.log(count)) for term, count in counts.items())
         return 1 / (1 + math.exp(-model.bias - total / math.sqrt(len(words) + 64)))
 
     book = f"{prose(1, 200_000)} {abusive(2, KNOWN_ABUSE, hits=9_000)}"
     rows = with_odd_rows([abusive(3, KNOWN_ABUSE), prose(4, 50), book])
     docs = documents(spark, rows)
-    scored = docs.select("text", model.score(F.col("text"))).collect()
-    assert [score for _, score in scored] == pytest.approx([plain_score(text) for text, _ in scored])
+    for text, score in docs.select("text", model.score(F.col("text"))).collect():
+        assert score == pytest.approx(plain_score(text))
     expected = Counter((doc_id, int(plain_score(text) >= 0.5)) for doc_id, text in rows)
     assert bag(score_toxicity(docs, model), "doc_id", "predicted") == expected
     kept = drop_toxic(docs, model)
@@ -170,4 +170,5 @@ def test_an_empty_table_gives_a_flat_model_and_no_rows(spark):
 
 
 def test_scoring_needs_no_shuffle(spark, sample_data, model):
-    assert "Exchange" not in plan_nodes(score_toxicity(read_corpus_table(spark, sample_data), model))
+    docs = read_corpus_table(spark, sample_data)
+    assert "Exchange" not in plan_nodes(score_toxicity(docs, model))

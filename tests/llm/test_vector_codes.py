@@ -89,8 +89,9 @@ def test_balls_nest_and_hold_their_points():
 
 def test_clusters_are_owned_as_whole_balls():
     points = (1024 * clustered(3000, 5)).astype(np.int64)
-    is_far_from_earlier = np.tril(all_distances(points[:200], points[:200]) < 200**2, -1).sum(1) == 0
-    found = list(BallTree.of(points).search(Codebook(points[:200][is_far_from_earlier])))
+    is_near = all_distances(points[:200], points[:200]) < 200**2
+    one_of_each = points[:200][~np.tril(is_near, -1).any(axis=1)]
+    found = list(BallTree.of(points).search(Codebook(one_of_each)))
     assert len(found) == 12 and all(len(owners) == 1 for _, owners in found)
 
 
@@ -103,7 +104,8 @@ def test_odd_vectors_and_a_very_common_one(spark, tmp_path, either_cut):
     vectors = clustered(900, 8).tolist()
     usable = [(7 * n % 900, vectors[n if n % 3 else 0], n % 4 or None) for n in range(900)]
     usable += [usable[1], (-5, [-1e-9, -0.0] * 4, 9)]
-    faults = [None, [], [1.0] * 4, *([1.0] * 7 + [x] for x in (None, math.nan, math.inf, -math.inf))]
+    faults = [None, [], [1.0] * 4]
+    faults += [[1.0] * 7 + [last] for last in (None, math.nan, math.inf, -math.inf)]
     rows = [*usable, *((-n, vector, 1) for n, vector in enumerate(faults, 10))]
     pq.write_table(arrow_embeddings(rows), tmp_path / "embeddings.parquet")
     assert bag(compressed_embeddings(spark, str(tmp_path))) == brute_force(usable)
