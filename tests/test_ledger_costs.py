@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from tallyloom.plans import classification, duplicates, ingest, ledger, statements
+from tallyloom.plans import classification, duplicates, ingest, ledger, statements, streams
 from tallyloom.schemas import LEDGER, STATUS
 from tallyloom.sources.warehouse import open_table
+from tallyloom.streaming.backfill import DELIVERIES
 from tests.support import (
     assert_same_rows,
     at,
@@ -105,3 +106,13 @@ def test_a_compacted_ledger_has_a_file_per_partition(spark, sample_data, tmp_pat
     ledger.compact_ledger(spark, sample_data, tmp_path)
     partitions = stored_partitions(tmp_path / LEDGER)
     assert len(partitions) == len(set(partitions)) > 24
+
+
+def test_a_batch_of_the_statement_stream_takes_few_spark_jobs(spark, data_root):
+    def jobs_so_far() -> int:
+        return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+    before = jobs_so_far()
+    streams.ingest_incremental(spark, str(data_root / "sf0.001"))
+    jobs = jobs_so_far() - before
+    assert jobs <= 20 * DELIVERIES
