@@ -49,7 +49,10 @@ def scores(spark, model, *texts):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return ToxicityModel.fit(documents(spark, corpus([*KNOWN_ABUSE, *UNKNOWN_ABUSE[:1]])))
+    """Fitted without labels. Half the texts with known abuse have an unknown word as well."""
+    unknown = UNKNOWN_ABUSE[0]
+    rows = [(n, text if n % 10 else f"{text} {unknown}") for n, text in corpus(KNOWN_ABUSE)]
+    return ToxicityModel.fit(documents(spark, rows))
 
 
 @pytest.fixture(scope="module")
