@@ -19,10 +19,10 @@ PADDING = 256
 _SYMBOLS = 257
 _WIPING_GATES = np.array([-1e4, -1e4, 0])[:, None, None]
 
-_LANE_STEPS = 1024
-_STEPS_BETWEEN_CHECKS = 32
+_LANE_STEPS = 2048
+_STEPS_AT_ONCE = 32
 # States and probabilities that are held at once, in each direction.
-_SLAB_VALUES = 1 << 22
+_SLAB_VALUES = 1 << 23
 # Two states count as the same if they differ by no more than 32-bit rounding does.
 _ROUNDING = 2e-6
 
@@ -72,7 +72,8 @@ def probabilities(network: Network, stream: np.ndarray) -> Iterator[np.ndarray]:
         entries[number + 1, 0] = states[-1, 0, -1]
         predicted = _softmax(network, states, backward_lanes=-1)
         del states
-        yield predicted.transpose(1, 2, 0).reshape(labels, -1)[:, : len(slab)]
+        predicted = predicted.transpose(1, 2, 0).reshape(labels, -1)
+        yield predicted[:, : len(slab)]
 
 
 def loss_and_gradient(
@@ -148,26 +149,60 @@ def _states(network: Network, slab: np.ndarray, entry: np.ndarray) -> np.ndarray
     steps = min(_LANE_STEPS, len(slab))
     symbols = np.pad(slab, (0, -len(slab) % steps), constant_values=PADDING).reshape(-1, steps).T
     reads = _both_ways(symbols, symbols[::-1, ::-1])
-    states = np.empty((*reads.shape, entry.shape[-1]), entry.dtype)
-    starts = np.zeros_like(states[0])
+    starts = np.zeros((*reads.shape[1:], entry.shape[-1]), entry.dtype)
     starts[:, 0] = entry
-    for time, step in enumerate(_unroll(network, reads, starts)):
-        states[time] = step.after
+    states = _run(network, reads, starts)
 
     while len(lanes := 1 + np.flatnonzero(_differ(states[-1, :, :-1], starts[:, 1:]))):
         state = starts[:, lanes] = states[-1].take(lanes - 1, axis=1)
-        for first in range(0, steps, _STEPS_BETWEEN_CHECKS):
-            some = slice(first, first + _STEPS_BETWEEN_CHECKS)
-            rerun = _unroll(network, reads[some].take(lanes, axis=2), state)
-            again = [step.after for step in rerun]
+        for first in range(0, steps, _STEPS_AT_ONCE):
+            some = slice(first, first + _STEPS_AT_ONCE)
+            again = _run(network, reads[some].take(lanes, axis=2), state)
             goes_on = _differ(again[-1], states[some][-1].take(lanes, axis=1))
-            states[some, :, lanes] = again
+            _as_records(states)[some, :, lanes] = _as_records(again)
             lanes, state = lanes[goes_on], again[-1].compress(goes_on, axis=1)
             if not len(lanes):
                 break
     return states
 
 
+@np.errstate(over="ignore")
+def _run(network: Network, reads: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """The states of :func:`_unroll` alone, in fewer operations.
+
+    A gate is ``1 / (1 + exp(-x))``. The sign goes into the weights, and instead of multiplying by a
+    gate the cell divides by its denominator.
+    """
+    signs = np.array([-1, -1, -2], state.dtype)[:, None, None]
+    inputs, recurrent = signs * _wiping_inputs(network), signs[..., None] * network.recurrent
+    states = np.empty((len(reads), *state.shape), state.dtype)
+    gates, products = np.empty((2, 3, *state.shape), state.dtype)
+    (update, reset, candidate), both = gates, gates[:2]
+    both_products, recalled = products[:2], products[2]
+    one, two = np.array(1, state.dtype), np.array(2, state.dtype)
+    for read, after in zip(reads, states, strict=True):
+        inputs.take(read, axis=1, out=gates, mode="clip")
+        np.matmul(state, recurrent, out=products)
+        both += both_products
+        np.exp(both, out=both)
+        both += one
+        recalled /= reset
+        candidate += recalled
+        np.exp(candidate, out=candidate)
+        candidate += one
+        np.divide(two, candidate, out=candidate)
+        candidate -= one
+        state = np.subtract(state, candidate, out=after)
+        state /= update
+        state += candidate
+    return states
+
+
+def _as_records(states: np.ndarray) -> np.ndarray:
+    """A view with each state as one element, which numpy scatters several times as fast."""
+    return states.view(f"V{states.shape[-1] * states.itemsize}")[..., 0]
+
+
 def _differ(states: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (np.abs(states - others) > _ROUNDING).any(axis=(0, 2))
 
@@ -177,9 +212,14 @@ def _both_ways(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     return np.stack([forward, backward + _SYMBOLS], axis=1).astype(np.int32, order="C")
 
 
-def _unroll(network: Network, reads: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
+def _wiping_inputs(network: Network) -> np.ndarray:
     inputs = network.inputs.copy()
     inputs[:, PADDING::_SYMBOLS] = _WIPING_GATES
+    return inputs
+
+
+def _unroll(network: Network, reads: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
+    inputs = _wiping_inputs(network)
     for read in reads:
         gates, products = inputs.take(read, axis=1), state @ network.recurrent
         opened, candidate = gates[:2], gates[2]
@@ -208,10 +248,11 @@ def _logistic(values: np.ndarray, scale: int) -> None:
 def _softmax(network: Network, states: np.ndarray, backward_lanes: int = 1) -> np.ndarray:
     """By step, label and lane. ``backward_lanes`` is -1 if that direction has them in reverse."""
     logits = np.tile(network.bias, (len(states), 1, states.shape[2]))
-    for time, state in enumerate(states):
-        forward, backward = network.outputs @ state.swapaxes(-1, -2)
-        logits[time] += forward
-        logits[-1 - time] += backward[:, ::backward_lanes]
+    for first in range(0, len(states), _STEPS_AT_ONCE):
+        some = slice(first, first + _STEPS_AT_ONCE)
+        forward, backward = (network.outputs @ states[some].swapaxes(-1, -2)).swapaxes(0, 1)
+        logits[some] += forward
+        logits[::-1][some] += backward[..., ::backward_lanes]
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
     logits /= logits.sum(axis=1, keepdims=True)
