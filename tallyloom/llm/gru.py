@@ -166,7 +166,6 @@ def _states(network: Network, slab: np.ndarray, entry: np.ndarray) -> np.ndarray
     return states
 
 
-@np.errstate(over="ignore")
 def _run(network: Network, reads: np.ndarray, state: np.ndarray) -> np.ndarray:
     """The states of :func:`_unroll` alone, in fewer operations.
 
@@ -180,21 +179,22 @@ def _run(network: Network, reads: np.ndarray, state: np.ndarray) -> np.ndarray:
     (update, reset, candidate), both = gates, gates[:2]
     both_products, recalled = products[:2], products[2]
     one, two = np.array(1, state.dtype), np.array(2, state.dtype)
-    for read, after in zip(reads, states, strict=True):
-        inputs.take(read, axis=1, out=gates, mode="clip")
-        np.matmul(state, recurrent, out=products)
-        both += both_products
-        np.exp(both, out=both)
-        both += one
-        recalled /= reset
-        candidate += recalled
-        np.exp(candidate, out=candidate)
-        candidate += one
-        np.divide(two, candidate, out=candidate)
-        candidate -= one
-        state = np.subtract(state, candidate, out=after)
-        state /= update
-        state += candidate
+    with np.errstate(over="ignore"):
+        for read, after in zip(reads, states, strict=True):
+            inputs.take(read, axis=1, out=gates, mode="clip")
+            np.matmul(state, recurrent, out=products)
+            both += both_products
+            np.exp(both, out=both)
+            both += one
+            recalled /= reset
+            candidate += recalled
+            np.exp(candidate, out=candidate)
+            candidate += one
+            np.divide(two, candidate, out=candidate)
+            candidate -= one
+            state = np.subtract(state, candidate, out=after)
+            state /= update
+            state += candidate
     return states
 
 
