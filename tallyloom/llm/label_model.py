@@ -27,7 +27,7 @@ LOCAL_PATTERNS = Limit("spark.tallyloom.maxLocalVotePatterns", 100_000)
 # Imagined texts of each class, on which a voter is this likely to fit if it is right or wrong.
 _PRIOR_TEXTS, _FITS_RIGHTLY, _FITS_WRONGLY = 1.0, 0.1, 0.001
 
-# Takes votes by text and voter, and gives each text's probability of being positive.
+# Takes patterns of votes, and gives for each the probability of the positive class.
 _Posterior = Callable[[np.ndarray], np.ndarray]
 
 
@@ -56,21 +56,17 @@ class LabelModel(NamedTuple):
         sides = np.array(sides, bool)
         moments_under = _moments_source(polled, len(sides))
         # The first guess is a count of votes, in which voters that go together share one vote.
-        unsorted = cls._from_moments(moments_under(lambda fits: np.zeros(len(fits))), sides)
+        unsorted = cls._from_moments(moments_under(np.zeros_like), sides)
         shares = np.where(sides, 1, -1) / (unsorted.correlations**2).sum(axis=1)
-        model = cls._from_moments(moments_under(lambda fits: (fits @ shares / 2).clip(0, 1)), sides)
+        model = cls._from_moments(moments_under(partial(_first_guess, shares)), sides)
         for _ in range(iterations):
-            model = cls._from_moments(moments_under(model._posterior), sides)
+            model = cls._from_moments(moments_under(model.posterior), sides)
         return model
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of the positive class, given each pattern of votes."""
-        return self._posterior(_unpacked(votes, len(self.parents)))
-
-    def _posterior(self, fits: np.ndarray) -> np.ndarray:
-        rates = self.rates[:, fits[:, self.parents], np.arange(fits.shape[1])]
-        negative, positive = np.log(np.where(fits, rates, 1 - rates)).sum(axis=2)
-        return logistic(positive - negative + np.log(self.prior / (1 - self.prior)))
+    @property
+    def posterior(self) -> _Posterior:
+        """The probability of the positive class by pattern of votes, as a function for any task."""
+        return partial(_posterior, self.prior, self.parents, self.rates)
 
     @classmethod
     def _from_moments(cls, moments: np.ndarray, sides: np.ndarray) -> "LabelModel":
@@ -99,6 +95,19 @@ class LabelModel(NamedTuple):
         return cls(prior, parents, rates, coverage, accuracy, correlations)
 
 
+def _first_guess(shares: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    return (_unpacked(votes, len(shares)) @ shares / 2).clip(0, 1)
+
+
+def _posterior(
+    prior: float, parents: np.ndarray, rates: np.ndarray, votes: np.ndarray
+) -> np.ndarray:
+    fits = _unpacked(votes, len(parents))
+    chances = rates[:, fits[:, parents], np.arange(len(parents))]
+    negative, positive = np.log(np.where(fits, chances, 1 - chances)).sum(axis=2)
+    return logistic(positive - negative + np.log(prior / (1 - prior)))
+
+
 def _moments_source(polled: DataFrame, voters: int) -> Callable[[_Posterior], np.ndarray]:
     patterns = polled.groupBy("votes", F.col("positive").cast("double")).count()
     patterns, counted = materialize_counted(patterns, patterns=F.count("*"))
@@ -121,7 +130,7 @@ def _moments(patterns: pa.Table | pa.RecordBatch, voters: int, posterior: _Poste
     """``[y, a, b, i, j]``: texts of class ``y`` with votes ``a`` by ``i``, ``b`` by ``j``."""
     votes, known, texts = (column.to_numpy(zero_copy_only=False) for column in patterns.columns)
     fits = _unpacked(votes, voters)
-    positive = np.where(np.isnan(known), posterior(fits), known)
+    positive = np.where(np.isnan(known), posterior(votes), known)
     either = np.concatenate([1 - fits, fits], axis=1).astype(float)
     pairs = [(either.T * share * texts) @ either for share in (1 - positive, positive)]
     return np.reshape(pairs, (2, 2, voters, 2, voters)).swapaxes(2, 3)

@@ -3,8 +3,8 @@
 1. Lexicons are mined from all texts that people have labelled, to join the hand-written voters.
 2. All voters vote on all texts. A generative label model works out how accurate they are and which
    of them echo each other, and so gives every text a posterior label.
-3. A logistic regression over terms is trained on those soft labels. It also picks up abuse that no
-   voter knows from the company it keeps, and it is all that scoring needs.
+3. A logistic regression over terms is trained on those soft labels. It also gives weight to words
+   that no voter knows, by the company they keep, and it is all that scoring needs.
 """
 
 from collections.abc import Sequence
@@ -134,10 +134,11 @@ def _lot() -> Column:
 
 def _draw_sample(texts: DataFrame, polled: DataFrame, model: LabelModel, size: int) -> DataFrame:
     """The distinct texts with the least hashes, each with the probability that it is toxic."""
+    probability = model.posterior
 
     @F.arrow_udf("double")
     def posterior(patterns: pa.Array) -> pa.Array:
-        return pa.array(model.posterior(patterns.to_numpy()))
+        return pa.array(probability(patterns.to_numpy()))
 
     distinct = polled.agg(F.approx_count_distinct("lot")).first()[0]
     near_the_least = polled.where(F.col("lot") / 2.0**63 < 2 * size / max(distinct, 1))

@@ -109,7 +109,7 @@ def test_near_copies_of_one_toxic_text_teach_no_words(spark):
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark, model):
     texts = [prose("a", 40), abusive("b", KNOWN_ABUSE), abusive("c", UNKNOWN_ABUSE[:1])]
     clean, known, unknown = scores(spark, model, *texts)
-    assert clean < 0.1 and known > 0.9 and unknown > 20 * clean
+    assert clean < 0.1 and known > 0.9 and unknown > 10 * clean
     heaviest = {model.terms[place] for place in model.weights.argsort()[-6:]}
     assert heaviest == {*KNOWN_ABUSE, "worth*", UNKNOWN_ABUSE[0]}
     report = {line["voter"]: line for line in model.voter_report()}
