@@ -7,7 +7,7 @@ whole texts.
 """
 
 import os
-from collections.abc import Iterator
+from functools import cached_property
 from itertools import batched, chain
 
 import numpy as np
@@ -54,21 +54,38 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 def token_count(text: Column, tokenizer: Broadcast) -> Column:
-    """The number of tokens of a whole text, without special tokens; 0 for null."""
+    """The number of tokens of a whole text, without special tokens; 0 for null.
+
+    This is a function of one batch, so Spark runs it in the same Python worker as other such
+    functions of the row. A function of an iterator would take a second worker for every core.
+    """
+    task = _TaskState(tokenizer)
 
     @F.arrow_udf("long")
-    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _release_memory()
-        encoder = Encoder(tokenizer.value)
-        for texts in columns:
-            counts = [np.diff(encoder.encode(texts[some])[1]) for some in chunk_bounds(texts)]
-            yield pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
-        del encoder
-        _release_memory()
+    def count(texts: pa.Array) -> pa.Array:
+        counts = [np.diff(task.encoder.encode(texts[some])[1]) for some in chunk_bounds(texts)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
     return count(text.cast("string"))
 
 
+class _TaskState:
+    """Each task unpickles a copy of its own, which keeps one encoder for all its batches."""
+
+    def __init__(self, tokenizer: Broadcast):
+        self._tokenizer = tokenizer
+
+    @cached_property
+    def encoder(self) -> "Encoder":
+        _release_memory()
+        return Encoder(self._tokenizer.value)
+
+    def __del__(self):
+        if "encoder" in vars(self):
+            del self.encoder
+            _release_memory()
+
+
 class Encoder:
     """Encodes the texts of one task, remembering a bounded number of pieces."""
 
