@@ -7,6 +7,7 @@ whole texts.
 """
 
 import os
+from collections.abc import Iterable
 from functools import cached_property
 from itertools import batched, chain
 
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Encoding, Tokenizer, models, pre_tokenizers
 
 from tallyloom.llm.arrays import Texts, chunk_bounds, offsets_of
 
@@ -25,6 +26,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _REMEMBERED_PIECES = 350_000
 _REMEMBERED_BYTES = 32 * 1024 * 1024
 _PIECES_PER_CALL = 512
+# Cutting text into pieces takes over ten times its size in working memory.
+_COUNTED_BYTES = 1024 * 1024
 # Latin or Cyrillic letters behind at most one space, which the splitter would leave in one piece.
 _WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
 _LETTER, _OTHER_ASCII, _VISIBLE = 1, 2, 4
@@ -63,7 +66,8 @@ def token_count(text: Column, tokenizer: Broadcast) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        counts = [np.diff(task.encoder.encode(texts[some])[1]) for some in chunk_bounds(texts)]
+        chunks = (texts[some] for some in chunk_bounds(texts, _COUNTED_BYTES))
+        counts = [np.diff(task.encoder.encode(chunk)[1]) for chunk in chunks]
         return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
     return count(text.cast("string"))
@@ -149,9 +153,10 @@ class Encoder:
 
     def _learn(self, pieces: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
         texts = pieces.to_numpy(zero_copy_only=False)
-        calls = list(batched(texts, _PIECES_PER_CALL))
+        # An encoding takes over 100 bytes for each id, so only one is held at a time.
         ids = _ids_of(
-            tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
+            tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0]
+            for some in batched(texts, _PIECES_PER_CALL)
         )
         # Byte-level tokens spell their text, so their lengths tell where each piece's ids end.
         id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), Texts.of(pieces).offsets)
@@ -168,7 +173,7 @@ def _release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
-def _ids_of(encodings: list) -> np.ndarray:
+def _ids_of(encodings: Iterable[Encoding]) -> np.ndarray:
     return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
 
 
