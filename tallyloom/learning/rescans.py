@@ -7,6 +7,9 @@ worth having, for the purchases that the first extraction skipped. So each line
    installment, on its day or shortly before, since a scan may show the posting day.
 2. People's verdicts tell how often a pair is one purchase, by likeness of wording and by delay.
 3. A scan lists a transaction once, so lines compete for it, and the likeliest pairs go first.
+
+Equal lines of one scan are compared once. The first of them competes for as many transactions as
+there are copies, and those that it wins are dealt out to the copies at the end.
 """
 
 import math
@@ -19,6 +22,7 @@ from tallyloom.functions.dates import calendar_day, day_first
 from tallyloom.functions.evaluation import with_columns_once
 from tallyloom.functions.text import grams, loose_description
 from tallyloom.operators.joins import Lookup, SaltedGroups, tiled_join
+from tallyloom.operators.ordered import OrderedGroups, running_min, running_sum
 from tallyloom.sources.scratch import materialize_as_table, materialize_counted
 
 MAX_DAYS_LATE = 2
@@ -45,26 +49,44 @@ def link_rescans(
 
     A linked line also has its ``days_late`` and ``match_probability``. Of stored copies of one
     transaction the smallest id is named. A date that is no real day matches only its like. Without
-    ``verdicts``, texts match if they share about half of their letter pairs.
+    ``verdicts``, texts match if they share about half of their letter pairs. Among equal lines of
+    one scan, the smaller id gets the likelier transaction.
     """
     if max_days_late < 0:
         raise ValueError("max_days_late must not be negative")
+    lines = _numbered_copies(rescans)
+    distinct = lines.groupBy(F.col("first_id").alias("rescan_id"), "scan", "price", "day", "text")
+    distinct = materialize_as_table(distinct.agg(F.count("*").alias("copies")))
+    sought = _sought(distinct, max_days_late, "scan", "copies")
+    stored = _stored_on(sought.select("occasion").distinct(), ledger)
+    reviewed = _sought(verdicts.join(lines, "rescan_id"), max_days_late, "txn_id", "is_same")
+    probability = _fit(_compared(reviewed.join(stored, ["occasion", "txn_id"]), "is_same"))
+
+    pairs = tiled_join(sought, stored, "occasion", ("rescan_id", "txn_id"))
+    scored = _compared(pairs, "scan", "copies").withColumn("match_probability", probability)
+    won = _greedy_matching(scored.where(F.col("match_probability") >= MIN_PROBABILITY))
+    links = _by_merit(won).withColumnsRenamed({"rescan_id": "first_id", "better": "copy"})
+    found = links.join(lines, ["first_id", "copy"]).select(*_PAIR, "days_late", "match_probability")
+    return rescans.join(found, "rescan_id", "left").withColumn("is_new", F.col("txn_id").isNull())
+
+
+def _numbered_copies(rescans: DataFrame) -> DataFrame:
+    """Each line with the ``first_id`` of its equals in its scan, and its ``copy`` number from 0."""
     scan = F.xxhash64("source_file", "extraction_date").alias("scan")
-    lines = materialize_as_table(_comparable(rescans, "rescan_id", scan))
+    lines = _comparable(rescans, "rescan_id", scan).select("*", _occasion(F.col("day")))
+    equals = OrderedGroups(lines, ["scan", "occasion", "text"], ["rescan_id"])
+    numbered = equals.before(
+        equals.rows, copy=running_sum(F.lit(1)), first_id=running_min(F.col("rescan_id"))
+    )
+    return numbered.withColumn("first_id", F.coalesce("first_id", "rescan_id"))
+
+
+def _sought(lines: DataFrame, max_days_late: int, *kept: str) -> DataFrame:
+    """A row for each occasion on which a line's purchase may have been stored."""
     longest_delay = F.when(F.col("day").isNull(), 0).otherwise(max_days_late)
     delayed = lines.withColumn("days_late", F.explode(F.sequence(F.lit(0), longest_delay)))
     occasion = _occasion(F.col("day") - F.col("days_late"))
-    sought = delayed.select("rescan_id", "scan", "days_late", occasion, _wording().alias("line"))
-    stored = _stored_on(sought.select("occasion").distinct(), ledger)
-    reviewed = verdicts.join(sought, "rescan_id").join(stored, ["occasion", "txn_id"])
-    probability = _fit(_compared(reviewed, "is_same"))
-
-    pairs = _compared(tiled_join(sought, stored, "occasion", ("rescan_id", "txn_id")), "scan")
-    scored = pairs.withColumn("match_probability", probability)
-    likely = materialize_as_table(scored.where(F.col("match_probability") >= MIN_PROBABILITY))
-    links = _one_to_one(likely)
-    found = links.select(*_PAIR, "days_late", "match_probability")
-    return rescans.join(found, "rescan_id", "left").withColumn("is_new", F.col("txn_id").isNull())
+    return delayed.select("rescan_id", *kept, "days_late", occasion, _wording().alias("line"))
 
 
 def _comparable(entries: DataFrame, *kept: str | Column) -> DataFrame:
@@ -118,20 +140,35 @@ def _fit(reviewed: DataFrame) -> Column:
     return F.lit([probability(number) for number in range(2 * (_IDENTICAL + 1))])[kind]
 
 
-def _one_to_one(pairs: DataFrame) -> DataFrame:
-    """The greedy matching: each pass takes all pairs that are the best of both their sides.
+def _merit() -> Column:
+    """Ties go by a hash, which keeps the number of passes logarithmic in a chain of equal pairs."""
+    ties = (-F.col("days_late")).alias("promptness"), F.xxhash64(*_PAIR).alias("lot")
+    return F.struct("match_probability", "likeness", *ties)
+
+
+def _by_merit(pairs: DataFrame) -> DataFrame:
+    """Add how many ``better`` pairs each pair's line has."""
+    by_line = OrderedGroups(pairs.withColumn("merit", _merit()), ["rescan_id"], ["merit"])
+    return by_line.after(by_line.rows, better=running_sum(F.lit(1))).drop("merit")
+
+
+def _greedy_matching(pairs: DataFrame) -> DataFrame:
+    """The pairs taken, best first, while the line has ``copies`` left and the transaction is free.
 
-    Ties go by a hash, which keeps the number of passes logarithmic in a chain of equal pairs.
+    Each pass takes every pair that is the best of its transaction, and for which its line would
+    have a copy left even if it won all its better pairs.
     """
     line, claim = ["rescan_id"], ["txn_id", "scan"]
-    merit = F.struct("match_probability", "likeness", -F.col("days_late"), F.xxhash64(*_PAIR))
-    best = F.max_by(F.struct(*pairs.columns), merit).alias("pair")
     taken = []
     while True:
-        of_line, of_claim = (pairs.groupBy(s).agg(best).select("pair.*") for s in (line, claim))
-        mutual = materialize_as_table(of_line.join(of_claim, _PAIR, "left_semi"))
+        ranked = _by_merit(pairs)
+        best = ranked.groupBy(claim).agg(F.max_by(F.struct("*"), _merit()).alias("pair"))
+        mutual = best.select("pair.*").where(F.col("better") < F.col("copies")).drop("better")
+        mutual = materialize_as_table(mutual)
         taken.append(mutual)
-        by_claim = SaltedGroups(pairs.join(mutual, line, "left_anti"), claim, line)
+        used = Lookup(mutual.groupBy(line).count(), line).join(ranked, ["txn_id"], "left")
+        left = used.withColumn("copies", F.col("copies") - F.zeroifnull("count"))
+        by_claim = SaltedGroups(left.where(F.col("copies") > 0).select(pairs.columns), claim, line)
         rest = by_claim.join_back(by_claim.agg().join(mutual, claim, "left_anti"))
         pairs, counts = materialize_counted(rest, pairs=F.count("*"))
         if not counts["pairs"]:

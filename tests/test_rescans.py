@@ -1,7 +1,10 @@
 """Linking rescanned lines with the ledger. All shops, people and reviews are made up."""
 
+from random import Random
+
 import pytest
 
+from tallyloom.learning import rescans as linking
 from tallyloom.learning.rescans import latest_verdicts, link_rescans
 from tallyloom.plans import learning
 from tallyloom.settings import TILE_ROWS, overridden
@@ -75,6 +78,45 @@ def test_no_cut_off_line_is_new_while_a_match_is_free(spark):
     assert sorted(filter(None, found.values())) == names
 
 
+def test_equal_lines_are_compared_once_and_served_in_order(spark, either_strategy, monkeypatch):
+    compared, tiled_join = [], linking.tiled_join
+
+    def counted_join(*arguments):
+        pairs = tiled_join(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(linking, "tiled_join", counted_join)
+    names = ["PEDAGIO PRACA", "PEDAGIO PRACA 7", "PEDAGIO PRXCA 7"]
+    ledger = [entry(name, description=name) for name in names]
+    rescans = [rescan(number, description=names[0]) for number in range(500)]
+    rescans.append(rescan(500, description=names[0], source_file="another.csv"))
+    expected = dict.fromkeys(range(500)) | dict(enumerate(names)) | {500: names[0]}
+    assert links(spark, rescans, ledger) == expected
+    assert compared == [2 * len(names)]
+
+
+def test_the_passes_take_what_a_loop_over_the_sorted_pairs_takes(spark):
+    random = Random(5)
+    copies = {line: random.randint(1, 4) for line in range(12)}
+    pairs = [
+        (line, f"t{number}", line % 2, copies[line], 0, 5, random.random())
+        for line in copies
+        for number in random.sample(range(14), 6)
+    ]
+    schema = (
+        "rescan_id long, txn_id string, scan long, copies long, days_late int, likeness int, "
+        "match_probability double"
+    )
+    expected = {}
+    for line, txn_id, scan, *_ in sorted(pairs, key=lambda pair: -pair[-1]):
+        if copies[line] and (txn_id, scan) not in expected:
+            copies[line] -= 1
+            expected[txn_id, scan] = line
+    taken = linking._greedy_matching(spark.createDataFrame(pairs, schema)).collect()
+    assert sorted(((r.txn_id, r.scan), r.rescan_id) for r in taken) == sorted(expected.items())
+
+
 def test_the_last_decided_reviews_overrule_the_first_guess(spark):
     ledger = [entry(f"t{number}", value=float(number)) for number in range(10)]
     rescans = [rescan(number, value=float(number), date="2024-05-07") for number in range(9)]
