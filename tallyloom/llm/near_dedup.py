@@ -26,6 +26,7 @@ from tallyloom.llm.corpus import ROW_KEY, KeyFilter, doc_id_of, keyed_texts, set
 from tallyloom.llm.linking import BLOCK_MEMBERS, Regrouping, link_groups
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.joins import Lookup
+from tallyloom.parallelism import in_few_files
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -64,14 +65,21 @@ def near_duplicates(
     sets = settle(_distinct_sets(sketches))
 
     similarity = {"width": shingle_words, "threshold": Fraction(str(threshold))}
-    regroup = partial(_by_rare_shingles, texts=texts, **similarity)
+
+    def regroup_buckets(crowd: DataFrame, _: DataFrame) -> Regrouping:
+        own = _texts_of(crowd, texts).join(crowd, ROW_KEY, "left_semi")
+        return _by_rare_shingles(crowd, own, **similarity)
+
+    def regroup_neighbourhoods(crowd: DataFrame, own: DataFrame) -> Regrouping:
+        return _by_rare_shingles(crowd, own.withColumnRenamed("payload", "text"), **similarity)
+
     signatures = sets.select(ROW_KEY, F.col("signature").alias("payload"))
     estimate = partial(_compare_signatures, least=banding.min_estimate)
-    estimated = link_groups(_band_buckets(sets), signatures, estimate, regroup)
-    members = settle(_neighbourhoods(estimated, sets))
+    estimated = link_groups(_band_buckets(sets), signatures, estimate, regroup_buckets)
+    members = settle(in_few_files(_neighbourhoods(estimated, sets)))
     payloads = _texts_of(members, texts).withColumnRenamed("text", "payload")
     compare = partial(_compare_sets, **similarity)
-    confirmed = link_groups(members, payloads, compare, regroup, is_costly=True)
+    confirmed = link_groups(members, payloads, compare, regroup_neighbourhoods, is_costly=True)
     components = connected_components(confirmed)
 
     root = F.coalesce("root", ROW_KEY)
@@ -150,11 +158,12 @@ def _by_rare_shingles(
 
     Bare sets with the same common part are all similar, and the one with the least rest is at least
     as similar to any further set. Only these leaders meet each other and the remaining sets.
+
+    ``texts`` has the text of each member, once, and no others.
     """
-    own = _texts_of(members, texts).join(members, ROW_KEY, "left_semi")
-    held = settle(own.mapInArrow(partial(_list_shingles, width=width), _SHINGLES))
+    held = settle(texts.mapInArrow(partial(_list_shingles, width=width), _SHINGLES))
     counts = held.groupBy("shingle").count().where(F.col("count") > 1)
-    shared = Lookup(counts, ["shingle"]).join(held, [ROW_KEY])
+    shared = Lookup(in_few_files(counts), ["shingle"]).join(held, [ROW_KEY])
     is_rare = F.col("count") <= BLOCK_MEMBERS.of(members.sparkSession)
 
     holders = F.sort_array(F.collect_list(F.struct(ROW_KEY, "bytes"))).alias("holders")
@@ -166,12 +175,12 @@ def _by_rare_shingles(
     def may_match(other_rest: Column) -> Column:
         return common >= (size + other_rest) * float(threshold) - _ROUNDING
 
-    generic = settle(members.join(parts.where(may_match(F.lit(0))), ROW_KEY))
+    generic = settle(in_few_files(members.join(parts.where(may_match(F.lit(0))), ROW_KEY)))
     is_bare, member = may_match(size - common), ["group", ROW_KEY, "bytes"]
     barest = F.min(F.struct((size - common).alias("rest"), ROW_KEY, "bytes")).alias("barest")
     leaders = generic.where(is_bare).groupBy("group", "common_part").agg(barest)
     least_rests = leaders.groupBy("group").agg(F.min("barest.rest").alias("least_rest"))
-    others = Lookup(least_rests, ["group"]).join(generic.where(~is_bare), [ROW_KEY])
+    others = Lookup(in_few_files(least_rests), ["group"]).join(generic.where(~is_bare), [ROW_KEY])
     twins = generic.where(is_bare).select("common_part", ROW_KEY, "bytes").distinct()
     groups = (
         leaders.select("group", "barest.*")
@@ -179,7 +188,8 @@ def _by_rare_shingles(
         .union(twins)
         .union(circles.select(F.xxhash64("holders"), F.inline("holders")))
     )
-    return Regrouping(settle(groups), others.where(may_match(F.col("least_rest"))).select(member))
+    followers = others.where(may_match(F.col("least_rest"))).select(member)
+    return Regrouping(settle(in_few_files(groups)), followers)
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import Lookup, SaltedGroups
+from tallyloom.parallelism import in_few_files
 from tallyloom.settings import TASK_LINKS
 from tallyloom.sources.scratch import materialize, materialize_as_table, materialize_counted
 
@@ -29,8 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         by_node = edges.distinct().hint("rebalance", "node")
-        edges = materialize_as_table(_collapse_within_tasks(by_node))
-        shared, counts = materialize_counted(_shared_nodes(edges), links=F.sum("links"))
+        edges = materialize_as_table(in_few_files(_collapse_within_tasks(by_node)))
+        shared = in_few_files(_shared_nodes(edges))
+        shared, counts = materialize_counted(shared, links=F.sum("links"))
         if not counts["links"]:
             return edges
         if counts["links"] <= TASK_LINKS.of(links.sparkSession):

@@ -140,6 +140,35 @@ def test_links_within_a_templated_crowd_equal_brute_force(spark):
         assert outcome(spark, rows, 4) == Counter(brute_force(rows, 4))
 
 
+def test_breaking_up_a_crowd_reads_the_corpus_only_once_more(spark):
+    docs = documents(spark, list(enumerate(templated(300)))).select("doc_id", "text")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    groups = near_duplicates(docs.mapInArrow(counting, docs.schema), 4)
+    assert bag(groups, "kept") == {(True,): 300}
+    assert reads.value <= 3 * 300
+
+
+def test_a_wide_shuffle_does_not_store_its_links_as_a_file_per_task(spark):
+    key, group = F.col("id").cast("string").cast("binary"), F.col("id") % 1_000
+    rows = spark.range(2_000).withColumns({"row_key": key, "group": group, "bytes": F.lit(1)})
+    payloads = rows.select("row_key", F.lit(0).alias("payload"))
+    cores = spark.sparkContext.defaultParallelism
+
+    def always_similar(_):
+        return lambda rows, others: np.ones(len(rows), bool)
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": 10 * cores}):
+        links = link_groups(rows, payloads, always_similar)
+    assert links.count() == 1_000
+    assert len(links.inputFiles()) <= cores
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     book = prose(1, 300_000)
     rows = [(3, book), (2, edited(book, 5)), (4, f"{book[:100_000]} {prose(2, 99_000)}")]
