@@ -2,6 +2,8 @@
 
 import math
 import time
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +31,23 @@ def follow_statement_files(
     So at the start and then every ``feed.recheck_every``, a listing of the folder is compared with
     the table ``seen_files``, in which a file is noted after it has been ingested.
 
+    That source also collects the folder's whole listing for every batch. In a folder that is too
+    full for this when the stream starts, every batch finds its files by the comparison instead.
+
     A file that stops within a record is ``unfinished`` and gives no rows, until it is completed or
     has not changed for ``feed.quiet_period``.
     """
     spark = warehouse.spark
-    folder = folder or StatementFolder(spark, feed.inbox)
+    watched = folder = folder or StatementFolder(spark, feed.inbox)
+    if folder.is_very_full():
+        # A stream resumes only with as many sources as it had, so this one gets an empty folder.
+        watched = StatementFolder(spark, warehouse.path("progress/no_statement_files"))
+        filesystem.make_folder(spark, watched.path)
+        feed = replace(feed, recheck_every=timedelta(0))
     # The ticks bring no rows. They only make sure of a batch when no new file does.
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     with filesystem.listing_settings(spark, folder.path):
-        arrivals = folder.arrivals(feed.max_files_per_batch)
+        arrivals = watched.arrivals(feed.max_files_per_batch)
         source = arrivals.unionByName(ticks.select(), allowMissingColumns=True)
         progress = warehouse.path("progress/statement_files")
         return start_stream(source, _FileIntake(warehouse, feed, folder), progress, feed.interval)
@@ -56,7 +66,8 @@ class _FileIntake:
         if due is None or not due.size:
             return
         reading = Reading.of(self._folder, due)
-        verdicts = reading.files.join(due.files, "file_path")
+        listed = due.files.hint("merge") if due.is_long() else due.files
+        verdicts = reading.files.join(listed, "file_path")
         news, counts = materialize_counted(
             gathered(verdicts.where(~F.array_contains("verdicts", F.col("status")))),
             files=F.count("*"),
@@ -93,9 +104,8 @@ class _FileIntake:
 def _unsettled(files: DataFrame, seen: DataFrame) -> DataFrame:
     """The latest version of each file, with its ``verdicts`` so far, unless one is final."""
     version = F.struct(*_VERSION)
-    facts = files.select(
-        "file_path", "is_announced", F.struct(*_VERSION, "name", "has_stale_checksum").alias("file")
-    ).unionByName(
+    file = F.struct(*_VERSION, "name", "has_stale_checksum", "lacks_checksum").alias("file")
+    facts = files.select("file_path", "is_announced", file).unionByName(
         seen.select("file_path", F.struct(version.alias("version"), "status").alias("note")),
         allowMissingColumns=True,
     )
