@@ -2,6 +2,7 @@
 
 import math
 import time
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
 
@@ -13,7 +14,7 @@ from tallyloom.ingest import IngestRun, IngestTables, Reading
 from tallyloom.operators.dedup import Batch
 from tallyloom.parallelism import gathered
 from tallyloom.sources import filesystem
-from tallyloom.sources.scratch import materialize_counted
+from tallyloom.sources.scratch import materialize_counted, scratch_scope
 from tallyloom.sources.statement_files import OK, UNFINISHED, UNREADABLE
 from tallyloom.sources.statement_folder import Listing, StatementFolder, Uploads
 from tallyloom.sources.warehouse import Warehouse
@@ -65,6 +66,11 @@ class _FileIntake:
         due = self._due(batch.dropna(subset="name"))
         if due is None or not due.size:
             return
+        for portion in _portions(due, 2 * self._feed.max_files_per_batch):
+            with scratch_scope(batch.sparkSession):
+                self._ingest(portion, name)
+
+    def _ingest(self, due: Listing, name: str) -> None:
         reading = Reading.of(self._folder, due)
         listed = due.files.hint("merge") if due.is_long() else due.files
         verdicts = reading.files.join(listed, "file_path")
@@ -82,7 +88,7 @@ class _FileIntake:
         self._seen_files.append(news.select("file_path", *_VERSION, "status", *origin))
 
     def _due(self, announced: DataFrame) -> Listing | None:
-        """The files to read now: the announced ones, and at times up to as many overlooked ones."""
+        """The files to read now: the announced ones, and at times all overlooked ones."""
         seen = self._seen_files.read().where(F.col("folder") == self._folder.path)
         files = announced.withColumn("is_announced", F.lit(True))
         if time.monotonic() >= self._next_recheck:
@@ -92,13 +98,18 @@ class _FileIntake:
             return None
         else:
             seen = seen.join(F.broadcast(announced), "file_path", "left_semi")
-        due = Listing.of(_unsettled(files, seen), Uploads.quiet_for(self._feed.quiet_period))
-        if due.size <= (limit := 2 * self._feed.max_files_per_batch):
-            return due
-        # The rest is for the next batches, in which the source will announce most of it.
-        self._next_recheck = -math.inf
-        first = due.files.orderBy(F.desc("is_announced"), F.size("verdicts"), "file_path")
-        return Listing.of(first.limit(limit), due.uploads)
+        return Listing.of(_unsettled(files, seen), Uploads.quiet_for(self._feed.quiet_period))
+
+
+def _portions(due: Listing, limit: int) -> Iterator[Listing]:
+    """All due files, ``limit`` at a time. None is left for a next batch, as there may be none."""
+    while due.size > limit:
+        in_turn = due.files.orderBy(F.desc("is_announced"), F.size("verdicts"), "file_path")
+        first = Listing.of(in_turn.limit(limit), due.uploads)
+        yield first
+        rest = due.files.join(first.files.hint("merge"), "file_path", "left_anti")
+        due = Listing.of(rest, due.uploads)
+    yield due
 
 
 def _unsettled(files: DataFrame, seen: DataFrame) -> DataFrame:

@@ -75,3 +75,14 @@ def test_checksums_are_verified_in_a_full_folder(spark, tmp_path, monkeypatch):
     verdicts = {"1.csv": "ok", "2.csv": "unreadable", "3.csv": "empty", "4.txt": "ignored"}
     assert_same_rows(scan.files.select("file_path", "status"), verdicts.items())
     assert_same_rows(scan.records.select("file_path"), [("1.csv",)])
+
+
+def test_all_replaced_files_are_taken_however_many(spark, data, tmp_path, without_file_sources):
+    warehouse, inbox = Warehouse(spark, data, data), tmp_path / "inbox"
+    files = statements(1, 2, 3)
+    catch_up(warehouse, write_files(inbox, dict.fromkeys(files, statement())))
+    with overridden(spark, dict.fromkeys(FULL_FROM_THREE_FILES, 0)):
+        catch_up(warehouse, write_files(inbox, files), max_files_per_batch=1)
+    assert stored_values(warehouse) == [1, 2, 3, 10]
+    runs = warehouse.read("seen_files").groupBy("run").count()
+    assert_same_rows(runs.drop("run"), [(3,), (2,), (1,)])
