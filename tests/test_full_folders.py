@@ -86,3 +86,16 @@ def test_all_replaced_files_are_taken_however_many(spark, data, tmp_path, withou
     assert stored_values(warehouse) == [1, 2, 3, 10]
     runs = warehouse.read("seen_files").groupBy("run").count()
     assert_same_rows(runs.drop("run"), [(3,), (2,), (1,)])
+
+
+def test_a_rerun_over_a_full_folder_reads_all_and_adds_nothing(spark, data, without_file_sources):
+    counters = ingest.ingest_run_summary(spark, data)
+    assert_same_rows(counters, [(1, 3, 2, 1, 0, "success"), (2, 3, 0, 3, 0, "success")])
+
+
+def test_hundreds_of_small_statements_share_a_task(spark, tmp_path):
+    folder = StatementFolder(spark, write_files(tmp_path, statements(*range(640))))
+    with overridden(spark, {"spark.sql.files.minPartitionNum": 2}):
+        records = folder.scan().records
+    assert records.count() == 640
+    assert len(records.inputFiles()) <= 3
