@@ -93,6 +93,10 @@ def test_a_rerun_over_a_full_folder_reads_all_and_adds_nothing(spark, data, with
     assert_same_rows(counters, [(1, 3, 2, 1, 0, "success"), (2, 3, 0, 3, 0, "success")])
 
 
+def test_a_restart_over_a_full_folder_inserts_nothing_twice(spark, data, without_file_sources):
+    assert_same_rows(ingest.ingest_restart(spark, data), [("Examplebank", "05-2024", 3, 0, 0, 0)])
+
+
 def test_hundreds_of_small_statements_share_a_task(spark, tmp_path):
     folder = StatementFolder(spark, write_files(tmp_path, statements(*range(640))))
     with overridden(spark, {"spark.sql.files.minPartitionNum": 2}):
