@@ -93,6 +93,28 @@ def test_a_rerun_over_a_full_folder_reads_all_and_adds_nothing(spark, data, with
     assert_same_rows(counters, [(1, 3, 2, 1, 0, "success"), (2, 3, 0, 3, 0, "success")])
 
 
+def test_cycles_over_a_full_folder_take_only_their_uploads(
+    spark, data, tmp_path, without_file_sources
+):
+    warehouse, inbox = Warehouse(spark, data, data), tmp_path / "inbox"
+    write_files(inbox, statements(1, 2, 3), modified=at(0))
+    write_files(inbox, statements(4, 5, 6), modified=at(20))
+    service = LedgerService(warehouse, StatementFolder(spark, inbox))
+    assert service.advance(at(30))[0].total_read == 3
+    assert stored_values(warehouse) == [1, 2, 3, 10]
+    assert service.advance(at(60))[0].total_read == 3
+    assert stored_values(warehouse) == [1, 2, 3, 4, 5, 6, 10]
+
+
+def test_a_few_new_uploads_do_not_have_a_full_folder_collected(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(StatementFolder, "_whole_folder")
+    write_files(tmp_path, statements(1, 2, 3), modified=at(0))
+    folder = StatementFolder(spark, write_files(tmp_path, statements(4), modified=at(2)))
+    with overridden(spark, FULL_FROM_THREE_FILES):
+        scan = folder.scan(Uploads(after=at(1)))
+    assert_same_rows(scan.records.select("file_path", "amount"), [("4.csv", "4")])
+
+
 def test_a_restart_over_a_full_folder_inserts_nothing_twice(spark, data, without_file_sources):
     assert_same_rows(ingest.ingest_restart(spark, data), [("Examplebank", "05-2024", 3, 0, 0, 0)])
 
