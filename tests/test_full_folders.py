@@ -77,6 +77,11 @@ def test_checksums_are_verified_in_a_full_folder(spark, tmp_path, monkeypatch):
     assert_same_rows(scan.records.select("file_path"), [("1.csv",)])
 
 
+def test_a_full_folder_is_ingested_by_tasks_alone(spark, data, without_file_sources):
+    ledger = ingest.ingest_statements(spark, data).select("value", "is_new")
+    assert_same_rows(ledger, [(8.0, True), (9.0, True), (10.0, False)])
+
+
 def test_all_replaced_files_are_taken_however_many(spark, data, tmp_path, without_file_sources):
     warehouse, inbox = Warehouse(spark, data, data), tmp_path / "inbox"
     files = statements(1, 2, 3)
